@@ -69,12 +69,15 @@ def pivot_table(
     """Sum ``measure`` per ``index`` into one column per heading, and into ``row_total`` over all of them.
 
     A cell without a value is null. ``total_flag`` adds a row of column totals and names the column that
-    marks it, which tells it from a row whose index is null. Everything comes from one aggregation.
+    marks it, which tells it from a row whose index is null. The rows are read and shuffled once.
     """
     headed = rows.withColumn("_heading", heading)
     cells = [F.sum(F.when(F.col("_heading") == name, F.col(measure))).alias(name) for name in headings]
     cells.append(F.sum(measure).alias(row_total))
+    table = headed.groupBy(*index).agg(*cells)
     if not total_flag:
-        return headed.groupBy(*index).agg(*cells)
-    table = headed.groupingSets([list(index), []], *index).agg((F.grouping_id() != 0).alias(total_flag), *cells)
-    return table.select(total_flag, *index, *headings, row_total)
+        return table
+    totals = table.agg(*(F.sum(name).cast(data_type).alias(name) for name, data_type in table.dtypes[len(index) :]))
+    return table.select(F.lit(False).alias(total_flag), "*").unionByName(
+        totals.withColumn(total_flag, F.lit(True)), allowMissingColumns=True
+    )

@@ -39,7 +39,7 @@ def aliases(reports: DataFrame) -> DataFrame:
     """Each ``spelling`` with the ``company`` that it is counted under, for review or for joining."""
     resolved = materialize(_resolve(reports))
     names = resolved.groupBy("entity").agg(_usual_spelling().alias("usual"))
-    return skew_safe_join(resolved, names, ["entity"]).select(
+    return skew_safe_join(resolved, names, ["entity"], match_nulls=True).select(
         F.col("company").alias("spelling"), F.col("usual").alias("company"), "reports"
     )
 

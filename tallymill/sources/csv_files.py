@@ -9,7 +9,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_DIALECT = {"header": True, "escape": '"', "dateFormat": "yyyy-MM-dd"}
+# Left unset, ``charToEscapeQuoteEscaping`` is the NUL character, which would vanish next to a quote.
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "dateFormat": "yyyy-MM-dd"}
 
 
 def write_csv(rows: DataFrame, folder: str, separator: str = ",") -> None:
