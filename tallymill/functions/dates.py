@@ -12,6 +12,7 @@ from tallymill.functions.text import matches_whole
 
 # In the order of Spark's ``dayofweek``, which counts from 1.
 WEEKDAYS = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
+WEEKEND = ("Saturday", "Sunday")
 
 _MONTH_NAME = "(?i:January|February|March|April|May|June|July|August|September|October|November|December)"
 _YEAR = "(?!0000)[0-9]{4}"
@@ -81,6 +82,11 @@ def month_key(day: Column | str) -> Column:
     return F.date_format(F.to_date(day), "yyyy-MM")
 
 
+def hour_key(time: Column | str) -> Column:
+    """The hour of the day as ``00`` to ``23``."""
+    return F.lpad(F.hour(time).cast("string"), 2, "0")
+
+
 def weekday_name(day: Column | str) -> Column:
     """``Sunday`` to ``Saturday``, or null without a day."""
     return F.elt(F.dayofweek(day), *map(F.lit, WEEKDAYS))

@@ -15,9 +15,14 @@ def add_column(rows: DataFrame, name: str, data_type: str) -> DataFrame:
     return rows.withColumn(name, F.lit(None).cast(data_type))
 
 
-def retype_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Convert the named columns in place."""
-    return rows.withColumns({name: F.col(name).cast(data_type) for name, data_type in types.items()})
+def retype_columns(rows: DataFrame, types: Mapping[str, str], strict: bool = True) -> DataFrame:
+    """Convert the named columns in place. Unless ``strict``, a value that does not fit becomes null."""
+    return rows.withColumns(
+        {
+            name: F.col(name).cast(data_type) if strict else F.col(name).try_cast(data_type)
+            for name, data_type in types.items()
+        }
+    )
 
 
 def update_where(rows: DataFrame, assignments: Mapping[str, Column], condition: Column) -> DataFrame:

@@ -1,10 +1,10 @@
 """Connected groups and shortest distances, as repeated joins over stored tables."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.merging import union_all
-from tallymill.operators.skew import skew_safe_join
+from tallymill.operators.skew import fits_broadcast, skew_safe_join
 from tallymill.sources.scratch import materialize
 
 
@@ -14,57 +14,51 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has the columns ``node`` and ``neighbour``, in either direction. A node that is only linked
     to itself is a component of its own.
 
-    Each step merges nodes that lie close together and rewrites the links between the merged nodes, so
-    the graph shrinks by a constant factor and even a long chain takes a logarithmic number of steps
-    (after Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions", 2018).
+    Each step merges nodes that lie close together and rewrites the links between the merged nodes. The
+    graph shrinks several times over with every step, so even a long chain takes few of them.
     """
-    both_ways = links.selectExpr(
-        "inline(array(struct(node, neighbour), struct(neighbour AS node, node AS neighbour)))"
-    )
-    edges = _store_edges(both_ways)
+    both_ways = "inline(array(struct(node, neighbour), struct(neighbour AS node, node AS neighbour)))"
+    edges = materialize(links.selectExpr(both_ways).distinct())
     merges = []
-    while not edges.isEmpty():
-        merges.append(_choose_merges(edges, seed=len(merges)))
-        edges = _store_edges(_rename_ends(edges, merges[-1]))
-
-    merges = merges or [edges.toDF("node", "component")]
-    linked, labels = merges[0], merges[-1]
-    for merge in reversed(merges[:-1]):
-        later = labels.toDF("component", "merged_into")
-        labels = skew_safe_join(merge, later, ["component"], "left").select(
-            "node", F.coalesce("merged_into", "component").alias("component")
-        )
-    loops = links.filter(F.col("node") == F.col("neighbour")).select("node").distinct()
-    alone = loops.join(linked, "node", "left_anti").withColumn("component", F.col("node"))
-    return materialize(labels.unionByName(alone))
-
+    while not merges or not edges.isEmpty():
+        merges.append(_choose_merges(edges, seed=f"step {len(merges)}"))
+        edges = _merge_edges(edges, merges[-1])
 
-def _store_edges(edges: DataFrame) -> DataFrame:
-    return materialize(edges.filter(F.col("node") != F.col("neighbour")).distinct())
+    labels = merges.pop()
+    for merge in reversed(merges):
+        merged = skew_safe_join(merge, labels.toDF("component", "merged_into"), ["component"], "left")
+        labels = materialize(merged.select("node", F.coalesce("merged_into", "component").alias("component")))
+    return labels
 
 
-def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
-    """Every node picks its first neighbour in a shuffled order, and joins that one or that one's pick."""
+def _choose_merges(edges: DataFrame, seed: str) -> DataFrame:
+    """Every node picks its foremost neighbour, follows the picks a little further, and joins the best it meets.
 
-    def shuffled(node: str) -> Column:
-        return F.struct(F.xxhash64(node, F.lit(seed)).alias("place"), F.col(node).alias("name"))
-
-    picks = edges.groupBy("node").agg(F.min(shuffled("neighbour"))["name"].alias("pick"))
-    # Only a node with many links can be picked by many others.
-    probe = edges.select(F.col("neighbour").alias("pick"))
-    chained = skew_safe_join(picks, picks.toDF("pick", "next_pick"), ["pick"], probe=probe)
-    target = F.least(shuffled("pick"), shuffled("next_pick"))["name"]
-    return materialize(chained.select("node", target.alias("component")))
+    Well-linked nodes come foremost, which pulls whole neighbourhoods together. Among the others, the
+    order is shuffled afresh in every step.
+    """
+    standing = F.struct(
+        (-F.floor(F.log2(F.count("*")))).alias("tier"), F.xxhash64("node", F.lit(seed)).alias("lot"), "node"
+    )
+    picks = materialize(
+        skew_safe_join(edges, edges.groupBy("node").agg(standing.alias("pick")), ["node"])
+        .groupBy(F.col("neighbour").alias("node"))
+        .agg(F.min("pick").alias("pick"))
+    )
+    for _ in range(2):
+        onward = skew_safe_join(picks.withColumn("via", F.col("pick.node")), picks.toDF("via", "next_pick"), ["via"])
+        picks = onward.select("node", F.least("pick", "next_pick").alias("pick"))
+    return materialize(picks.select("node", F.col("pick.node").alias("component")))
 
 
-def _rename_ends(edges: DataFrame, merge: DataFrame) -> DataFrame:
+def _merge_edges(edges: DataFrame, merge: DataFrame) -> DataFrame:
     """Rename one end and turn the edge around, twice. Edges run both ways, so both ends are equally hot."""
     renamed = edges
     for _ in range(2):
         renamed = skew_safe_join(renamed, merge, ["node"], probe=edges).select(
             F.col("neighbour").alias("node"), F.col("component").alias("neighbour")
         )
-    return renamed
+    return materialize(renamed.filter(F.col("node") != F.col("neighbour")).distinct())
 
 
 def distances_through_teams(memberships: DataFrame, start: str) -> DataFrame:
@@ -72,20 +66,23 @@ def distances_through_teams(memberships: DataFrame, start: str) -> DataFrame:
 
     ``memberships`` has the columns ``team`` and ``member``; members of one team are 1 apart. The search
     goes from members to teams and back, so the members of a team are never paired. Each frontier is
-    stored, and while it is small Spark broadcasts it and only scans the memberships.
+    stored, and while it is small Spark broadcasts it and only scans the memberships. After a large one,
+    its teams are taken out, so that the long tail of the search scans little.
     """
-    memberships = materialize(memberships)
-
-    def across(frontier: DataFrame, source: str, target: str) -> DataFrame:
-        return skew_safe_join(memberships, frontier, [source], "left_semi").select(target).distinct()
-
+    remaining = memberships = materialize(memberships)
     levels = [materialize(memberships.filter(F.col("member") == start).select("member").distinct())]
     while not levels[-1].isEmpty():
-        teams = materialize(across(levels[-1], "member", "team"))
+        teams = materialize(_reached_from(levels[-1], remaining, "team"))
         # A teammate is at most one step nearer to the start, so older levels cannot come up again.
-        unseen = across(teams, "team", "member").join(union_all(levels[-2:]), "member", "left_anti")
+        unseen = _reached_from(teams, remaining, "member").join(union_all(levels[-2:]), "member", "left_anti")
         levels.append(materialize(unseen))
+        if not fits_broadcast(teams):
+            remaining = materialize(skew_safe_join(remaining, teams, ["team"], "left_anti"))
 
     reached = [level.withColumn("distance", F.lit(distance)) for distance, level in enumerate(levels)]
     everyone = memberships.select("member", F.lit(None).cast("int").alias("distance"))
     return union_all([everyone, *reached]).groupBy("member").agg(F.min("distance").alias("distance"))
+
+
+def _reached_from(frontier: DataFrame, memberships: DataFrame, side: str) -> DataFrame:
+    return skew_safe_join(memberships, frontier, frontier.columns, "left_semi").select(side).distinct()

@@ -57,6 +57,11 @@ def grand_total(groups: DataFrame, measure: str) -> Column:
     return groups.agg(F.sum(measure)).scalar()
 
 
+def with_share(groups: DataFrame, measure: str, share: str) -> DataFrame:
+    """Add each group's unrounded share of the grand total of ``measure``."""
+    return groups.withColumn(share, ratio(measure, grand_total(groups, measure)))
+
+
 def pivot_table(
     rows: DataFrame,
     index: Sequence[str],

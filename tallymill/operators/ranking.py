@@ -1,4 +1,4 @@
-"""Top-k reports, and ranks and running sums over tables that are too large for one task.
+"""Sorted and top-k reports, and ranks and running sums over tables that are too large for one task.
 
 A window without partitions sorts the whole table in a single task. Here the rows are cut into
 ordered ranges instead, each range is numbered or summed by itself, and the totals of the ranges
@@ -16,6 +16,11 @@ from tallymill.sources.scratch import materialize
 Order = Sequence[Column | str]
 
 
+def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort, breaking ties by a hash of the row. A plain sort would send all tied rows to one task."""
+    return rows.orderBy(*order, F.xxhash64(*rows.columns))
+
+
 def top_k(rows: DataFrame, order: Order, k: int, rank: str | None = None) -> DataFrame:
     """The first ``k`` rows, numbered from 1 in the column ``rank`` if one is named."""
     best = rows.orderBy(*order).limit(k)
@@ -46,29 +51,28 @@ def with_row_number(rows: DataFrame, order: Order, name: str) -> DataFrame:
 
 def with_running_sums(rows: DataFrame, order: Order, sums: Mapping[str, str]) -> DataFrame:
     """Add running sums, each given as new name and summed column. Ties share a sum; nulls count as 0."""
-    placed = materialize(_ranges(rows, order))
-    totals = placed.groupBy("_range").agg(*(F.sum(column).alias(name) for name, column in sums.items()))
-    carried = totals.select("_range", *(_sum_of_earlier_ranges(name).alias(name) for name in sums))
-    so_far = Window.partitionBy("_range").orderBy(*order)
-    running = {name: F.col(name) + F.zeroifnull(F.sum(column).over(so_far)) for name, column in sums.items()}
-    return placed.join(F.broadcast(carried), "_range").withColumns(running).drop("_range")
+    return _accumulate(materialize(_ranges(rows, order)), order, sums)
 
 
-def with_rank(rows: DataFrame, score: str, rank: str, running_score: str | None = None) -> DataFrame:
-    """Add 1 plus the number of rows with a higher score, or null for a null score.
+def rank_by_score(rows: DataFrame, score: str) -> DataFrame:
+    """Add each row's standing among all rows, the highest score first.
 
-    ``running_score`` names a further column for the sum of all scores at least as high. The different
-    scores are ranked rather than the rows, so a tie among very many rows is no burden on any task.
+    ``rank`` is 1 plus the number of higher scores and ``running_score`` the sum of all that are at least
+    as high; both are null for a null score. ``total_score`` is the sum of all. The different scores are
+    ranked rather than the rows, so a tie among very many rows is no burden on any task.
     """
-    scored = materialize(rows)
-    levels = scored.filter(F.isnotnull(score)).groupBy(score).agg(F.count("*").alias("_tied"))
-    sums = {rank: "_tied"}
-    if running_score:
-        levels = levels.withColumn("_subtotal", F.col(score) * F.col("_tied"))
-        sums[running_score] = "_subtotal"
-    ranked = with_running_sums(levels, [F.desc(score)], sums)
-    ranked = ranked.withColumn(rank, F.col(rank) - F.col("_tied") + 1).select(score, *sums)
-    return skew_safe_join(scored, ranked, [score], "left").select(*rows.columns, *sums)
+    placed = materialize(_ranges(rows, [F.desc(score), F.xxhash64(*rows.columns)]))
+    levels = (
+        placed.filter(F.isnotnull(score))
+        .groupBy(score)
+        .agg(F.min("_range").alias("_range"), F.count("*").alias("_tied"), F.sum(score).alias("_subtotal"))
+    )
+    standings = _accumulate(levels, [F.desc(score)], {"_reached": "_tied", "running_score": "_subtotal"}).select(
+        score, (F.col("_reached") - F.col("_tied") + 1).alias("rank"), "running_score"
+    )
+    return skew_safe_join(placed, standings, [score], "left").select(
+        *rows.columns, "rank", "running_score", placed.agg(F.sum(score)).scalar().alias("total_score")
+    )
 
 
 def _ranges(rows: DataFrame, order: Order) -> DataFrame:
@@ -76,6 +80,14 @@ def _ranges(rows: DataFrame, order: Order) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
 
 
+def _accumulate(placed: DataFrame, order: Order, sums: Mapping[str, str]) -> DataFrame:
+    totals = placed.groupBy("_range").agg(*(F.sum(column).alias(name) for name, column in sums.items()))
+    carried = totals.select("_range", *(_sum_of_earlier_ranges(name).alias(name) for name in sums))
+    so_far = Window.partitionBy("_range").orderBy(*order)
+    running = {name: F.col(name) + F.zeroifnull(F.sum(column).over(so_far)) for name, column in sums.items()}
+    return placed.join(F.broadcast(carried), "_range").withColumns(running).drop("_range")
+
+
 def _sum_of_earlier_ranges(column: str) -> Column:
     """A window over one row per shuffle task, a table that is also small enough to broadcast."""
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

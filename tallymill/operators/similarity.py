@@ -26,7 +26,7 @@ def similar_sets(memberships: DataFrame, min_similarity: Fraction, min_shared: i
     of_smaller = members.select(F.col("set_id").alias("smaller"), "member")
     of_larger = members.select(F.col("set_id").alias("larger"), "member")
     overlaps = (
-        candidates.join(of_smaller, "smaller")
+        skew_safe_join(of_smaller, candidates, ["smaller"])
         .join(of_larger, ["larger", "member"])
         .groupBy("smaller", "larger", "sizes")
         .agg(F.count("*").alias("shared"))

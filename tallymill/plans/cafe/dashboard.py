@@ -1,4 +1,4 @@
-"""The coffee-shop dashboard. Tills know no customers, so footfall is the number of different bills."""
+"""The coffee-shop dashboard: all panels at once, under shared slicers."""
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
@@ -6,15 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.dates import WEEKDAYS, month_key, weekday_name
+from tallymill.functions.dates import WEEKDAYS, WEEKEND, hour_key, month_key, weekday_name
 from tallymill.functions.numbers import ratio
-from tallymill.operators.panels import assign_panels, pivot_table, slicer, with_selection_shares
-from tallymill.operators.ranking import top_k
+from tallymill.operators.panels import assign_panels, slicer, with_selection_shares
 from tallymill.operators.skew import summarize_by_owner
 from tallymill.plans.cafe.lines import line_measures, till_lines
 
-WEEKEND = ("Saturday", "Sunday")
-
 
 @dataclass(frozen=True)
 class Selection:
@@ -44,25 +41,20 @@ def _panel_labels() -> dict[str, Column]:
         "size": F.col("size"),
         "product": F.col("product"),
         "store": F.col("store_location"),
-        "hour": F.lpad(F.hour("sold_at").cast("string"), 2, "0"),
+        "hour": hour_key("sold_at"),
         "weekday": weekday_name("sold_at"),
         "day_type": F.when(is_weekend, "weekend").when(~is_weekend, "weekday"),
         "month": month_key("sold_at"),
     }
 
 
-def dashboard(
-    feed: DataFrame,
-    selections: Mapping[str, Selection] = STANDARD_SELECTIONS,
-    panels: Collection[str] | None = None,
-) -> DataFrame:
-    """One row per ``selection``, ``panel`` and ``label``, for all panels or the chosen ones.
+def build_dashboard(feed: DataFrame, selections: Mapping[str, Selection] = STANDARD_SELECTIONS) -> DataFrame:
+    """All figures of every ``selection``, ``panel`` and ``label``.
 
     Footfall does not add up across labels, so it is counted for each of them. Both that and the removal
     of resent lines happen bill by bill, which takes one shuffle of the feed for the whole dashboard.
     """
     labels = _panel_labels()
-    labels = {name: labels[name] for name in panels or labels}
     conditions = {name: selection.holds() for name, selection in selections.items()}
     cell = ["selection", "panel", "label"]
 
@@ -82,18 +74,4 @@ def dashboard(
         .withColumns({"avg_bill": ratio("total_sales", "footfall"), "avg_units": ratio("units", "footfall")})
     )
     shares = {"sales_share": "total_sales", "order_share": "orders"}
-    return with_selection_shares(cells, next(iter(labels)), shares)
-
-
-def top_products(feed: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` products with the highest sales."""
-    sales = till_lines(feed).groupBy("product").agg(*line_measures()).select("product", "total_sales")
-    return top_k(sales, [F.desc_nulls_last("total_sales"), F.asc_nulls_last("product")], k, "sales_rank")
-
-
-def hour_weekday_pivot(feed: DataFrame) -> DataFrame:
-    """The units sold per store and hour, with a column for each weekday, to plan staff by."""
-    lines = till_lines(feed).filter(F.isnotnull("sold_at")).withColumn("hour_of_day", F.hour("sold_at"))
-    index = ["store_location", "hour_of_day"]
-    table = pivot_table(lines, index, weekday_name("sold_at"), WEEKDAYS, "quantity", row_total="all_days")
-    return table.withColumnsRenamed({day: day.lower() for day in WEEKDAYS})
+    return with_selection_shares(cells, "total", shares)

@@ -54,3 +54,14 @@ _DAY_COLUMNS = ", ".join(
 HOUR_WEEKDAY_PIVOT = f"""
     SELECT store_location, hour(sold_at)::INT AS hour_of_day, {_DAY_COLUMNS}, sum(quantity)::BIGINT AS all_days
     FROM {_LINES} WHERE sold_at IS NOT NULL GROUP BY 1, 2"""
+
+ACTUAL_DAILY_UNITS = f"""
+    SELECT store_location, sale_date, coalesce(sum(quantity), 0)::BIGINT AS actual_units
+    FROM (SELECT store_location, DATE '2024-06-03' + unnest(range(28))::INT AS sale_date
+          FROM cafe_sales WHERE sold_at < '2024-06-03' AND store_location IS NOT NULL GROUP BY 1)
+    LEFT JOIN (SELECT *, sold_at::DATE AS sale_date FROM {_LINES}) USING (store_location, sale_date)
+    GROUP BY ALL"""
+
+MEAN_DAILY_UNITS = f"""
+    SELECT store_location, sum(quantity) / (DATE '2024-06-03' - min(sold_at)::DATE) AS units
+    FROM {_LINES} WHERE sold_at < '2024-06-03' GROUP BY 1"""

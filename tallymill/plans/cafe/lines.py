@@ -5,14 +5,19 @@ from pyspark.sql import functions as F
 
 
 def till_lines(feed: DataFrame) -> DataFrame:
-    """Each line once. A till may send a line again, and then only ``received_at`` can differ."""
-    return feed.drop("received_at").distinct()
+    """Each line once, with its ``amount``. A till may send a line again; then only ``received_at`` can differ."""
+    return feed.drop("received_at").distinct().withColumn("amount", F.col("quantity") * F.col("unit_price"))
 
 
 def line_measures() -> list[Column]:
-    """The aggregates ``orders``, which counts lines, ``units`` and ``total_sales``."""
+    """The aggregates that add up: ``orders``, which counts lines, ``units`` and ``total_sales``."""
     return [
         F.count("*").alias("orders"),
         F.sum("quantity").alias("units"),
-        F.sum(F.col("quantity") * F.col("unit_price")).cast("decimal(20,2)").alias("total_sales"),
+        F.sum("amount").cast("decimal(20,2)").alias("total_sales"),
     ]
+
+
+def footfall() -> Column:
+    """The aggregate ``footfall``. Tills know no customers, so it is the number of different bills."""
+    return F.count_distinct("transaction_id").alias("footfall")

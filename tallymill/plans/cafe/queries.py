@@ -4,12 +4,11 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallymill.functions.dates import WEEKDAYS
-from tallymill.plans.cafe import dashboard as panels
-from tallymill.plans.cafe.dashboard import STANDARD_SELECTIONS, WEEKEND, Selection
+from tallymill.plans.cafe import panels
+from tallymill.plans.cafe.dashboard import STANDARD_SELECTIONS, Selection, build_dashboard
 from tallymill.plans.cafe.forecast import forecast_demand
+from tallymill.plans.cafe.lines import till_lines
 from tallymill.sources.store import TableStore
 from tallymill.sources.tables import read_table
 
@@ -18,9 +17,8 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "cafe_sales")
 
 
-def _panel(spark: SparkSession, data_dir: str, panel: str, label: str, *figures: str) -> DataFrame:
-    cells = panels.dashboard(_feed(spark, data_dir), {"all": Selection()}, [panel])
-    return cells.select(F.col("label").alias(label), *figures)
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return till_lines(_feed(spark, data_dir))
 
 
 def dashboard(
@@ -32,56 +30,53 @@ def dashboard(
 ) -> DataFrame:
     """Write all panels, unfiltered and for the chosen months and weekdays or else spring weekends."""
     chosen = {"all": Selection(), "chosen": Selection(months, weekdays)}
-    cells = panels.dashboard(_feed(spark, data_dir), chosen if months or weekdays else STANDARD_SELECTIONS)
+    cells = build_dashboard(_feed(spark, data_dir), chosen if months or weekdays else STANDARD_SELECTIONS)
     return TableStore(spark, output_dir).write("cafe_dashboard", cells)
 
 
 def key_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total sales and footfall, and the sales and units per bill."""
-    figures = _panel(spark, data_dir, "total", "label", "total_sales", "footfall", "avg_bill", "avg_units")
-    return figures.drop("label")
+    return panels.key_figures(_lines(spark, data_dir))
 
 
 def by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units sold in each hour of the day."""
-    return _panel(spark, data_dir, "hour", "hour", "units").orderBy("hour")
+    return panels.by_hour(_lines(spark, data_dir))
 
 
-def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's sales and its share of all sales."""
-    return _panel(spark, data_dir, "category", "product_category", "total_sales", "sales_share")
+def by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders on each day of the week."""
+    return panels.by_weekday(_lines(spark, data_dir))
 
 
-def size_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each portion size's orders and its share of all orders."""
-    return _panel(spark, data_dir, "size", "size", "orders", "order_share")
+def by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and sales per month."""
+    return panels.by_month(_lines(spark, data_dir))
 
 
 def by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Footfall and sales per store."""
-    return _panel(spark, data_dir, "store", "store_location", "footfall", "total_sales")
+    return panels.by_store(_lines(spark, data_dir))
 
 
-def by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders from Sunday to Saturday, with the weekend marked."""
-    days = _panel(spark, data_dir, "weekday", "weekday", "orders")
-    in_week = F.array_position(F.lit(list(WEEKDAYS)), F.col("weekday"))
-    return days.withColumn("is_weekend", F.col("weekday").isin(*WEEKEND)).orderBy(in_week.asc_nulls_last())
+def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How sales divide among the categories."""
+    return panels.category_share(_lines(spark, data_dir))
 
 
-def by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders and sales per month."""
-    return _panel(spark, data_dir, "month", "month", "orders", "total_sales").orderBy("month")
+def size_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How orders divide among the portion sizes."""
+    return panels.size_share(_lines(spark, data_dir))
 
 
 def top_products(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The products with the highest sales."""
-    return panels.top_products(_feed(spark, data_dir), k)
+    return panels.top_products(_lines(spark, data_dir), k)
 
 
 def hour_weekday_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units sold by store, hour and weekday."""
-    return panels.hour_weekday_pivot(_feed(spark, data_dir))
+    return panels.hour_weekday_pivot(_lines(spark, data_dir))
 
 
 def demand_forecast(spark: SparkSession, data_dir: str, start: date = date(2024, 6, 3), days: int = 28) -> DataFrame:

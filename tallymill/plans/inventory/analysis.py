@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import rounded_ratio
-from tallymill.operators.ranking import top_k
+from tallymill.operators.ranking import sort_evenly, top_k
 
 _OFFER = ["name", "mrp", "discount_percent"]
 
@@ -21,13 +21,13 @@ def out_of_stock(listings: DataFrame, min_mrp: int | None = None) -> DataFrame:
     missing = missing.filter(F.col("out_of_stock") == "TRUE")
     if min_mrp is not None:
         missing = missing.filter(F.col("mrp") >= min_mrp)
-    return missing.distinct().orderBy(F.desc_nulls_last("mrp"))
+    return sort_evenly(missing.distinct(), F.desc_nulls_last("mrp"))
 
 
 def premium_low_discount(listings: DataFrame, mrp_above: int = 500, discount_below: int = 10) -> DataFrame:
     """The different offers that are expensive and hardly reduced, the dearest first."""
     premium = listings.filter((F.col("mrp") > mrp_above) & (F.col("discount_percent") < discount_below))
-    return premium.select(*_OFFER).distinct().orderBy(F.desc("mrp"), F.desc("discount_percent"))
+    return sort_evenly(premium.select(*_OFFER).distinct(), F.desc("mrp"), F.desc("discount_percent"))
 
 
 def top_discount_categories(listings: DataFrame, k: int = 5) -> DataFrame:
@@ -45,7 +45,7 @@ def price_per_gram(listings: DataFrame, min_grams: int = 100) -> DataFrame:
         .select("name", "discounted_selling_price", "weight_in_gms")
         .distinct()
         .withColumn("price_per_gram", per_gram)
-        .orderBy(F.asc_nulls_first("price_per_gram"))
+        .transform(sort_evenly, F.asc_nulls_first("price_per_gram"))
     )
 
 

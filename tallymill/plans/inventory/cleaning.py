@@ -55,7 +55,8 @@ def with_sku_id(raw: DataFrame) -> DataFrame:
 def stage(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that fit, in their declared types, and the others with their ``broken_rules``."""
     accepted, rejected = split_by_rules(raw, declared_rules())
-    return retype_columns(accepted, DECLARED_TYPES).drop("source_row"), rejected
+    # Accepted values all fit, but Spark may evaluate a later filter's cast before it has applied the rules.
+    return retype_columns(accepted, DECLARED_TYPES, strict=False).drop("source_row"), rejected
 
 
 def drop_invalid(staged: DataFrame, sku_ids: Collection[int] | None = None) -> DataFrame:

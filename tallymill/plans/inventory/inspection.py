@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.constraints import split_by_rules
 from tallymill.operators.profiling import value_counts
+from tallymill.operators.ranking import sort_evenly
 from tallymill.plans.inventory.cleaning import declared_rules, has_zero_price
 
 
@@ -22,10 +23,5 @@ def category_and_stock_counts(raw: DataFrame) -> DataFrame:
 
 def repeated_names(raw: DataFrame) -> DataFrame:
     """The names on several listings, the most frequent first. Usually they are pack sizes, so they stay."""
-    return (
-        raw.filter(F.isnotnull("name"))
-        .groupBy("name")
-        .agg(F.count("*").alias("number_of_repetitions"))
-        .filter(F.col("number_of_repetitions") > 1)
-        .orderBy(F.desc("number_of_repetitions"))
-    )
+    names = raw.filter(F.isnotnull("name")).groupBy("name").agg(F.count("*").alias("number_of_repetitions"))
+    return sort_evenly(names.filter(F.col("number_of_repetitions") > 1), F.desc("number_of_repetitions"))

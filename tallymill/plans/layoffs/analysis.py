@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.dates import month_key
 from tallymill.functions.numbers import plain_number
 from tallymill.functions.text import matches_whole
-from tallymill.operators.ranking import top_k_per_group
+from tallymill.operators.ranking import sort_evenly, top_k_per_group
 
 
 def maxima(reports: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def maxima(reports: DataFrame) -> DataFrame:
 def shutdowns(reports: DataFrame) -> DataFrame:
     """The reports whose share of staff is exactly 1, however it is written. The best funded come first."""
     everyone = matches_whole(F.trim("percentage_laid_off"), r"0*1(?:\.0+)?")
-    return reports.filter(everyone).orderBy(F.desc_nulls_last("funds_raised_millions"))
+    return sort_evenly(reports.filter(everyone), F.desc_nulls_last("funds_raised_millions"))
 
 
 def _totals(reports: DataFrame, *groups: Column | str) -> DataFrame:
@@ -28,7 +28,7 @@ def _totals(reports: DataFrame, *groups: Column | str) -> DataFrame:
 
 
 def _largest_first(reports: DataFrame, *groups: Column | str) -> DataFrame:
-    return _totals(reports, *groups).orderBy(F.desc_nulls_last("total_laid_off"))
+    return sort_evenly(_totals(reports, *groups), F.desc_nulls_last("total_laid_off"))
 
 
 def by_company(reports: DataFrame) -> DataFrame:
@@ -53,11 +53,13 @@ def by_company_year(reports: DataFrame) -> DataFrame:
 
 def rolling_total(reports: DataFrame) -> DataFrame:
     """People laid off per month and up to that month. The window sees one row per calendar month."""
-    months = _totals(reports, F.trunc("date", "month").alias("month")).filter(F.isnotnull("month"))
-    return months.select(
-        month_key("month").alias("month"),
-        F.col("total_laid_off").alias("total_off"),
-        F.sum("total_laid_off").over(Window.orderBy("month")).alias("rolling_total"),
+    # The undated group is emptied here and dropped last. An earlier filter would parse every date twice.
+    dated_people = F.when(F.isnotnull("date"), F.col("total_laid_off"))
+    return (
+        reports.groupBy(month_key("date").alias("month"))
+        .agg(F.sum(dated_people).alias("total_off"))
+        .withColumn("rolling_total", F.sum("total_off").over(Window.orderBy("month")))
+        .filter(F.isnotnull("month"))
     )
 
 

@@ -1,111 +1,35 @@
-"""The retail dashboard over clean order lines. Returns and losses count with their negative values."""
+"""The retail dashboard: all panels at once, under a shared category slicer."""
 
-from collections.abc import Collection, Mapping, Sequence
-from itertools import combinations
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.dates import month_key
-from tallymill.operators.cleaning import retype_columns
-from tallymill.operators.panels import assign_panels, pivot_table, slicer, with_selection_shares
-from tallymill.operators.ranking import top_k
+from tallymill.operators.panels import assign_panels, slicer, with_selection_shares
 from tallymill.operators.skew import summarize_by_owner
-
-CATEGORIES = ("Furniture", "Office Supplies", "Technology")
-YEARS = (2014, 2015, 2016, 2017)
+from tallymill.plans.retail.panels import panel_labels, total_profit, total_sales
 
 # Settings of the category slicer by name. No choice keeps every line.
 STANDARD_SELECTIONS = {"all": None, "furniture_technology": ("Furniture", "Technology")}
 
 
-def _sales(column: str = "sales") -> Column:
-    return F.sum(column).cast("decimal(20,2)").alias("total_sales")
-
-
-def _profit(column: str = "profit") -> Column:
-    return F.sum(column).cast("decimal(22,4)").alias("total_profit")
-
-
-def _panel_labels() -> dict[str, Column]:
-    return {
-        "category": F.col("category"),
-        "product": F.col("product"),
-        "state": F.col("state"),
-        "year": F.date_format("order_date", "yyyy"),
-        "month": month_key("order_date"),
-    }
-
-
-def dashboard(
-    orders: DataFrame,
-    selections: Mapping[str, Collection[str] | None] = STANDARD_SELECTIONS,
-    panels: Collection[str] | None = None,
+def build_dashboard(
+    orders: DataFrame, selections: Mapping[str, Collection[str] | None] = STANDARD_SELECTIONS
 ) -> DataFrame:
-    """Sales, profit, exact customers and share of sales per ``selection``, ``panel`` and ``label``."""
-    labels = _panel_labels()
-    labels = {name: labels[name] for name in panels or labels}
+    """Sales, profit, exact customers and share of sales per ``selection``, ``panel`` and ``label``.
+
+    The clean lines are totalled customer by customer first, so the customers of a cell are just its rows.
+    """
     conditions = {name: slicer([(F.col("category"), chosen)]) for name, chosen in selections.items()}
     cell = ["selection", "panel", "label"]
 
     def per_customer(rows: DataFrame) -> DataFrame:
-        return assign_panels(rows, conditions, labels).groupBy("customer", *cell).agg(_sales(), _profit())
+        placed = assign_panels(rows, conditions, panel_labels())
+        return placed.groupBy("customer", *cell).agg(total_sales(), total_profit())
 
     cells = (
         summarize_by_owner(orders, "customer", per_customer)
         .groupBy(*cell)
-        .agg(_sales("total_sales"), _profit("total_profit"), F.count("customer").alias("customers"))
-    )
-    return with_selection_shares(cells, next(iter(labels)), {"sales_share": "total_sales"})
-
-
-def top_customers(orders: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` named customers who bring the most profit."""
-    totals = orders.filter(F.isnotnull("customer")).groupBy("customer").agg(_profit(), _sales())
-    return top_k(totals, [F.desc_nulls_last("total_profit"), "customer"], k, "profit_rank")
-
-
-def state_year_pivot(orders: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
-    """Sales by state and year with totals both ways. Other years and undated lines go to ``sales_other``."""
-    year = F.year("order_date")
-    heading = F.concat(F.lit("sales_"), F.when(year.isin(list(years)), year.cast("string")).otherwise("other"))
-    headings = [f"sales_{name}" for name in (*years, "other")]
-    table = pivot_table(orders, ["state"], heading, headings, "sales", "sales_all", total_flag="is_total")
-    return retype_columns(table, dict.fromkeys([*headings, "sales_all"], "decimal(20,2)"))
-
-
-def slicer_cube(orders: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
-    """Yearly sales and exact customers for every non-empty choice of ``categories``.
-
-    Customer counts of single categories cannot be added, so each choice is worked out in advance. The
-    lines are reduced to one row per customer and year before they are repeated for the choices.
-    """
-    category = F.col("category")
-    per_customer = (
-        orders.filter(F.isnotnull("order_date") & category.isin(list(categories)))
-        .groupBy("customer", F.year("order_date").alias("order_year"))
-        .agg(
-            *(F.bool_or(category == name).alias(f"bought_{index}") for index, name in enumerate(categories)),
-            *(
-                F.sum(F.when(category == name, F.col("sales"))).alias(f"sales_{index}")
-                for index, name in enumerate(categories)
-            ),
-        )
-    )
-
-    def figures(choice: Sequence[int]) -> Column:
-        parts = [F.col(f"sales_{index}") for index in choice]
-        return F.struct(
-            F.lit("+".join(categories[index] for index in choice)).alias("selection"),
-            F.expr(" OR ".join(f"bought_{index}" for index in choice)).alias("bought"),
-            F.when(F.isnotnull(F.coalesce(*parts)), sum(map(F.zeroifnull, parts))).alias("sales"),
-        )
-
-    indexes = range(len(categories))
-    choices = [figures(choice) for size in indexes for choice in combinations(indexes, size + 1)]
-    return (
-        per_customer.select("customer", "order_year", F.inline(F.array(*choices)))
-        .filter("bought")
-        .groupBy("selection", "order_year")
-        .agg(_sales(), F.count("customer").alias("customers"))
+        .agg(total_sales("total_sales"), total_profit("total_profit"), F.count("customer").alias("customers"))
     )
+    return with_selection_shares(cells, "category", {"sales_share": "total_sales"})

@@ -2,7 +2,8 @@
 
 from tallymill.plans.expected import quotient, trimmed
 
-_TIDY_TEXT = ", ".join(f"nullif({trimmed(name)}, '') AS {name}" for name in ("customer", "state", "category", "product"))
+_TEXT_COLUMNS = ("customer", "state", "category", "product")
+_TIDY_TEXT = ", ".join(f"nullif({trimmed(name)}, '') AS {name}" for name in _TEXT_COLUMNS)
 _ORDERS = f"(SELECT DISTINCT ON (order_line_id) * REPLACE ({_TIDY_TEXT}) FROM retail_orders)"
 _SALES = "sum(sales)::DECIMAL(20, 2)"
 _PROFIT = "sum(profit)::DECIMAL(22, 4)"

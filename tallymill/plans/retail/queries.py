@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.panels import pivot_table, slicer
-from tallymill.plans.retail import dashboard as panels
+from tallymill.operators.panels import pivot_table, slicer, with_share
+from tallymill.plans.retail import panels
 from tallymill.plans.retail.cleaning import clean_orders
+from tallymill.plans.retail.dashboard import STANDARD_SELECTIONS, build_dashboard
 from tallymill.sources.store import TableStore
 from tallymill.sources.tables import read_table
 
@@ -16,44 +17,40 @@ def _orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return clean_orders(read_table(spark, data_dir, "retail_orders"), *columns)
 
 
-def _panel(spark: SparkSession, data_dir: str, panel: str, *figures: str) -> DataFrame:
-    cells = panels.dashboard(_orders(spark, data_dir), {"all": None}, [panel])
-    return cells.select(F.col("label").alias(panel), *figures)
-
-
 def dashboard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, categories: Sequence[str] | None = None
 ) -> DataFrame:
     """Write the clean lines and all panels, unfiltered and for the chosen or else the standard categories."""
     store = TableStore(spark, output_dir)
     orders = store.write("retail_orders_clean", _orders(spark, data_dir))
-    selections = {"all": None, "chosen": categories} if categories else panels.STANDARD_SELECTIONS
-    return store.write("retail_dashboard", panels.dashboard(orders, selections))
+    selections = {"all": None, "chosen": categories} if categories else STANDARD_SELECTIONS
+    return store.write("retail_dashboard", build_dashboard(orders, selections))
 
 
 def by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per product."""
-    return _panel(spark, data_dir, "product", "total_sales")
+    return panels.sales_by(_orders(spark, data_dir, "product", "sales"), "product")
 
 
 def by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per year."""
-    return _panel(spark, data_dir, "year", "total_sales")
+    return panels.sales_by(_orders(spark, data_dir, "order_date", "sales"), "year")
 
 
 def by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per month."""
-    return _panel(spark, data_dir, "month", "total_sales")
+    return panels.sales_by(_orders(spark, data_dir, "order_date", "sales"), "month")
 
 
 def by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's sales and its share of all sales."""
-    return _panel(spark, data_dir, "state", "total_sales", "sales_share")
+    states = panels.sales_by(_orders(spark, data_dir, "state", "sales"), "state")
+    return with_share(states, "total_sales", "sales_share")
 
 
 def customers_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of different customers per year."""
-    return _panel(spark, data_dir, "year", "customers")
+    return panels.customers_by(_orders(spark, data_dir, "order_date", "customer"), "year")
 
 
 def top_customers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -81,7 +78,7 @@ def category_quarter_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 def sliced_orders(
     spark: SparkSession,
     data_dir: str,
-    categories: Sequence[str] | None = panels.STANDARD_SELECTIONS["furniture_technology"],
+    categories: Sequence[str] | None = STANDARD_SELECTIONS["furniture_technology"],
     states: Sequence[str] | None = None,
     years: Sequence[int] | None = None,
 ) -> DataFrame:

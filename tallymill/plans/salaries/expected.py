@@ -7,7 +7,7 @@ _POSTINGS = f"(SELECT DISTINCT ON (job_id) * REPLACE ({entry_set('lower(skills)'
 # The sum is exact and is divided once, so that equal means are equal as doubles too.
 _MEAN = "sum(salary_year)::DOUBLE / nullif(count(salary_year), 0)"
 
-SKILL_DEMANDS = f"SELECT job_title, salary_year, unnest(skills) AS skill FROM {_POSTINGS}"
+_DEMANDS = f"SELECT job_title, salary_year, unnest(skills) AS skill FROM {_POSTINGS}"
 
 BY_ROLE = f"SELECT job_title, {_MEAN} AS avg_salary FROM {_POSTINGS} GROUP BY 1"
 
@@ -32,7 +32,7 @@ JOB_MATCH = f"""
 
 BY_SKILL = f"""
     SELECT skill, count(*) AS postings, count(salary_year) AS salaried, {_MEAN} AS avg_salary
-    FROM ({SKILL_DEMANDS}) GROUP BY 1"""
+    FROM ({_DEMANDS}) GROUP BY 1"""
 
 HIGH_VALUE_SKILLS = f"""
     SELECT skill, postings, avg_salary,
@@ -42,7 +42,7 @@ HIGH_VALUE_SKILLS = f"""
 _CELLS = f"""(
     SELECT job_title, skill, count(*) AS postings, {_MEAN} AS avg_salary,
            (rank() OVER (PARTITION BY job_title ORDER BY postings DESC))::INT AS skill_rank
-    FROM ({SKILL_DEMANDS}) GROUP BY 1, 2)"""
+    FROM ({_DEMANDS}) GROUP BY 1, 2)"""
 
 SKILLS_FOR_ROLE = f"SELECT * EXCLUDE (avg_salary) FROM {_CELLS} WHERE skill_rank <= 10"
 
@@ -56,3 +56,16 @@ SKILLS_DASHBOARD = f"""
     FROM {_CELLS} cell JOIN ({BY_SKILL}) overall USING (skill)
     JOIN ({RANGE_BY_ROLE}) role ON role.job_title IS NOT DISTINCT FROM cell.job_title
     WHERE skill_rank <= 10"""
+
+SKILL_SALARY_LISTS = f"SELECT skill, list(salary_year) FROM ({_DEMANDS}) WHERE salary_year IS NOT NULL GROUP BY 1"
+
+DATA_SPLITS = f"""
+    SELECT job_id, if(salary_year IS NULL, 'unpriced', if(job_id % 5 = 0, 'test', 'train')) AS data_split, salary_year
+    FROM {_POSTINGS}"""
+
+TITLE_MEAN_ERROR = f"""
+    SELECT avg(abs(salary_year - guess)) FILTER (data_split = 'test')
+    FROM (SELECT *, if(data_split = 'train', salary_year, NULL) AS known,
+                 coalesce(if(job_title IS NULL, NULL, avg(known) OVER (PARTITION BY job_title)), avg(known) OVER ())
+                     AS guess
+          FROM ({DATA_SPLITS}) JOIN (SELECT job_id, job_title FROM {_POSTINGS}) USING (job_id))"""

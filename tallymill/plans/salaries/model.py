@@ -51,12 +51,15 @@ def estimate_salaries(postings: DataFrame) -> DataFrame:
     )
     result = ["job_id", "data_split", "salary_year"]
     priced = examples.filter((F.col("data_split") == "train") & (F.col("salary_year") > 0))
-    count, median = priced.agg(F.count("*"), F.percentile_approx("salary_year", 0.5)).first()
+    priced = priced.withColumn("label", F.log("salary_year"))
+    # To one place, the logarithms take some 200 values, so their exact median needs next to no memory.
+    median_label = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY round(label, 1))")
+    count, median = priced.agg(F.count("*"), median_label).first()
     if not count:
         return examples.select(*result, F.lit(1.0).alias("predicted_salary"))
 
-    lowest, highest = math.log(median / PLAUSIBLE_FACTOR), math.log(median * PLAUSIBLE_FACTOR)
-    training = priced.withColumn("label", F.log("salary_year")).filter(F.col("label").between(lowest, highest))
+    lowest, highest = median - math.log(PLAUSIBLE_FACTOR), median + math.log(PLAUSIBLE_FACTOR)
+    training = priced.filter(F.col("label").between(lowest, highest))
     stages = [
         CountVectorizer(inputCol="terms", outputCol="features", binary=True, vocabSize=MAX_FEATURES),
         LinearRegression(

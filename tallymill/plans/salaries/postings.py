@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from tallymill.functions.lists import distinct_entries
 
 
-def postings(raw: DataFrame) -> DataFrame:
-    """Each posting once, with ``skills`` as an array of its different lower-case entries."""
-    return raw.distinct().withColumn("skills", distinct_entries(F.lower("skills")))
+def postings(raw: DataFrame, *columns: str) -> DataFrame:
+    """Each posting once, with ``skills`` as an array of its different lower-case entries.
 
-
-def postings_without_skills(raw: DataFrame) -> DataFrame:
-    """Each posting once. Rows with one ``job_id`` are copies, so the long skills text need not be read."""
-    return raw.drop("skills").distinct()
+    Rows with one ``job_id`` are copies, so naming the ``columns`` that are needed spares reading and
+    shuffling the others.
+    """
+    rows = (raw.select("job_id", *columns) if columns else raw).distinct()
+    return rows.withColumn("skills", distinct_entries(F.lower("skills"))) if "skills" in rows.columns else rows

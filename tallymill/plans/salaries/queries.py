@@ -7,24 +7,20 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.panels import slicer
 from tallymill.plans.salaries import model, roles, skills
-from tallymill.plans.salaries.postings import postings, postings_without_skills
+from tallymill.plans.salaries.postings import postings
 from tallymill.sources.store import TableStore
 from tallymill.sources.tables import read_table
 
 
-def _postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return postings(read_table(spark, data_dir, "job_postings"))
-
-
-def _salaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return postings_without_skills(read_table(spark, data_dir, "job_postings"))
+def _postings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return postings(read_table(spark, data_dir, "job_postings"), *columns)
 
 
 def salary_dashboard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, titles: Sequence[str] | None = None
 ) -> DataFrame:
     """Write each role's mean salary, exact range and rank, for all or the chosen titles, and return them."""
-    dashboard = roles.rank_by_salary(roles.salary_ranges(_salaries(spark, data_dir)), titles)
+    dashboard = roles.rank_by_salary(range_by_role(spark, data_dir), titles)
     return TableStore(spark, output_dir).write("salary_dashboard", dashboard)
 
 
@@ -38,12 +34,12 @@ def skills_dashboard(
 
 def by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean salary of each role."""
-    return roles.mean_salaries(_salaries(spark, data_dir))
+    return roles.mean_salaries(_postings(spark, data_dir, "job_title", "salary_year"))
 
 
 def range_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact salary range and quartiles of each role."""
-    return roles.salary_ranges(_salaries(spark, data_dir))
+    return roles.salary_ranges(_postings(spark, data_dir, "job_title", "salary_year"))
 
 
 def role_comparison(spark: SparkSession, data_dir: str, titles: Sequence[str] | None = None) -> DataFrame:
@@ -60,12 +56,12 @@ def job_match(
 
 def by_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand for each skill and its mean salary."""
-    return skills.skill_salaries(_postings(spark, data_dir))
+    return skills.skill_salaries(_postings(spark, data_dir, "skills", "salary_year"))
 
 
 def high_value_skills(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The most demanded skills, ranked by pay."""
-    return skills.high_value(_postings(spark, data_dir), k)
+    return skills.high_value(_postings(spark, data_dir, "skills", "salary_year"), k)
 
 
 def skills_for_role(
@@ -82,7 +78,7 @@ def role_vs_skill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated salary quartiles of each skill."""
-    return skills.approximate_ranges(_postings(spark, data_dir))
+    return skills.approximate_ranges(_postings(spark, data_dir, "skills", "salary_year"))
 
 
 def salary_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.numbers import ratio
 from tallymill.operators.panels import slicer
 from tallymill.operators.quantiles import describe_integers
-from tallymill.operators.ranking import with_rank, with_row_number
+from tallymill.operators.ranking import rank_by_score, with_row_number
 
 QUARTILES = {"q1_salary": 0.25, "median_salary": 0.5, "q3_salary": 0.75}
 
@@ -33,7 +33,8 @@ def salary_ranges(postings: DataFrame) -> DataFrame:
 
 def rank_by_salary(figures: DataFrame, roles: Collection[str] | None = None) -> DataFrame:
     """Add each role's ``salary_rank`` among all roles, then keep the chosen ``roles`` if there are any."""
-    return with_rank(figures, "avg_salary", "salary_rank").filter(slicer([(F.col("job_title"), roles)]))
+    ranked = rank_by_score(figures, "avg_salary").select(*figures.columns, F.col("rank").alias("salary_rank"))
+    return ranked.filter(slicer([(F.col("job_title"), roles)]))
 
 
 def job_match(postings: DataFrame, skills: Collection[str]) -> DataFrame:

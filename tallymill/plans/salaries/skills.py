@@ -17,7 +17,8 @@ QUANTILE_ACCURACY = 1000
 
 
 def _demands(postings: DataFrame) -> DataFrame:
-    return postings.select("job_title", "salary_year", F.explode("skills").alias("skill"))
+    # From a plain explode, Spark infers a filter for empty lists that splits every list a second time.
+    return postings.withColumn("skill", F.explode_outer("skills")).filter(F.isnotnull("skill"))
 
 
 def skill_salaries(postings: DataFrame) -> DataFrame:
@@ -99,9 +100,8 @@ def dashboard(postings: DataFrame, roles: Collection[str] | None = None, k: int
 
 def _cells(postings: DataFrame) -> DataFrame:
     """Totals per role and skill, and under a null skill those of the whole role, from one pass."""
-    with_role_entry = postings.withColumn("skills", F.array_append("skills", F.lit(None).cast("string")))
     totals = (
-        _demands(with_role_entry)
+        postings.withColumn("skill", F.explode(F.array_append("skills", F.lit(None).cast("string"))))
         .groupBy("job_title", "skill")
         .agg(
             F.count("*").alias("postings"),

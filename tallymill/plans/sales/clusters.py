@@ -40,6 +40,7 @@ def cluster_customers(fact: DataFrame, as_of: date | None = None, k: int = 4, st
         return customers.withColumn("cluster_id", F.lit(0))
 
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
-    fits = [KMeans(k=k, seed=seed, tol=0.01, maxIter=100, predictionCol="cluster_id").fit(points) for seed in range(starts)]
+    kmeans = KMeans(k=k, tol=0.01, maxIter=100, predictionCol="cluster_id")
+    fits = [kmeans.setSeed(seed).fit(points) for seed in range(starts)]
     best = min(fits, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

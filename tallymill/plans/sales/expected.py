@@ -215,6 +215,15 @@ EXACT_PERIOD_COUNTS = f"""
           FROM {_DATED})
     GROUP BY ALL"""
 
+CUSTOMER_BEHAVIOUR = f"""
+    SELECT customer_key, ({_TODAY} - max(order_date))::INT AS recency_days, count(DISTINCT order_number) AS orders,
+           coalesce({_SALES}, 0) AS total_sales
+    FROM {_DATED} WHERE customer_key IS NOT NULL GROUP BY 1"""
+
+BASKETS = f"""
+    SELECT year(order_date) >= 2024 AS is_later, customer_key, list(product_key) AS products
+    FROM {_DATED} WHERE customer_key IS NOT NULL AND product_key IS NOT NULL GROUP BY ALL"""
+
 _CSV_FIELD = '("([^"]|"")*"|[^",]*)'
 _CSV_LINES = f"""(
     SELECT *, regexp_full_match(line_text, '{_CSV_FIELD}(,{_CSV_FIELD})*') AS well_quoted,
@@ -355,6 +364,11 @@ RUNNING_SPEND = f"""
            (sum(sales_amount) OVER (PARTITION BY customer_key ORDER BY order_date))::BIGINT AS spend
     FROM {_DATED}"""
 
+SALES_TO_DATE = f"""
+    SELECT order_date, order_number, {_SALES} AS sales,
+           coalesce(sum(sales) OVER (ORDER BY order_date, order_number NULLS FIRST), 0)::BIGINT AS sales_to_date
+    FROM {_DATED} GROUP BY 1, 2"""
+
 ORDER_SPANS = """
     SELECT product_key, min(order_date) AS first_day, max(order_date) AS last_day FROM fact_sales GROUP BY 1"""
 

@@ -9,6 +9,7 @@ from tallymill.functions.dates import age, completed_months, month_key
 from tallymill.functions.numbers import percentage, rounded_ratio, whole_ratio
 from tallymill.functions.text import concat_text
 from tallymill.operators.profiling import row_counts
+from tallymill.operators.ranking import with_running_sums
 from tallymill.operators.skew import skew_safe_join
 from tallymill.plans import REPORT_DATE
 from tallymill.plans.sales import loading, queries
@@ -110,6 +111,13 @@ def running_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.agg(F.sum(F.sum("sales_amount")).over(so_far).alias("spend"))
 
 
+def sales_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All orders by day and number with the sales up to each, to find the one that passed a milestone."""
+    order = ["order_date", "order_number"]
+    orders = dated(all_lines(spark, data_dir)).groupBy(*order).agg(F.sum("sales_amount").alias("sales"))
+    return with_running_sums(orders, order, {"sales_to_date": "sales"})
+
+
 def order_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last day on which each product was ordered."""
     products = all_lines(spark, data_dir).groupBy("product_key")

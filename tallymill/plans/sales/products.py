@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.numbers import percentage, ratio
 from tallymill.functions.text import concat_text
 from tallymill.operators.panels import grand_total
-from tallymill.operators.ranking import with_rank
+from tallymill.operators.ranking import rank_by_score
 from tallymill.operators.star import describe_totals
 
 
@@ -46,5 +46,9 @@ def pareto(fact: DataFrame) -> DataFrame:
         .groupBy("product_key")
         .agg(F.zeroifnull(F.sum("sales_amount")).alias("total_sales"))
     )
-    ranked = with_rank(totals, "total_sales", "sales_rank", running_score="running_sales")
-    return ranked.withColumn("running_share", ratio("running_sales", grand_total(totals, "total_sales")))
+    return rank_by_score(totals, "total_sales").select(
+        *totals.columns,
+        F.col("rank").alias("sales_rank"),
+        F.col("running_score").alias("running_sales"),
+        ratio("running_score", "total_score").alias("running_share"),
+    )

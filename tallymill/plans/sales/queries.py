@@ -20,7 +20,7 @@ from tallymill.plans.sales import (
     warehouse,
 )
 from tallymill.sources.catalog import parquet_relation, publish_view
-from tallymill.sources.scratch import new_folder
+from tallymill.sources.scratch import scratch_folder
 from tallymill.sources.store import TableStore
 from tallymill.sources.tables import read_checked_table, read_table, read_tables, table_path
 
@@ -59,7 +59,7 @@ def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_reload(spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 2) -> DataFrame:
     """Rehearse a restore: dump the star as CSV files, load them repeatedly and profile the loaded columns."""
-    dump, store = new_folder(spark, "dump"), TableStore(spark, output_dir)
+    dump, store = scratch_folder(spark), TableStore(spark, output_dir)
     loading.dump_files({table: read_table(spark, data_dir, table) for table in loading.STAR_TABLES}, dump)
     results = [loading.load_files(dump, store, line_end="\n") for _ in range(loads)]
     return loading.profile_tables(results[-1])

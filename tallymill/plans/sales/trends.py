@@ -61,10 +61,13 @@ def product_yoy(fact: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy("product_key", F.year("order_date").alias("order_year"))
         .agg(F.sum("sales_amount").alias("sales"))
     )
+    # Ranges of names serve both the windows and the order of the result.
+    by_name = F.asc_nulls_last("product_name")
     yearly = (
         describe_totals(per_key, products, "product_key", ["product_name"], ["sales"])
         .groupBy("order_year", "product_name")
         .agg(F.sum("sales").alias("current_sales"))
+        .repartitionByRange(by_name)
     )
     sales, product = F.col("current_sales"), Window.partitionBy("product_name")
     compared = yearly.withColumns(
@@ -84,7 +87,7 @@ def product_yoy(fact: DataFrame, products: DataFrame) -> DataFrame:
         "py_sales",
         from_previous.alias("diff_py"),
         _direction(from_previous, "Increased", "Decreased", "No Change").alias("change_in_sales"),
-    ).orderBy(F.asc_nulls_last("product_name"), "order_year")
+    ).sortWithinPartitions(by_name, "order_year")
 
 
 def _direction(difference: Column, up: str, down: str, neither: str) -> Column:

@@ -4,7 +4,6 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallymill.operators.constraints import length_rules, split_by_rules
 from tallymill.operators.profiling import row_counts

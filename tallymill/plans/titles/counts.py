@@ -12,7 +12,7 @@ from tallymill.functions.lists import distinct_entries, split_list
 from tallymill.functions.numbers import percentage, ratio
 from tallymill.functions.text import contains_any_case
 from tallymill.operators.profiling import entry_counts
-from tallymill.operators.ranking import top_k, top_k_per_group
+from tallymill.operators.ranking import sort_evenly, top_k, top_k_per_group
 from tallymill.plans.titles.fields import added_on, is_movie, released_within
 
 LIST_COLUMNS = ["director", "casts", "country", "listed_in"]
@@ -46,7 +46,7 @@ def _most_listed(titles: DataFrame, column: str, k: int) -> DataFrame:
 
 def by_genre(titles: DataFrame) -> DataFrame:
     """How often each genre is listed, the largest first."""
-    return entry_counts(titles, "listed_in").toDF("genre", "total_content").orderBy(F.desc("total_content"))
+    return sort_evenly(entry_counts(titles, "listed_in").toDF("genre", "total_content"), F.desc("total_content"))
 
 
 def country_year_share(titles: DataFrame, country: str, k: int) -> DataFrame:

@@ -9,7 +9,8 @@ _FROM_INDIA = "contains(lower(country), 'india')"
 
 
 def _entry_counts(rows: str, column: str, name: str, count: str = "total") -> str:
-    return f"SELECT {name}, count(*) AS {count} FROM (SELECT unnest({entries(column)}) AS {name} FROM {rows}) GROUP BY 1"
+    listed = f"SELECT unnest({entries(column)}) AS {name} FROM {rows}"
+    return f"SELECT {name}, count(*) AS {count} FROM ({listed}) GROUP BY 1"
 
 
 def _most_listed(rows: str, column: str, name: str, k: int) -> str:

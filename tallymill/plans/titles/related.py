@@ -57,23 +57,31 @@ def _traits_of_kind(kind: str, entries: str, length: int, weight: float) -> Colu
 def related_titles(titles: DataFrame, k: int = 5) -> DataFrame:
     """For each title up to ``k`` others by ``related_rank``, with the ``score`` and the ``shared_trait``."""
     traits = materialize(title_traits(titles))
-    catalogue_size = titles.agg(F.count_distinct("show_id")).scalar()
-    scores = (
-        traits.groupBy("trait", "weight")
-        .agg(F.count("*").alias("holders"))
-        .filter(F.col("holders") > 1)
-        .select("trait", (F.col("weight") * F.log1p(catalogue_size / F.col("holders"))).alias("score"))
-    )
-    # Ordering by a hash of trait and title spreads the recommendations over the catalogue.
-    answers = top_k_per_group(traits, ["trait"], [F.xxhash64("trait", "show_id"), "show_id"], k + 1, "place")
-    answers = answers.groupBy("trait").agg(F.collect_list("show_id").alias("answers"))
+    learned = _learn_traits(traits, titles.agg(F.count_distinct("show_id")).scalar(), k)
+    shared = skew_safe_join(traits.drop("weight"), learned, ["trait"])
 
-    strongest = F.max(F.struct("score", "trait"))
+    # A trait with more than k holders fills a title's list by itself, so of those only its best can matter.
+    leads = shared.groupBy("show_id", F.when(F.size("answers") <= k, F.col("trait"))).agg(
+        F.max(F.struct("score", "trait", "answers")).alias("lead")
+    )
+    strongest = F.max(F.struct("lead.score", "lead.trait"))
     pairs = (
-        skew_safe_join(traits.drop("weight"), materialize(answers.join(scores, "trait")), ["trait"])
-        .withColumn("related_show_id", F.explode(F.array_remove("answers", F.col("show_id"))))
+        leads.withColumn("related_show_id", F.explode(F.array_remove("lead.answers", F.col("show_id"))))
         .groupBy("show_id", "related_show_id")
         .agg(strongest["score"].alias("score"), strongest["trait"].alias("shared_trait"))
     )
     best = top_k_per_group(pairs, ["show_id"], [F.desc("score"), "related_show_id"], k, "related_rank")
     return best.select("show_id", "related_rank", "related_show_id", "score", "shared_trait")
+
+
+def _learn_traits(traits: DataFrame, catalogue_size: Column, k: int) -> DataFrame:
+    """Each trait that several titles have, with its ``score`` and ``k + 1`` of them as ``answers``."""
+    scores = (
+        traits.groupBy("trait")
+        .agg(F.max("weight").alias("weight"), F.count("*").alias("holders"))
+        .filter(F.col("holders") > 1)
+        .select("trait", (F.col("weight") * F.log1p(catalogue_size / F.col("holders"))).alias("score"))
+    )
+    # Choosing by a hash of trait and title spreads the recommendations over the catalogue.
+    chosen = top_k_per_group(traits, ["trait"], [F.xxhash64("trait", "show_id"), "show_id"], k + 1, "place")
+    return materialize(chosen.groupBy("trait").agg(F.collect_list("show_id").alias("answers")).join(scores, "trait"))

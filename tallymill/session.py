@@ -17,6 +17,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A job with many outputs needs more compiled stages than the 100 that Spark keeps for its next run.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression is most of the cost of building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

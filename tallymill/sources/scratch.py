@@ -24,18 +24,24 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tallymill-{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table in the shared folder and return that table.
-
-    This cuts the lineage in a way that survives the loss of executors, and gives the optimizer the
-    true size of the rows. The table is removed when the application ends.
-    """
-    spark = rows.sparkSession
+def scratch_folder(spark: SparkSession) -> str:
+    """Create an empty folder in the shared folder. It is removed when the application ends."""
     folder = new_folder(spark, "scratch")
-    rows.write.mode("errorifexists").parquet(folder)
     filesystem, path = hadoop_path(spark, folder)
+    filesystem.mkdirs(path)
     filesystem.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in a scratch folder and return that table.
+
+    This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint, it also
+    tells the optimizer the true size of the rows and lets it read single columns.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def hadoop_path(spark: SparkSession, location: str):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.dates import hour_start
 from tallymill.operators.constraints import split_by_rules
 from tallymill.operators.skew import join_on, skew_safe_join
-from tallymill.plans.cafe.lines import line_measures, till_lines
+from tallymill.plans.cafe.lines import footfall, line_measures, till_lines
 from tallymill.sources.schemas import SCHEMAS
 from tallymill.sources.store import TableStore
 from tallymill.streaming.job import StreamingJob
@@ -43,14 +43,20 @@ class CafeHourly(StreamingJob):
         self.set_aside.append(batch, unusable)
         accepted = self.accepted.append(batch, on_time.withColumn("hour_start", hour_start("sold_at")))
 
-        known = self.hours.read(batch - 1).select(*self.KEY, "first_batch")
-        touched = join_on(accepted.select(*self.KEY).distinct(), known, self.KEY, "left", match_nulls=True)
-        touched = touched.fillna({"first_batch": batch})
-        oldest = touched.agg(F.coalesce(F.min("first_batch"), F.lit(batch))).first()[0]
+        reopened = self._reopened_hours(accepted, batch)
+        oldest = reopened.agg(F.min("first_batch")).first()[0]
+        if oldest is not None:
+            earlier = self.accepted.read(oldest, batch - 1)
+            accepted = accepted.unionByName(skew_safe_join(earlier, reopened, self.KEY, "left_semi", match_nulls=True))
+
+        hours = till_lines(accepted).groupBy(*self.KEY).agg(*line_measures(), footfall())
+        hours = join_on(hours, reopened, self.KEY, "left", match_nulls=True).fillna({"first_batch": batch})
+        self.hours.upsert(batch, hours)
 
-        feed = skew_safe_join(self.accepted.read(oldest, batch), touched, self.KEY, match_nulls=True)
-        hours = till_lines(feed).groupBy(*self.KEY, "first_batch")
-        self.hours.upsert(batch, hours.agg(*line_measures(), F.count_distinct("transaction_id").alias("footfall")))
+    def _reopened_hours(self, accepted: DataFrame, batch: int) -> DataFrame:
+        """The hours with lines both in this batch and in an earlier one."""
+        known = self.hours.read(batch - 1).select(*self.KEY, "first_batch")
+        return join_on(known, accepted.select(*self.KEY).distinct(), self.KEY, "left_semi", match_nulls=True)
 
     def result(self) -> DataFrame:
         return self.hours.read().drop("first_batch")

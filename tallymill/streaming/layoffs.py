@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.skew import skew_safe_join
-from tallymill.plans.layoffs.cleaning import drop_unmeasured, standardize
+from tallymill.plans.layoffs.cleaning import drop_unmeasured, standard_industry, standardize
 from tallymill.sources.store import TableStore
 from tallymill.streaming.job import StreamingJob
 from tallymill.streaming.sinks import AppendTable, KeyedTable
@@ -37,7 +37,8 @@ class CleanLayoffs(StreamingJob):
         # first. In a stream, the current time is that of the batch, also when the batch is repeated.
         sightings = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*stream.columns)
         unseen = sightings.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")).filter("is_new")
-        report_id = F.sha2(F.to_json(F.struct(*stream.columns)), 256)
+        # Only a report without an industry may have to be found and replaced later.
+        report_id = F.when(standard_industry().isNull(), F.sha2(F.to_json(F.struct(*stream.columns)), 256))
         return standardize(unseen.select(report_id.alias("report_id"), *stream.columns))
 
     def apply(self, rows: DataFrame, batch: int) -> None:

@@ -36,7 +36,9 @@ class AppendTable:
     def read(self, first: int = 0, through: float = math.inf) -> DataFrame:
         """The rows of a span of batches."""
         folders = [folder for batch, folder in self.store.versions(self.name).items() if first <= batch <= through]
-        return self.store.spark.read.schema(self.schema).parquet(*folders)
+        rows = self.store.spark.read.schema(self.schema).parquet(*folders)
+        # The limit lets the optimizer see that there are no rows, and drop any join with them.
+        return rows if folders else rows.limit(0)
 
 
 class KeyedTable:

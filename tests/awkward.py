@@ -7,6 +7,7 @@ from decimal import Decimal
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 TEXTS = [None, "", " ", "a", "A", " a", "a\t", "é", "e\u0301", "\uff5e", "😀", 'say "hi"', "x,y", "c:\\", "a\r\nb"]
+LOOKALIKES = ["ß", "ss", "ø", "o", "한", "\u1112\u1161\u11ab"]
 DAYS = [
     None,
     date(2019, 1, 31),
@@ -128,7 +129,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             type=[None, "Movie", "Movie", "Movie", "movie", "TV Show", "TV Show"],
             title=[None, "T", "😀" * 150, "t" * 151],
             director=lists("Orvane Quilleth", " ORVANE QUILLETH JR", "Orvane  Quilleth", "", " "),
-            casts=lambda index: lists(*actors, most=6)(index) if index % 2 else f"Extra {index % 40}, Extra {index % 12}",
+            casts=lambda index: lists(*actors, most=6)(index) if index % 2 else f"X{index % 40}, X{index % 12}",
             country=lists("India", "India", " india", "Indiana", "", "Peru", "Chile", "😀", "\uff5e", most=2),
             date_added=[
                 *(None, "", "January 14, 2020", "January 15, 2020", " MARCH 07, 2021 ", "may 1, 2024"),
@@ -143,7 +144,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         ),
         "layoffs": draw(
             300,
-            company=[*TEXTS, "Vantrolix", "VANTROLIX", " Vantrolix", "Vantrölix", "ß", "ss", "ø", "o", "한", "\u1112\u1161\u11ab"],
+            company=[*TEXTS, "Vantrolix", "VANTROLIX", " Vantrolix", "Vantrölix", *LOOKALIKES],
             location=[None, "Port"],
             industry=[None, None, None, "", "", " ", "crypto coins", "Crypto", "Post-Crypto", "Food", "😀", "\uff5e"],
             total_laid_off=[None, None, -1, 0, 9, 500, INT_MAX],

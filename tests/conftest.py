@@ -1,11 +1,11 @@
 """Fixtures that all tests share."""
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tallymill.sources.store import TableStore
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import assert_plan_scales, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # Clocks here skip from midnight to one o'clock once a year, which no result may notice.
         .config("spark.sql.session.timeZone", "America/Santiago")
@@ -26,6 +27,18 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(autouse=True)
+def checked_writes(monkeypatch):
+    """Hold every table that a job writes on its way to the same standard as its result."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, *arguments, **options):
+        assert_plan_scales(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", check_and_write)
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return TableStore(spark, str(tmp_path / "output"))

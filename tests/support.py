@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -81,6 +82,14 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
         assert all(map(_is_close, row, wanted)), f"got {row}, expected {wanted}"
 
 
+def assert_plan_scales(rows: DataFrame) -> None:
+    """No cross join and no Python in tasks, and nothing goes to a single task before it has been reduced."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan), plan
+    for gathered in re.findall(r"Exchange SinglePartition.*\n(.*)", plan):
+        assert "Aggregate" in gathered, plan
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]

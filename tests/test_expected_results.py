@@ -5,7 +5,7 @@ from importlib import import_module
 import pytest
 
 from tallymill.cli import AREAS, jobs
-from tests.support import NO_SHORTCUTS, assert_matches_sql, sample_dir, settings
+from tests.support import NO_SHORTCUTS, assert_matches_sql, assert_plan_scales, sample_dir, settings
 
 # These are estimates or models. They are tested against brute force or held-out rows instead.
 WITHOUT_SQL = {
@@ -26,7 +26,9 @@ EXACT = [name for name in JOBS if name not in WITHOUT_SQL]
 def check(spark, name, data_dir):
     job = JOBS[name]
     expected = import_module(job.__module__.rpartition(".")[0] + ".expected")
-    assert_matches_sql(job(spark, data_dir), data_dir, getattr(expected, job.__name__.upper()))
+    result = job(spark, data_dir)
+    assert_plan_scales(result)
+    assert_matches_sql(result, data_dir, getattr(expected, job.__name__.upper()))
 
 
 @pytest.mark.parametrize("name", EXACT)

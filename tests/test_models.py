@@ -10,20 +10,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.plans.cafe import queries as cafe
+from tallymill.plans.cafe.expected import ACTUAL_DAILY_UNITS, MEAN_DAILY_UNITS
 from tallymill.plans.cafe.forecast import forecast_demand
 from tallymill.plans.layoffs import companies
 from tallymill.plans.layoffs import queries as layoffs
 from tallymill.plans.salaries import queries as salaries
-from tallymill.plans.salaries.expected import SKILL_DEMANDS
+from tallymill.plans.salaries.expected import DATA_SPLITS, SKILL_SALARY_LISTS, TITLE_MEAN_ERROR
 from tallymill.plans.salaries.model import estimate_salaries
 from tallymill.plans.salaries.postings import postings
 from tallymill.plans.sales import queries as sales
 from tallymill.plans.sales.clusters import cluster_customers
-from tallymill.plans.sales.expected import EXACT_PERIOD_COUNTS
+from tallymill.plans.sales.expected import BASKETS, CUSTOMER_BEHAVIOUR, EXACT_PERIOD_COUNTS
 from tallymill.plans.sales.offers import recommend_products
 from tallymill.plans.titles import network, related
 from tallymill.sources.tables import read_table
-from tests.support import bag, duck, frame, sample_dir
+from tests.support import assert_matches_sql, bag, duck, frame, sample_dir
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -45,8 +46,7 @@ def test_distinct_estimates_are_within_five_percent(spark, data_dir):
 
 
 def test_quartile_estimates_are_within_one_percent_of_their_place(spark, data_dir):
-    sql = f"SELECT skill, list(salary_year) FROM ({SKILL_DEMANDS}) WHERE salary_year IS NOT NULL GROUP BY 1"
-    exact = {skill: np.array(values) for skill, values in fetch(data_dir, sql)}
+    exact = {skill: np.array(values) for skill, values in fetch(data_dir, SKILL_SALARY_LISTS)}
     estimates = salaries.quartiles_approx(spark, data_dir).collect()
     assert sorted(row.skill for row in estimates) == sorted(exact)
     for skill, count, lowest, *quartiles, highest in estimates:
@@ -70,10 +70,8 @@ def test_clusters_are_tight_and_settled(spark, scale):
 
 
 def test_clusters_report_exact_behaviour(spark, awkward_dir):
-    sql = """SELECT customer_key, DATE '2025-01-15' - max(order_date), count(DISTINCT order_number),
-                    coalesce(sum(sales_amount), 0)
-             FROM fact_sales WHERE customer_key IS NOT NULL AND order_date IS NOT NULL GROUP BY 1"""
-    assert bag(sales.customer_clusters(spark, awkward_dir).drop("cluster_id")) == Counter(fetch(awkward_dir, sql))
+    clustered = sales.customer_clusters(spark, awkward_dir)
+    assert_matches_sql(clustered.drop("cluster_id"), awkward_dir, CUSTOMER_BEHAVIOUR)
 
 
 @pytest.mark.parametrize("amounts", [[5], [5, 5, 5], [5, 5, 900]])
@@ -86,10 +84,8 @@ def test_equal_customers_share_a_cluster_however_few_there_are(spark, amounts):
     assert len(bag(clustered.select("total_sales", "cluster_id"))) == len(set(amounts))
 
 
-def baskets(data_dir, period):
-    sql = f"""SELECT customer_key, list(product_key) FROM fact_sales
-              WHERE customer_key IS NOT NULL AND product_key IS NOT NULL AND year(order_date) {period} GROUP BY 1"""
-    return {customer: set(products) for customer, products in fetch(data_dir, sql)}
+def baskets(data_dir, later):
+    return {customer: set(products) for is_later, customer, products in fetch(data_dir, BASKETS) if is_later == later}
 
 
 def checked_offers(result, history):
@@ -106,7 +102,7 @@ def checked_offers(result, history):
 
 def test_offers_beat_the_bestsellers_on_later_purchases(spark):
     data_dir = sample_dir("sf0.1")
-    history, later = baskets(data_dir, "< 2024"), baskets(data_dir, ">= 2024")
+    history, later = baskets(data_dir, later=False), baskets(data_dir, later=True)
     offers = checked_offers(sales.product_recommendations(spark, data_dir), history)
     buyers = Counter(product for owned in history.values() for product in owned)
     chart = sorted(buyers, key=lambda product: (-buyers[product], product))
@@ -125,27 +121,20 @@ def test_offers_are_complete_for_customers_who_own_nearly_everything(spark):
 
 
 def test_offers_on_awkward_lines(spark, awkward_dir):
-    checked_offers(sales.product_recommendations(spark, awkward_dir), baskets(awkward_dir, "< 2024"))
+    checked_offers(sales.product_recommendations(spark, awkward_dir), baskets(awkward_dir, later=False))
 
 
 def test_the_salary_model_beats_the_mean_of_the_title(spark):
     data_dir = sample_dir("sf0.1")
-    [(baseline,)] = fetch(
-        data_dir,
-        """SELECT avg(abs(salary_year - guess)) FILTER (job_id % 5 = 0)
-           FROM (SELECT *, coalesce(avg(known) OVER (PARTITION BY job_title), avg(known) OVER ()) AS guess
-                 FROM (SELECT DISTINCT *, if(job_id % 5 = 0, NULL, salary_year) AS known FROM job_postings))""",
-    )
+    [(baseline,)] = fetch(data_dir, TITLE_MEAN_ERROR)
     held_out = salaries.salary_model(spark, data_dir).filter("data_split = 'test'")
     assert held_out.agg(F.avg(F.abs(F.col("salary_year") - F.col("predicted_salary")))).first()[0] < 0.9 * baseline
 
 
 def test_every_posting_gets_a_positive_salary(spark, awkward_dir):
-    rows = salaries.salary_model(spark, awkward_dir).collect()
-    sql = """SELECT DISTINCT job_id, if(salary_year IS NULL, 'unpriced', if(job_id % 5 = 0, 'test', 'train')),
-                    salary_year FROM job_postings"""
-    assert sorted(row[:3] for row in rows) == sorted(fetch(awkward_dir, sql))
-    assert all(0 < row.predicted_salary < math.inf for row in rows)
+    estimates = salaries.salary_model(spark, awkward_dir)
+    assert_matches_sql(estimates.drop("predicted_salary"), awkward_dir, DATA_SPLITS)
+    assert all(0 < row.predicted_salary < math.inf for row in estimates.collect())
 
 
 def test_salary_estimates_ignore_held_out_salaries_and_the_form_of_the_skills(spark):
@@ -166,23 +155,16 @@ def test_salary_estimates_ignore_held_out_salaries_and_the_form_of_the_skills(sp
 
 def test_the_forecast_beats_the_mean_of_the_store(spark):
     data_dir = sample_dir("sf0.1")
-    sql = """SELECT store_location, sum(quantity) / (DATE '2024-06-03' - min(sold_at)::DATE)
-             FROM (SELECT DISTINCT * EXCLUDE (received_at) FROM cafe_sales) WHERE sold_at < '2024-06-03' GROUP BY 1"""
-    means = dict(fetch(data_dir, sql))
+    means = dict(fetch(data_dir, MEAN_DAILY_UNITS))
     rows = cafe.demand_forecast(spark, data_dir).collect()
     error = sum(abs(row.actual_units - row.forecast_units) for row in rows)
     assert error < 0.75 * sum(abs(row.actual_units - means[row.store_location]) for row in rows)
 
 
 def test_the_forecast_covers_every_store_with_history(spark, data_dir):
-    sql = """WITH lines AS (SELECT DISTINCT * EXCLUDE (received_at), sold_at::DATE AS day FROM cafe_sales)
-             SELECT store_location, day, coalesce(sum(quantity), 0)
-             FROM (SELECT DISTINCT store_location, DATE '2024-06-03' + unnest(range(28))::INT AS day
-                   FROM lines WHERE sold_at < '2024-06-03' AND store_location IS NOT NULL)
-             LEFT JOIN lines USING (store_location, day) GROUP BY ALL"""
-    rows = cafe.demand_forecast(spark, data_dir).collect()
-    assert sorted(row[:3] for row in rows) == sorted(fetch(data_dir, sql))
-    assert all(0 <= row.forecast_units < math.inf for row in rows)
+    forecast = cafe.demand_forecast(spark, data_dir)
+    assert_matches_sql(forecast.drop("forecast_units"), data_dir, ACTUAL_DAILY_UNITS)
+    assert all(0 <= row.forecast_units < math.inf for row in forecast.collect())
 
 
 def test_the_forecast_repeats_a_steady_week_and_ignores_later_sales(spark):
@@ -204,9 +186,10 @@ def test_related_titles_are_the_exact_best_by_their_measure(spark, awkward_dir):
         holders[trait].add(show_id)
         weights[trait] = weight
     for trait, shows in holders.items():
+        score = weights[trait] * math.log1p(size / len(shows))
         for show in shows:
             for other in shows - {show}:
-                strength[show][other] = max(strength[show].get(other, 0), weights[trait] * math.log1p(size / len(shows)))
+                strength[show][other] = max(strength[show].get(other, 0), score)
 
     found = defaultdict(dict)
     for show, rank, other, score, trait in sorted(related.related_titles(titles).collect()):

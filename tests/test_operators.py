@@ -38,8 +38,8 @@ def test_ranks_and_running_scores_are_shared_by_ties(spark, scores):
             return None, None
         return 1 + sum(score > own for score in known), sum(score for score in known if score >= own)
 
-    ranked = ranking.with_rank(spark.createDataFrame(scores, "id int, score int"), "score", "rank", "running")
-    assert bag(ranked) == {(*row, *figures(row[1])): 1 for row in scores}
+    ranked = ranking.rank_by_score(spark.createDataFrame(scores, "id int, score int"), "score")
+    assert bag(ranked) == {(*row, *figures(row[1]), sum(known)): 1 for row in scores}
 
 
 def test_running_sums_carry_across_ranges(spark, scores):

@@ -41,6 +41,12 @@ def test_reports_come_sorted_with_null_as_the_lowest_value(spark, job, column):
     assert values == sorted(values, key=lambda value: (value is not None, value), reverse=(job, column) in DESCENDING)
 
 
+def test_the_yearly_comparison_is_sorted_by_name_and_year(spark):
+    with settings(spark, NO_SHORTCUTS):
+        rows = sales.product_yoy(spark, sample_dir("sf0.01")).collect()
+    assert rows == sorted(rows, key=lambda row: (row.product_name is None, row.product_name or "", row.order_year))
+
+
 @pytest.mark.parametrize("job", [salaries.salary_dashboard, salaries.skills_dashboard])
 def test_choosing_roles_narrows_the_rows_without_changing_them(spark, store, job):
     chosen = ["Data Analyst", "Statistician"]

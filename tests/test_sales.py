@@ -33,7 +33,8 @@ def export(spark, table, *texts):
 
 def test_running_totals_by_amount_and_by_time(spark):
     january = [(date(2020, 1, 1), 10, {"price": 10})] * 3
-    fact = sales(spark, *january, (date(2020, 2, 1), 10, {"price": 20}), (date(2020, 3, 1), 10), (date(2020, 4, 1), None))
+    later = [(date(2020, 2, 1), 10, {"price": 20}), (date(2020, 3, 1), 10), (date(2020, 4, 1), None)]
+    fact = sales(spark, *january, *later)
     assert [row[1:] for row in tuples(trends.running_total(fact))] == [
         (1, 30, 50, 30, Decimal("10.00")),
         (2, 10, 20, 40, Decimal("15.00")),
@@ -63,7 +64,8 @@ def test_category_shares_leave_out_unknown_products(spark):
 
 
 @pytest.mark.parametrize(
-    ("spend", "established", "corrected"), [(4999, "Regular", "Regular"), (5000, "New", "Regular"), (5001, "VIP", "VIP")]
+    ("spend", "established", "corrected"),
+    [(4999, "Regular", "Regular"), (5000, "New", "Regular"), (5001, "VIP", "VIP")],
 )
 def test_segments_at_the_threshold(spark, spend, established, corrected):
     fact = sales(spark, (START, 0), (YEAR_LATER, 0), (None, spend))
@@ -76,7 +78,8 @@ def test_segments_at_the_threshold(spark, spend, established, corrected):
     [(False, 1, ("50 and Above", 2, 3, 7)), (False, 2, ("50 and Above", 4, 3, 14)), (True, 1, ("30-39", 1, 7, 7))],
 )
 def test_the_customer_report_of_one_two_line_order(spark, corrected, copies, figures):
-    report = reports.customer_report(sales(spark, (START, 3), (START, 4)), one_customer(spark, copies), TODAY, corrected)
+    fact = sales(spark, (START, 3), (START, 4))
+    report = reports.customer_report(fact, one_customer(spark, copies), TODAY, corrected)
     assert tuples(report.select("age_group", "total_orders", "avg_order_value", "avg_monthly_spend")) == [figures]
 
 

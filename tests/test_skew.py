@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.operators.cleaning import fill_from_peers, number_copies
+from tallymill.operators.ranking import sort_evenly
 from tallymill.operators.skew import explode_range, hot_key_test, join_on, skew_safe_join, summarize_by_owner
 from tests.support import NO_SHORTCUTS, bag, settings
 
@@ -22,7 +23,7 @@ def skewed(spark, hot_key):
 
 
 def largest_share(rows):
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    sizes = [size for _, size in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -78,6 +79,11 @@ def test_very_many_copies_are_numbered_by_many_tasks(spark):
     assert largest_share(numbered) < 1 / 4
 
 
+def test_a_sort_spreads_a_large_tie(spark):
+    rows = sort_evenly(skewed(spark, 7), "key")
+    assert largest_share(rows) < 1 / 5
+
+
 def test_filling_a_hot_key_keeps_every_row(spark):
     rows = skewed(spark, 7).withColumn("value", F.when(F.col("value") > 40, F.col("value")))
     filled = fill_from_peers(rows, "key", "value")
