@@ -31,9 +31,10 @@ def describe_lines(
     key: str,
     attributes: Sequence[Column | str],
     additive: Sequence[str],
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Like :func:`describe_totals`, for facts that cannot be totalled first and so may have hot keys."""
-    return _multiply(skew_safe_join(lines, _listings(dimension, key, attributes), [key]), additive)
+    return _multiply(skew_safe_join(lines, _listings(dimension, key, attributes), [key], probe=probe), additive)
 
 
 def _listings(dimension: DataFrame, key: str, attributes: Sequence[Column | str]) -> DataFrame:

@@ -91,7 +91,7 @@ BY_COMPANY_COLLATED = f"""
     FROM ({CLEAN}) GROUP BY lower(strip_accents(company))"""
 
 STAGED = "FROM layoffs"
-LARGEST_FIRST = "FROM layoffs ORDER BY total_laid_off DESC NULLS LAST, company NULLS FIRST, date NULLS FIRST"
+LARGEST_FIRST = f"{DEDUPLICATED} ORDER BY total_laid_off DESC NULLS LAST, company NULLS FIRST"
 WITH_TRIMMED_COMPANY = f"SELECT * REPLACE ({_COMPANY} AS company) FROM layoffs"
 WITH_UNIFIED_INDUSTRY = f"SELECT * REPLACE ({_UNIFIED_INDUSTRY} AS industry) FROM layoffs"
 WITH_NULL_FOR_BLANK_INDUSTRY = "SELECT * REPLACE (nullif(industry, '') AS industry) FROM layoffs"

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.dates import parse_us_date
 from tallymill.functions.text import blank_to_null, starts_with_any_case, strip_trailing
 from tallymill.operators.cleaning import add_column, delete_where, fill_from_peers, number_copies
+from tallymill.operators.ranking import sort_evenly
 from tallymill.operators.skew import skew_safe_join
 from tallymill.plans.layoffs import cleaning
 from tallymill.sources.catalog import staging_copy
@@ -83,8 +84,8 @@ def severe_layoffs(spark: SparkSession, data_dir: str, people: int = 500, funds:
 
 
 def largest_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw reports by the number of people, those without one last, and then by company."""
-    return _raw(spark, data_dir).orderBy(F.desc_nulls_last("total_laid_off"), "company", "date")
+    """The different reports by the number of people, those without one last, and then by company."""
+    return sort_evenly(deduplicated(spark, data_dir), F.desc_nulls_last("total_laid_off"), "company")
 
 
 def anonymous(spark: SparkSession, data_dir: str) -> DataFrame:

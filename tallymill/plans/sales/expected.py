@@ -328,8 +328,10 @@ MISBILLED_LINES = """
     FROM fact_sales WHERE overcharge <> 0"""
 
 DESCRIBED_LINES = """
-    SELECT order_number, product_name, country, sales_amount
-    FROM fact_sales JOIN dim_products USING (product_key) JOIN dim_customers USING (customer_key)"""
+    SELECT order_number, category, country, sales_amount, count(*) AS listings
+    FROM (SELECT *, row_number() OVER () AS line FROM fact_sales)
+    JOIN dim_products USING (product_key) JOIN dim_customers USING (customer_key)
+    GROUP BY line, order_number, category, country, sales_amount"""
 
 COMPLETENESS = "SELECT count(*) AS line_count, count(COLUMNS(*)) FROM fact_sales"
 

@@ -10,7 +10,7 @@ from tallymill.functions.numbers import percentage, rounded_ratio, whole_ratio
 from tallymill.functions.text import concat_text
 from tallymill.operators.profiling import row_counts
 from tallymill.operators.ranking import with_running_sums
-from tallymill.operators.skew import skew_safe_join
+from tallymill.operators.star import describe_lines
 from tallymill.plans import REPORT_DATE
 from tallymill.plans.sales import loading, queries
 from tallymill.plans.sales.trends import dated
@@ -43,12 +43,12 @@ def misbilled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def described_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line with its product's name and its customer's country, once for every listing of either."""
+    """Each line with its product's category and its customer's country, and how many listings say so."""
     fact, customers, products = read_tables(spark, data_dir, "fact_sales", "dim_customers", "dim_products")
-    lines = fact.select("order_number", "product_key", "customer_key", "sales_amount")
-    named = skew_safe_join(lines, products.select("product_key", "product_name"), ["product_key"])
-    placed = skew_safe_join(named, customers.select("customer_key", "country"), ["customer_key"], probe=fact)
-    return placed.select("order_number", "product_name", "country", "sales_amount")
+    lines = fact.select("order_number", "product_key", "customer_key", "sales_amount", F.lit(1).alias("listings"))
+    named = describe_lines(lines, products, "product_key", ["category"], ["listings"])
+    placed = describe_lines(named, customers, "customer_key", ["country"], ["listings"], probe=fact)
+    return placed.select("order_number", "category", "country", "sales_amount", "listings")
 
 
 def completeness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallymill.sources.scratch import new_folder
+from tallymill.sources.scratch import hadoop_path, new_folder
 
 
 def identifier(name: str) -> str:
@@ -20,13 +20,15 @@ def parquet_relation(path: str) -> str:
     return "parquet.`" + path.replace("`", "``") + "`"
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _location_literal(spark: SparkSession, location: str) -> str:
+    """The location in full, since the catalog would look for a relative one in its warehouse folder."""
+    filesystem, path = hadoop_path(spark, location)
+    return "'" + filesystem.makeQualified(path).toString().replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def create_namespace(spark: SparkSession, namespace: str, location: str) -> None:
     """Create the namespace unless it exists."""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {identifier(namespace)} LOCATION {_literal(location)}")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {identifier(namespace)} LOCATION {_location_literal(spark, location)}")
 
 
 def publish_table(spark: SparkSession, table: str, schema: StructType, location: str) -> DataFrame:
@@ -34,7 +36,7 @@ def publish_table(spark: SparkSession, table: str, schema: StructType, location:
 
     The switch is a single catalog update, so queries see either the old content or the new.
     """
-    name, folder = identifier(table), _literal(location)
+    name, folder = identifier(table), _location_literal(spark, location)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet LOCATION {folder}")
     if spark.table(name).schema.simpleString() != schema.simpleString():
         raise ValueError(f"{table} already exists with other columns")

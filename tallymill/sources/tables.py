@@ -38,12 +38,8 @@ def read_checked_table(spark: SparkSession, data_dir: str, table: str) -> DataFr
     return rows
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
     """Read an input table as a stream of the files that arrive in it, with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
     # The file source rejects the plain path of a single file, but takes a pattern that matches it.
     return reader.parquet(table_path(data_dir, "{" + table + "}"))

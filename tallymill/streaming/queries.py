@@ -12,9 +12,12 @@ from tallymill.streaming.cafe import CafeHourly
 from tallymill.streaming.layoffs import CleanLayoffs
 from tallymill.streaming.sales import CustomerProfiles, SalesByCategory
 
+# A long backlog is worked off in batches of this size, so that a stop costs at most one of them.
+FILES_PER_BATCH = 1000
+
 
 def sales_by_category(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep the monthly sales per product category current."""
     job = SalesByCategory(TableStore(spark, output_dir), read_table(spark, data_dir, "dim_products"))
@@ -22,7 +25,7 @@ def sales_by_category(
 
 
 def customer_profiles(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep each customer's totals, lifespan and segment current."""
     job = CustomerProfiles(TableStore(spark, output_dir))
@@ -30,7 +33,7 @@ def customer_profiles(
 
 
 def layoffs_clean(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep the clean layoffs table current."""
     job = CleanLayoffs(TableStore(spark, output_dir))
@@ -38,7 +41,7 @@ def layoffs_clean(
 
 
 def cafe_hourly(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep the hourly sales and footfall of each store current."""
     job = CafeHourly(TableStore(spark, output_dir))

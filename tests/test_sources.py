@@ -1,3 +1,4 @@
+import os
 import random
 from datetime import date
 from pathlib import Path
@@ -123,8 +124,8 @@ def test_csv_lines_are_typed_or_given_their_first_fault(spark):
     assert {row.line: (row.reason, row.column_name) for row in parsed if row.reason} == bad
 
 
-def test_a_published_table_switches_to_new_content(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path / "it's here"))
+def test_a_published_table_switches_to_new_content_under_a_relative_path(spark, tmp_path):
+    store = TableStore(spark, os.path.relpath(tmp_path / "it's here"))
     catalog.create_namespace(spark, "switching", store.root)
     for size in (2, 5):
         rows = store.write("numbers", spark.range(size))
