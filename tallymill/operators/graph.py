@@ -72,7 +72,10 @@ def distances_through_teams(memberships: DataFrame, start: str) -> DataFrame:
     remaining = memberships = materialize(memberships)
     levels = [materialize(memberships.filter(F.col("member") == start).select("member").distinct())]
     while not levels[-1].isEmpty():
-        teams = materialize(_reached_from(levels[-1], remaining, "team"))
+        teams = _reached_from(levels[-1], remaining, "team")
+        if not fits_broadcast(teams):
+            # The estimate was as large as the memberships; the stored table has its true size.
+            teams = materialize(teams)
         # A teammate is at most one step nearer to the start, so older levels cannot come up again.
         unseen = _reached_from(teams, remaining, "member").join(union_all(levels[-2:]), "member", "left_anti")
         levels.append(materialize(unseen))

@@ -5,8 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.operators.skew import join_on
-
 BAND_BITS = 16
 
 
@@ -35,9 +33,13 @@ def describe_integers(rows: DataFrame, group: str, value: str, quantiles: Mappin
             F.sum("values").over(in_group).alias("value_count"),
         )
     )
+    # Each band's row has no value, so it sorts first in its band and hands its figures on to the others.
     in_band = Window.partitionBy(group, "band").orderBy("value")
-    placed = join_on(histogram, bands, [group, "band"], match_nulls=True).withColumn(
-        "values_so_far", F.col("below_band") + F.sum("values").over(in_band)
+    placed = histogram.unionByName(bands, allowMissingColumns=True).withColumns(
+        {
+            "values_so_far": F.sum(F.coalesce("values", "below_band")).over(in_band),
+            "value_count": F.max("value_count").over(in_band),
+        }
     )
     total = F.sum(F.col("value").cast("decimal(10,0)") * F.col("values"))
     return placed.groupBy(group).agg(

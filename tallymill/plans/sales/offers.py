@@ -29,14 +29,7 @@ def recommend_products(purchases: DataFrame, k: int = 5, passes: int = 2) -> Dat
     popularity = purchases.groupBy("product_key").agg(F.count("*").alias("buyers"))
     tastes = _taste_groups(purchases, popularity, passes)
     charts = _charts(purchases, popularity, tastes)
-
-    spans = charts.groupBy("taste").agg(F.min("place").alias("top"), F.max("place").alias("bottom"))
-    readers = tastes.withColumn("taste", F.explode(F.array("taste", F.lit(None))))
-    readers = materialize(skew_safe_join(readers, spans, ["taste"], match_nulls=True))
-    # Whatever a customer owns, the k best of the rest lie within that many more places of a chart's top.
-    deepest = F.least(F.col("top") + F.col("links") + (k - 1), "bottom")
-    places = explode_range(readers, F.col("top"), deepest, "place").select("customer_key", "place")
-    suggested = skew_safe_join(places, charts.select("place", "product_key"), ["place"])
+    suggested = skew_safe_join(_places_to_read(tastes, charts, k), charts.select("place", "product_key"), ["place"])
 
     # Place 0 marks a product as owned, which saves a join of its own.
     offers = (
@@ -95,3 +88,19 @@ def _charts(purchases: DataFrame, popularity: DataFrame, tastes: DataFrame) -> D
     )
     charts = by_group.unionByName(popularity, allowMissingColumns=True)
     return with_row_number(charts, [F.asc_nulls_last("taste"), F.desc("buyers"), "product_key"], "place")
+
+
+def _places_to_read(tastes: DataFrame, charts: DataFrame, k: int) -> DataFrame:
+    """The chart places among which each customer's ``k`` best offers are sure to be.
+
+    Even if everything they own tops a chart, ``k`` more places are enough. The overall chart is read only
+    when their group's is shorter than that.
+    """
+    spans = charts.groupBy("taste").agg(F.min("place").alias("top"), F.count("*").alias("length"))
+    overall = spans.filter(F.isnull("taste")).select(F.struct("top", "length")).scalar()
+    depth = F.col("links") + k
+    needed = F.array(F.struct("top", "length"), F.when(F.zeroifnull("length") < depth, overall))
+    readers = skew_safe_join(tastes, spans, ["taste"], "left").select("customer_key", "links", needed.alias("spans"))
+    readings = readers.select("customer_key", "links", F.inline("spans"))
+    deepest = F.col("top") + F.least(depth, "length") - 1
+    return explode_range(readings, F.col("top"), deepest, "place").select("customer_key", "place")

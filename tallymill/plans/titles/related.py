@@ -40,18 +40,18 @@ def title_traits(titles: DataFrame) -> DataFrame:
         F.sort_array(distinct_entries("listed_in")).alias("genres"),
         F.expr(r"regexp_extract_all(lower(coalesce(description, '')), r'[\p{L}\p{N}]{3,}', 0)").alias("words"),
     )
-    traits = F.concat(*(_traits_of_kind(kind, *definition) for kind, definition in TRAIT_KINDS.items()))
-    return lists.select("show_id", F.inline(traits)).distinct()
-
-
-def _traits_of_kind(kind: str, entries: str, length: int, weight: float) -> Column:
-    starts = F.slice(entries, 1, F.greatest(F.size(entries) - (length - 1), F.lit(0)))
-
-    def trait(_: Column, index: Column) -> Column:
-        text = F.concat(F.lit(f"{kind}: "), F.array_join(F.slice(entries, index + 1, length), ", "))
-        return F.struct(text.alias("trait"), F.lit(weight).alias("weight"))
-
-    return F.transform(starts, trait)
+    kinds = [
+        f"struct('{kind}' AS kind, {entries} AS entries, {length} AS length, {weight}D AS weight)"
+        for kind, (entries, length, weight) in TRAIT_KINDS.items()
+    ]
+    return (
+        lists.selectExpr("show_id", f"inline(array({', '.join(kinds)}))")
+        .filter(F.size("entries") >= F.col("length"))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("entries") - F.col("length") + 1)))
+        .withColumn("trait", F.concat_ws(": ", "kind", F.array_join(F.slice("entries", "start", "length"), ", ")))
+        .select("show_id", "trait", "weight")
+        .distinct()
+    )
 
 
 def related_titles(titles: DataFrame, k: int = 5) -> DataFrame:
