@@ -17,7 +17,7 @@ def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run: str | None = None
 ) -> DataFrame:
     """Write the checks, the clean table and eight answers, and return revenue and weight per category."""
     return run_report(read_checked_table(spark, data_dir, "inventory_raw"), TableStore(spark, output_dir, run))

@@ -17,7 +17,7 @@ def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run: str | None = None
 ) -> DataFrame:
     """Write the clean table and eight analyses, and return the totals by company, day and year."""
     return run_report(read_checked_table(spark, data_dir, "layoffs"), TableStore(spark, output_dir, run))

@@ -32,7 +32,7 @@ def warehouse_run(
     as_of: date | None = REPORT_DATE,
     namespace: str = "sales_warehouse",
     strict: bool = False,
-    run: int | None = None,
+    run: str | None = None,
 ) -> DataFrame:
     """Turn the CSV export into typed tables, six analyses and two views, and return control totals."""
     export = read_checked_table(spark, data_dir, "export_lines")
@@ -66,7 +66,7 @@ def full_reload(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 def customer_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run: str | None = None
 ) -> DataFrame:
     """Update and extend the stored customer dimension from the export, and return it."""
     dimension, export = read_tables(spark, data_dir, "dim_customers", "export_lines")
@@ -74,7 +74,7 @@ def customer_upsert(
 
 
 def order_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run: str | None = None
 ) -> DataFrame:
     """Merge the export's new and corrected orders into the stored sales, and return the monthly totals."""
     fact, export = read_tables(spark, data_dir, "fact_sales", "export_lines")

@@ -23,7 +23,7 @@ def catalog_run(
     data_dir: str,
     output_dir: str | None = None,
     as_of: date | None = REPORT_DATE,
-    run: int | None = None,
+    run: str | None = None,
 ) -> DataFrame:
     """Load the titles under their length limits, write fifteen answers and return all row counts."""
     return run_catalog(read_checked_table(spark, data_dir, "titles"), TableStore(spark, output_dir, run), as_of)

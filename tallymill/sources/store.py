@@ -1,5 +1,6 @@
 """The output folder of a job."""
 
+import re
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
@@ -20,12 +21,13 @@ class TableStore:
     a job that stops midway loses nothing, and a job may replace a table that it is reading. Nothing
     is ever deleted; :meth:`superseded` lists what a retention policy may remove.
 
-    Without a ``root``, the tables go to a new folder in the cluster's shared folder. With a ``run``
-    number, every table is written as that version, and a repeated run only writes those it has not
-    yet finished.
+    Without a ``root``, the tables go to a new folder in the cluster's shared folder. A ``run`` id is
+    added to the name of every version, so that repeating that run only writes the tables it had not finished.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, run: int | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, run: str | None = None):
+        if run is not None and not re.fullmatch(r"[\w.-]+", run):
+            raise ValueError(f"a run id may hold only letters, digits, dots, dashes and underscores: {run!r}")
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_folder(spark, "output")
         self.run = run
@@ -56,13 +58,9 @@ class TableStore:
         """Replace the table's content and return the rows as written."""
         versions = self.versions(table)
         newest = max(versions, default=0)
-        if self.run is None:
-            return self.write_version(table, newest + 1, rows)
-        if self.run < newest:
-            raise ValueError(f"{table} is already at version {newest}, beyond run {self.run}")
-        if self.run in versions:
-            return self.spark.read.schema(rows.schema).parquet(versions[self.run])
-        return self.write_version(table, self.run, rows)
+        if self.run and versions and _run_of(versions[newest]) == self.run:
+            return self.spark.read.schema(rows.schema).parquet(versions[newest])
+        return self.write_version(table, newest + 1, rows, self.run)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write independent tables side by side, so that small ones do not leave the cluster idle."""
@@ -73,12 +71,16 @@ class TableStore:
             }
         return {table: write.result() for table, write in pending.items()}
 
-    def write_version(self, table: str, version: int, rows: DataFrame) -> DataFrame:
+    def write_version(self, table: str, version: int, rows: DataFrame, run: str | None = None) -> DataFrame:
         """Write one numbered version and return the rows as written."""
-        folder = f"{self.root}/{table}/v{version:08d}-{uuid4().hex[:12]}"
+        folder = f"{self.root}/{table}/v{version:08d}-{uuid4().hex[:12]}" + (f"-{run}" if run else "")
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def seed(self, table: str, rows: DataFrame) -> DataFrame:
         """The table's current content, which starts as a copy of ``rows`` if it has none yet."""
         return self.read(table) if self.versions(table) else self.write_version(table, 0, rows)
+
+
+def _run_of(folder: str) -> str:
+    return "-".join(folder.rpartition("/")[2].split("-")[2:])

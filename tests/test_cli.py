@@ -14,7 +14,7 @@ def shared_session(spark, monkeypatch):
 def test_parameters_become_typed_options():
     parser = cli.build_parser()
     run = parser.parse_args(["sales", "warehouse-run", "in", "--as-of", "2024-05-01", "--strict", "--run", "3"])
-    assert (run.data_dir, run.as_of, run.strict, run.run, run.output_dir) == ("in", date(2024, 5, 1), True, 3, None)
+    assert (run.data_dir, run.as_of, run.strict, run.run, run.output_dir) == ("in", date(2024, 5, 1), True, "3", None)
     assert parser.parse_args(["cafe", "dashboard", "in", "--months", "1", "2"]).months == [1, 2]
 
 

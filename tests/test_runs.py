@@ -32,16 +32,16 @@ def test_a_stopped_run_resumes_and_a_new_run_replaces_it(
 ):
     write_version = TableStore.write_version
 
-    def stop_at_one_table(self, table, version, rows):
+    def stop_at_one_table(self, table, *details):
         if table == failing_table:
             raise OSError("stopped on purpose")
-        return write_version(self, table, version, rows)
+        return write_version(self, table, *details)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="on purpose"):
         patch.setattr(TableStore, "write_version", stop_at_one_table)
-        job(spark, awkward_dir, store.root, run=1)
+        job(spark, awkward_dir, store.root, run="first")
 
-    assert_matches_sql(job(spark, awkward_dir, store.root, run=1), awkward_dir, sql)
+    assert_matches_sql(job(spark, awkward_dir, store.root, run="first"), awkward_dir, sql)
     assert len(list(Path(store.root).glob("*/v00000001-*"))) == table_count
     assert_matches_sql(job(spark, awkward_dir, store.root), awkward_dir, sql)
     assert len(list(Path(store.root).glob("*/v00000002-*"))) == table_count

@@ -34,11 +34,18 @@ def test_a_failed_write_leaves_the_old_content(spark, store):
 
 
 def test_a_repeated_run_writes_only_what_is_missing(spark, store):
-    TableStore(spark, store.root, run=4).write("done", spark.range(1))
-    written = TableStore(spark, store.root, run=4).write_all({"done": spark.range(9), "open": spark.range(2)})
+    TableStore(spark, store.root, run="01-15").write("done", spark.range(1))
+    written = TableStore(spark, store.root, run="01-15").write_all({"done": spark.range(9), "open": spark.range(2)})
     assert {name: rows.count() for name, rows in written.items()} == {"done": 1, "open": 2}
-    with pytest.raises(ValueError, match="beyond run 3"):
-        TableStore(spark, store.root, run=3).write("done", spark.range(1))
+
+
+def test_no_other_write_is_mistaken_for_a_finished_run(spark, store):
+    for size, run in enumerate(["01-15", "15", None, "15"], start=1):
+        assert TableStore(spark, store.root, run).write("numbers", spark.range(size)).count() == size
+    seeding = TableStore(spark, store.root, run="15")
+    assert seeding.write("seeded", seeding.seed("seeded", spark.range(3)).filter("id > 0")).count() == 2
+    with pytest.raises(ValueError, match="run id"):
+        TableStore(spark, store.root, run="../15")
 
 
 def test_reading_an_unwritten_table_fails(store):
@@ -55,6 +62,13 @@ def test_scratch_space_is_the_configured_folder():
     assert scratch.shared_folder(session_stub("yarn", "hdfs:///shared/")) == "hdfs:///shared"
 
 
+def test_a_local_session_without_the_setting_gets_a_folder_of_its_own():
+    spark, folders = session_stub("local[8]", None), []
+    spark.sparkContext.setCheckpointDir = folders.append
+    spark.sparkContext.getCheckpointDir = lambda: folders[-1] if folders else None
+    assert [scratch.shared_folder(spark)] == [scratch.shared_folder(spark)] == folders
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -13,6 +13,7 @@ from tallymill.sources.store import TableStore
 from tallymill.sources.tables import stream_table
 from tallymill.streaming import expected, queries, sinks
 from tallymill.streaming.cafe import CafeHourly
+from tallymill.streaming.sales import CustomerProfiles
 from tests.awkward import awkward_tables
 from tests.support import arrow_table, assert_matches_sql, bag, settings, write_tables
 
@@ -36,7 +37,10 @@ class Feed:
         pq.write_table(arrow_table("dim_products", self.products), self.files.parent / "dim_products.parquet")
 
     def deliver(self, rows):
-        pq.write_table(arrow_table(self.table, rows), self.files / f"{len(self.delivered)}.parquet")
+        """Add a file in one step, since a running stream must never see half of one."""
+        unfinished = self.files / ".unfinished"
+        pq.write_table(arrow_table(self.table, rows), unfinished)
+        unfinished.rename(self.files / f"{len(self.delivered)}.parquet")
         self.delivered += rows
 
     def as_batch_input(self):
@@ -87,6 +91,21 @@ def test_a_stop_after_any_write_neither_loses_nor_recounts(spark, tmp_path, monk
     assert_matches_sql(result, feed.as_batch_input(), sql)
 
 
+def test_a_running_stream_can_be_read_between_batches(spark, tmp_path):
+    feed = Feed(tmp_path, "fact_sales")
+    job = CustomerProfiles(TableStore(spark, feed.output_dir))
+    query = job.start(stream_table(spark, feed.data_dir, "fact_sales", files_per_batch=1), every="100 milliseconds")
+    try:
+        for lines in (1, 2):
+            feed.deliver([{"customer_key": 1, "sales_amount": 5}])
+            # The first call may return for a look at the folder that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert bag(job.result()) == {(1, lines, 5 * lines, None, None, None, "New"): 1}
+    finally:
+        query.stop()
+
+
 def test_a_later_report_improves_a_filled_industry_but_not_a_given_one(spark, tmp_path):
     feed = Feed(tmp_path, "layoffs")
     gap = {"company": "A ", "total_laid_off": 1}
