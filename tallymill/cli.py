@@ -13,6 +13,7 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame
 
 from tallymill.plans.cafe import queries as cafe
+from tallymill.plans.importing import import_csv
 from tallymill.plans.inventory import explore as inventory_explore
 from tallymill.plans.inventory import queries as inventory
 from tallymill.plans.layoffs import explore as layoffs_explore
@@ -53,20 +54,27 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallymill", description="Clean and analyse business tables.")
     areas = parser.add_subparsers(required=True, metavar="area")
     for area, modules in AREAS.items():
-        commands = areas.add_parser(area, help=_summary(modules[0])).add_subparsers(required=True, metavar="job")
+        commands = areas.add_parser(area, **_help(modules[0])).add_subparsers(required=True, metavar="job")
         for name, job in jobs(area).items():
-            command = commands.add_parser(name.replace("_", "-"), help=_summary(job), description=_summary(job))
-            command.set_defaults(job=job)
-            command.add_argument("data_dir", help="the folder that holds the input tables")
-            for parameter in list(inspect.signature(job).parameters.values())[2:]:
-                _add_option(command, parameter)
-            command.add_argument("--save", help="write the whole result to this new Parquet folder")
-            command.add_argument("--show", type=int, default=20, help="rows to print when not saving")
+            _add_job(commands.add_parser(name.replace("_", "-"), **_help(job)), job)
+    _add_job(areas.add_parser("import-csv", **_help(import_csv)), import_csv)
     return parser
 
 
-def _summary(documented: object) -> str:
-    return inspect.getdoc(documented).partition("\n")[0].replace("``", "")
+def _help(documented: object) -> dict[str, str]:
+    text = inspect.getdoc(documented).replace("``", "")
+    return {"help": text.partition("\n")[0], "description": text}
+
+
+def _add_job(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+    command.set_defaults(job=job)
+    for parameter in list(inspect.signature(job).parameters.values())[1:]:
+        if parameter.default is parameter.empty:
+            command.add_argument(parameter.name)
+        else:
+            _add_option(command, parameter)
+    command.add_argument("--save", help="write the whole result to this new Parquet folder")
+    command.add_argument("--show", type=int, default=20, help="rows to print when not saving")
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.text import blank_to_null
 
+# Matching the entries keeps the stage compiled, which trimming them with a lambda function would not.
+_TRIMMED_ENTRY = "[^, ](?:[^,]*[^, ])?"
+
 
 def split_list(text: Column | str, separator: str = ",") -> Column:
     """The untrimmed entries as an array, empty ones included. Null or empty text gives null."""
     return F.split(blank_to_null(text), re.escape(separator))
 
 
-def distinct_entries(text: Column | str, separator: str = ",") -> Column:
-    """The different non-empty entries, trimmed of outer spaces. Never null."""
-    entries = F.split(F.coalesce(text, F.lit("")), re.escape(separator))
-    return F.array_distinct(F.array_remove(F.transform(entries, lambda entry: F.trim(entry)), ""))
+def distinct_entries(text: Column | str) -> Column:
+    """The different non-empty entries of a comma-separated list, trimmed of outer spaces. Never null."""
+    return F.array_distinct(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_TRIMMED_ENTRY), 0))

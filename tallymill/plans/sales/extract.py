@@ -12,8 +12,8 @@ from tallymill.plans.sales.trends import dated
 # Each dimension of the cube, with the flag that marks the rows totalled over it.
 CUBE_DIMENSIONS = {"order_year": "all_years", "category": "all_categories", "country": "all_countries"}
 
-# 2**15 registers give a standard error of about 0.6 percent.
-SKETCH_BITS = 15
+# 2**14 registers take 16 KB and give a standard error of about 0.8 percent.
+SKETCH_BITS = 14
 
 
 def sales_cube(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

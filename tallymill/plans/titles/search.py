@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import years_before
@@ -53,13 +53,14 @@ def longest_movies(titles: DataFrame) -> DataFrame:
     ``minutes`` compares running times. ``text`` is what a plain maximum of the column over all titles
     finds, where ``99 min`` beats ``312 min`` and a series may leave no movie at all.
     """
-    timed = titles.filter(is_movie() & matches_whole("duration", "[0-9]+ min"))
     # Without leading zeros, the longer of two numbers is the greater, however many digits they have.
     digits = F.ltrim("duration", F.lit("0"))
-    by_minutes = _greatest(timed, F.struct(F.length(digits).alias("length"), digits.alias("digits")), "minutes")
-    return _greatest(titles, F.col("duration"), "text").filter(is_movie()).unionByName(by_minutes)
-
-
-def _greatest(titles: DataFrame, measure: Column, basis: str) -> DataFrame:
-    winners = titles.filter(measure == titles.agg(F.max(measure)).scalar())
-    return winners.select(F.lit(basis).alias("basis"), "type", "title", "duration")
+    minutes = F.struct(F.length(digits).alias("length"), digits.alias("digits"))
+    measures = {
+        "text": F.col("duration"),
+        "minutes": F.when(is_movie() & matches_whole("duration", "[0-9]+ min"), minutes),
+    }
+    verdicts = {basis: measure == titles.agg(F.max(measure)).scalar() for basis, measure in measures.items()}
+    shown = ["type", "title", "duration"]
+    judged = titles.filter(is_movie()).withColumns(verdicts).unpivot(shown, list(measures), "basis", "is_longest")
+    return judged.filter("is_longest").select("basis", *shown)

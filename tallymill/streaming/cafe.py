@@ -60,3 +60,6 @@ class CafeHourly(StreamingJob):
 
     def result(self) -> DataFrame:
         return self.hours.read().drop("first_batch")
+
+    def superseded(self) -> list[str]:
+        return self.hours.superseded()

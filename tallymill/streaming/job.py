@@ -32,6 +32,10 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last finished batch. It can be read while the stream runs."""
 
+    @abstractmethod
+    def superseded(self) -> list[str]:
+        """The folders that the job no longer needs, which a retention policy may remove."""
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval like ``"1 minute"``, or without one until the input is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -66,3 +66,6 @@ class CleanLayoffs(StreamingJob):
         batch = self.filled.last_batch()
         final = drop_unmeasured(self.reports.read(through=batch)).filter(F.isnotnull("industry"))
         return final.unionByName(self.filled.read(batch)).drop("report_id")
+
+    def superseded(self) -> list[str]:
+        return self.industries.superseded() + self.filled.superseded()

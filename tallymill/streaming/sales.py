@@ -52,6 +52,9 @@ class SalesByCategory(StreamingJob):
         latest = max(self.totals.batches(), default=-1)
         return self.totals.read(latest, latest)
 
+    def superseded(self) -> list[str]:
+        return self.totals.folders()[:-2]
+
 
 class CustomerProfiles(StreamingJob):
     """Each customer's totals, lifespan and segment.
@@ -78,3 +81,6 @@ class CustomerProfiles(StreamingJob):
 
     def result(self) -> DataFrame:
         return self.profiles.read()
+
+    def superseded(self) -> list[str]:
+        return self.profiles.superseded()

@@ -33,9 +33,13 @@ class AppendTable:
         """The numbers of the stored batches, in order."""
         return [batch for batch in self.store.versions(self.name) if batch <= through]
 
+    def folders(self, first: int = 0, through: float = math.inf) -> list[str]:
+        """The folders of a span of batches."""
+        return [folder for batch, folder in self.store.versions(self.name).items() if first <= batch <= through]
+
     def read(self, first: int = 0, through: float = math.inf) -> DataFrame:
         """The rows of a span of batches."""
-        folders = [folder for batch, folder in self.store.versions(self.name).items() if first <= batch <= through]
+        folders = self.folders(first, through)
         rows = self.store.spark.read.schema(self.schema).parquet(*folders)
         # The limit lets the optimizer see that there are no rows, and drop any join with them.
         return rows if folders else rows.limit(0)
@@ -73,3 +77,10 @@ class KeyedTable:
             changed = latest_per_key(changed, self.key, "_batch")
         changed = changed.drop("_batch")
         return changed if base < 0 else replace_by_key(self.snapshots.read(base, base), changed, self.key)
+
+    def superseded(self) -> list[str]:
+        """The folders before the last snapshot but one, which not even a repeated batch will read again."""
+        kept = self.snapshots.batches()[-2:]
+        if len(kept) < 2:
+            return []
+        return self.snapshots.folders(through=kept[0] - 1) + self.changes.folders(through=kept[0])

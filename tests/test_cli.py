@@ -1,9 +1,11 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tallymill import cli
-from tests.support import sample_dir
+from tallymill.sources.tables import read_checked_table
+from tests.support import SPARK_FAILURE, bag, sample_dir, settings
 
 
 @pytest.fixture(autouse=True)
@@ -31,3 +33,35 @@ def test_a_result_is_printed_or_saved(spark, tmp_path, capsys):
     assert "TV Show" in capsys.readouterr().out
     cli.main(["titles", "top-countries", sample_dir("sf0.001"), "--k", "2", "--save", str(tmp_path / "top")])
     assert spark.read.parquet(str(tmp_path / "top")).count() == 2
+
+
+def test_imported_listings_are_numbered_through_their_files(spark, tmp_path):
+    (tmp_path / "csv").mkdir()
+    for name, numbers in [("a", range(1, 40)), ("b", range(40, 400))]:
+        lines = ["header", *(f"Tea,Item {number},100,0,1,100,50,FALSE,1" for number in numbers)]
+        (tmp_path / "csv" / f"{name}.csv").write_text("\n".join(lines))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        cli.main(["import-csv", str(tmp_path), "inventory_raw", str(tmp_path / "csv")])
+    imported = read_checked_table(spark, tmp_path, "inventory_raw").select("source_row", "name")
+    assert bag(imported) == {(number, f"Item {number}"): 1 for number in range(1, 400)}
+
+
+def test_an_import_keeps_line_breaks_and_never_replaces_a_table(spark, tmp_path):
+    (tmp_path / "jobs.csv").write_bytes(b'id;title;pay;skills\r\n1;"two\r\nlines";;sql, r\r\n2;"a\nb";5;\r\n')
+    command = ["import-csv", str(tmp_path), "job_postings", str(tmp_path / "jobs.csv"), "--separator", ";"]
+    cli.main([*command, "--multi-line", "crlf"])
+    with pytest.raises(AnalysisException, match="already exists"):
+        cli.main(command)
+    imported = read_checked_table(spark, tmp_path, "job_postings")
+    assert bag(imported) == {(1, "two\r\nlines", None, "sql, r"): 1, (2, "a\nb", 5, None): 1}
+
+
+def test_an_import_can_be_tried_again_after_a_malformed_line(spark, tmp_path):
+    command = ["import-csv", str(tmp_path), "job_postings", str(tmp_path / "jobs.csv")]
+    # The salary is deliberately unreadable, made up for the test.
+    (tmp_path / "jobs.csv").write_text("header\n1,Analyst,plenty,sql\n")
+    with pytest.raises(SPARK_FAILURE):
+        cli.main(command)
+    (tmp_path / "jobs.csv").write_text("header\n1,Analyst,5,sql\n")
+    cli.main(command)
+    assert read_checked_table(spark, tmp_path, "job_postings").count() == 1

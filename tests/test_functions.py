@@ -1,5 +1,6 @@
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from pyspark.errors import PySparkException
@@ -114,3 +115,9 @@ def test_lists(spark):
     evaluate(spark, lists.split_list("a"), "a string", {"A, B,": ["A", " B", ""], " ": [" "], "": None, None: None})
     evaluate(spark, lists.split_list("a", "|"), "a string", {"A|B": ["A", "B"]})
     evaluate(spark, lists.distinct_entries("a"), "a string", {"A, a,, A ": ["A", "a"], " ": [], None: []})
+
+
+def test_distinct_entries_equal_splitting_and_trimming(spark):
+    texts = ["".join(parts) for parts in product(["a", " ", ",", "😀", "\n"], repeat=5)] + ["a😀 " * 100_000]
+    cases = {line: list(dict.fromkeys(filter(None, (part.strip(" ") for part in line.split(","))))) for line in texts}
+    evaluate(spark, lists.distinct_entries("a"), "a string", cases)

@@ -1,21 +1,16 @@
 import os
 import random
 from datetime import date
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.sources import catalog, csv_files, scratch, tables
 from tallymill.sources.csv_lines import parse_lines
 from tallymill.sources.store import TableStore
-from tests.support import bag, tuples
-
-SPARK_FAILURE = (PySparkException, Py4JJavaError)
+from tests.support import SPARK_FAILURE, bag, tuples
 
 
 def test_a_write_replaces_the_table_and_deletes_nothing(spark, store):
@@ -107,7 +102,7 @@ def test_csv_columns_are_taken_by_position(spark, tmp_path):
 @pytest.mark.parametrize("line", ["x,a,2020-01-01", "1,a", "1,a,2020-01-01,b", "1,a,2020-02-30", '1,"a"b",2020-01-01'])
 @pytest.mark.parametrize("line_end", [None, "\n"])
 def test_a_malformed_csv_line_fails_the_read(spark, tmp_path, line, line_end):
-    Path(tmp_path / "in.csv").write_text(f"n,a,d\n{line}\n")
+    (tmp_path / "in.csv").write_text(f"n,a,d\n{line}\n")
     schema = StructType.fromDDL("n int, a string, d date")
     with pytest.raises(SPARK_FAILURE):
         csv_files.read_csv(spark, str(tmp_path / "in.csv"), schema, line_end=line_end).collect()

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tallymill.session import SETTINGS
 from tallymill.sources.store import TableStore
@@ -106,6 +107,16 @@ def test_a_running_stream_can_be_read_between_batches(spark, tmp_path):
         query.stop()
 
 
+def test_a_keyed_table_never_reads_what_it_calls_superseded(spark, store):
+    table = sinks.KeyedTable(store, "numbers", "id bigint, batch int", ["id"])
+    for batch in range(9):
+        table.upsert(batch, spark.range(batch, batch + 2).withColumn("batch", F.lit(batch)))
+        needed = table.read().inputFiles() + table.read(batch - 1).inputFiles()
+        assert not any(folder in file for folder in table.superseded() for file in needed)
+    assert len(table.superseded()) == 7
+    assert bag(table.read()) == {(number, min(number, 8)): 1 for number in range(10)}
+
+
 def test_a_later_report_improves_a_filled_industry_but_not_a_given_one(spark, tmp_path):
     feed = Feed(tmp_path, "layoffs")
     gap = {"company": "A ", "total_laid_off": 1}
