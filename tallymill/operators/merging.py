@@ -6,7 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.skew import skew_safe_join
+from tallymill.operators.skew import fits_broadcast, skew_safe_join
+
+# The most rows that a Bloom filter broadcasts, 64 MB in all. It stays selective up to some 30 million keys.
+BLOOM_WORDS = 2**22
 
 
 def union_all(parts: Iterable[DataFrame], pad: bool = False) -> DataFrame:
@@ -22,6 +25,30 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], sequence: str) -> DataFr
 
 
 def replace_by_key(target: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """All incoming rows, and the target's rows of every other key. Null is a key like any other."""
-    kept = skew_safe_join(target, incoming.select(*key).distinct(), key, "left_anti", match_nulls=True)
-    return kept.unionByName(incoming)
+    """All incoming rows, and the target's rows of every other key. Null is a key like any other.
+
+    The target is usually far larger than the change. If the incoming keys are too many to broadcast, a
+    Bloom filter of them lets most of it pass unshuffled, and only the rest is checked by an exact join.
+    """
+    keys = incoming.select(*key)
+    parts, suspects = [incoming], target
+    if not fits_broadcast(keys):
+        cleared, suspects = _split_by_bloom_filter(target, keys)
+        parts.append(cleared)
+    kept = skew_safe_join(suspects, keys.distinct(), key, "left_anti", match_nulls=True, probe=target)
+    return union_all([kept, *parts])
+
+
+def _split_by_bloom_filter(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is certainly not among ``keys``, and all others. A key sets three bits of one word."""
+    key_hash = F.xxhash64(*keys.columns)
+    word = F.pmod(key_hash, F.lit(BLOOM_WORDS))
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(key_hash, shift).bitwiseAND(63).cast("int"))
+        for shift in (40, 46, 52)
+    )
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    tested = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    is_suspect = F.zeroifnull("_bits").bitwiseAND(bits) == bits
+    return tested.filter(~is_suspect).select(*rows.columns), tested.filter(is_suspect).select(*rows.columns)

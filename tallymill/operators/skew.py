@@ -54,6 +54,9 @@ def skew_safe_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
+    row_types, lookup_types = dict(rows.dtypes), dict(lookup.dtypes)
+    if any(row_types[name] != lookup_types[name] for name in key):
+        raise TypeError(f"{', '.join(key)} must have one type on both sides, or equal keys would hash differently")
     if fits_broadcast(lookup) or (how == "inner" and fits_broadcast(rows)):
         is_hot = None
     else:

@@ -109,6 +109,15 @@ def test_the_latest_row_wins_with_its_nulls_and_replaces_all_older_ones(spark):
     assert bag(merged) == {("a", None, 2): 1, ("b", "x", 0): 2, (None, "n", 3): 1, ("c", "c", 4): 1}
 
 
+@pytest.mark.parametrize("words", [1, 64, merging.BLOOM_WORDS])
+def test_replacing_is_exact_however_full_the_bloom_filter_is(spark, monkeypatch, words):
+    monkeypatch.setattr(merging, "BLOOM_WORDS", words)
+    target = spark.range(5000).withColumn("is_new", F.lit(False))
+    incoming = spark.range(0, 6000, 7).withColumn("is_new", F.lit(True))
+    merged = merging.replace_by_key(target, incoming, ["id"])
+    assert bag(merged) == {(key, key % 7 == 0): 1 for key in range(6000) if key < 5000 or key % 7 == 0}
+
+
 def test_slicers_combine_fields_and_ignore_those_without_a_choice(spark):
     rows = spark.createDataFrame([(1, "x"), (2, "x"), (2, "y"), (None, "x")], "a int, b string")
     a, b = F.col("a"), F.col("b")

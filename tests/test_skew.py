@@ -57,6 +57,11 @@ def test_outer_joins_that_salting_would_falsify_are_refused(spark):
         skew_safe_join(spark.range(1), spark.range(1), ["id"], "full")
 
 
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="one type"):
+        skew_safe_join(spark.range(1), spark.range(1).select(F.col("id").cast("int")), ["id"])
+
+
 @pytest.mark.parametrize("hot_key", [7, None])
 def test_summaries_by_owner_equal_plain_ones(spark, hot_key):
     def summarize(rows):
