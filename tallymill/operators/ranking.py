@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.operators.skew import skew_safe_join
+from tallymill.operators.skew import join_on, skew_safe_join
 from tallymill.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -27,16 +27,30 @@ def top_k(rows: DataFrame, order: Order, k: int, rank: str | None = None) -> Dat
     return best.withColumn(rank, F.row_number().over(Window.orderBy(*order))) if rank else best
 
 
-def top_k_per_group(
-    rows: DataFrame, group: Sequence[str], order: Order, k: int, rank: str, dense: bool = False
-) -> DataFrame:
-    """The rows ranked ``k`` or better in their group. Ties share a rank and are all kept.
+def top_k_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int, rank: str) -> DataFrame:
+    """The first ``k`` rows of each group, numbered from 1 in the column ``rank``.
 
     Spark discards the other rows in each task before the shuffle, so a large group is never gathered.
     """
-    ranking = F.dense_rank() if dense else F.rank()
-    ranked = rows.withColumn(rank, ranking.over(Window.partitionBy(*group).orderBy(*order)))
-    return ranked.filter(F.col(rank) <= k)
+    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    return numbered.filter(F.col(rank) <= k)
+
+
+def top_ranks_per_group(
+    rows: DataFrame, group: Sequence[str], score: str, k: int, rank: str, dense: bool = False
+) -> DataFrame:
+    """The rows whose ``score`` ranks ``k`` or better in their group, null last. Ties share a rank and all stay.
+
+    A ranking window cannot discard tied rows early, and most of a large group may be tied. So the different
+    scores are ranked, and joined back in a way that adaptive execution can broadcast or split.
+    """
+    levels = rows.groupBy(*group, score).agg(F.count("*").alias("_tied"))
+    best = top_k_per_group(levels, group, [F.desc_nulls_last(score)], k, rank)
+    if not dense:
+        reached = F.sum("_tied").over(Window.partitionBy(*group).orderBy(rank))
+        best = best.withColumn(rank, reached - F.col("_tied") + 1).filter(F.col(rank) <= k)
+    ranks = best.select(*group, score, F.col(rank).cast("int"))
+    return join_on(rows, ranks, [*group, score], match_nulls=True)
 
 
 def with_row_number(rows: DataFrame, order: Order, name: str) -> DataFrame:

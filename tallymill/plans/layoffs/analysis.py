@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.dates import month_key
 from tallymill.functions.numbers import plain_number
 from tallymill.functions.text import matches_whole
-from tallymill.operators.ranking import sort_evenly, top_k_per_group
+from tallymill.operators.ranking import sort_evenly, top_ranks_per_group
 
 
 def maxima(reports: DataFrame) -> DataFrame:
@@ -66,4 +66,4 @@ def rolling_total(reports: DataFrame) -> DataFrame:
 def top_per_year(reports: DataFrame, k: int = 5) -> DataFrame:
     """The companies with the ``k`` highest different totals of each year, so ties give more than ``k`` rows."""
     totals = _totals(reports, "company", F.year("date").alias("years")).filter(F.isnotnull("years"))
-    return top_k_per_group(totals, ["years"], [F.desc_nulls_last("total_laid_off")], k, "ranking", dense=True)
+    return top_ranks_per_group(totals, ["years"], "total_laid_off", k, "ranking", dense=True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import ratio
 from tallymill.operators.panels import slicer
-from tallymill.operators.ranking import top_k, top_k_per_group
+from tallymill.operators.ranking import top_k, top_ranks_per_group
 from tallymill.operators.skew import skew_safe_join
 from tallymill.plans.salaries.roles import QUARTILES
 from tallymill.sources.scratch import materialize
@@ -63,7 +63,7 @@ def most_requested(postings: DataFrame, k: int = 10) -> DataFrame:
 
 
 def _top_skills(demand: DataFrame, k: int) -> DataFrame:
-    return top_k_per_group(demand, ["job_title"], [F.desc("postings")], k, "skill_rank")
+    return top_ranks_per_group(demand, ["job_title"], "postings", k, "skill_rank")
 
 
 def role_and_skill_pay(postings: DataFrame) -> DataFrame:

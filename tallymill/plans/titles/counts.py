@@ -12,7 +12,7 @@ from tallymill.functions.lists import distinct_entries, split_list
 from tallymill.functions.numbers import percentage, ratio
 from tallymill.functions.text import contains_any_case
 from tallymill.operators.profiling import entry_counts
-from tallymill.operators.ranking import sort_evenly, top_k, top_k_per_group
+from tallymill.operators.ranking import sort_evenly, top_k, top_ranks_per_group
 from tallymill.plans.titles.fields import added_on, is_movie, released_within
 
 LIST_COLUMNS = ["director", "casts", "country", "listed_in"]
@@ -26,7 +26,7 @@ def by_type(titles: DataFrame) -> DataFrame:
 def top_rating(titles: DataFrame) -> DataFrame:
     """The most common rating of each type, with all ties. A missing rating can win."""
     ratings = titles.groupBy("type", "rating").agg(F.count("*").alias("total_count"))
-    return top_k_per_group(ratings, ["type"], [F.desc("total_count")], 1, "place").drop("place")
+    return top_ranks_per_group(ratings, ["type"], "total_count", 1, "place").drop("place")
 
 
 def top_countries(titles: DataFrame, k: int) -> DataFrame:

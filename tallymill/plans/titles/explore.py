@@ -11,7 +11,7 @@ from tallymill.functions.numbers import percentage, plain_number
 from tallymill.functions.text import contains_any_case
 from tallymill.operators.panels import grand_total
 from tallymill.operators.profiling import entry_counts
-from tallymill.operators.ranking import top_k, top_k_per_group
+from tallymill.operators.ranking import top_k, top_ranks_per_group
 from tallymill.plans import REPORT_DATE
 from tallymill.plans.titles.catalog import Questions, load_titles
 from tallymill.plans.titles.fields import added_on
@@ -68,7 +68,7 @@ def top_genres_per_type(spark: SparkSession, data_dir: str, k: int = 3) -> DataF
     """The most listed genres of each type, with all ties."""
     entries = _titles(spark, data_dir).select("type", F.explode(split_list("listed_in")).alias("genre"))
     genres = entries.groupBy("type", F.trim("genre").alias("genre")).agg(F.count("*").alias("total"))
-    return top_k_per_group(genres, ["type"], [F.desc("total")], k, "place")
+    return top_ranks_per_group(genres, ["type"], "total", k, "place")
 
 
 def title_countries(spark: SparkSession, data_dir: str) -> DataFrame:

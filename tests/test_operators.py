@@ -49,9 +49,9 @@ def test_running_sums_carry_across_ranges(spark, scores):
 
 
 @pytest.mark.parametrize(("dense", "ranks"), [(True, [1, 1, 2, 3]), (False, [1, 1, 3])])
-def test_top_k_per_group_keeps_ties(spark, dense, ranks):
+def test_top_ranks_keep_ties(spark, dense, ranks):
     rows = spark.createDataFrame([(None, 9), (None, 9), (None, 8), (None, None)], "team string, score int")
-    top = ranking.top_k_per_group(rows, ["team"], [F.desc_nulls_last("score")], 3, "rank", dense)
+    top = ranking.top_ranks_per_group(rows, ["team"], "score", 3, "rank", dense)
     assert sorted(row.rank for row in top.collect()) == ranks
 
 

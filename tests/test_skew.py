@@ -1,10 +1,12 @@
 """A key that holds a third of the rows changes no result and fills no single task."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallymill.operators.cleaning import fill_from_peers, number_copies
-from tallymill.operators.ranking import sort_evenly
+from tallymill.operators.ranking import sort_evenly, top_ranks_per_group
 from tallymill.operators.skew import explode_range, hot_key_test, join_on, skew_safe_join, summarize_by_owner
 from tests.support import NO_SHORTCUTS, bag, settings
 
@@ -89,6 +91,19 @@ def test_a_sort_spreads_a_large_tie(spark):
     assert largest_share(rows) < 1 / 5
 
 
+def test_ranking_never_gathers_the_tied_rows_of_a_large_group(spark):
+    rows = spark.range(ROWS, numPartitions=32).select(F.lit("all").alias("team"), "id", F.lit(1).alias("score"))
+    small_tasks = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    }
+    with settings(spark, small_tasks):
+        top = top_ranks_per_group(rows, ["team"], "score", 3, "rank")
+        placed = top.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row.id, row.rank) for row in placed) == [(number, 1) for number in range(ROWS)]
+    assert max(Counter(row.task for row in placed).values()) < ROWS / 5
+
+
 def test_filling_a_hot_key_keeps_every_row(spark):
     rows = skewed(spark, 7).withColumn("value", F.when(F.col("value") > 40, F.col("value")))
     filled = fill_from_peers(rows, "key", "value")
