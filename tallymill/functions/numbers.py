@@ -1,4 +1,6 @@
-"""Division, rounding and numbers held as text. A zero divisor always gives null, never an error."""
+"""Division, rounding, bands and numbers held as text. A zero divisor always gives null, never an error."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,6 +40,12 @@ def percentage(part: Column | str, whole: Column | str) -> Column:
     return rounded_ratio(_column(part).cast("decimal(19,0)") * 100, whole)
 
 
+def band(value: Column | str, bands: Mapping[str, int | None]) -> Column:
+    """The label of the first band whose highest value is not exceeded. The last takes the rest, and null."""
+    *bounded, last = bands
+    return F.coalesce(*(F.when(_column(value) <= bands[label], label) for label in bounded), F.lit(last))
+
+
 def plain_number(text: Column | str, data_type: str = "double") -> Column:
     """The value of text like ``12`` or `` 0.25``. Signs, exponents and units make it null."""
     trimmed = F.trim(text)

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from tallymill.session import shuffle_tasks
 
+# Hot keys are looked for in this share of the rows, where they must occur more often than this.
 PROBE_FRACTION = 0.01
 MIN_PROBED_ROWS = 10
+
+# The most rows that one chunk of a range expands to.
 RANGE_CHUNK = 10_000
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallymill.plans.cafe.lines import till_lines
 from tallymill.sources.scratch import materialize
 
+# A day this long ago counts half as much as the last one.
 HALF_LIFE_DAYS = 120
 
 # The growth seen in a history of this length is believed by half; a longer one is believed more.

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.numbers import rounded_ratio
+from tallymill.functions.numbers import band, rounded_ratio
 from tallymill.operators.ranking import sort_evenly, top_k
 
+# Each weight class with the most grams in it.
+WEIGHT_BANDS = {"Low": 1000, "Medium": 5000, "Bulk": None}
+
 _OFFER = ["name", "mrp", "discount_percent"]
 
 
@@ -51,9 +54,7 @@ def price_per_gram(listings: DataFrame, min_grams: int = 100) -> DataFrame:
 
 def weight_bands(listings: DataFrame) -> DataFrame:
     """Every listing as ``Low``, ``Medium`` or ``Bulk``. An unknown weight is treated as bulk."""
-    grams = F.col("weight_in_gms")
-    band = F.when(grams <= 1000, "Low").when(grams <= 5000, "Medium").otherwise("Bulk")
-    return listings.select("name", grams, band.alias("weight_category"))
+    return listings.select("name", "weight_in_gms", band("weight_in_gms", WEIGHT_BANDS).alias("weight_category"))
 
 
 def revenue(listings: DataFrame) -> DataFrame:

@@ -12,8 +12,12 @@ from tallymill.functions.text import blank_to_null, starts_with_any_case, strip_
 from tallymill.operators.cleaning import delete_where, fill_from_peers
 from tallymill.sources.store import TableStore
 
+# The industry that is reported under several longer names, and the country that is reported with stray dots.
+INDUSTRY_FAMILY = "Crypto"
+DOTLESS_COUNTRY = "United States"
 
-def unified_industry(industry: str = "industry", family: str = "Crypto") -> Column:
+
+def unified_industry(industry: str = "industry", family: str = INDUSTRY_FAMILY) -> Column:
     """The name of the ``family`` for every industry that starts with it, in any case."""
     return F.when(starts_with_any_case(industry, family), family).otherwise(F.col(industry))
 
@@ -23,7 +27,7 @@ def standard_industry(industry: str = "industry") -> Column:
     return blank_to_null(unified_industry(industry))
 
 
-def standard_country(country: str = "country", dotless: str = "United States") -> Column:
+def standard_country(country: str = "country", dotless: str = DOTLESS_COUNTRY) -> Column:
     """The country without trailing dots if it starts with ``dotless``. Others, like ``U.A.E.``, keep them."""
     return F.when(starts_with_any_case(country, dotless), strip_trailing(country, ".")).otherwise(F.col(country))
 

@@ -37,7 +37,7 @@ def with_trimmed_company(spark: SparkSession, data_dir: str) -> DataFrame:
     return _raw(spark, data_dir).withColumn("company", F.trim("company"))
 
 
-def with_unified_industry(spark: SparkSession, data_dir: str, family: str = "Crypto") -> DataFrame:
+def with_unified_industry(spark: SparkSession, data_dir: str, family: str = cleaning.INDUSTRY_FAMILY) -> DataFrame:
     """The raw reports with only the variants of one industry unified."""
     return _raw(spark, data_dir).withColumn("industry", cleaning.unified_industry(family=family))
 
@@ -47,7 +47,7 @@ def with_null_for_blank_industry(spark: SparkSession, data_dir: str) -> DataFram
     return _raw(spark, data_dir).withColumn("industry", blank_to_null("industry"))
 
 
-def with_standard_country(spark: SparkSession, data_dir: str, dotless: str = "United States") -> DataFrame:
+def with_standard_country(spark: SparkSession, data_dir: str, dotless: str = cleaning.DOTLESS_COUNTRY) -> DataFrame:
     """The raw reports with only the trailing dots of one country removed."""
     return _raw(spark, data_dir).withColumn("country", cleaning.standard_country(dotless=dotless))
 
@@ -120,7 +120,7 @@ def dotted_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.withColumn("stripped", strip_trailing("country", "."))
 
 
-def industry_variants(spark: SparkSession, data_dir: str, family: str = "Crypto") -> DataFrame:
+def industry_variants(spark: SparkSession, data_dir: str, family: str = cleaning.INDUSTRY_FAMILY) -> DataFrame:
     """The industries that start with ``family`` in any case, with their numbers of reports."""
     variants = _raw(spark, data_dir).filter(starts_with_any_case("industry", family))
     return variants.groupBy("industry").agg(F.count("*").alias("reports"))

@@ -21,7 +21,10 @@ HOLD_OUT_EVERY = 5
 # A salary further than this factor from the median is taken for an hourly rate or a slip of the keyboard.
 PLAUSIBLE_FACTOR = 5
 
+# The most frequent terms that get a weight, which bounds the size of the model.
 MAX_FEATURES = 2**18
+
+# A term on this many postings is believed by half, so that rare skills do not learn noise.
 RIDGE_PENALTY = 5.0
 
 

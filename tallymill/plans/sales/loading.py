@@ -14,9 +14,11 @@ from tallymill.sources.schemas import SCHEMAS
 from tallymill.sources.store import TableStore
 
 STAR_TABLES = ("dim_customers", "dim_products", "fact_sales")
-MAX_TEXT_LENGTH = 50
 LINE_ADDRESS = ["line_id", "file_name", "line_no"]
 
+# The declared length of every text column, in code points.
+MAX_TEXT_LENGTH = 50
+
 
 class BadLineError(ValueError):
     """A strict load met a line that does not fit its table."""
@@ -53,7 +55,8 @@ def load_export(
 ) -> dict[str, DataFrame]:
     """Load the export's good lines and put the others into ``rejected_lines``.
 
-    With ``strict``, one bad line fails the load before any table is touched.
+    With ``strict``, one bad line fails the load before any table is touched. Nothing is shuffled. The
+    lines are parsed once for their table and once for the quarantine, which saves staging a copy of them.
     """
     rows, rejected = split_export(export)
     if strict and (bad := rejected.first()):

@@ -15,6 +15,7 @@ from tallymill.operators.ranking import top_k_per_group, with_row_number
 from tallymill.operators.skew import explode_range, skew_safe_join
 from tallymill.sources.scratch import materialize
 
+# A product that only one member bought says nothing about a group's taste.
 MIN_GROUP_BUYERS = 2
 
 

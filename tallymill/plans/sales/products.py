@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.numbers import percentage, ratio
+from tallymill.functions.numbers import band, percentage, ratio
 from tallymill.functions.text import concat_text
 from tallymill.operators.panels import grand_total
 from tallymill.operators.ranking import rank_by_score
 from tallymill.operators.star import describe_totals
 
+# Each cost range with the highest whole cost in it.
+COST_BANDS = {"Below 100": 99, "100-500": 500, "500-1000": 1000, "Above 1000": None}
+
 
 def category_share(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Each category's part of all sales of known products, written like ``12.50 %``. Undated lines count."""
@@ -25,15 +28,8 @@ def category_share(fact: DataFrame, products: DataFrame) -> DataFrame:
 
 def cost_bands(products: DataFrame) -> DataFrame:
     """The number of products per cost range. An unknown cost falls into the highest range."""
-    cost = F.col("cost")
-    band = (
-        F.when(cost < 100, "Below 100")
-        .when(cost <= 500, "100-500")
-        .when(cost <= 1000, "500-1000")
-        .otherwise("Above 1000")
-    )
     return (
-        products.groupBy(band.alias("cost_range"))
+        products.groupBy(band("cost", COST_BANDS).alias("cost_range"))
         .agg(F.count("*").alias("total_products"))
         .orderBy(F.desc("total_products"))
     )

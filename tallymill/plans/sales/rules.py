@@ -7,9 +7,13 @@ spending of exactly the VIP threshold counts as ``New``, and people in their thi
 ``50 and Above``. ``corrected=True`` closes both gaps.
 """
 
+# A customer is of long standing from this many months on, and then a VIP above this spend.
 LOYAL_MONTHS = 12
 VIP_SPEND = 5000
 
+# A product is in the middle range from the first to the second of these total sales.
+MID_RANGE_SALES = (10_000, 50_000)
+
 
 def customer_segment_sql(
     lifespan: str, spend: str, corrected: bool = False, months: int = LOYAL_MONTHS, threshold: int = VIP_SPEND
@@ -29,4 +33,5 @@ def age_group_sql(age: str, corrected: bool = False) -> str:
 
 def product_segment_sql(sales: str) -> str:
     """A product's class by its total sales. One without any amount is a low performer."""
-    return f"if({sales} > 50000, 'High Performer', if({sales} >= 10000, 'Mid Range', 'Low Performer'))"
+    lowest, highest = MID_RANGE_SALES
+    return f"if({sales} > {highest}, 'High Performer', if({sales} >= {lowest}, 'Mid Range', 'Low Performer'))"

@@ -91,6 +91,11 @@ def test_whole_ratio_drops_the_fraction(spark):
     evaluate(spark, numbers.whole_ratio("a", "b"), "a int, b int", {(7, 2): 3, (-7, 2): -3, (7, 0): None})
 
 
+def test_bands_include_their_highest_value(spark):
+    cases = {-1: "low", 5: "low", 6: "middle", 9: "middle", 10: "high", None: "high"}
+    evaluate(spark, numbers.band("a", {"low": 5, "middle": 9, "high": None}), "a int", cases)
+
+
 def test_plain_numbers(spark):
     cases = {" 1 ": 1.0, "0.25": 0.25} | dict.fromkeys(["15%", "1e1", "-1", ".5", "1.", "NaN", "1\n", "", None])
     evaluate(spark, numbers.plain_number("a"), "a string", cases)
