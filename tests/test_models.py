@@ -1,6 +1,7 @@
 """Estimates against exact figures, and models against held-out rows and plain baselines."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from itertools import islice
@@ -220,6 +221,25 @@ def test_company_names_merge_through_chains_but_only_with_evidence(spark):
     assert ("Brightloom", 5, 7, 7) in bag(companies.resolved_totals(reports))
 
 
+def test_planted_variants_of_company_names_are_all_recovered(spark):
+    # All companies here are random letters, made up for the test.
+    chance = random.Random(9)
+
+    def mistype(name):
+        place = chance.randrange(len(name) - 1)
+        head, pair, tail = name[:place], name[place : place + 2], name[place + 2 :]
+        return head + chance.choice([pair[::-1], pair[0], "x" + pair, "x" + pair[1]]) + tail
+
+    truth, rows = {}, []
+    for _ in range(300):
+        name = "".join(chance.choices("abcdeéfghijklmnop", k=12))
+        misspelt = mistype(name)
+        variants = [name] * 5 + [name.upper() + " Corp.", misspelt, mistype(misspelt) + ", LLC"]
+        truth |= dict.fromkeys(variants, name)
+        rows += [{"company": variant, "industry": "Food", "country": "Peru"} for variant in variants]
+    assert {row.spelling: row.company for row in companies.aliases(frame(spark, "layoffs", rows)).collect()} == truth
+
+
 def test_merging_company_names_loses_no_report(spark, data_dir):
     def totals(job):
         return job(spark, data_dir).agg(F.count("*"), *map(F.sum, ["spellings", "reports", "total_laid_off"])).first()
