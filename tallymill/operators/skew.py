@@ -14,6 +14,9 @@ MIN_PROBED_ROWS = 10
 # The most rows that one chunk of a range expands to.
 RANGE_CHUNK = 10_000
 
+# Less input than this is not worth a task of its own.
+MIN_BYTES_PER_TASK = 64 * 1024
+
 
 def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """A condition that holds for the keys that would fill over half a task alone; None without any.
@@ -31,10 +34,21 @@ def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     return key_hash.isin(hot) if hot else None
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for ``rows`` is within its own limit for broadcasting."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def fill_cores(rows: DataFrame) -> DataFrame:
+    """Deal rows out before a step that multiplies them, unless there are enough to keep all cores busy."""
+    spark, size = rows.sparkSession, _estimated_bytes(rows)
+    cores = spark.sparkContext.defaultParallelism
+    tasks = min(cores, size // MIN_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * spark._jconf.filesMaxPartitionBytes() else rows
 
 
 def skew_safe_join(

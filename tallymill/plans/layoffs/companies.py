@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.text import blank_to_null, fold_case_and_accents
 from tallymill.operators.graph import connected_components
 from tallymill.operators.similarity import typo_patterns
-from tallymill.operators.skew import skew_safe_join
+from tallymill.operators.skew import fill_cores, skew_safe_join
 from tallymill.sources.scratch import materialize
 
 # Legal forms that may follow a name without making it another company.
@@ -73,7 +73,8 @@ def _typo_links(sightings: DataFrame) -> DataFrame:
     """
     names = sightings.select("node").filter(F.length("node") >= MIN_TYPO_LENGTH).distinct()
     close = (
-        names.select("node", F.explode(typo_patterns("node")).alias("pattern"))
+        fill_cores(names)
+        .select("node", F.explode(typo_patterns("node")).alias("pattern"))
         .withColumn("names", F.count("*").over(Window.partitionBy("pattern")))
         .filter(F.col("names") > 1)
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.lists import distinct_entries
 from tallymill.operators.ranking import top_k_per_group
-from tallymill.operators.skew import skew_safe_join
+from tallymill.operators.skew import fill_cores, skew_safe_join
 from tallymill.sources.scratch import materialize
 
 # Each kind of trait: the list it comes from, how many neighbouring entries make one trait, and its weight.
@@ -33,7 +33,7 @@ TRAIT_KINDS = {
 
 def title_traits(titles: DataFrame) -> DataFrame:
     """The different traits of each ``show_id``, as ``trait`` and ``weight``."""
-    lists = titles.select(
+    lists = fill_cores(titles.select("show_id", "casts", "director", "listed_in", "description")).select(
         "show_id",
         F.sort_array(distinct_entries("casts")).alias("actors"),
         distinct_entries("director").alias("directors"),

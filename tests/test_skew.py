@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.cleaning import fill_from_peers, number_copies
 from tallymill.operators.ranking import sort_evenly, top_ranks_per_group
-from tallymill.operators.skew import explode_range, hot_key_test, join_on, skew_safe_join, summarize_by_owner
+from tallymill.operators.skew import (
+    explode_range,
+    fill_cores,
+    hot_key_test,
+    join_on,
+    skew_safe_join,
+    summarize_by_owner,
+)
 from tests.support import NO_SHORTCUTS, bag, settings
 
 ROWS = 60_000
@@ -73,6 +80,12 @@ def test_summaries_by_owner_equal_plain_ones(spark, hot_key):
     assert bag(summarize_by_owner(rows, "key", summarize)) == bag(summarize(rows))
 
 
+@pytest.mark.parametrize(("size", "is_dealt_out"), [(10, False), (10**6, True), (10**13, False)])
+def test_only_a_middling_table_is_dealt_out_to_the_cores(spark, size, is_dealt_out):
+    rows = spark.range(size, numPartitions=1)
+    assert (fill_cores(rows) is not rows) == (is_dealt_out and spark.sparkContext.defaultParallelism > 1)
+
+
 def test_ranges_are_whole_across_chunks(spark):
     spans = [(1, 0), (5, 5), (-2, 25_000), (1, 10_000), (None, 3)]
     numbers = explode_range(spark.createDataFrame(spans, "a long, b long"), F.col("a"), F.col("b"), "n")
