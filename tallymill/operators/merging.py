@@ -33,13 +33,13 @@ def replace_by_key(target: DataFrame, incoming: DataFrame, key: Sequence[str]) -
     keys = incoming.select(*key)
     parts, suspects = [incoming], target
     if not fits_broadcast(keys):
-        cleared, suspects = _split_by_bloom_filter(target, keys)
+        cleared, suspects = split_by_bloom_filter(target, keys)
         parts.append(cleared)
     kept = skew_safe_join(suspects, keys.distinct(), key, "left_anti", match_nulls=True, probe=target)
     return union_all([kept, *parts])
 
 
-def _split_by_bloom_filter(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_by_bloom_filter(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows whose key is certainly not among ``keys``, and all others. A key sets three bits of one word."""
     key_hash = F.xxhash64(*keys.columns)
     word = F.pmod(key_hash, F.lit(BLOOM_WORDS))
