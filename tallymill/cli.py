@@ -7,7 +7,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -39,24 +39,35 @@ AREAS = {
 }
 
 
-def jobs(area: str) -> dict[str, Callable[..., DataFrame]]:
-    """An area's jobs by name."""
+def jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs of some modules by name."""
     return {
         name: job
-        for module in AREAS[area]
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
+def jobs(area: str) -> dict[str, Callable[..., DataFrame]]:
+    """An area's jobs by name."""
+    return jobs_of(*AREAS[area])
+
+
+def add_jobs(parser: argparse.ArgumentParser, *modules: ModuleType) -> argparse.ArgumentParser:
+    """Give a parser a subcommand for every job of the modules, and return it."""
+    commands = parser.add_subparsers(required=True, metavar="job")
+    for name, job in jobs_of(*modules).items():
+        _add_job(commands.add_parser(name.replace("_", "-"), **_help(job)), job)
+    return parser
+
+
 def build_parser() -> argparse.ArgumentParser:
     """A subcommand for every job."""
     parser = argparse.ArgumentParser(prog="tallymill", description="Clean and analyse business tables.")
     areas = parser.add_subparsers(required=True, metavar="area")
     for area, modules in AREAS.items():
-        commands = areas.add_parser(area, **_help(modules[0])).add_subparsers(required=True, metavar="job")
-        for name, job in jobs(area).items():
-            _add_job(commands.add_parser(name.replace("_", "-"), **_help(job)), job)
+        add_jobs(areas.add_parser(area, **_help(modules[0])), *modules)
     _add_job(areas.add_parser("import-csv", **_help(import_csv)), import_csv)
     return parser
 
@@ -82,7 +93,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if isinstance(kind, UnionType):
         kind = next(choice for choice in get_args(kind) if choice is not NoneType)
     if kind is bool:
-        details = {"action": "store_true"}
+        details = {"action": argparse.BooleanOptionalAction}
     elif get_origin(kind) is Sequence:
         details = {"nargs": "+", "type": get_args(kind)[0]}
     else:
@@ -95,9 +106,9 @@ def _day(text: str) -> date:
     return date.today() if text == "today" else date.fromisoformat(text)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run one job and print or save its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars((parser or build_parser()).parse_args(arguments))
     job, folder, rows = options.pop("job"), options.pop("save"), options.pop("show")
     result = job(build_session(), **options)
     if folder:
