@@ -26,7 +26,8 @@ def catalog_run(
     run: str | None = None,
 ) -> DataFrame:
     """Load the titles under their length limits, write fifteen answers and return all row counts."""
-    return run_catalog(read_checked_table(spark, data_dir, "titles"), TableStore(spark, output_dir, run), as_of)
+    titles = read_checked_table(spark, data_dir, "titles")
+    return run_catalog(titles, TableStore(spark, output_dir, run, [titles, as_of]), as_of)
 
 
 def by_type(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def literal_path(location: str) -> str:
+    """A location for Spark's readers, which would take brackets, braces and the like in it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
 def hadoop_path(spark: SparkSession, location: str):
     """The Hadoop ``FileSystem`` and ``Path`` of a location on any storage that Spark can read."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

@@ -1,17 +1,20 @@
 """The output folder of a job."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.sources.scratch import hadoop_path, new_folder
+from tallymill.sources.scratch import hadoop_path, literal_path, new_folder
 
 CONCURRENT_WRITES = 8
 
+_VERSION_NAME = re.compile(r"v(?P<number>\d+)-\w+(?P<label>(?:-(?P<run>[\w.-]+)(?:~\w+)?)?(?:@(?P<group>\w+))?)")
+
 
 class TableStore:
     """Parquet tables that are replaced by writing a newer version beside the old one.
@@ -23,21 +26,20 @@ class TableStore:
 
     Without a ``root``, the tables go to a new folder in the cluster's shared folder. A ``run`` id is
     added to the name of every version, so that repeating that run only writes the tables it had not finished.
+    ``inputs`` are the run's tables and parameters. Repeating its id with other ones is refused.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, run: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, run: str | None = None, inputs: Sequence = ()):
         if run is not None and not re.fullmatch(r"[\w.-]+", run):
             raise ValueError(f"a run id may hold only letters, digits, dots, dashes and underscores: {run!r}")
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_folder(spark, "output")
         self.run = run
+        self._label = f"-{run}~{_digest([_identity(each) for each in inputs])}" if run else ""
 
     def versions(self, table: str) -> dict[int, str]:
         """The folder of each complete version, oldest first."""
-        filesystem, pattern = hadoop_path(self.spark, f"{self.root}/{table}/v[0-9]*-*/_SUCCESS")
-        names = [marker.getPath().getParent().getName() for marker in filesystem.globStatus(pattern) or []]
-        numbered = sorted((int(name[1:].partition("-")[0]), name) for name in names)
-        return {number: f"{self.root}/{table}/{name}" for number, name in numbered}
+        return {int(name["number"]): f"{self.root}/{table}/{name[0]}" for name in self._published(table)}
 
     def location(self, table: str) -> str:
         """The folder that holds the table's current content."""
@@ -52,35 +54,83 @@ class TableStore:
 
     def read(self, table: str) -> DataFrame:
         """The table's current content."""
-        return self.spark.read.parquet(self.location(table))
+        return self.spark.read.parquet(literal_path(self.location(table)))
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace the table's content and return the rows as written."""
-        versions = self.versions(table)
-        newest = max(versions, default=0)
-        if self.run and versions and _run_of(versions[newest]) == self.run:
-            return self.spark.read.schema(rows.schema).parquet(versions[newest])
-        return self.write_version(table, newest + 1, rows, self.run)
+        return self._write_unless_done(table, self._version_to_write(table), rows, self._label)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write independent tables side by side, so that small ones do not leave the cluster idle."""
-        with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-            pending = {
-                table: pool.submit(inheritable_thread_target(self.spark)(self.write), table, rows)
-                for table, rows in tables.items()
-            }
-        return {table: write.result() for table, write in pending.items()}
+        return self._side_by_side(self.write, tables)
+
+    def write_together(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace all of the tables or none. Their versions only count once one marker for all of them exists."""
+        numbers = {table: self._version_to_write(table) for table in tables}
+        group = _digest([self._label or uuid4(), numbers])
+
+        def write(table: str, rows: DataFrame) -> DataFrame:
+            return self._write_unless_done(table, numbers[table], rows, f"{self._label}@{group}")
 
-    def write_version(self, table: str, version: int, rows: DataFrame, run: str | None = None) -> DataFrame:
+        written = self._side_by_side(write, tables)
+        filesystem, marker = hadoop_path(self.spark, f"{self.root}/_groups/{group}")
+        filesystem.createNewFile(marker)
+        return written
+
+    def write_version(self, table: str, version: int, rows: DataFrame, label: str = "") -> DataFrame:
         """Write one numbered version and return the rows as written."""
-        folder = f"{self.root}/{table}/v{version:08d}-{uuid4().hex[:12]}" + (f"-{run}" if run else "")
+        folder = f"{self.root}/{table}/v{version:08d}-{uuid4().hex[:12]}{label}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(literal_path(folder))
 
     def seed(self, table: str, rows: DataFrame) -> DataFrame:
         """The table's current content, which starts as a copy of ``rows`` if it has none yet."""
         return self.read(table) if self.versions(table) else self.write_version(table, 0, rows)
 
+    def _matching(self, pattern: str) -> list:
+        filesystem, path = hadoop_path(self.spark, f"{literal_path(self.root)}/{pattern}")
+        return [status.getPath() for status in filesystem.globStatus(path) or []]
+
+    def _written(self, table: str) -> list[re.Match]:
+        names = sorted(marker.getParent().getName() for marker in self._matching(f"{table}/v*/_SUCCESS"))
+        return [name for name in map(_VERSION_NAME.fullmatch, names) if name]
+
+    def _published(self, table: str) -> list[re.Match]:
+        groups = {None, *(marker.getName() for marker in self._matching("_groups/*"))}
+        return [name for name in self._written(table) if name["group"] in groups]
+
+    def _version_to_write(self, table: str) -> int:
+        """The number after the current one, unless this run has written that."""
+        published = self._published(table)
+        if not published:
+            return 1
+        current = published[-1]
+        is_own = self.run is not None and current["run"] == self.run
+        if is_own and not current["label"].startswith(self._label):
+            raise ValueError(f"run {self.run} wrote {table} from other input or parameters; use a new run id")
+        return int(current["number"]) + (not is_own)
+
+    def _write_unless_done(self, table: str, version: int, rows: DataFrame, label: str) -> DataFrame:
+        for name in self._written(table) if self.run else ():
+            if (int(name["number"]), name["label"]) == (version, label):
+                return self.spark.read.schema(rows.schema).parquet(literal_path(f"{self.root}/{table}/{name[0]}"))
+        return self.write_version(table, version, rows, label)
+
+    def _side_by_side(self, write: Callable[..., DataFrame], tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
+            pending = {
+                table: pool.submit(inheritable_thread_target(self.spark)(write), table, rows)
+                for table, rows in tables.items()
+            }
+        return {table: each.result() for table, each in pending.items()}
+
+
+def _identity(given: object) -> object:
+    """A table is known by the names and total size of its files, and a parameter by its value."""
+    if not isinstance(given, DataFrame):
+        return given
+    return sorted(given.inputFiles()), str(given._jdf.queryExecution().analyzed().stats().sizeInBytes())
+
 
-def _run_of(folder: str) -> str:
-    return "-".join(folder.rpartition("/")[2].split("-")[2:])
+def _digest(values: list) -> str:
+    return sha256(repr(values).encode()).hexdigest()[:12]
