@@ -19,9 +19,9 @@ def months_between(start: str, end: str) -> str:
 
 
 def segment(spend: str, at_threshold: str = "New") -> str:
-    """The customer segment, looked up by how the spend compares with the threshold."""
-    by_spend = f"['Regular', '{at_threshold}', 'VIP'][2 + sign({spend} - 5000)]"
-    return f"coalesce(if(lifespan > 11, {by_spend}, NULL), 'New')"
+    """The customer segment, given what a long-standing customer who spent exactly the threshold is."""
+    return f"""CASE WHEN lifespan IS NULL OR lifespan < 12 OR {spend} IS NULL THEN 'New'
+                    WHEN {spend} = 5000 THEN '{at_threshold}' ELSE if({spend} > 5000, 'VIP', 'Regular') END"""
 
 
 def _age(born: str) -> str:
@@ -29,12 +29,12 @@ def _age(born: str) -> str:
 
 
 def _age_group(thirties: str) -> str:
-    bands = f"['Below 20', '20-29', '{thirties}', '40-49']"
-    return f"coalesce({bands}[if(age < 20, 1, age // 10)], '50 and Above')"
+    return f"""CASE WHEN age < 20 THEN 'Below 20' WHEN age < 30 THEN '20-29' WHEN age < 40 THEN '{thirties}'
+                    WHEN age < 50 THEN '40-49' ELSE '50 and Above' END"""
 
 
 def _direction(difference: str, down: str, level: str, up: str) -> str:
-    return f"['{down}', '{level}', '{up}'][2 + coalesce(sign({difference}), 0)]"
+    return f"CASE WHEN {difference} < 0 THEN '{down}' WHEN {difference} > 0 THEN '{up}' ELSE '{level}' END"
 
 
 LIFESPAN = months_between("min(order_date)", "max(order_date)")
@@ -75,8 +75,8 @@ CATEGORY_SHARE = f"""
           FROM lines GROUP BY category)"""
 
 COST_BANDS = """
-    SELECT ['Below 100', '100-500', '500-1000', 'Above 1000'][
-               coalesce(1 + (cost > 99)::INT + (cost > 500)::INT + (cost > 1000)::INT, 4)] AS cost_range,
+    SELECT CASE WHEN cost < 100 THEN 'Below 100' WHEN cost <= 500 THEN '100-500' WHEN cost <= 1000 THEN '500-1000'
+                ELSE 'Above 1000' END AS cost_range,
            count(*) AS total_products
     FROM dim_products GROUP BY ALL"""
 
@@ -129,17 +129,25 @@ def _customer_report(thirties: str, at_threshold: str, orders: str, products: st
 def _product_report(orders: str, average: str) -> str:
     return f"""
     SELECT product_key, product_name, category, subcategory, cost, {orders} AS total_orders, total_sales,
-           ['Low Performer', 'Mid Range', 'High Performer'][
-               coalesce(1 + (total_sales > 9999)::INT + (total_sales > 50000)::INT, 1)] AS product_segment,
+           CASE WHEN total_sales IS NULL OR total_sales < 10000 THEN 'Low Performer'
+                WHEN total_sales <= 50000 THEN 'Mid Range' ELSE 'High Performer' END AS product_segment,
            units AS total_quantity_sold, total_customers, lifespan, last_order_date, recency,
            {_or_total(average)} AS avg_order_revenue, {_or_total(_PER_MONTH)} AS avg_monthly_revenue
     FROM {_PRODUCTS}"""
 
 
+_LISTED_ONCE = f"""
+    WITH dim_customers AS (
+            SELECT DISTINCT ON (customer_key, customer_number, concat(first_name, ' ', last_name),
+                                {_age("birthdate")}) *
+            FROM main.dim_customers),
+         dim_products AS (
+            SELECT DISTINCT product_key, product_name, category, subcategory, cost FROM main.dim_products)"""
+
 CUSTOMER_REPORT = _customer_report("50 and Above", "New", "order_lines", "product_lines", _PER_LINE)
-CORRECTED_CUSTOMER_REPORT = _customer_report("30-39", "Regular", "orders", "products", _PER_ORDER)
+CORRECTED_CUSTOMER_REPORT = _LISTED_ONCE + _customer_report("30-39", "Regular", "orders", "products", _PER_ORDER)
 PRODUCT_REPORT = _product_report("order_lines", _PER_LINE)
-CORRECTED_PRODUCT_REPORT = _product_report("orders", _PER_ORDER)
+CORRECTED_PRODUCT_REPORT = _LISTED_ONCE + _product_report("orders", _PER_ORDER)
 
 CUSTOMER_SUMMARY = f"""
     SELECT customer_key, customer_number, customer_name, age, order_lines AS total_orders, total_sales,
@@ -232,7 +240,7 @@ _CSV_LINES = f"""(
     FROM export_lines WHERE line_no <> 1)"""
 
 
-def _parsed(table: str) -> str:
+def parsed_lines(table: str) -> str:
     values, faults = [], []
     for position, field in enumerate(SCHEMAS[table], start=1):
         text, data_type = f"texts[{position}]", field.dataType.simpleString()
@@ -251,7 +259,7 @@ def _parsed(table: str) -> str:
 
 
 def _loaded(table: str) -> str:
-    return f"SELECT {', '.join(SCHEMAS[table].names)} FROM {_parsed(table)} WHERE fault IS NULL"
+    return f"SELECT {', '.join(SCHEMAS[table].names)} FROM {parsed_lines(table)} WHERE fault IS NULL"
 
 
 CSV_LOAD = _loaded("fact_sales")
@@ -262,7 +270,9 @@ CSV_REJECTS = f"""
     SELECT line_id, file_name, line_no, 'table' AS reason, NULL::TEXT AS column_name
     FROM export_lines WHERE line_no <> 1 AND target_table NOT IN {STAR_TABLES}
 """ + "".join(
-    f" UNION ALL SELECT line_id, file_name, line_no, fault[1], fault[2] FROM {_parsed(table)} WHERE fault IS NOT NULL"
+    f"""
+    UNION ALL SELECT line_id, file_name, line_no, fault[1], fault[2]
+    FROM {parsed_lines(table)} WHERE fault IS NOT NULL"""
     for table in STAR_TABLES
 )
 
@@ -279,7 +289,7 @@ FULL_RELOAD = " UNION ALL ".join(
 
 CUSTOMER_UPSERT = f"""
     WITH updates AS (
-        SELECT {", ".join(SCHEMAS["dim_customers"].names)} FROM {_parsed("dim_customers")}
+        SELECT {", ".join(SCHEMAS["dim_customers"].names)} FROM {parsed_lines("dim_customers")}
         WHERE fault IS NULL AND customer_key IS NOT NULL
         QUALIFY line_id = max(line_id) OVER (PARTITION BY customer_key))
     SELECT *, 'kept' AS merge_action FROM dim_customers ANTI JOIN updates USING (customer_key)
@@ -318,6 +328,29 @@ PUBLISHED_STAR = " UNION ALL ".join(
 )
 LOADED_COUNTS = _WITH_LOADED_TABLES + PUBLISHED_STAR
 
+BOUGHT_TOGETHER = """
+    WITH items AS (
+        SELECT *, count(*) OVER (PARTITION BY product_key) AS orders
+        FROM (SELECT DISTINCT order_number, product_key FROM fact_sales
+              WHERE order_number IS NOT NULL AND product_key IS NOT NULL))
+    SELECT a.product_key AS product_key_a, b.product_key AS product_key_b, count(*) AS orders_together,
+           a.orders AS orders_a, b.orders AS orders_b,
+           count(*) / a.orders AS confidence_a_to_b, count(*) / b.orders AS confidence_b_to_a,
+           count(*) * (SELECT count(DISTINCT order_number) FROM items) / (a.orders * b.orders) AS lift
+    FROM items a JOIN items b ON a.order_number = b.order_number AND a.product_key < b.product_key
+    GROUP BY a.product_key, b.product_key, a.orders, b.orders HAVING count(*) >= 2"""
+
+SHIPPING_BACKLOG = f"""
+    WITH days AS (
+        SELECT unnest(generate_series(min(order_date), {_TODAY}, INTERVAL 1 DAY))::DATE AS backlog_date
+        FROM fact_sales)
+    SELECT backlog_date, count(DISTINCT order_number) AS open_orders, count(order_date) AS open_lines,
+           coalesce({_SALES}, 0) AS open_sales, count(*) FILTER (backlog_date > due_date) AS overdue_lines,
+           coalesce(sum(sales_amount) FILTER (backlog_date > due_date), 0)::BIGINT AS overdue_sales
+    FROM days LEFT JOIN fact_sales
+         ON order_date <= backlog_date AND backlog_date < coalesce(shipping_date, DATE 'infinity')
+    GROUP BY backlog_date"""
+
 ALL_LINES = "FROM fact_sales"
 UNDATED_LINES = "FROM fact_sales WHERE order_date IS NULL"
 LINE_VALUES = "SELECT order_date, sales_amount, quantity::BIGINT * price AS list_value FROM fact_sales"

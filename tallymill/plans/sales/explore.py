@@ -183,7 +183,7 @@ def published_star(
 ) -> DataFrame:
     """Copy the three tables into a namespace for SQL users, and return their row counts there."""
     store = TableStore(spark, output_dir)
-    store.write_all({table: read_table(spark, data_dir, table) for table in loading.STAR_TABLES})
+    store.write_together({table: read_table(spark, data_dir, table) for table in loading.STAR_TABLES})
     return row_counts(loading.publish_star(store, namespace), "table_name")
 
 

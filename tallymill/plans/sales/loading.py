@@ -2,14 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.merging import union_all
 from tallymill.operators.profiling import column_profile
 from tallymill.sources.catalog import create_namespace, publish_table
 from tallymill.sources.csv_files import read_csv, write_csv
-from tallymill.sources.csv_lines import parse_lines
+from tallymill.sources.csv_lines import parse_lines, read_lines
 from tallymill.sources.schemas import SCHEMAS
 from tallymill.sources.store import TableStore
 
@@ -24,6 +24,19 @@ class BadLineError(ValueError):
     """A strict load met a line that does not fit its table."""
 
 
+def read_export(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
+    """The lines of a folder of CSV files as an export.
+
+    A file is for the table whose name begins the file's own or that of a subfolder it lies in, as in
+    ``fact_sales.csv``, ``gold.fact_sales_2.csv`` or ``fact_sales/june.csv``. The lines of any other file are bad.
+    """
+    return read_lines(spark, folder, line_end).withColumn("target_table", _table_of_file())
+
+
+def _table_of_file() -> Column:
+    return F.regexp_extract("file_name", f"(?:^|[/.])({'|'.join(STAR_TABLES)})", 1)
+
+
 def parse_export(export: DataFrame, table: str) -> DataFrame:
     """The export's lines for one table without the headers: typed, or with the ``reason`` why they are bad."""
     lines = export.filter((F.col("target_table") == table) & (F.col("line_no") != 1))
@@ -53,18 +66,40 @@ def split_export(export: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
 def load_export(
     export: DataFrame, store: TableStore, namespace: str, strict: bool = False
 ) -> dict[str, DataFrame]:
-    """Load the export's good lines and put the others into ``rejected_lines``.
+    """Replace all three tables or none by the export's good lines, and put the others into ``rejected_lines``.
 
-    With ``strict``, one bad line fails the load before any table is touched. Nothing is shuffled. The
+    With ``strict``, any bad line fails the load once the quarantine is written. Nothing is shuffled. The
     lines are parsed once for their table and once for the quarantine, which saves staging a copy of them.
     """
     rows, rejected = split_export(export)
-    if strict and (bad := rejected.first()):
+    if not strict:
+        rows["rejected_lines"] = rejected
+    elif bad := store.write("rejected_lines", rejected).orderBy("file_name", "line_no").first():
         raise BadLineError(f"{bad.file_name}, line {bad.line_no}: {bad.reason} {bad.column_name or ''}".strip())
-    store.write_all({**rows, "rejected_lines": rejected})
+    store.write_together(rows)
     return publish_star(store, namespace)
 
 
+def load_summary(store: TableStore) -> DataFrame:
+    """After a load from files, each table's stored rows and different keys, and its bad lines with the first."""
+    summaries = []
+    for table in STAR_TABLES:
+        keys = store.read(table).select(F.col(SCHEMAS[table].names[0]).alias("key"))
+        bad = store.read("rejected_lines").filter(_table_of_file() == table)
+        both = union_all([keys, bad.select(F.struct("file_name", "line_no").alias("bad"))], pad=True)
+        summaries.append(
+            both.agg(
+                F.lit(table).alias("table_name"),
+                F.count_if(F.isnull("bad")).alias("row_count"),
+                F.count_distinct("key").alias("distinct_keys"),
+                F.count("bad").alias("bad_lines"),
+                F.min("bad")["file_name"].alias("first_bad_file"),
+                F.min("bad")["line_no"].alias("first_bad_line"),
+            )
+        )
+    return union_all(summaries)
+
+
 def publish_star(store: TableStore, namespace: str) -> dict[str, DataFrame]:
     """Point the namespace's three tables at the store's current content, creating them if need be."""
     create_namespace(store.spark, namespace, store.root)
@@ -81,8 +116,8 @@ def dump_files(tables: Mapping[str, DataFrame], folder: str) -> None:
 
 
 def load_files(folder: str, store: TableStore, line_end: str | None = None) -> dict[str, DataFrame]:
-    """Replace each table by the CSV files in the subfolder of its name. A malformed line fails the load."""
-    return store.write_all(
+    """Replace each table by the CSV files in the subfolder of its name. After a malformed line, none is replaced."""
+    return store.write_together(
         {
             table: read_csv(store.spark, f"{folder}/{table}", SCHEMAS[table], line_end=line_end)
             for table in STAR_TABLES

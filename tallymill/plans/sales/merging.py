@@ -20,13 +20,13 @@ def upsert_customers(customers: DataFrame, export: DataFrame, store: TableStore)
     """Let each customer's last exported line replace all their stored rows, or add them if they are new.
 
     ``customers`` is the content that the stored dimension starts with. The merged table is returned,
-    with a ``merge_action`` of ``inserted``, ``updated`` or ``kept``.
+    with a ``merge_action`` of ``inserted``, ``updated`` or ``kept`` relative to ``customers``, also on a rerun.
     """
     columns = SCHEMAS["dim_customers"].names
     target = store.seed("dim_customers", customers).select(*columns)
     lines = _keyed_lines(export, "dim_customers", "customer_key")
 
-    known = target.select("customer_key", F.lit("updated").alias("merge_action")).distinct()
+    known = customers.select("customer_key", F.lit("updated").alias("merge_action")).distinct()
     winners = latest_per_key(good_lines(lines).select("line_id", *columns), ["customer_key"], "line_id")
     incoming = winners.drop("line_id").join(known, "customer_key", "left").fillna({"merge_action": "inserted"})
     merged = replace_by_key(target.withColumn("merge_action", F.lit("kept")), incoming, ["customer_key"])

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.plans import REPORT_DATE
 from tallymill.plans.sales import (
     audit,
+    backlog,
+    baskets,
     clusters,
     customers,
     extract,
@@ -33,10 +35,17 @@ def warehouse_run(
     namespace: str = "sales_warehouse",
     strict: bool = False,
     run: str | None = None,
+    csv: bool = False,
 ) -> DataFrame:
-    """Turn the CSV export into typed tables, six analyses and two views, and return control totals."""
+    """Turn the CSV export into typed tables, six analyses and two views, and return control totals.
+
+    With ``csv``, the data folder holds the CSV files themselves instead of the table ``export_lines``.
+    """
+    if csv:
+        return warehouse.reload_from_folder(spark, data_dir, output_dir, as_of, namespace, strict, run)
     export = read_checked_table(spark, data_dir, "export_lines")
-    return warehouse.run_warehouse(export, TableStore(spark, output_dir, run), namespace, as_of, strict)
+    store = TableStore(spark, output_dir, run, [export, strict])
+    return warehouse.run_warehouse(export, store, namespace, as_of, strict)
 
 
 def csv_load(
@@ -70,7 +79,7 @@ def customer_upsert(
 ) -> DataFrame:
     """Update and extend the stored customer dimension from the export, and return it."""
     dimension, export = read_tables(spark, data_dir, "dim_customers", "export_lines")
-    return merging.upsert_customers(dimension, export, TableStore(spark, output_dir, run))
+    return merging.upsert_customers(dimension, export, TableStore(spark, output_dir, run, [dimension, export]))
 
 
 def order_merge(
@@ -78,7 +87,7 @@ def order_merge(
 ) -> DataFrame:
     """Merge the export's new and corrected orders into the stored sales, and return the monthly totals."""
     fact, export = read_tables(spark, data_dir, "fact_sales", "export_lines")
-    return merging.merge_orders(fact, export, TableStore(spark, output_dir, run))
+    return merging.merge_orders(fact, export, TableStore(spark, output_dir, run, [fact, export]))
 
 
 def customer_report(
@@ -204,5 +213,15 @@ def product_recommendations(
     return offers.recommend_products(purchases, k)
 
 
+def bought_together(spark: SparkSession, data_dir: str, min_orders: int = 2) -> DataFrame:
+    """The pairs of products that are bought in the same orders, and how strongly each implies the other."""
+    return baskets.bought_together(read_table(spark, data_dir, "fact_sales"), min_orders)
+
+
+def shipping_backlog(spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE) -> DataFrame:
+    """Day by day, the orders, lines and sales that wait to be shipped, and those that are overdue."""
+    return backlog.shipping_backlog(read_table(spark, data_dir, "fact_sales"), as_of)
+
+
 def _relations(data_dir: str, *tables: str) -> list[str]:
     return [parquet_relation(table_path(data_dir, table)) for table in tables]

@@ -1,11 +1,12 @@
 """The customer report and the product report, as SQL that can be published as views.
 
 Both total the dated lines per key before they join the dimension, so a busy customer or product is
-reduced where its lines are read. A key that the dimension lists several times with the same
-attributes multiplies its totals, as a join of the single lines would.
+reduced where its lines are read.
 
-By default "orders" and "products" count lines, and the average order drops its fraction.
-``corrected=True`` counts distinct values, keeps the cents and uses the corrected labelling rules.
+By default "orders" and "products" count lines, the average order drops its fraction, and a key that the
+dimension lists several times with the same attributes multiplies its totals, as a join of the single lines
+would. ``corrected=True`` counts distinct values, keeps the cents, lets a repeated listing multiply nothing
+and uses the corrected labelling rules.
 """
 
 from datetime import date
@@ -33,14 +34,14 @@ def customer_report_sql(fact: str, customers: str, as_of: date | None = None, co
                    customer_number,
                    concat_ws('', first_name, ' ', last_name) AS customer_name,
                    {age_sql("birthdate", as_of)} AS age,
-                   count(*) AS listings
+                   {_listings(corrected)} AS listings
             FROM {customers}
             GROUP BY ALL
         ),
         figures AS (
             SELECT listed.*,
-                   {_listed_count("products", corrected)} AS total_products,
-                   {_figures(as_of, corrected)}
+                   products * listings AS total_products,
+                   {_figures(as_of)}
             FROM listed JOIN activity ON {_splittable_match("customer_key")}
         )
         SELECT customer_key, customer_number, customer_name, age,
@@ -67,12 +68,12 @@ def product_report_sql(fact: str, products: str, as_of: date | None = None, corr
             GROUP BY product_key
         ),
         listed AS (
-            SELECT product_key, product_name, category, subcategory, cost, count(*) AS listings
+            SELECT product_key, product_name, category, subcategory, cost, {_listings(corrected)} AS listings
             FROM {products}
             GROUP BY ALL
         ),
         figures AS (
-            SELECT listed.*, buyers, {_figures(as_of, corrected)}
+            SELECT listed.*, buyers, {_figures(as_of)}
             FROM listed JOIN activity ON {_splittable_match("product_key")}
         )
         SELECT product_key, product_name, category, subcategory, cost, total_orders, total_sales,
@@ -105,8 +106,8 @@ _ACTIVITY = """sum(sales_amount) AS sales, sum(quantity) AS units,
                min(order_date) AS first_day, max(order_date) AS last_day"""
 
 
-def _figures(as_of: date | None, corrected: bool) -> str:
-    return f"""{_listed_count("orders", corrected)} AS total_orders,
+def _figures(as_of: date | None) -> str:
+    return f"""orders * listings AS total_orders,
                sales * listings AS total_sales,
                units * listings AS total_units,
                last_day AS last_order_date,
@@ -118,9 +119,9 @@ def _count(column: str, distinct: bool) -> str:
     return f"count(DISTINCT {column})" if distinct else f"count({column})"
 
 
-def _listed_count(count: str, distinct: bool) -> str:
-    """Repeated listings repeat the lines, but add no distinct value."""
-    return count if distinct else f"{count} * listings"
+def _listings(corrected: bool) -> str:
+    """How many times the lines of a listed customer or product count."""
+    return "least(count(*), 1)" if corrected else "count(*)"
 
 
 def _splittable_match(key: str) -> str:

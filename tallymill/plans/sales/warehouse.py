@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.merging import union_all
 from tallymill.plans.sales import customers, products, reports, trends
-from tallymill.plans.sales.loading import load_export
+from tallymill.plans.sales.loading import load_export, read_export
 from tallymill.sources.catalog import identifier, publish_view
+from tallymill.sources.scratch import literal_path
 from tallymill.sources.store import TableStore
 
 _SALES_COLUMNS = ("sales_amount", "total_sales", "current_sales")
@@ -39,6 +40,22 @@ def run_warehouse(
     return union_all(_control_totals(name, rows) for name, rows in {**tables, **analyses, **views}.items())
 
 
+def reload_from_folder(
+    spark: SparkSession,
+    csv_dir: str,
+    output_dir: str | None = None,
+    as_of: date | None = None,
+    namespace: str = "sales_warehouse",
+    strict: bool = False,
+    run: str | None = None,
+    line_end: str | None = None,
+) -> DataFrame:
+    """:func:`run_warehouse` from a folder of CSV files, which ``loading.read_export`` assigns to the tables."""
+    files = spark.read.text(literal_path(csv_dir), recursiveFileLookup=True)
+    store = TableStore(spark, output_dir, run, [files, strict, line_end])
+    return run_warehouse(read_export(spark, csv_dir, line_end), store, namespace, as_of, strict)
+
+
 def _control_totals(name: str, rows: DataFrame) -> DataFrame:
     sales = next((F.sum(column) for column in _SALES_COLUMNS if column in rows.columns), F.lit(None))
     return rows.agg(

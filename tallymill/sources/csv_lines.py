@@ -1,12 +1,15 @@
-"""Typing CSV lines that are held in a column, with the reason why each bad line does not fit.
+"""Reading CSV files line by line and typing the lines, with the reason why each bad line does not fit.
 
 Spark's CSV reader repairs stray quotes and padded numbers and cannot say which field was at fault,
 so the fields are cut out and checked with SQL functions instead.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType, StructField, StructType
 
+from tallymill.sources.scratch import hadoop_path, literal_path, materialize
+
 # One field and the comma after it, starting where the field before ended: wholly quoted with inner
 # quotes doubled, or without any quote.
 _FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
@@ -14,6 +17,31 @@ _INTEGER = r"\A[+-]?[0-9]+\z"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
+def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
+    """The ``line_text`` of all files under a folder, with the ``file_name`` from there and the ``line_no`` from 1.
+
+    ``line_id`` is unique and rises within a file. Lines end in any usual way, unless ``line_end`` names one.
+    A large file is read in pieces by several tasks, and each piece's numbers follow those of the one before.
+    """
+    filesystem, path = hadoop_path(spark, folder)
+    prefix = filesystem.makeQualified(path).toUri().getPath().rstrip("/") + "/"
+    escaped = F.regexp_replace("_metadata.file_path", "^[^:]*:(//[^/]*)?", "")
+    file_path = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    lines = materialize(
+        spark.read.text(literal_path(folder), lineSep=line_end, recursiveFileLookup=True).select(
+            F.monotonically_increasing_id().alias("line_id"),
+            F.substr(file_path, F.lit(len(prefix) + 1)).alias("file_name"),
+            F.col("_metadata.file_block_start").alias("piece"),
+            F.col("value").alias("line_text"),
+        )
+    )
+    pieces = lines.groupBy("file_name", "piece").agg(F.count("*").alias("size"), F.max("line_id").alias("last_id"))
+    last_no = F.sum("size").over(Window.partitionBy("file_name").orderBy("piece"))
+    shifts = materialize(pieces.select("file_name", "piece", (last_no - F.col("last_id")).alias("shift")))
+    line_no = (F.col("line_id") + F.col("shift")).alias("line_no")
+    return lines.join(shifts, ["file_name", "piece"]).select("line_id", "file_name", line_no, "line_text")
+
+
 def parse_lines(lines: DataFrame, text: str, schema: StructType, max_length: int) -> DataFrame:
     """Read the column ``text`` and add the columns of ``schema``, a ``reason`` and a ``column_name``.
 

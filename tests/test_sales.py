@@ -1,14 +1,28 @@
 """The sales rules on hand-worked rows, and the loads, merges and views as they are operated."""
 
+import random
+from collections import Counter
 from datetime import date
 from decimal import Decimal
+from itertools import combinations
 
 import pytest
 
-from tallymill.plans.sales import customers, loading, products, queries, reports, summaries, trends
+from tallymill.plans.sales import (
+    backlog,
+    baskets,
+    customers,
+    explore,
+    loading,
+    products,
+    queries,
+    reports,
+    summaries,
+    trends,
+)
 from tallymill.sources.store import TableStore
 from tallymill.sources.tables import read_table, table_path
-from tests.support import bag, frame, tuples
+from tests.support import SPARK_FAILURE, bag, frame, sample_dir, settings, tuples
 
 TODAY = date(2025, 1, 15)
 START, YEAR_LATER = date(2020, 1, 31), date(2021, 1, 31)
@@ -123,9 +137,9 @@ def test_a_restore_from_csv_gives_back_every_row(spark, awkward_dir, store):
         assert bag(store.read(table)) == bag(read_table(spark, awkward_dir, table))
 
 
-def test_upserting_again_changes_nothing_but_the_action(spark, awkward_dir, store):
+def test_upserting_again_changes_nothing(spark, awkward_dir, store):
     first, second = (queries.customer_upsert(spark, awkward_dir, store.root) for _ in range(2))
-    assert bag(first.drop("merge_action")) == bag(second.drop("merge_action"))
+    assert bag(first) == bag(second)
     assert {row.merge_action for row in first.collect()} == {"inserted", "updated", "kept"}
     assert not store.read("rejected_customer_lines").filter("reason = 'missing_key'").isEmpty()
 
@@ -135,3 +149,79 @@ def test_merging_orders_keeps_the_stored_table_and_its_totals_in_step(spark, awk
     store = TableStore(spark, str(tmp_path))
     assert store.read("fact_sales").count() == sum(row.line_count for row in totals.collect())
     assert not store.read("rejected_order_lines").filter("reason = 'missing_key'").isEmpty()
+
+
+def test_a_repeated_listing_multiplies_nothing_in_the_corrected_reports(spark):
+    fact = sales(spark, (START, 1000), (START, 1000, {"order_number": "SO2"}), (START, 21, {"order_number": "SO3"}))
+    by_customer = reports.customer_report(fact, frame(spark, "dim_customers", [{"customer_key": 1}] * 2), TODAY, True)
+    by_product = reports.product_report(fact, frame(spark, "dim_products", [{"product_key": 1}] * 2), TODAY, True)
+    assert tuples(by_customer.select("total_sales", "avg_order_value")) == [(2021, Decimal("673.67"))]
+    assert tuples(by_product.select("total_sales", "avg_order_revenue")) == [(2021, Decimal("673.67"))]
+
+
+def test_a_reload_leaves_nothing_of_a_different_first_load(spark, awkward_dir, store):
+    first = bag(explore.loaded_customers(spark, sample_dir("sf0.001"), store.root))
+    reloaded = bag(explore.loaded_customers(spark, awkward_dir, store.root))
+    assert first != reloaded == bag(explore.loaded_customers(spark, awkward_dir))
+
+
+def test_the_warehouse_is_loaded_from_a_folder_of_files(spark, tmp_path, store):
+    folder, lines = tmp_path / "in [a+b]", [f"SO{number},1,1,2024-01-01,,,5,1,5" for number in range(300)]
+    (folder / "fact_sales").mkdir(parents=True)
+    lines[250] = "x" * 51 + lines[250]
+    (folder / "fact_sales" / "june 1.csv").write_bytes("\r\n".join(["header", *lines, "", ""]).encode())
+    (folder / "gold.dim_products.csv").write_text('header\n1,,,"Bell, brass",,,,,,,\n')
+    (folder / "notes.csv").write_text("header\nfor no table\n")
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        totals = queries.warehouse_run(spark, str(folder), store.root, namespace="from_files", csv=True)
+    assert {("fact_sales", 299, 1495), ("dim_customers", 0, None), ("sales_product_report", 1, 1495)} < set(bag(totals))
+    assert sorted(tuples(store.read("rejected_lines").select("file_name", "line_no", "reason"))) == [
+        ("fact_sales/june 1.csv", 252, "length"),
+        ("fact_sales/june 1.csv", 302, "field_count"),
+        ("notes.csv", 2, "table"),
+    ]
+    assert ("fact_sales", 299, 299, 2, "fact_sales/june 1.csv", 252) in bag(loading.load_summary(store))
+
+
+def test_one_malformed_file_leaves_all_three_tables_as_they_were(spark, tmp_path, store):
+    store.write_together({table: frame(spark, table, [{}]) for table in loading.STAR_TABLES})
+    for table in loading.STAR_TABLES:
+        (tmp_path / "csv" / table).mkdir(parents=True)
+        (tmp_path / "csv" / table / "all.csv").write_text("header\n" + "SO1,x\n" * (table == "fact_sales"))
+    with pytest.raises(SPARK_FAILURE):
+        loading.load_files(str(tmp_path / "csv"), store)
+    assert [store.read(table).count() for table in loading.STAR_TABLES] == [1, 1, 1]
+
+
+def test_the_backlog_counts_an_order_once_while_any_line_waits(spark):
+    def day(number):
+        return date(2025, 1, number)
+
+    fact = sales(
+        spark,
+        (day(9), 1000, {"shipping_date": day(9)}),
+        (day(10), 5, {"shipping_date": day(12), "due_date": day(10)}),
+        (day(11), None, {"shipping_date": day(13), "due_date": day(1)}),
+        (day(14), -2),
+        (day(15), 7, {"order_number": None, "due_date": day(15)}),
+    )
+    assert sorted(tuples(backlog.shipping_backlog(fact, TODAY))) == [
+        (day(9), 0, 0, 0, 0, 0),
+        (day(10), 1, 1, 5, 0, 0),
+        (day(11), 1, 2, 5, 2, 5),
+        (day(12), 1, 1, 0, 1, 0),
+        (day(13), 0, 0, 0, 0, 0),
+        (day(14), 1, 1, -2, 0, 0),
+        (day(15), 1, 2, 5, 0, 0),
+    ]
+
+
+def test_bulk_orders_count_in_full(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "BASKET_SIZE", 4)
+    chance = random.Random(6)
+    orders = [sorted(chance.sample(range(30), size)) for size in (1, 2, 2, 3, 4, 4, 5, 9, 9, 14, 22)]
+    lines = [{"order_number": f"SO{number}", "product_key": key} for number, keys in enumerate(orders) for key in keys]
+    together = Counter(pair for keys in orders for pair in combinations(keys, 2))
+    pairs = baskets.bought_together(frame(spark, "fact_sales", lines * 2)).collect()
+    assert sorted(row[:3] for row in pairs) == sorted((*pair, count) for pair, count in together.items() if count > 1)
