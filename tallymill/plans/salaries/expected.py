@@ -69,3 +69,18 @@ TITLE_MEAN_ERROR = f"""
                  coalesce(if(job_title IS NULL, NULL, avg(known) OVER (PARTITION BY job_title)), avg(known) OVER ())
                      AS guess
           FROM ({DATA_SPLITS}) JOIN (SELECT job_id, job_title FROM {_POSTINGS}) USING (job_id))"""
+
+LEARNING_PATH = f"""
+    WITH RECURSIVE skilled AS (FROM {_POSTINGS} WHERE len(skills) > 0),
+    path AS (
+        SELECT 0 AS step, NULL::TEXT AS skill, 0::BIGINT AS new_postings, NULL::DOUBLE AS avg_salary,
+               ['sql', 'r', 'dashboards'] AS known
+        UNION ALL
+        SELECT step + 1, missing[1], count(*), {_MEAN}, known || missing
+        FROM (SELECT step, known, salary_year, [one FOR one IN skills IF NOT list_contains(known, one)] AS missing
+              FROM path, skilled WHERE step < 10)
+        WHERE len(missing) = 1 GROUP BY step, known, missing
+        QUALIFY row_number() OVER (ORDER BY count(*) DESC, missing) = 1)
+    SELECT step, skill, new_postings, (SELECT count(*) FROM skilled WHERE list_has_all(known, skills)) AS open_postings,
+           avg_salary
+    FROM path WHERE step > 0"""

@@ -3,12 +3,12 @@
 Seniority and skills raise pay by a factor rather than by an amount, so the model is a ridge
 regression on the logarithm of the salary. The words of a title are features of their own, which
 lets a title that was never seen borrow from those that resemble it.
-"""
 
-import math
+Hourly rates and slips of the keyboard are not recognised by any fixed range. The model is fitted again with
+less weight on the salaries that are far from its estimate for that very title and those skills.
+"""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,11 +18,12 @@ from tallymill.sources.scratch import materialize
 # One posting in this many is held out, so that the error can be measured on postings the model never saw.
 HOLD_OUT_EVERY = 5
 
-# A salary further than this factor from the median is taken for an hourly rate or a slip of the keyboard.
-PLAUSIBLE_FACTOR = 5
+# A salary that is this factor from its estimate counts half in the next fit.
+DOUBTFUL_FACTOR = 2.0
+FITS = 2
 
-# The most frequent terms that get a weight, which bounds the size of the model.
-MAX_FEATURES = 2**18
+# Terms are hashed to this many weights, which bounds the size of the model without leaving any term out.
+HASH_BUCKETS = 2**18
 
 # A term on this many postings is believed by half, so that rare skills do not learn noise.
 RIDGE_PENALTY = 5.0
@@ -44,31 +45,27 @@ def _terms() -> Column:
     )
 
 
-def estimate_salaries(postings: DataFrame) -> DataFrame:
+def estimate_salaries(postings: DataFrame, buckets: int = HASH_BUCKETS) -> DataFrame:
     """Every posting with its ``data_split`` and a ``predicted_salary`` learned from the ``train`` postings.
 
-    Estimates stay within the plausible range. With no positive salary to learn from, they are all 1.
+    All their positive salaries are learned from. If there is none, every estimate is 1.
     """
     examples = materialize(
         postings.select("job_id", data_split().alias("data_split"), "salary_year", _terms().alias("terms"))
     )
     result = ["job_id", "data_split", "salary_year"]
     priced = examples.filter((F.col("data_split") == "train") & (F.col("salary_year") > 0))
-    priced = priced.withColumn("label", F.log("salary_year"))
-    # To one place, the logarithms take some 200 values, so their exact median needs next to no memory.
-    median_label = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY round(label, 1))")
-    count, median = priced.agg(F.count("*"), median_label).first()
+    count = priced.count()
     if not count:
         return examples.select(*result, F.lit(1.0).alias("predicted_salary"))
 
-    lowest, highest = median - math.log(PLAUSIBLE_FACTOR), median + math.log(PLAUSIBLE_FACTOR)
-    training = priced.filter(F.col("label").between(lowest, highest))
-    stages = [
-        CountVectorizer(inputCol="terms", outputCol="features", binary=True, vocabSize=MAX_FEATURES),
-        LinearRegression(
-            regParam=RIDGE_PENALTY / count, standardization=False, solver="l-bfgs", maxIter=50, tol=1e-4
-        ),
-    ]
-    predictions = Pipeline(stages=stages).fit(training).transform(examples)
-    bounded = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
-    return predictions.select(*result, F.exp(bounded).alias("predicted_salary"))
+    hashing = HashingTF(inputCol="terms", outputCol="features", binary=True, numFeatures=buckets)
+    regression = LinearRegression(
+        weightCol="trust", regParam=RIDGE_PENALTY / count, standardization=False, solver="l-bfgs", maxIter=50, tol=1e-4
+    )
+    training = hashing.transform(priced).withColumn("label", F.log("salary_year"))
+    model = regression.fit(training.withColumn("trust", F.lit(1.0)))
+    for _ in range(1, FITS):
+        surprise = (F.col("label") - F.col("prediction")) / F.log(F.lit(DOUBTFUL_FACTOR))
+        model = regression.fit(model.transform(training).withColumn("trust", 1 / (1 + surprise**2)).drop("prediction"))
+    return model.transform(hashing.transform(examples)).select(*result, F.exp("prediction").alias("predicted_salary"))

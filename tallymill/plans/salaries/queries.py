@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.panels import slicer
-from tallymill.plans.salaries import model, roles, skills
+from tallymill.plans.salaries import learning, model, roles, skills
 from tallymill.plans.salaries.postings import postings
 from tallymill.sources.store import TableStore
 from tallymill.sources.tables import read_table
 
+STARTING_SKILLS = ("sql", "r", "dashboards")
+
 
 def _postings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return postings(read_table(spark, data_dir, "job_postings"), *columns)
@@ -47,13 +49,18 @@ def role_comparison(spark: SparkSession, data_dir: str, titles: Sequence[str] |
     return roles.rank_by_salary(by_role(spark, data_dir), titles)
 
 
-def job_match(
-    spark: SparkSession, data_dir: str, known_skills: Sequence[str] = ("sql", "r", "dashboards")
-) -> DataFrame:
+def job_match(spark: SparkSession, data_dir: str, known_skills: Sequence[str] = STARTING_SKILLS) -> DataFrame:
     """The roles ranked by how well they match a job seeker's skills, then by pay."""
     return roles.job_match(_postings(spark, data_dir), known_skills)
 
 
+def learning_path(
+    spark: SparkSession, data_dir: str, known_skills: Sequence[str] = STARTING_SKILLS, steps: int = 10
+) -> DataFrame:
+    """The skills that a job seeker should learn next, each opening the most further postings."""
+    return learning.learning_path(_postings(spark, data_dir, "skills", "salary_year"), known_skills, steps)
+
+
 def by_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand for each skill and its mean salary."""
     return skills.skill_salaries(_postings(spark, data_dir, "skills", "salary_year"))
