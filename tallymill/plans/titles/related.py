@@ -1,16 +1,15 @@
-"""Related titles, learned from what titles have in common and how unusual that is.
+"""Related titles, learned from all that two titles have in common and how unusual it is.
 
-A title's *traits* are its directors, actors, genres and the phrases of its description, singly and
-in short combinations. The catalogue teaches how telling each trait is: a trait on ``n`` of ``N``
-titles is worth ``ln(1 + N / n)``, times the weight of its kind. Two titles are as related as the
-most telling trait that they share, and that trait is given as the reason.
+A title's *traits* are its directors, actors, genres and the words of its description. The catalogue teaches
+how telling each is: a trait on ``n`` of ``N`` titles weighs ``ln(1 + N / n)``, times the weight of its kind.
+Two titles are as related as the cosine of their weighted traits, so all shared evidence adds up.
 
-Under this measure all holders of a trait are equally good answers for one another. So ``k + 1``
-holders of each trait are enough to give every title its exact top ``k``, and the titles that share
-a popular genre or star are never paired.
+The titles that share a popular genre or star are never all paired, and none of them is left out. The holders
+of every trait are lined up by a weighted MinHash signature of their other traits, which puts alike titles
+side by side, and each is scored against its neighbours in every line that it stands in.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.lists import distinct_entries
@@ -18,70 +17,102 @@ from tallymill.operators.ranking import top_k_per_group
 from tallymill.operators.skew import fill_cores, skew_safe_join
 from tallymill.sources.scratch import materialize
 
-# Each kind of trait: the list it comes from, how many neighbouring entries make one trait, and its weight.
-TRAIT_KINDS = {
-    "ensemble": ("actors", 3, 2.0),
-    "co-stars": ("actors", 2, 1.5),
-    "actor": ("actors", 1, 1.0),
-    "director": ("directors", 1, 1.2),
-    "genres": ("genres", 2, 0.7),
-    "genre": ("genres", 1, 0.6),
-    "phrase": ("words", 3, 0.7),
-    "word": ("words", 1, 0.4),
-}
+KIND_WEIGHTS = {"director": 1.2, "actor": 1.0, "genre": 1.0, "word": 0.4}
+
+# Each trait lines its holders up by one of this many signatures, each of which draws this many traits.
+SIGNATURES = 4
+SIGNATURE_LENGTH = 4
+
+# The holders of a trait form several lines if one would be longer than this.
+LONGEST_LINE = 100_000
 
 
 def title_traits(titles: DataFrame) -> DataFrame:
-    """The different traits of each ``show_id``, as ``trait`` and ``weight``."""
-    lists = fill_cores(titles.select("show_id", "casts", "director", "listed_in", "description")).select(
-        "show_id",
-        F.sort_array(distinct_entries("casts")).alias("actors"),
-        distinct_entries("director").alias("directors"),
-        F.sort_array(distinct_entries("listed_in")).alias("genres"),
-        F.expr(r"regexp_extract_all(lower(coalesce(description, '')), r'[\p{L}\p{N}]{3,}', 0)").alias("words"),
-    )
-    kinds = [
-        f"struct('{kind}' AS kind, {entries} AS entries, {length} AS length, {weight}D AS weight)"
-        for kind, (entries, length, weight) in TRAIT_KINDS.items()
-    ]
+    """Each ``show_id`` with every different ``trait`` and its ``kind``. Of several listings, the fullest counts."""
+    fields = ["director", "casts", "listed_in", "description"]
+    fullest = F.max(F.struct(F.length(F.concat_ws("", *fields)), *fields)).alias("listing")
+    listings = fill_cores(materialize(titles.groupBy("show_id").agg(fullest).select("show_id", "listing.*")))
+    entries = {
+        "director": distinct_entries("director"),
+        "actor": distinct_entries("casts"),
+        "genre": distinct_entries("listed_in"),
+        "word": F.array_distinct(F.regexp_extract_all(F.lower("description"), F.lit(r"[\p{L}\p{N}]+"), 0)),
+    }
+    kinds = F.array(*(F.struct(F.lit(kind).alias("kind"), each.alias("entries")) for kind, each in entries.items()))
     return (
-        lists.selectExpr("show_id", f"inline(array({', '.join(kinds)}))")
-        .filter(F.size("entries") >= F.col("length"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("entries") - F.col("length") + 1)))
-        .withColumn("trait", F.concat_ws(": ", "kind", F.array_join(F.slice("entries", "start", "length"), ", ")))
-        .select("show_id", "trait", "weight")
-        .distinct()
+        listings.select("show_id", F.inline(kinds))
+        .withColumn("entry", F.explode("entries"))
+        .select("show_id", F.concat_ws(": ", "kind", "entry").alias("trait"), "kind")
     )
 
 
 def related_titles(titles: DataFrame, k: int = 5) -> DataFrame:
-    """For each title up to ``k`` others by ``related_rank``, with the ``score`` and the ``shared_trait``."""
-    traits = materialize(title_traits(titles))
-    learned = _learn_traits(traits, titles.agg(F.count_distinct("show_id")).scalar(), k)
-    shared = skew_safe_join(traits.drop("weight"), learned, ["trait"])
-
-    # A trait with more than k holders fills a title's list by itself, so of those only its best can matter.
-    leads = shared.groupBy("show_id", F.when(F.size("answers") <= k, F.col("trait"))).agg(
-        F.max(F.struct("score", "trait", "answers")).alias("lead")
+    """For each title up to ``k`` others by ``related_rank``, with the ``score`` and the strongest ``shared_trait``.
+
+    Scores are exact. The search is complete for people and genres on up to ``k + 1`` titles, and otherwise
+    the likelier to find a pair the more it has in common.
+    """
+    traits = _weigh(materialize(title_traits(titles)))
+    vectors = _vectors(traits)
+    pairs = loaded = materialize(_neighbours(traits, vectors, k))
+    for side in "ab":
+        vector = vectors.select("show_id", "norm", "evidence").toDF(side, f"norm_{side}", f"evidence_{side}")
+        loaded = skew_safe_join(loaded, vector, [side], probe=pairs)
+
+    common = F.array_intersect(F.map_keys("evidence_a"), F.map_keys("evidence_b"))
+    product = F.aggregate("common", F.lit(0.0), lambda total, trait: total + F.col("evidence_a")[trait])
+    scored = loaded.withColumn("common", common).select(
+        "a", "b", (product / (F.col("norm_a") * F.col("norm_b"))).alias("score"), F.get("common", 0).alias("reason")
     )
-    strongest = F.max(F.struct("lead.score", "lead.trait"))
-    pairs = (
-        leads.withColumn("related_show_id", F.explode(F.array_remove("lead.answers", F.col("show_id"))))
-        .groupBy("show_id", "related_show_id")
-        .agg(strongest["score"].alias("score"), strongest["trait"].alias("shared_trait"))
+    both_ways = scored.selectExpr("stack(2, a, b, b, a) AS (show_id, related_show_id)", "score", "reason")
+    best = top_k_per_group(both_ways, ["show_id"], [F.desc("score"), "related_show_id"], k, "related_rank")
+    return best.select("show_id", "related_rank", "related_show_id", "score", F.col("reason").alias("shared_trait"))
+
+
+def _weigh(traits: DataFrame) -> DataFrame:
+    """Add the number of each trait's ``holders``, and as its ``evidence`` the square of its weight."""
+    counted = skew_safe_join(traits, traits.groupBy("trait").agg(F.count("*").alias("holders")), ["trait"])
+    catalogue_size = traits.agg(F.count_distinct("show_id")).scalar()
+    of_kind = F.coalesce(*(F.when(F.col("kind") == kind, weight) for kind, weight in KIND_WEIGHTS.items()))
+    return materialize(counted.withColumn("evidence", (of_kind * F.log1p(catalogue_size / F.col("holders"))) ** 2))
+
+
+def _vectors(traits: DataFrame) -> DataFrame:
+    """Per title its ``norm``, its ``signatures``, and the ``evidence`` of its shareable traits, strongest first."""
+    listed = F.sort_array(F.collect_list(F.struct("evidence", "trait", "holders")), asc=False)
+    lists = traits.groupBy("show_id").agg(listed.alias("traits"))
+    lists = lists.withColumn("shareable", F.filter("traits", lambda each: each["holders"] > 1))
+    return materialize(
+        lists.select(
+            "show_id",
+            F.sqrt(F.aggregate("traits.evidence", F.lit(0.0), lambda total, each: total + each)).alias("norm"),
+            F.map_from_arrays("shareable.trait", "shareable.evidence").alias("evidence"),
+            F.array(*map(_signature, range(SIGNATURES))).alias("signatures"),
+        )
     )
-    best = top_k_per_group(pairs, ["show_id"], [F.desc("score"), "related_show_id"], k, "related_rank")
-    return best.select("show_id", "related_rank", "related_show_id", "score", "shared_trait")
 
 
-def _learn_traits(traits: DataFrame, catalogue_size: Column, k: int) -> DataFrame:
-    """Each trait that several titles have, with its ``score`` and ``k + 1`` of them as ``answers``."""
-    scores = (
-        traits.groupBy("trait")
-        .agg(F.max("weight").alias("weight"), F.count("*").alias("holders"))
-        .filter(F.col("holders") > 1)
-        .select("trait", (F.col("weight") * F.log1p(catalogue_size / F.col("holders"))).alias("score"))
+def _signature(seed: int) -> Column:
+    """The best times of a race in which strong traits are fast, and each has the same time in every title."""
+
+    def time(each: Column) -> Column:
+        chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), each["trait"]), 11) + 1) / 2.0**53
+        return -F.log(chance) / each["evidence"]
+
+    return F.slice(F.sort_array(F.transform("shareable", time)), 1, SIGNATURE_LENGTH)
+
+
+def _neighbours(traits: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+    """The pairs ``a`` below ``b`` that stand within ``k`` places in a line, or side by side in that of a word."""
+    signature = F.get("signatures", F.pmod(F.hash("trait"), F.lit(SIGNATURES))).alias("signature")
+    part = F.pmod(F.xxhash64("show_id"), F.ceil(F.col("holders") / LONGEST_LINE)).alias("part")
+    holders = traits.filter(F.col("holders") > 1).join(vectors.select("show_id", "signatures"), "show_id")
+    line = Window.partitionBy("trait", "part").orderBy("signature", F.xxhash64("trait", "show_id"))
+    ahead = F.collect_list("show_id").over(line.rowsBetween(1, k))
+    return (
+        holders.select("show_id", "trait", "kind", signature, part)
+        .withColumn("ahead", F.slice(ahead, 1, F.when(F.col("kind") == "word", 1).otherwise(k)))
+        .withColumn("other", F.explode("ahead"))
+        .select(F.least("show_id", "other").alias("a"), F.greatest("show_id", "other").alias("b"))
+        .distinct()
     )
-    # Choosing by a hash of trait and title spreads the recommendations over the catalogue.
-    chosen = top_k_per_group(traits, ["trait"], [F.xxhash64("trait", "show_id"), "show_id"], k + 1, "place")
-    return materialize(chosen.groupBy("trait").agg(F.collect_list("show_id").alias("answers")).join(scores, "trait"))
