@@ -92,18 +92,32 @@ def _candidates(members: DataFrame, min_similarity: Fraction, min_shared: int) -
     )
 
 
-def typo_patterns(name: str) -> Column:
-    """Hashes of which two names share one if, and only if, they are a single typo apart.
+def typo_patterns(names: DataFrame) -> DataFrame:
+    """For a table of ``node`` and ``name``, each node's ``pattern`` hashes with the ``length`` that they stand for.
 
-    A typo is one character added, dropped, replaced or swapped with its neighbour. Each hash stands
-    for the name with one place left open, so all names that share it are that close to one another
-    and can be grouped without being compared.
+    Two names share a pattern if, and only if, they are a single typo apart: one character added, dropped,
+    replaced or swapped with its neighbour. A pattern is the name with one place left open, so all names that
+    share it are that close to one another and can be grouped without being compared. What lies before and
+    after the place are running hashes, which makes the work linear in the length of a name.
     """
-    head, here, following = f"left({name}, i - 1)", f"substr({name}, i, 1)", f"substr({name}, i + 1, 1)"
-    either_order = f"least({here}, {following}), greatest({here}, {following})"
-    return F.expr(
-        f"""array_distinct(flatten(transform(sequence(1, length({name}) + 1), i -> array(
-                xxhash64('open', i, {head}, substr({name}, i)),
-                xxhash64('open', i, {head}, substr({name}, i + 1)),
-                xxhash64('swap', i, {head}, {either_order}, substr({name}, i + 2))))))"""
-    )
+    # The last match is empty, and stands for the place after the last character.
+    characters = F.regexp_extract_all("name", F.lit("(?s).?"), 0)
+    letters = names.select("node", F.posexplode(characters).alias("place", "here"))
+    whole = Window.partitionBy("node")
+    in_order = whole.orderBy("place")
+    sized = letters.withColumn("length", F.max("place").over(whole))
+
+    from_start, from_end = F.xxhash64("place", "here"), F.xxhash64(F.col("length") - F.col("place"), "here")
+    after = F.bit_xor(from_end).over(whole).bitwiseXOR(F.bit_xor(from_end).over(in_order))
+    cut = sized.withColumns(
+        {
+            "before": F.bit_xor(from_start).over(in_order).bitwiseXOR(from_start),
+            "onward": after.bitwiseXOR(from_end),
+            "next": F.lead("here").over(in_order),
+        }
+    ).withColumns({"after": F.lead("onward").over(in_order), "after_next": F.lead("onward", 2).over(in_order)})
+    patterns = """stack(3,
+        xxhash64(before, onward), length + 1,
+        nvl2(after, xxhash64(before, after), NULL), length,
+        nvl2(after_next, xxhash64(before, least(here, next), greatest(here, next), after_next), NULL), length)"""
+    return cut.selectExpr("node", f"{patterns} AS (pattern, length)").dropna().distinct()

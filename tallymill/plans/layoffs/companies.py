@@ -1,19 +1,28 @@
 """Recognising one company under its different spellings."""
 
+from itertools import starmap
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import blank_to_null, fold_case_and_accents
 from tallymill.operators.graph import connected_components
 from tallymill.operators.similarity import typo_patterns
-from tallymill.operators.skew import fill_cores, skew_safe_join
+from tallymill.operators.skew import skew_safe_join
 from tallymill.sources.scratch import materialize
 
 # Legal forms that may follow a name without making it another company.
 LEGAL_FORMS = ("inc", "incorporated", "corp", "corporation", "llc", "ltd", "limited", "plc", "gmbh")
 
-# Shorter names are often one letter from an unrelated name, so they must match exactly.
-MIN_TYPO_LENGTH = 6
+# What two companies may have in common, and the largest part of their name that a typo may then be.
+# The shorter a name, the likelier that an unrelated one is a letter away, and the more evidence it takes.
+EVIDENCE = {
+    ("location",): 1 / 6,
+    ("country", "industry"): 1 / 6,
+    ("location", "country", "industry"): 1 / 5,
+    ("location", "country", "industry", "stage"): 1 / 4,
+    ("location", "country", "industry", "stage", "funds_raised_millions"): 1 / 2,
+}
 
 
 def spellings(reports: DataFrame) -> DataFrame:
@@ -54,9 +63,10 @@ def core_name(company: str) -> Column:
 def _resolve(reports: DataFrame) -> DataFrame:
     """The spellings with an ``entity`` that is equal for those of one company."""
     sightings = materialize(
-        reports.groupBy("company", "location", "country", "industry")
+        reports.groupBy("company", *max(EVIDENCE, key=len))
         .agg(F.count("*").alias("reports"), F.sum("total_laid_off").alias("total_laid_off"))
-        .withColumn("node", core_name("company"))
+        .withColumn("name", core_name("company"))
+        .withColumn("node", F.xxhash64("name"))
     )
     entities = connected_components(_typo_links(sightings))
     totals = sightings.groupBy("node", "company").agg(
@@ -68,21 +78,25 @@ def _resolve(reports: DataFrame) -> DataFrame:
 def _typo_links(sightings: DataFrame) -> DataFrame:
     """Links between core names that are one typo apart and otherwise look like the same business.
 
-    They must have the same digits, and a location or else both country and industry in common. A typo
+    They must have the same digits, and enough ``EVIDENCE`` for the length of the longer one. A typo
     pattern leaves one character open, so the names that share it are no more than there are characters.
     """
-    names = sightings.select("node").filter(F.length("node") >= MIN_TYPO_LENGTH).distinct()
     close = (
-        fill_cores(names)
-        .select("node", F.explode(typo_patterns("node")).alias("pattern"))
+        typo_patterns(sightings.select("node", "name").distinct())
         .withColumn("names", F.count("*").over(Window.partitionBy("pattern")))
         .filter(F.col("names") > 1)
     )
-    facts = F.array(F.concat(F.lit("in "), "location"), F.concat("industry", F.lit(" of "), "country"))
-    evidence = sightings.select("node", F.explode(facts).alias("fact")).dropna().distinct()
-    alike = Window.partitionBy("pattern", "fact", F.regexp_replace("node", r"\P{N}", ""))
-    return skew_safe_join(evidence, close, ["node"], probe=sightings).select(
-        "node", F.min("node").over(alike).alias("neighbour")
+    digits = F.regexp_replace("name", r"\P{N}", "")
+
+    def fact(fields: tuple[str, ...], share: float) -> Column:
+        hashed = F.when(F.isnotnull(F.concat(*fields)), F.xxhash64(F.lit(len(fields)), digits, *fields))
+        return F.struct(hashed.alias("fact"), F.lit(share).alias("share"))
+
+    evidence = sightings.select("node", F.inline(F.array(*starmap(fact, EVIDENCE.items())))).dropna().distinct()
+    return (
+        skew_safe_join(evidence, close, ["node"], probe=sightings)
+        .filter(1 / F.col("length") <= F.col("share"))
+        .select("node", F.min("node").over(Window.partitionBy("pattern", "fact")).alias("neighbour"))
     )
 
 
