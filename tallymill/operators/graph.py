@@ -1,11 +1,18 @@
 """Connected groups and shortest distances, as repeated joins over stored tables."""
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.merging import union_all
 from tallymill.operators.skew import fits_broadcast, skew_safe_join
-from tallymill.sources.scratch import materialize
+from tallymill.sources.scratch import materialize, scratch_folder
+
+# A search drops the teams that it is done with after every large frontier, and at least this often.
+STEPS_BETWEEN_PRUNING = 6
+
+# Once pruning leaves no more memberships than this, a few megabytes, the search is finished in memory.
+TAIL_MEMBERSHIPS = 50_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -65,26 +72,68 @@ def distances_through_teams(memberships: DataFrame, start: str) -> DataFrame:
     """Every ``member`` with their ``distance`` from ``start``, or null if no chain of teams leads there.
 
     ``memberships`` has the columns ``team`` and ``member``; members of one team are 1 apart. The search
-    goes from members to teams and back, so the members of a team are never paired. Each frontier is
-    stored, and while it is small Spark broadcasts it and only scans the memberships. After a large one,
-    its teams are taken out, so that the long tail of the search scans little.
+    goes from members to teams and back, so the members of a team are never paired. It has no limit on
+    its depth. The levels go to one stored table, and a long search only scans what it can still reach.
     """
+    spark, folder = memberships.sparkSession, scratch_folder(memberships.sparkSession)
     remaining = memberships = materialize(memberships)
-    levels = [materialize(memberships.filter(F.col("member") == start).select("member").distinct())]
-    while not levels[-1].isEmpty():
-        teams = _reached_from(levels[-1], remaining, "team")
+    everyone = memberships.select("member", F.lit(None).cast("int").alias("distance"))
+
+    def record(members: DataFrame, step: int) -> DataFrame:
+        members.write.parquet(f"{folder}/{step}")
+        return spark.read.schema(everyone.schema).parquet(f"{folder}/{step}").select("member")
+
+    distance = 0
+    first = memberships.filter(F.col("member") == start).select("member").distinct()
+    previous = frontier = record(first.withColumn("distance", F.lit(distance)), distance)
+    while not frontier.isEmpty():
+        distance += 1
+        teams = _reached_from(frontier, remaining, "team")
         if not fits_broadcast(teams):
             # The estimate was as large as the memberships; the stored table has its true size.
             teams = materialize(teams)
         # A teammate is at most one step nearer to the start, so older levels cannot come up again.
-        unseen = _reached_from(teams, remaining, "member").join(union_all(levels[-2:]), "member", "left_anti")
-        levels.append(materialize(unseen))
-        if not fits_broadcast(teams):
+        unseen = _reached_from(teams, remaining, "member").join(previous.union(frontier), "member", "left_anti")
+        if distance % STEPS_BETWEEN_PRUNING == 0:
+            done = _reached_from(_read_levels(everyone, folder).select("member"), remaining, "team")
+            remaining = materialize(skew_safe_join(remaining, done, ["team"], "left_anti"))
+        elif not fits_broadcast(teams):
             remaining = materialize(skew_safe_join(remaining, teams, ["team"], "left_anti"))
-
-    reached = [level.withColumn("distance", F.lit(distance)) for distance, level in enumerate(levels)]
-    everyone = memberships.select("member", F.lit(None).cast("int").alias("distance"))
-    return union_all([everyone, *reached]).groupBy("member").agg(F.min("distance").alias("distance"))
+        previous, frontier = frontier, record(unseen.withColumn("distance", F.lit(distance)), distance)
+
+        if distance == 2 * STEPS_BETWEEN_PRUNING:
+            remaining = _connected_to(frontier, remaining)
+        if distance % STEPS_BETWEEN_PRUNING == 0 and remaining.count() <= TAIL_MEMBERSHIPS:
+            record(spark.createDataFrame(_search_tail(frontier, remaining, distance), everyone.schema), distance + 1)
+            break
+    return everyone.union(_read_levels(everyone, folder)).groupBy("member").agg(F.min("distance").alias("distance"))
+
+
+def _read_levels(like: DataFrame, folder: str) -> DataFrame:
+    return like.sparkSession.read.schema(like.schema).parquet(folder, recursiveFileLookup=True)
+
+
+def _connected_to(frontier: DataFrame, memberships: DataFrame) -> DataFrame:
+    """The memberships that some chain of teams leads to. Colliding hashes could only keep a few more."""
+    member, team = F.xxhash64(F.lit(0), "member").alias("node"), F.xxhash64(F.lit(1), "team").alias("neighbour")
+    labels = connected_components(memberships.select(member, team))
+    wanted = labels.join(frontier.select(member), "node", "left_semi").select("component").distinct()
+    nodes = skew_safe_join(labels, wanted, ["component"], "left_semi")
+    return materialize(skew_safe_join(memberships.select("*", member), nodes, ["node"], "left_semi").drop("node"))
+
+
+def _search_tail(frontier: DataFrame, remaining: DataFrame, distance: int) -> list[tuple]:
+    """The distances within at most ``TAIL_MEMBERSHIPS`` memberships, which would each cost the cluster a job."""
+    teams_of, members_of = defaultdict(list), defaultdict(list)
+    for team, member in remaining.select("team", "member").collect():
+        teams_of[member].append(team)
+        members_of[team].append(member)
+    level, found = {row["member"] for row in _reached_from(frontier, remaining, "member").collect()}, {}
+    while level:
+        found |= dict.fromkeys(level, distance)
+        mates = (mate for member in level for team in teams_of[member] for mate in members_of.pop(team, ()))
+        level, distance = {mate for mate in mates if mate not in found}, distance + 1
+    return list(found.items())
 
 
 def _reached_from(frontier: DataFrame, memberships: DataFrame, side: str) -> DataFrame:

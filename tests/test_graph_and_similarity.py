@@ -7,7 +7,7 @@ from itertools import combinations, product
 
 import pytest
 
-from tallymill.operators import similarity
+from tallymill.operators import graph, similarity
 from tallymill.operators.graph import connected_components, distances_through_teams
 from tests.support import NO_SHORTCUTS, bag, settings
 
@@ -40,8 +40,17 @@ def test_components_of_lone_nodes(spark):
     assert components(spark, [(1, 1), (1, 1), (2, 2)]) == [[1], [2]]
 
 
-@pytest.mark.parametrize("start", ["m0", "nobody"])
-def test_distances(spark, start):
+def test_distances_along_a_very_long_chain(spark):
+    rows = [(team, f"m{team + side}") for team in range(2000) for side in (0, 1)]
+    found = distances_through_teams(spark.createDataFrame(rows, "team long, member string"), "m0")
+    assert bag(found) == {(f"m{place}", place): 1 for place in range(2001)}
+    assert found._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 2
+
+
+@pytest.mark.parametrize(("start", "tail"), [("m0", 1000), ("m0", 12), ("nobody", 1000)])
+def test_distances(spark, monkeypatch, start, tail):
+    monkeypatch.setattr(graph, "TAIL_MEMBERSHIPS", tail)
+    monkeypatch.setattr(graph, "STEPS_BETWEEN_PRUNING", 2)
     chance = random.Random(4)
     teams = [{f"m{place}", f"m{place + 1}", f"m{place + chance.randint(0, 3)}"} for place in range(20)]
     teams += [{"x", "y"}, {"z"}, teams[0]]
@@ -85,7 +94,8 @@ def test_names_share_a_pattern_exactly_if_they_are_one_typo_apart(spark):
         return changed | {head + tail[:2][::-1] + tail[2:] for head, tail in cuts}
 
     names = ["".join(letters) for length in range(5) for letters in product("abé", repeat=length)]
-    rows = spark.createDataFrame([(name,) for name in names], "name string")
-    patterns = {name: set(hashes) for name, hashes in rows.select("name", similarity.typo_patterns("name")).collect()}
+    rows, patterns = spark.createDataFrame(zip(names, names), "node string, name string"), defaultdict(set)
+    for name, pattern, _ in similarity.typo_patterns(rows).collect():
+        patterns[name].add(pattern)
     for one, other in combinations(names, 2):
         assert bool(patterns[one] & patterns[other]) == (other in typos(one)), (one, other)
