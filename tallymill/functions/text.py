@@ -48,4 +48,5 @@ def fold_case_and_accents(text: Column | str) -> Column:
     decomposed = F.reflect(
         F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), F.coalesce(text, F.lit("")), F.lit(False)
     )
-    return F.when(F.isnotnull(text), F.lower(F.regexp_replace(decomposed, r"\p{M}", "")))
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).when(~is_ascii, F.lower(F.regexp_replace(decomposed, r"\p{M}", "")))

@@ -21,6 +21,11 @@ def trimmed(text: str) -> str:
     return f"trim({text}, ' ')"
 
 
+def folded(text: str) -> str:
+    """Text without case and accents."""
+    return f"lower(strip_accents({text}))"
+
+
 def entries(text: str) -> str:
     """The trimmed entries of a comma-separated list, empty ones included."""
     return f"[{trimmed('part')} FOR part IN string_split(nullif({text}, ''), ',')]"

@@ -1,6 +1,6 @@
 """The grocery results in DuckDB SQL."""
 
-from tallymill.plans.expected import two_places
+from tallymill.plans.expected import folded, two_places
 
 _RULES = {
     "null_name": "name IS NULL",
@@ -57,14 +57,24 @@ PRICE_PER_GRAM = f"""
     SELECT DISTINCT name, discounted_selling_price, weight_in_gms,
            {two_places("100 * discounted_selling_price", "100 * weight_in_gms::BIGINT")}::DECIMAL(8, 2)
                AS price_per_gram
-    FROM ({CLEAN}) WHERE weight_in_gms > 99"""
+    FROM ({CLEAN}) WHERE weight_in_gms >= 100"""
 
 WEIGHT_BANDS = f"""
     SELECT name, weight_in_gms,
-           ['Low', 'Medium', 'Bulk'][coalesce(1 + (weight_in_gms > 1000)::INT + (weight_in_gms > 5000)::INT, 3)]
+           CASE WHEN weight_in_gms <= 1000 THEN 'Low' WHEN weight_in_gms <= 5000 THEN 'Medium' ELSE 'Bulk' END
                AS weight_category
     FROM ({CLEAN})"""
 
+COLLATED_RUN = " UNION ALL ".join(
+    f"""
+    SELECT '{field}' AS field, min(raw.{field}) AS value, count(DISTINCT raw.{field}) AS spellings,
+           count(*) AS listings, sum(kept.discounted_selling_price)::DECIMAL(20, 2) AS estimated_revenue,
+           sum(kept.weight_in_gms::BIGINT * kept.available_quantity)::BIGINT AS stock_weight
+    FROM inventory_raw raw JOIN ({SKU_IDS}) USING (source_row) LEFT JOIN ({CLEAN}) kept USING (sku_id)
+    GROUP BY {folded(f"raw.{field}")} HAVING {condition}"""
+    for field, condition in [("category", "true"), ("name", "count(raw.name) > 1")]
+)
+
 REPORT_RUN = f"""
     SELECT category, sum(discounted_selling_price)::DECIMAL(20, 2) AS estimated_revenue,
            sum(discounted_selling_price::DECIMAL(20, 2) * available_quantity)::DECIMAL(28, 2) AS stock_value,

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.text import fold_case_and_accents
 from tallymill.operators.constraints import split_by_rules
+from tallymill.operators.merging import union_all
 from tallymill.operators.profiling import value_counts
 from tallymill.operators.ranking import sort_evenly
-from tallymill.plans.inventory.cleaning import declared_rules, has_zero_price
+from tallymill.plans.inventory.cleaning import clean, declared_rules, has_zero_price
 
 
 def audit(raw: DataFrame) -> DataFrame:
@@ -25,3 +27,29 @@ def repeated_names(raw: DataFrame) -> DataFrame:
     """The names on several listings, the most frequent first. Usually they are pack sizes, so they stay."""
     names = raw.filter(F.isnotnull("name")).groupBy("name").agg(F.count("*").alias("number_of_repetitions"))
     return sort_evenly(names.filter(F.col("number_of_repetitions") > 1), F.desc("number_of_repetitions"))
+
+
+def spelling_groups(raw: DataFrame, collated: bool = True) -> DataFrame:
+    """Every category and every repeated name as a ``field`` and its smallest spelling ``value``.
+
+    ``spellings`` and ``listings`` count the raw rows of the group, and ``estimated_revenue`` and ``stock_weight``
+    total those that cleaning keeps. Unless ``collated``, every spelling is a group of its own.
+    """
+    grams = F.col("weight_in_gms").cast("long") * F.col("available_quantity")
+    kept = clean(raw).select("category", "name", F.col("discounted_selling_price").alias("price"), grams.alias("grams"))
+    measures = ["listings", "price", "grams"]
+    per_spelling = (
+        union_all([raw.select("category", "name", F.lit(1).alias("listings")), kept], pad=True)
+        .unpivot(measures, ["category", "name"], "field", "spelling")
+        .groupBy("field", "spelling")
+        .agg(*(F.sum(name).alias(name) for name in measures))
+    )
+    key = fold_case_and_accents("spelling") if collated else F.col("spelling")
+    groups = per_spelling.groupBy("field", key.alias("key")).agg(
+        F.min("spelling").alias("value"),
+        F.count("spelling").alias("spellings"),
+        F.sum("listings").alias("listings"),
+        F.sum("price").cast("decimal(20,2)").alias("estimated_revenue"),
+        F.sum("grams").alias("stock_weight"),
+    )
+    return groups.filter((F.col("field") == "category") | (F.isnotnull("key") & (F.col("listings") > 1))).drop("key")

@@ -17,10 +17,22 @@ def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run: str | None = None, collated: bool = False
 ) -> DataFrame:
-    """Write the checks, the clean table and eight answers, and return revenue and weight per category."""
-    return run_report(read_checked_table(spark, data_dir, "inventory_raw"), TableStore(spark, output_dir, run))
+    """Write the checks, the clean table and eight answers, and return revenue and weight per category.
+
+    ``collated`` ignores case and accents in names and categories.
+    """
+    raw = read_checked_table(spark, data_dir, "inventory_raw")
+    return run_report(raw, TableStore(spark, output_dir, run, [raw, collated]), collated)
+
+
+def collated_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run: str | None = None, collated: bool = True
+) -> DataFrame:
+    """Write the same tables ignoring case and accents, and return the totals of categories and repeated names."""
+    report_run(spark, data_dir, output_dir, run, collated)
+    return inspection.spelling_groups(read_table(spark, data_dir, "inventory_raw"), collated)
 
 
 def clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

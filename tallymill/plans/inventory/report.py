@@ -1,7 +1,11 @@
 """The whole grocery project: checks of the raw listing, a clean table and eight answers."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
+from tallymill.functions.text import fold_case_and_accents
+from tallymill.operators.collation import other_spellings, unify_spellings
 from tallymill.operators.skew import join_on
 from tallymill.plans.inventory import analysis, inspection
 from tallymill.plans.inventory.cleaning import write_clean
@@ -24,10 +28,21 @@ ANSWERS = {
 }
 
 
-def run_report(raw: DataFrame, store: TableStore) -> DataFrame:
-    """Check, clean and answer, then return each category's revenue and weight as written."""
+def run_report(raw: DataFrame, store: TableStore, collated: bool = False) -> DataFrame:
+    """Check, clean and answer, then return each category's revenue and weight as written.
+
+    If ``collated``, groups and distinct rows ignore case and accents, and show the smallest raw spelling.
+    The clean table, the audit and the weight bands, which list single rows, keep their own.
+    """
     listings = write_clean(raw, store)
-    checks = {name: check(raw) for name, check in RAW_CHECKS.items()}
-    answers = {name: answer(listings) for name, answer in ANSWERS.items()}
+    spellings = [other_spellings(raw, column) for column in ("category", "name") if collated]
+
+    def ask(question: Callable[[DataFrame], DataFrame], rows: DataFrame) -> DataFrame:
+        if collated and question not in (inspection.audit, analysis.weight_bands):
+            rows = unify_spellings(rows, *spellings).withColumn("out_of_stock", fold_case_and_accents("out_of_stock"))
+        return question(rows)
+
+    checks = {name: ask(check, raw) for name, check in RAW_CHECKS.items()}
+    answers = {name: ask(answer, listings) for name, answer in ANSWERS.items()}
     written = store.write_all({**checks, **answers})
     return join_on(written["inventory_revenue"], written["inventory_weight"], ["category"], match_nulls=True)

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.dates import month_key
 from tallymill.functions.numbers import plain_number
-from tallymill.functions.text import matches_whole
+from tallymill.functions.text import fold_case_and_accents, matches_whole
 from tallymill.operators.ranking import sort_evenly, top_ranks_per_group
+from tallymill.operators.skew import skew_safe_join
+from tallymill.sources.scratch import materialize
 
 
 def maxima(reports: DataFrame) -> DataFrame:
@@ -67,3 +69,12 @@ def top_per_year(reports: DataFrame, k: int = 5) -> DataFrame:
     """The companies with the ``k`` highest different totals of each year, so ties give more than ``k`` rows."""
     totals = _totals(reports, "company", F.year("date").alias("years")).filter(F.isnotnull("years"))
     return top_ranks_per_group(totals, ["years"], "total_laid_off", k, "ranking", dense=True)
+
+
+def with_yearly_standing(reports: DataFrame, collated: bool = False) -> DataFrame:
+    """Add the ``year_total`` of each report's company and its dense ``ranking`` in that year; null if undated."""
+    key = {"matched": fold_case_and_accents("company") if collated else F.col("company"), "year": F.year("date")}
+    keyed = reports.withColumns(key)
+    totals = keyed.filter(F.isnotnull("year")).groupBy(*key).agg(F.sum("total_laid_off").alias("year_total"))
+    ranked = top_ranks_per_group(materialize(totals), ["year"], "year_total", 2**31 - 1, "ranking", dense=True)
+    return skew_safe_join(keyed, ranked, list(key), "left", match_nulls=True).drop(*key)

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import parse_us_date
-from tallymill.functions.text import blank_to_null, starts_with_any_case, strip_trailing
+from tallymill.functions.text import blank_to_null, fold_case_and_accents, starts_with_any_case, strip_trailing
 from tallymill.operators.cleaning import delete_where, fill_from_peers
+from tallymill.operators.collation import distinct_collated
+from tallymill.sources.scratch import materialize
 from tallymill.sources.store import TableStore
 
 # The industry that is reported under several longer names, and the country that is reported with stray dots.
@@ -49,15 +51,21 @@ def drop_unmeasured(reports: DataFrame) -> DataFrame:
     return delete_where(reports, F.isnull("total_laid_off") & F.isnull("percentage_laid_off"))
 
 
-def fill_industries(raw: DataFrame) -> DataFrame:
-    """The different reports, standardized, with missing industries taken from the company's other reports."""
+def fill_industries(raw: DataFrame, collated: bool = False) -> DataFrame:
+    """The different reports, standardized, with missing industries taken from the company's other reports.
+
+    If ``collated``, copies are found and companies matched whatever their case and accents.
+    """
+    if collated:
+        reports = standardize(distinct_collated(raw)).withColumn("folded", fold_case_and_accents("company"))
+        return fill_from_peers(materialize(reports), "folded", "industry").drop("folded")
     # Copies cannot change a company's smallest industry, so that is read straight from two raw columns.
     return fill_from_peers(standardize(raw.distinct()), "company", "industry", peers=standardize(raw))
 
 
-def clean(raw: DataFrame) -> DataFrame:
+def clean(raw: DataFrame, collated: bool = False) -> DataFrame:
     """The clean reports."""
-    return drop_unmeasured(fill_industries(raw))
+    return drop_unmeasured(fill_industries(raw, collated))
 
 
 def clean_without_industry(raw: DataFrame) -> DataFrame:
@@ -71,7 +79,7 @@ def unreadable_dates(raw: DataFrame) -> DataFrame:
     return texts.filter(F.isnotnull("date_text") & F.isnull(parse_us_date("date_text")))
 
 
-def write_clean(raw: DataFrame, store: TableStore) -> DataFrame:
+def write_clean(raw: DataFrame, store: TableStore, collated: bool = False) -> DataFrame:
     """Replace the clean table and the list of unreadable dates, and return the clean table."""
-    written = store.write_all({"layoffs_clean": clean(raw), "layoffs_unreadable_dates": unreadable_dates(raw)})
-    return written["layoffs_clean"]
+    tables = {"layoffs_clean": clean(raw, collated), "layoffs_unreadable_dates": unreadable_dates(raw)}
+    return store.write_all(tables)["layoffs_clean"]

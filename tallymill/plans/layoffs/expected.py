@@ -1,6 +1,7 @@
 """The layoffs results in DuckDB SQL."""
 
-from tallymill.plans.expected import parsed_day, trimmed
+from tallymill.plans.expected import folded, parsed_day, trimmed
+from tallymill.sources.schemas import SCHEMAS
 
 _COMPANY = trimmed("company")
 _UNIFIED_INDUSTRY = "if(starts_with(lower(industry), 'crypto'), 'Crypto', industry)"
@@ -27,6 +28,21 @@ WITH_FILLED_INDUSTRY = _filled(_STANDARD, "industry")
 WITH_FILLED_FUNDING = _filled("layoffs", "funds_raised_millions")
 CLEAN = f"FROM ({WITH_FILLED_INDUSTRY}) WHERE {_MEASURED}"
 
+_FOLDED_ROW = ", ".join(folded(f"{name}::TEXT") for name in SCHEMAS["layoffs"].names)
+
+COLLATED_RUN = f"""
+    WITH layoffs AS (
+            FROM main.layoffs
+            QUALIFY row_number() OVER (PARTITION BY {_FOLDED_ROW} ORDER BY {", ".join(SCHEMAS["layoffs"].names)}) = 1),
+         filled AS (
+            SELECT * REPLACE (coalesce(industry, if(company IS NULL, NULL, min(industry) OVER same)) AS industry)
+            FROM {_STANDARD} WINDOW same AS (PARTITION BY {folded("company")})),
+         totalled AS (
+            SELECT *, if(date IS NULL, NULL, sum(total_laid_off) OVER same)::BIGINT AS year_total
+            FROM filled WHERE {_MEASURED} WINDOW same AS (PARTITION BY {folded("company")}, year(date)))
+    SELECT *, if(date IS NULL, NULL, dense_rank() OVER in_year)::INT AS ranking
+    FROM totalled WINDOW in_year AS (PARTITION BY year(date) ORDER BY year_total DESC NULLS LAST)"""
+
 NUMBERED_COPIES = """
     SELECT * EXCLUDE (copies), unnest(generate_series(1, copies))::INT AS row_num
     FROM (SELECT *, count(*) AS copies FROM layoffs GROUP BY ALL)"""
@@ -90,7 +106,7 @@ BY_COMPANY_COLLATED = f"""
            {_PEOPLE} AS total_laid_off
     FROM ({CLEAN}) GROUP BY lower(strip_accents(company))"""
 
-STAGED = "FROM layoffs"
+STAGED = "FROM layoffs LIMIT 0"
 LARGEST_FIRST = f"{DEDUPLICATED} ORDER BY total_laid_off DESC NULLS LAST, company NULLS FIRST"
 WITH_TRIMMED_COMPANY = f"SELECT * REPLACE ({_COMPANY} AS company) FROM layoffs"
 WITH_UNIFIED_INDUSTRY = f"SELECT * REPLACE ({_UNIFIED_INDUSTRY} AS industry) FROM layoffs"

@@ -9,7 +9,7 @@ from tallymill.operators.cleaning import add_column, delete_where, fill_from_pee
 from tallymill.operators.ranking import sort_evenly
 from tallymill.operators.skew import skew_safe_join
 from tallymill.plans.layoffs import cleaning
-from tallymill.sources.catalog import staging_copy
+from tallymill.sources.catalog import empty_clone
 from tallymill.sources.tables import read_table
 
 
@@ -18,8 +18,8 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staged(spark: SparkSession, data_dir: str, namespace: str = "staging") -> DataFrame:
-    """A working copy of the raw reports as a catalog table."""
-    return staging_copy(_raw(spark, data_dir), namespace, "layoffs")
+    """An empty catalog table with the columns of the raw reports, to stage them in."""
+    return empty_clone(_raw(spark, data_dir), namespace, "layoffs")
 
 
 def deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:

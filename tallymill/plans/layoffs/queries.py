@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.plans.layoffs import analysis, cleaning, companies, inspection
-from tallymill.plans.layoffs.report import run_report
+from tallymill.plans.layoffs.report import run_report, write_report
 from tallymill.sources.store import TableStore
 from tallymill.sources.tables import read_checked_table, read_table
 
@@ -17,15 +17,28 @@ def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run: str | None = None, collated: bool = False
 ) -> DataFrame:
-    """Write the clean table and eight analyses, and return the totals by company, day and year."""
-    return run_report(read_checked_table(spark, data_dir, "layoffs"), TableStore(spark, output_dir, run))
+    """Write the clean table and eight analyses, and return the totals by company, day and year.
 
+    ``collated`` ignores case and accents when finding copies and matching companies.
+    """
+    raw = read_checked_table(spark, data_dir, "layoffs")
+    return run_report(raw, TableStore(spark, output_dir, run, [raw, collated]), collated)
 
-def clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+
+def collated_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run: str | None = None, collated: bool = True
+) -> DataFrame:
+    """Write the same tables ignoring case and accents, and return each report with its company's yearly rank."""
+    raw = read_checked_table(spark, data_dir, "layoffs")
+    written = write_report(raw, TableStore(spark, output_dir, run, [raw, collated]), collated)
+    return analysis.with_yearly_standing(written["layoffs_clean"], collated)
+
+
+def clean(spark: SparkSession, data_dir: str, output_dir: str | None = None, collated: bool = False) -> DataFrame:
     """Write the reports without copies, standardized, filled and measured, and return them."""
-    return cleaning.write_clean(_raw(spark, data_dir), TableStore(spark, output_dir))
+    return cleaning.write_clean(_raw(spark, data_dir), TableStore(spark, output_dir), collated)
 
 
 def duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

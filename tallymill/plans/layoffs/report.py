@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.operators.collation import other_spellings, unify_spellings
 from tallymill.operators.merging import union_all
 from tallymill.plans.layoffs import analysis
 from tallymill.plans.layoffs.cleaning import write_clean
@@ -19,12 +20,24 @@ ANALYSES = {
     "layoffs_top_per_year": analysis.top_per_year,
 }
 BREAKDOWNS = ("company", "date", "year", "company_year")
+_BY_COMPANY = (analysis.by_company, analysis.by_company_year, analysis.top_per_year)
 
 
-def run_report(raw: DataFrame, store: TableStore) -> DataFrame:
+def write_report(raw: DataFrame, store: TableStore, collated: bool = False) -> dict[str, DataFrame]:
+    """Write the clean table and the analyses, and return them as written.
+
+    If ``collated``, case and accents are ignored. Reports keep their own spellings, and a company's
+    totals stand under its smallest.
+    """
+    reports = write_clean(raw, store, collated)
+    unified = unify_spellings(reports, other_spellings(reports, "company")) if collated else reports
+    analyses = {name: analyse(unified if analyse in _BY_COMPANY else reports) for name, analyse in ANALYSES.items()}
+    return {"layoffs_clean": reports, **store.write_all(analyses)}
+
+
+def run_report(raw: DataFrame, store: TableStore, collated: bool = False) -> DataFrame:
     """Clean and analyse, then return the four breakdowns as one table, null where they do not group."""
-    reports = write_clean(raw, store)
-    written = store.write_all({name: analyse(reports) for name, analyse in ANALYSES.items()})
+    written = write_report(raw, store, collated)
     stacked = union_all(
         (written[f"layoffs_by_{name}"].withColumn("breakdown", F.lit(name)) for name in BREAKDOWNS), pad=True
     )

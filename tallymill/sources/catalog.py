@@ -57,11 +57,16 @@ def insert_rows(rows: DataFrame, table: str) -> DataFrame:
     return rows.sparkSession.table(identifier(table))
 
 
-def staging_copy(rows: DataFrame, namespace: str, table: str) -> DataFrame:
-    """Copy rows into a catalog table that can be worked on without any risk to their source."""
+def empty_clone(rows: DataFrame, namespace: str, table: str) -> DataFrame:
+    """Declare a catalog table with the columns of ``rows`` and none of their content."""
     folder = new_folder(rows.sparkSession, "staging")
     create_namespace(rows.sparkSession, namespace, folder)
-    create_like(rows, f"{namespace}.{table}", f"{folder}/{table}")
+    return create_like(rows, f"{namespace}.{table}", f"{folder}/{table}")
+
+
+def staging_copy(rows: DataFrame, namespace: str, table: str) -> DataFrame:
+    """Copy rows into a catalog table that can be worked on without any risk to their source."""
+    empty_clone(rows, namespace, table)
     return insert_rows(rows, f"{namespace}.{table}")
 
 

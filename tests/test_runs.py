@@ -14,7 +14,7 @@ from tallymill.plans.titles import expected as titles_sql
 from tallymill.plans.titles import queries as titles
 from tallymill.sources.store import TableStore
 from tallymill.sources.tables import read_table
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, bag, sample_dir, write_tables
 
 RUNS = [
     (sales.warehouse_run, sales_sql.WAREHOUSE_RUN, "dim_products", 10),
@@ -64,3 +64,33 @@ def test_the_inventory_run_writes_every_answer_and_accounts_for_every_row(spark,
     keys = sorted(row.sku_id for table in fates for row in store.read(table).collect())
     assert keys == list(range(1, read_table(spark, awkward_dir, "inventory_raw").count() + 1))
     assert all(row.broken_rules for row in store.read("inventory_rejected").collect())
+
+
+def test_a_run_id_is_refused_for_other_input_or_parameters(spark, awkward_dir, tmp_path):
+    output_dir = str(tmp_path / "out[2025]")
+    layoffs.report_run(spark, awkward_dir, output_dir, run="june")
+    for data_dir, collated in (sample_dir("sf0.001"), False), (awkward_dir, True):
+        with pytest.raises(ValueError, match="other input or parameters"):
+            layoffs.report_run(spark, data_dir, output_dir, run="june", collated=collated)
+
+
+def test_the_collated_layoffs_run_matches_spellings_in_every_step(spark, tmp_path, store):
+    report = {"total_laid_off": 10, "date": "1/2/2023"}
+    rows = [{**report, "company": name, "industry": "Food"} for name in ("café", "CAFE")]
+    rows += [{**report, "company": "Cafe ", "total_laid_off": 5}, {**report, "company": "Ca fe", "total_laid_off": 12}]
+    ranked = layoffs.collated_run(spark, write_tables(tmp_path / "input", {"layoffs": rows}), store.root)
+    standings = {("CAFE", "Food", 15, 1): 1, ("Cafe", "Food", 15, 1): 1, ("Ca fe", None, 12, 2): 1}
+    assert bag(ranked.select("company", "industry", "year_total", "ranking")) == standings
+    assert bag(store.read("layoffs_top_per_year").select("company", "ranking")) == {("CAFE", 1): 1, ("Ca fe", 2): 1}
+
+
+def test_the_collated_inventory_run_groups_spellings_in_every_answer(spark, tmp_path, store):
+    listing = {"mrp": 300, "discounted_selling_price": 200, "discount_percent": 33, "out_of_stock": "true"}
+    spellings = [("Purée", "tins"), ("PUREE", "Tins"), ("puree ", "Tins")]
+    rows = [{**listing, "source_row": at, "name": name, "category": kind} for at, (name, kind) in enumerate(spellings)]
+    groups = inventory.collated_run(spark, write_tables(tmp_path / "input", {"inventory_raw": rows}), store.root)
+    assert bag(groups) == {("category", "Tins", 2, 3, 6, None): 1, ("name", "PUREE", 2, 2, 4, None): 1}
+    assert bag(store.read("inventory_repeated_names")) == {("PUREE", 2): 1}
+    assert bag(store.read("inventory_value_counts")) == {("category", "Tins", 3): 1, ("out_of_stock", "TRUE", 3): 1}
+    assert bag(store.read("inventory_out_of_stock").select("name")) == {("PUREE",): 1, ("puree ",): 1}
+    assert bag(store.read("inventory_clean").select("name", "category")) == dict.fromkeys(spellings, 1)
