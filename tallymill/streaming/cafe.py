@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.dates import hour_start
 from tallymill.operators.constraints import split_by_rules
-from tallymill.operators.skew import join_on, skew_safe_join
+from tallymill.operators.skew import skew_safe_join
 from tallymill.plans.cafe.lines import footfall, line_measures, till_lines
 from tallymill.sources.schemas import SCHEMAS
+from tallymill.sources.scratch import hadoop_path, literal_path
 from tallymill.sources.store import TableStore
 from tallymill.streaming.job import StreamingJob
 from tallymill.streaming.sinks import AppendTable, KeyedTable
@@ -17,22 +18,22 @@ class CafeHourly(StreamingJob):
     """Orders, footfall, units and sales per store and hour. Late and undated rows go to ``set_aside``.
 
     Neither resent lines nor bills can be counted by adding batches up, so every hour that a batch
-    touches is recounted from its stored lines. Each hour remembers the first batch that had a line of
-    it, and since lines over a day late are set aside, that rarely lies more than a day of batches back.
+    touches is recounted from its stored lines. Those are kept in a folder per day of sale, and a batch
+    reads only the days that it has lines of. Storing a line twice does no harm, as it counts once.
     """
 
     name = "cafe_hourly"
     KEY = ("store_location", "hour_start")
     SCHEMA = (
         "store_location string, hour_start timestamp_ntz, orders bigint, footfall bigint, units bigint, "
-        "total_sales decimal(20,2), first_batch bigint"
+        "total_sales decimal(20,2)"
     )
 
     def __init__(self, store: TableStore, max_delay_hours: int = 24):
         super().__init__(store)
         feed = SCHEMAS["cafe_sales"].toDDL()
         self.max_delay_hours = max_delay_hours
-        self.accepted = AppendTable(store, f"{self.name}/accepted", f"{feed}, hour_start timestamp_ntz")
+        self.lines_folder = f"{store.root}/{self.name}/lines"
         self.set_aside = AppendTable(store, f"{self.name}/set_aside", f"{feed}, broken_rules array<string>")
         self.hours = KeyedTable(store, f"{self.name}/hours", self.SCHEMA, self.KEY)
 
@@ -41,25 +42,26 @@ class CafeHourly(StreamingJob):
         rules = {"undated": F.isnull("sold_at"), "late": F.col("received_at") > deadline}
         on_time, unusable = split_by_rules(rows, rules)
         self.set_aside.append(batch, unusable)
-        accepted = self.accepted.append(batch, on_time.withColumn("hour_start", hour_start("sold_at")))
+        lines = on_time.withColumn("hour_start", hour_start("sold_at"))
+        by_day = lines.withColumn("day", F.to_date("sold_at").cast("string"))
 
-        reopened = self._reopened_hours(accepted, batch)
-        oldest = reopened.agg(F.min("first_batch")).first()[0]
-        if oldest is not None:
-            earlier = self.accepted.read(oldest, batch - 1)
-            accepted = accepted.unionByName(skew_safe_join(earlier, reopened, self.KEY, "left_semi", match_nulls=True))
+        if folders := self._stored_days(by_day):
+            earlier = rows.sparkSession.read.schema(lines.schema).parquet(*map(literal_path, folders))
+            touched = lines.select(*self.KEY).distinct()
+            lines = lines.unionByName(skew_safe_join(earlier, touched, self.KEY, "left_semi", match_nulls=True))
+        by_day.hint("rebalance", "day").write.partitionBy("day").mode("append").parquet(self.lines_folder)
+        self.hours.upsert(batch, till_lines(lines).groupBy(*self.KEY).agg(*line_measures(), footfall()))
 
-        hours = till_lines(accepted).groupBy(*self.KEY).agg(*line_measures(), footfall())
-        hours = join_on(hours, reopened, self.KEY, "left", match_nulls=True).fillna({"first_batch": batch})
-        self.hours.upsert(batch, hours)
-
-    def _reopened_hours(self, accepted: DataFrame, batch: int) -> DataFrame:
-        """The hours with lines both in this batch and in an earlier one."""
-        known = self.hours.read(batch - 1).select(*self.KEY, "first_batch")
-        return join_on(known, accepted.select(*self.KEY).distinct(), self.KEY, "left_semi", match_nulls=True)
+    def _stored_days(self, lines: DataFrame) -> list[str]:
+        """The folders that earlier batches have left for the calendar days of these lines."""
+        filesystem, root = hadoop_path(self.store.spark, self.lines_folder)
+        if not filesystem.exists(root):
+            return []
+        names = (f"/day={row['day']}" for row in lines.select("day").distinct().collect())
+        return [self.lines_folder + name for name in names if filesystem.exists(root.suffix(name))]
 
     def result(self) -> DataFrame:
-        return self.hours.read().drop("first_batch")
+        return self.hours.read()
 
     def superseded(self) -> list[str]:
         return self.hours.superseded()

@@ -3,69 +3,44 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.skew import skew_safe_join
-from tallymill.plans.layoffs.cleaning import drop_unmeasured, standard_industry, standardize
+from tallymill.operators.cleaning import fill_from_peers
+from tallymill.plans.layoffs.cleaning import drop_unmeasured, standardize
 from tallymill.sources.store import TableStore
 from tallymill.streaming.job import StreamingJob
-from tallymill.streaming.sinks import AppendTable, KeyedTable
+from tallymill.streaming.sinks import BundledTable
 
 
 class CleanLayoffs(StreamingJob):
     """The same rows as the batch cleaning gives for all reports so far.
 
-    Spark's state store remembers each report, so a copy is recognised however late it comes. A report
-    that names its industry is final and only appended. The others are stored with their company's best
-    industry so far, and are written again only when a later report offers a better one.
+    Spark's state store remembers each report, so a copy is recognised however late it comes. A batch only
+    appends its new reports, standardized, and reads no earlier ones. Any later report may offer a better
+    industry for a gap, so gaps are stored as they are and filled when the result is read.
     """
 
     name = "layoffs_clean"
     SCHEMA = (
-        "report_id string, company string, location string, industry string, total_laid_off int, "
+        "company string, location string, industry string, total_laid_off int, "
         "percentage_laid_off string, date date, stage string, country string, funds_raised_millions int"
     )
 
     def __init__(self, store: TableStore):
         super().__init__(store)
-        self.reports = AppendTable(store, f"{self.name}/reports", self.SCHEMA)
-        self.industries = KeyedTable(
-            store, f"{self.name}/industries", "company string, industry string", ["company"]
-        )
-        self.filled = KeyedTable(store, f"{self.name}/filled", self.SCHEMA, ["report_id"])
+        self.reports = BundledTable(store, f"{self.name}/reports", self.SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # ``dropDuplicates`` would send all copies of a report to one task; an aggregation combines them
         # first. In a stream, the current time is that of the batch, also when the batch is repeated.
         sightings = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*stream.columns)
         unseen = sightings.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")).filter("is_new")
-        # Only a report without an industry may have to be found and replaced later.
-        report_id = F.when(standard_industry().isNull(), F.sha2(F.to_json(F.struct(*stream.columns)), 256))
-        return standardize(unseen.select(report_id.alias("report_id"), *stream.columns))
+        return standardize(unseen.select(*stream.columns))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        reports = self.reports.append(batch, rows)
-        improved = self.industries.upsert(batch, self._improved_industries(reports, batch))
-
-        gaps = drop_unmeasured(reports).filter(F.isnull("industry")).drop("industry")
-        filled = skew_safe_join(gaps, self.industries.read(batch), ["company"], "left")
-        refilled = skew_safe_join(self.filled.read(batch - 1).drop("industry"), improved, ["company"])
-        self.filled.upsert(batch, filled.unionByName(refilled))
-
-    def _improved_industries(self, reports: DataFrame, batch: int) -> DataFrame:
-        """The companies for which these reports offer a first industry, or a smaller one than before."""
-        offers = reports.dropna(subset=["company", "industry"]).groupBy("company")
-        known = self.industries.read(batch - 1).withColumnRenamed("industry", "known")
-        return (
-            offers.agg(F.min("industry").alias("industry"))
-            .join(known, "company", "left")
-            .filter(F.isnull("known") | (F.col("industry") < F.col("known")))
-            .drop("known")
-        )
+        self.reports.append(batch, rows)
 
     def result(self) -> DataFrame:
-        # ``filled`` is written last, so its batch is complete in the other tables too.
-        batch = self.filled.last_batch()
-        final = drop_unmeasured(self.reports.read(through=batch)).filter(F.isnotnull("industry"))
-        return final.unionByName(self.filled.read(batch)).drop("report_id")
+        reports = self.reports.read()
+        return fill_from_peers(drop_unmeasured(reports), "company", "industry", peers=reports)
 
     def superseded(self) -> list[str]:
-        return self.industries.superseded() + self.filled.superseded()
+        return self.reports.superseded()

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.merging import latest_per_key, replace_by_key
+from tallymill.sources.scratch import literal_path
 from tallymill.sources.store import TableStore
 
 COMPACT_EVERY = 16
@@ -39,12 +40,59 @@ class AppendTable:
 
     def read(self, first: int = 0, through: float = math.inf) -> DataFrame:
         """The rows of a span of batches."""
-        folders = self.folders(first, through)
-        rows = self.store.spark.read.schema(self.schema).parquet(*folders)
+        return self.read_folders(self.folders(first, through))
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in folders that have this table's columns."""
+        rows = self.store.spark.read.schema(self.schema).parquet(*map(literal_path, folders))
         # The limit lets the optimizer see that there are no rows, and drop any join with them.
         return rows if folders else rows.limit(0)
 
 
+class BundledTable:
+    """A table that each batch adds rows to, and that is read whole.
+
+    Every ``COMPACT_EVERY`` batches are copied into one bundle, and so are that many bundles. So the folders
+    to read, and the times that a row is copied, only grow with the logarithm of the number of batches.
+    """
+
+    def __init__(self, store: TableStore, name: str, schema: str):
+        self.batches = AppendTable(store, name, schema)
+
+    def append(self, batch: int, rows: DataFrame) -> None:
+        """Store a batch's rows, and the bundles that it completes."""
+        self.batches.append(batch, rows)
+        span = COMPACT_EVERY
+        while (batch + 1) % span == 0:
+            self._bundles(span).append(batch, self._bundles(span // COMPACT_EVERY).read(batch + 1 - span, batch))
+            span *= COMPACT_EVERY
+
+    def read(self) -> DataFrame:
+        """All rows, from the largest bundles that hold them."""
+        return self.batches.read_folders(self._sort_folders(math.inf)[0])
+
+    def superseded(self) -> list[str]:
+        """The folders that were bundled before the latest batch, so that not even repeating it would read them."""
+        return self._sort_folders(max(self.batches.batches(), default=0) - 1)[1]
+
+    def _bundles(self, span: int) -> AppendTable:
+        single = self.batches
+        return single if span == 1 else AppendTable(single.store, f"{single.name}_by_{span}", single.schema)
+
+    def _sort_folders(self, through: float) -> tuple[list[str], list[str]]:
+        """The folders that make up the batches up to ``through``, and those that a larger bundle repeats."""
+        n_batches, spans = max(self.batches.batches(), default=-1) + 1, [1]
+        while spans[-1] * COMPACT_EVERY <= n_batches:
+            spans.append(spans[-1] * COMPACT_EVERY)
+        needed, repeated, covered = [], [], -1
+        for table in map(self._bundles, reversed(spans)):
+            for last, folder in table.store.versions(table.name).items():
+                if last <= through:
+                    (needed if last > covered else repeated).append(folder)
+                    covered = max(covered, last)
+        return needed, repeated
+
+
 class KeyedTable:
     """A table in which each batch replaces or adds rows by key, at a cost that follows the changes.
 

@@ -16,7 +16,7 @@ from tallymill.streaming import expected, queries, sinks
 from tallymill.streaming.cafe import CafeHourly
 from tallymill.streaming.sales import CustomerProfiles
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_matches_sql, bag, settings, write_tables
+from tests.support import arrow_table, assert_matches_sql, bag, frame, settings, write_tables
 
 STREAMS = [
     pytest.param(queries.sales_by_category, "fact_sales", expected.SALES_BY_CATEGORY, id="sales_by_category"),
@@ -117,6 +117,27 @@ def test_a_keyed_table_never_reads_what_it_calls_superseded(spark, store):
     assert bag(table.read()) == {(number, min(number, 8)): 1 for number in range(10)}
 
 
+def test_a_bundled_table_is_read_from_few_folders(spark, store):
+    table = sinks.BundledTable(store, "numbers", "id bigint")
+    for batch in range(14):
+        table.append(batch, spark.range(batch, batch + 1, numPartitions=1))
+        assert not any(folder in file for folder in table.superseded() for file in table.read().inputFiles())
+    assert bag(table.read()) == {(number,): 1 for number in range(14)}
+    assert (len(table.read().inputFiles()), len(table.superseded())) == (4, 15)
+
+
+def test_a_batch_of_till_rows_reads_only_its_own_days(spark, store, monkeypatch):
+    job, files_read, opening = CafeHourly(store), [], datetime(2024, 1, 1, 8)
+    monkeypatch.setattr(job.hours, "upsert", lambda batch, hours: files_read.append(len(hours.inputFiles())))
+    monkeypatch.setattr(job.set_aside, "append", lambda batch, rows: None)
+    for batch in range(40):
+        # The first batch also has a row that was received 39 days before it was sold.
+        days, received = [batch] if batch else [0, 39], opening + timedelta(batch)
+        rows = [{"transaction_id": batch, "sold_at": opening + timedelta(day), "received_at": received} for day in days]
+        job.apply(frame(spark, "cafe_sales", rows), batch)
+    assert files_read == [0] * 39 + [1]
+
+
 def test_a_later_report_improves_a_filled_industry_but_not_a_given_one(spark, tmp_path):
     feed = Feed(tmp_path, "layoffs")
     gap = {"company": "A ", "total_laid_off": 1}
