@@ -65,3 +65,16 @@ ACTUAL_DAILY_UNITS = f"""
 MEAN_DAILY_UNITS = f"""
     SELECT store_location, sum(quantity) / (DATE '2024-06-03' - min(sold_at)::DATE) AS units
     FROM {_LINES} WHERE sold_at < '2024-06-03' GROUP BY 1"""
+
+SLICER_RANKINGS = f"""
+    WITH selected AS (
+            FROM {_LINES}, unnest([strftime(sold_at, '%Y-%m'), 'all']) months(sale_month),
+                 unnest([dayname(sold_at), 'all']) days(weekday)
+            WHERE sale_month IS NOT NULL AND weekday IS NOT NULL),
+         figures AS (SELECT sale_month, weekday, {FIGURES} FROM selected GROUP BY ALL),
+         products AS (SELECT sale_month, weekday, product, {_SALES} AS product_sales FROM selected GROUP BY ALL)
+    SELECT sale_month, weekday, (row_number() OVER best_first)::INT AS sales_rank, product, product_sales, total_sales,
+           footfall, {quotient("total_sales", "footfall")} AS avg_bill, {quotient("units", "footfall")} AS avg_units
+    FROM products JOIN figures USING (sale_month, weekday)
+    WINDOW best_first AS (PARTITION BY sale_month, weekday ORDER BY product_sales DESC NULLS LAST, product NULLS LAST)
+    QUALIFY sales_rank <= 5"""

@@ -19,6 +19,9 @@ HALF_LIFE_DAYS = 120
 # The growth seen in a history of this length is believed by half; a longer one is believed more.
 GROWTH_TRUST_DAYS = 42
 
+# A store that reopens after more days than this without a sale was shut, which says nothing about demand.
+LONGEST_LULL_DAYS = 14
+
 
 def daily_units(feed: DataFrame) -> DataFrame:
     """The units per store and day on which it sold anything."""
@@ -32,11 +35,13 @@ def daily_units(feed: DataFrame) -> DataFrame:
 def forecast_demand(feed: DataFrame, start: date, days: int = 28) -> DataFrame:
     """``forecast_units`` beside ``actual_units`` for the ``days`` from ``start``, learned from earlier sales."""
     daily = materialize(daily_units(feed))
+    day = F.col("sale_date")
+    next_sale = F.lead(day).over(Window.partitionBy("store_location").orderBy(day))
+    lull_end = F.when(F.datediff(next_sale, day) - 1 > LONGEST_LULL_DAYS, day).otherwise(F.date_sub(next_sale, 1))
     calendar = (
-        daily.filter(F.col("sale_date") < start)
-        .groupBy("store_location")
-        .agg(F.sequence(F.min("sale_date"), F.lit(start + timedelta(days - 1))).alias("days"))
-        .select("store_location", F.explode("days").alias("sale_date"))
+        daily.filter(day < start)
+        .withColumn("through", F.coalesce(lull_end, F.lit(start + timedelta(days - 1))))
+        .select("store_location", F.explode(F.sequence(day, "through")).alias("sale_date"))
     )
     time = F.datediff("sale_date", F.lit(start))
     series = calendar.join(daily, ["store_location", "sale_date"], "left").withColumns(

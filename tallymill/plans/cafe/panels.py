@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.dates import WEEKDAYS, WEEKEND, hour_key, month_key, weekday_name
 from tallymill.functions.numbers import ratio
 from tallymill.operators.panels import pivot_table, with_share
-from tallymill.operators.ranking import top_k
+from tallymill.operators.ranking import top_k, top_k_per_group
 from tallymill.plans.cafe.lines import footfall, line_measures
 
 
@@ -18,12 +18,12 @@ def _totals(lines: DataFrame, label: Column | str, *measures: str) -> DataFrame:
 def key_figures(lines: DataFrame) -> DataFrame:
     """Total sales and footfall, and the sales and units per bill. No row without any lines."""
     totals = lines.agg(*line_measures(), footfall()).filter(F.col("orders") > 0)
-    return totals.select(
-        "total_sales",
-        "footfall",
-        ratio("total_sales", "footfall").alias("avg_bill"),
-        ratio("units", "footfall").alias("avg_units"),
-    )
+    return totals.select(*_key_figures())
+
+
+def _key_figures() -> list[Column | str]:
+    averages = ratio("total_sales", "footfall").alias("avg_bill"), ratio("units", "footfall").alias("avg_units")
+    return ["total_sales", "footfall", *averages]
 
 
 def by_hour(lines: DataFrame) -> DataFrame:
@@ -64,6 +64,32 @@ def top_products(lines: DataFrame, k: int = 5) -> DataFrame:
     return top_k(_totals(lines, "product", "total_sales"), order, k, "sales_rank")
 
 
+def slicer_rankings(lines: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` best products and the key figures for each ``sale_month`` and ``weekday``, or ``all`` of either.
+
+    Undated lines count only where both are ``all``. Products and bills are each totalled per month and
+    weekday before they are repeated for the four selections that hold them.
+    """
+    selection = ["sale_month", "weekday"]
+    timed = lines.withColumns({"sale_month": month_key("sold_at"), "weekday": weekday_name("sold_at")})
+    sums = [F.sum("amount").cast("decimal(20,2)").alias("amount"), F.sum("quantity").alias("quantity")]
+
+    def totals_per(key: str) -> DataFrame:
+        cells = timed.groupBy(key, *selection).agg(*sums)
+        for field in selection:
+            cells = cells.withColumn(field, F.explode(F.array(field, F.lit("all"))))
+        return cells.dropna(subset=selection).groupBy(key, *selection).agg(*sums)
+
+    figures = totals_per("transaction_id").groupBy(*selection).agg(*sums, F.count("*"))
+    products = totals_per("product").withColumnRenamed("amount", "product_sales")
+    order = [F.desc_nulls_last("product_sales"), F.asc_nulls_last("product")]
+    return (
+        top_k_per_group(products, selection, order, k, "sales_rank")
+        .join(figures.toDF(*selection, "total_sales", "units", "footfall"), selection)
+        .select(*selection, "sales_rank", "product", "product_sales", *_key_figures())
+    )
+
+
 def hour_weekday_pivot(lines: DataFrame) -> DataFrame:
     """The units sold per store and hour, with a column for each weekday, to plan staff by."""
     timed = lines.filter(F.isnotnull("sold_at")).withColumn("hour_of_day", F.hour("sold_at"))

@@ -1,4 +1,7 @@
-"""The coffee-shop jobs over the table ``cafe_sales`` in a folder."""
+"""The coffee-shop jobs over the table ``cafe_sales`` in a folder.
+
+Every panel takes the two slicers, ``months`` and ``weekdays``. No choice keeps every line.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -12,21 +15,24 @@ from tallymill.plans.cafe.lines import till_lines
 from tallymill.sources.store import TableStore
 from tallymill.sources.tables import read_table
 
+Months = Sequence[int] | None
+Weekdays = Sequence[str] | None
+
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "cafe_sales")
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return till_lines(_feed(spark, data_dir))
+def _lines(spark: SparkSession, data_dir: str, months: Months, weekdays: Weekdays) -> DataFrame:
+    return till_lines(_feed(spark, data_dir).filter(Selection(months, weekdays).holds()))
 
 
 def dashboard(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    months: Sequence[int] | None = None,
-    weekdays: Sequence[str] | None = None,
+    months: Months = None,
+    weekdays: Weekdays = None,
 ) -> DataFrame:
     """Write all panels, unfiltered and for the chosen months and weekdays or else spring weekends."""
     chosen = {"all": Selection(), "chosen": Selection(months, weekdays)}
@@ -34,49 +40,60 @@ def dashboard(
     return TableStore(spark, output_dir).write("cafe_dashboard", cells)
 
 
-def key_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_figures(spark: SparkSession, data_dir: str, months: Months = None, weekdays: Weekdays = None) -> DataFrame:
     """Total sales and footfall, and the sales and units per bill."""
-    return panels.key_figures(_lines(spark, data_dir))
+    return panels.key_figures(_lines(spark, data_dir, months, weekdays))
 
 
-def by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def by_hour(spark: SparkSession, data_dir: str, months: Months = None, weekdays: Weekdays = None) -> DataFrame:
     """The units sold in each hour of the day."""
-    return panels.by_hour(_lines(spark, data_dir))
+    return panels.by_hour(_lines(spark, data_dir, months, weekdays))
 
 
-def by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+def by_weekday(spark: SparkSession, data_dir: str, months: Months = None, weekdays: Weekdays = None) -> DataFrame:
     """The orders on each day of the week."""
-    return panels.by_weekday(_lines(spark, data_dir))
+    return panels.by_weekday(_lines(spark, data_dir, months, weekdays))
 
 
-def by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def by_month(spark: SparkSession, data_dir: str, months: Months = None, weekdays: Weekdays = None) -> DataFrame:
     """Orders and sales per month."""
-    return panels.by_month(_lines(spark, data_dir))
+    return panels.by_month(_lines(spark, data_dir, months, weekdays))
 
 
-def by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def by_store(spark: SparkSession, data_dir: str, months: Months = None, weekdays: Weekdays = None) -> DataFrame:
     """Footfall and sales per store."""
-    return panels.by_store(_lines(spark, data_dir))
+    return panels.by_store(_lines(spark, data_dir, months, weekdays))
 
 
-def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_share(spark: SparkSession, data_dir: str, months: Months = None, weekdays: Weekdays = None) -> DataFrame:
     """How sales divide among the categories."""
-    return panels.category_share(_lines(spark, data_dir))
+    return panels.category_share(_lines(spark, data_dir, months, weekdays))
 
 
-def size_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def size_share(spark: SparkSession, data_dir: str, months: Months = None, weekdays: Weekdays = None) -> DataFrame:
     """How orders divide among the portion sizes."""
-    return panels.size_share(_lines(spark, data_dir))
+    return panels.size_share(_lines(spark, data_dir, months, weekdays))
 
 
-def top_products(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def top_products(
+    spark: SparkSession, data_dir: str, k: int = 5, months: Months = None, weekdays: Weekdays = None
+) -> DataFrame:
     """The products with the highest sales."""
-    return panels.top_products(_lines(spark, data_dir), k)
+    return panels.top_products(_lines(spark, data_dir, months, weekdays), k)
 
 
-def hour_weekday_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def slicer_rankings(
+    spark: SparkSession, data_dir: str, k: int = 5, months: Months = None, weekdays: Weekdays = None
+) -> DataFrame:
+    """The key figures and best products of each month and weekday, where ``all`` stands for all chosen ones."""
+    return panels.slicer_rankings(_lines(spark, data_dir, months, weekdays), k)
+
+
+def hour_weekday_pivot(
+    spark: SparkSession, data_dir: str, months: Months = None, weekdays: Weekdays = None
+) -> DataFrame:
     """The units sold by store, hour and weekday."""
-    return panels.hour_weekday_pivot(_lines(spark, data_dir))
+    return panels.hour_weekday_pivot(_lines(spark, data_dir, months, weekdays))
 
 
 def demand_forecast(spark: SparkSession, data_dir: str, start: date = date(2024, 6, 3), days: int = 28) -> DataFrame:

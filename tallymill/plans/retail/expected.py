@@ -55,14 +55,26 @@ _QUARTER_COLUMNS = ", ".join(
 )
 
 CATEGORY_QUARTER_PIVOT = f"""
-    SELECT grouping(category) = 1 AS is_total, category, {_QUARTER_COLUMNS}, sum(profit)::DECIMAL(24, 4) AS whole_year
+    SELECT grouping(category) = 1 AS is_total, category, {_QUARTER_COLUMNS},
+           (sum(profit) FILTER (order_date IS NULL))::DECIMAL(24, 4) AS undated,
+           sum(profit)::DECIMAL(24, 4) AS whole_year
     FROM {_ORDERS} GROUP BY ROLLUP (category)"""
 
+_SELECTED_ORDERS = f"""
+    (SELECT unnest(['Furniture', 'Office Supplies', 'Technology', 'Furniture+Office Supplies', 'Furniture+Technology',
+                    'Office Supplies+Technology', 'Furniture+Office Supplies+Technology']) AS selection)
+    JOIN {_ORDERS} ON list_contains(string_split(selection, '+'), category)"""
+
+SLICER_RANKINGS = f"""
+    SELECT selection,
+           (row_number() OVER (PARTITION BY selection ORDER BY sum(profit) DESC NULLS LAST, customer))::INT
+               AS profit_rank,
+           customer, {_PROFIT} AS total_profit, {_SALES} AS total_sales
+    FROM (FROM {_SELECTED_ORDERS} UNION ALL SELECT 'all', * FROM {_ORDERS})
+    WHERE customer IS NOT NULL GROUP BY selection, customer QUALIFY profit_rank <= 10"""
+
 SLICER_CUBE = f"""
     SELECT selection, year(order_date)::INT AS order_year, {_SALES} AS total_sales,
            count(DISTINCT customer) AS customers
-    FROM (SELECT unnest(['Furniture', 'Office Supplies', 'Technology', 'Furniture+Office Supplies',
-                         'Furniture+Technology', 'Office Supplies+Technology',
-                         'Furniture+Office Supplies+Technology']) AS selection)
-    JOIN {_ORDERS} ON list_contains(string_split(selection, '+'), category)
+    FROM {_SELECTED_ORDERS}
     WHERE order_date IS NOT NULL GROUP BY 1, 2"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.dates import month_key
 from tallymill.operators.cleaning import retype_columns
 from tallymill.operators.panels import pivot_table
-from tallymill.operators.ranking import top_k
+from tallymill.operators.ranking import top_k, top_k_per_group
 
 CATEGORIES = ("Furniture", "Office Supplies", "Technology")
 YEARS = (2014, 2015, 2016, 2017)
@@ -52,6 +52,26 @@ def top_customers(orders: DataFrame, k: int = 10) -> DataFrame:
     return top_k(totals, [F.desc_nulls_last("total_profit"), "customer"], k, "profit_rank")
 
 
+def slicer_rankings(orders: DataFrame, categories: Sequence[str] = CATEGORIES, k: int = 10) -> DataFrame:
+    """:func:`top_customers` for the ``selection`` ``all``, and for every non-empty choice of ``categories``.
+
+    The lines are reduced to one row per customer and category before they are repeated for the choices.
+    """
+    names = list(dict.fromkeys(categories))
+    choices = [choice for size in range(len(names)) for choice in combinations(names, size + 1)]
+    selections = F.array(F.lit("all"), *(F.when(F.col("category").isin(*each), "+".join(each)) for each in choices))
+    totals = (
+        orders.filter(F.isnotnull("customer"))
+        .groupBy("customer", "category")
+        .agg(total_profit(), total_sales())
+        .withColumn("selection", F.explode(F.array_compact(selections)))
+        .groupBy("selection", "customer")
+        .agg(total_profit("total_profit"), total_sales("total_sales"))
+    )
+    best = top_k_per_group(totals, ["selection"], [F.desc_nulls_last("total_profit"), "customer"], k, "profit_rank")
+    return best.select("selection", "profit_rank", "customer", "total_profit", "total_sales")
+
+
 def state_year_pivot(orders: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
     """Sales by state and year with totals both ways. Other years and undated lines go to ``sales_other``."""
     year = F.year("order_date")

@@ -53,9 +53,20 @@ def customers_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.customers_by(_orders(spark, data_dir, "order_date", "customer"), "year")
 
 
-def top_customers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The most profitable customers."""
-    return panels.top_customers(_orders(spark, data_dir, "customer", "sales", "profit"), k)
+def top_customers(
+    spark: SparkSession, data_dir: str, k: int = 10, categories: Sequence[str] | None = None
+) -> DataFrame:
+    """The most profitable customers, in all or the chosen categories."""
+    orders = _orders(spark, data_dir, "customer", "category", "sales", "profit")
+    return panels.top_customers(orders.filter(slicer([(F.col("category"), categories)])), k)
+
+
+def slicer_rankings(
+    spark: SparkSession, data_dir: str, k: int = 10, categories: Sequence[str] | None = None
+) -> DataFrame:
+    """The most profitable customers overall, and for every choice among the given or else the usual categories."""
+    orders = _orders(spark, data_dir, "customer", "category", "sales", "profit")
+    return panels.slicer_rankings(orders, categories or panels.CATEGORIES, k)
 
 
 def state_year_pivot(spark: SparkSession, data_dir: str, years: Sequence[int] = panels.YEARS) -> DataFrame:
@@ -69,10 +80,11 @@ def slicer_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_quarter_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profit by category and quarter of the year, with row and column totals."""
+    """Profit by category and quarter of the year or ``undated``, with row and column totals."""
     orders = _orders(spark, data_dir, "order_date", "category", "profit")
-    quarter = F.concat(F.lit("q"), F.quarter("order_date"))
-    return pivot_table(orders, ["category"], quarter, ["q1", "q2", "q3", "q4"], "profit", "whole_year", "is_total")
+    quarter = F.coalesce(F.concat(F.lit("q"), F.quarter("order_date")), F.lit("undated"))
+    headings = ["q1", "q2", "q3", "q4", "undated"]
+    return pivot_table(orders, ["category"], quarter, headings, "profit", "whole_year", "is_total")
 
 
 def sliced_orders(

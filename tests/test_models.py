@@ -179,27 +179,66 @@ def test_the_forecast_repeats_a_steady_week_and_ignores_later_sales(spark):
     assert [row.forecast_units for row in rows] == pytest.approx(range(7))
 
 
-def test_related_titles_are_the_exact_best_by_their_measure(spark, awkward_dir):
+def test_one_line_from_years_ago_does_not_move_the_forecast(spark):
+    start = datetime(2024, 6, 3)
+    lines = [{"store_location": "Quay", "sold_at": start - timedelta(day), "quantity": 50} for day in range(1, 71)]
+    lines.append({"store_location": "Quay", "sold_at": datetime(2014, 1, 1), "quantity": 1})
+    rows = forecast_demand(frame(spark, "cafe_sales", lines), start.date(), days=7).collect()
+    assert [row.forecast_units for row in rows] == pytest.approx([50] * 7, rel=1e-4)
+
+
+def test_a_role_that_pays_ten_times_the_median_is_estimated_as_such(spark):
+    pay = [("Clerk", 40_000)] * 700 + [("Surgeon", 400_000)] * 300 + [("Clerk", 20), ("Surgeon", 9_999_999)] * 20
+    rows = [{"job_id": number, "job_title": title, "salary_year": salary} for number, (title, salary) in enumerate(pay)]
+    estimates = estimate_salaries(postings(frame(spark, "job_postings", rows))).filter("job_id IN (0, 700)")
+    assert sorted(row.predicted_salary for row in estimates.collect()) == pytest.approx([40_000, 400_000], rel=0.05)
+
+
+def test_related_titles_are_scored_by_the_cosine_of_all_their_traits(spark, awkward_dir):
     titles = read_table(spark, awkward_dir, "titles")
-    size = titles.select("show_id").distinct().count()
-    holders, weights, strength = defaultdict(set), {}, defaultdict(dict)
-    for show_id, trait, weight in related.title_traits(titles).collect():
-        holders[trait].add(show_id)
-        weights[trait] = weight
-    for trait, shows in holders.items():
-        score = weights[trait] * math.log1p(size / len(shows))
-        for show in shows:
-            for other in shows - {show}:
-                strength[show][other] = max(strength[show].get(other, 0), score)
-
-    found = defaultdict(dict)
+    traits = related.title_traits(titles).collect()
+    size, holders = len({row.show_id for row in traits}), Counter(row.trait for row in traits)
+    vectors = defaultdict(dict)
+    for show, trait, kind in traits:
+        vectors[show][trait] = related.KIND_WEIGHTS[kind] * math.log1p(size / holders[trait])
+
+    def cosine(one, other):
+        product = sum(weight * other.get(trait, 0) for trait, weight in one.items())
+        return product / math.hypot(*one.values()) / math.hypot(*other.values())
+
+    found = defaultdict(list)
     for show, rank, other, score, trait in sorted(related.related_titles(titles).collect()):
-        found[show][other] = score
-        assert rank == len(found[show]) and {show, other} <= holders[trait]
-        assert score == pytest.approx(strength[show][other])
-    assert set(found) == set(strength)
-    for show, scores in found.items():
-        assert list(scores.values()) == pytest.approx(sorted(strength[show].values(), reverse=True)[:5])
+        found[show].append(score)
+        assert rank == len(found[show]) and score == pytest.approx(cosine(vectors[show], vectors[other]))
+        assert vectors[other][trait] == max(vectors[show].get(each, 0) for each in vectors[other])
+    best = [sorted(cosine(one, other) for other in vectors.values())[-6:-1] for one in vectors.values()]
+    assert all(scores == sorted(scores, reverse=True) for scores in found.values())
+    assert sum(map(sum, found.values())) > 0.97 * sum(map(sum, best))
+
+
+def test_a_twin_outranks_many_partial_matches(spark):
+    # All people here are made up for the test.
+    twin = {"director": "Ida Marsh", "casts": "Bo Lind", "listed_in": "Westerns"}
+    rows = [{"show_id": "original", **twin}, {"show_id": "twin", **twin}]
+    rows += [{"show_id": f"{field} {number}", field: twin[field]} for field in twin for number in range(40)]
+    suggestions = related.related_titles(frame(spark, "titles", rows)).collect()
+    assert ("original", 1, "twin") in {row[:3] for row in suggestions} and len(suggestions) == 5 * len(rows)
+
+
+def test_related_titles_beat_the_popular_ones_on_viewings_that_they_never_saw(spark):
+    data_dir = sample_dir("sf0.1")
+    viewers = defaultdict(set)
+    for show, viewer in fetch(data_dir, f"SELECT show_id, viewer_id FROM '{data_dir}/title_views.parquet'"):
+        viewers[show] |= {viewer} - {None}
+    viewers.pop(None, None)
+    pairs = bag(related.related_titles(read_table(spark, data_dir, "titles")).select("show_id", "related_show_id"))
+    hits = sorted(viewers, key=lambda show: len(viewers[show]))[-5:]
+
+    def audience_overlap(suggestions):
+        audiences = [(viewers[one], viewers[other]) for one, other in suggestions if one != other]
+        return np.mean([len(a & b) / math.sqrt(len(a) * len(b) or 1) for a, b in audiences])
+
+    assert audience_overlap(pairs) > audience_overlap({(show, hit) for show, _ in pairs for hit in hits})
 
 
 def test_related_titles_find_sequels(spark):
@@ -221,6 +260,18 @@ def test_company_names_merge_through_chains_but_only_with_evidence(spark):
     assert ("Brightloom", 5, 7, 7) in bag(companies.resolved_totals(reports))
 
 
+def test_shorter_names_need_more_evidence_and_long_ones_little_time(spark):
+    # All companies here are made up for the test.
+    long_name = "".join(random.Random(1).choices("abcdefgh", k=80_000))
+    place, profile = {"location": "Port"}, {"location": "Port", "country": "Peru", "industry": "Food"}
+    merged = [("Kelvar", "Kelvr", place), ("Mirov", "Mirow", profile), (long_name, long_name[1:], place)]
+    apart = [("Tanik", "Tanuk", place), ("Zola", "Zula", profile)]
+    rows = [{"company": name, **facts} for usual, typo, facts in merged + apart for name in (usual, usual, typo)]
+    aliases = {row.spelling: row.company for row in companies.aliases(frame(spark, "layoffs", rows)).collect()}
+    assert all(aliases[typo] == usual for usual, typo, _ in merged)
+    assert all(aliases[typo] == typo for _, typo, _ in apart)
+
+
 def test_planted_variants_of_company_names_are_all_recovered(spark):
     # All companies here are random letters, made up for the test.
     chance = random.Random(9)
