@@ -22,7 +22,9 @@ BY_GENRE = _entry_counts("titles", "listed_in", "genre", "total_content")
 TOP_COUNTRIES = _most_listed("titles", "country", "new_country", 5)
 TOP_ACTORS = _most_listed(f"titles WHERE {_FROM_INDIA}", "casts", "actors", 10)
 TOP_MOVIE_ACTORS = _most_listed(f"{_MOVIES} WHERE {_FROM_INDIA}", "casts", "actors", 10)
-TOP_DIRECTORS = _most_listed("titles", "director", "director", 10)
+TOP_DIRECTORS = f"""
+    SELECT director, count(*) AS total FROM (SELECT unnest({entries("director")}) AS director FROM titles)
+    WHERE director <> '' GROUP BY director ORDER BY total DESC, director LIMIT 10"""
 
 TOP_RATING = """
     SELECT type, rating, count(*) AS total_count FROM titles GROUP BY type, rating
@@ -168,11 +170,11 @@ DURATION_PARTS = """
     SELECT show_id, regexp_extract(duration, '^[^ ]*') AS amount, regexp_extract(duration, ' ([^ ]*)', 1) AS unit
     FROM titles"""
 
-DURATION_RANGES = rf"""
-    SELECT unit, min(number) AS shortest, max(number) AS longest
-    FROM (SELECT unit, try_cast(regexp_extract(amount, '^\d+(\.\d+)?$') AS DECIMAL(20, 2)) AS number
-          FROM ({DURATION_PARTS}))
-    GROUP BY unit"""
+DURATION_RANGES = r"""
+    SELECT parts.unit, min(parts.amount::DECIMAL(20, 2)) AS shortest, max(parts.amount::DECIMAL(20, 2)) AS longest
+    FROM (SELECT regexp_extract(lower(duration), '^ *(\d+(?:\.\d+)?) +([^ ]+?)s?(?: |$)', ['amount', 'unit']) AS parts
+          FROM titles)
+    WHERE try_cast(parts.amount AS DECIMAL(20, 2)) IS NOT NULL GROUP BY 1"""
 
 ADDED_DATES = f"SELECT show_id, date_added, {_ADDED} AS added_on FROM titles"
 

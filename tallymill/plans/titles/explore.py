@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import as_of_day, years_before
@@ -59,9 +59,9 @@ def rating_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_directors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The most credited directors."""
+    """The most credited directors. An empty entry in a list names no one."""
     credits = entry_counts(_titles(spark, data_dir), "director").withColumnRenamed("entry", "director")
-    return top_k(credits, [F.desc("total"), "director"], k)
+    return top_k(credits.filter(F.col("director") != ""), [F.desc("total"), "director"], k)
 
 
 def top_genres_per_type(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
@@ -83,16 +83,24 @@ def cast_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _titles(spark, data_dir).groupBy(length.alias("entries")).agg(F.count("*").alias("total"))
 
 
+def _duration_parts(duration: Column) -> list[Column]:
+    return [F.split_part(duration, F.lit(" "), F.lit(part)).alias(name) for part, name in ((1, "amount"), (2, "unit"))]
+
+
 def duration_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each duration cut into the text of its amount and its unit."""
-    amount, unit = (F.split_part("duration", F.lit(" "), F.lit(part)) for part in (1, 2))
-    return _titles(spark, data_dir).select("show_id", amount.alias("amount"), unit.alias("unit"))
+    return _titles(spark, data_dir).select("show_id", *_duration_parts(F.col("duration")))
 
 
 def duration_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shortest and the longest duration in each unit, as numbers."""
-    amount = plain_number("amount", "decimal(20,2)")
-    units = duration_parts(spark, data_dir).groupBy("unit")
+    """The shortest and the longest duration in each unit, as numbers.
+
+    Spacing, case and the plural make no other unit. Text that is not a number and a unit is left out.
+    """
+    tidy = F.trim(F.regexp_replace(F.lower("duration"), " +", " "))
+    amount, unit = plain_number("amount", "decimal(20,2)"), F.regexp_replace("unit", r"(?<=.)s\z", "")
+    readable = _titles(spark, data_dir).select(*_duration_parts(tidy)).filter(F.isnotnull(amount) & (unit != ""))
+    units = readable.groupBy(unit.alias("unit"))
     return units.agg(F.min(amount).alias("shortest"), F.max(amount).alias("longest"))
 
 
