@@ -29,8 +29,11 @@ LISTED_WEIGHT = 1.0
 PRIOR_OCCURRENCES = 2.0
 
 # A term is tried as an insult if it is in toxic texts more often than chance, by this log-likelihood ratio.
-MIN_EVIDENCE = 5.0
-EM_STEPS = 200
+MIN_EVIDENCE = 3.0
+
+# Every term is let off this share of one toxic text, so that a single wrong label does not make an insult.
+BENEFIT_OF_DOUBT = 0.5
+EM_STEPS = 40
 
 _PUNCTUATION = r'.!?;,:"“”„«»。！？'
 _LISTED_TERMS = dict.fromkeys(f"{WORD_LISTS[Symbol.INSULT]} {WORD_LISTS[Symbol.HARM]}".split(), LISTED_WEIGHT)
@@ -109,10 +112,10 @@ def fit_weights(
     for every toxic text among its terms, and divides each term's blame by its exposure.
     """
     n_toxic, n_texts = sizes
-    weights, background = np.full(len(prior), 0.5), 0.01
+    weights, background = np.full(len(prior), 0.25), 0.01
     for _ in range(EM_STEPS):
         surprise = -1 / np.expm1(-np.bincount(text, amount * weights[term], n_toxic) - background)
-        blame = weights * np.bincount(term, amount * surprise[text], len(prior))
+        blame = np.maximum(weights * np.bincount(term, amount * surprise[text], len(prior)) - BENEFIT_OF_DOUBT, 0)
         weights = (blame + PRIOR_OCCURRENCES * prior) / (exposure + PRIOR_OCCURRENCES)
         background = (background * surprise.sum() + 0.1) / (n_texts + 10)
     return weights, float(background)
