@@ -1,6 +1,6 @@
 """Finding e-mail addresses, IP addresses, card numbers and phone numbers in one text, in linear time."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
 import regex
@@ -45,10 +45,11 @@ _KINDS: dict[str, tuple[str, regex.Pattern, Callable[[str], bool]]] = {
 KINDS = tuple(_KINDS)
 
 
-def find_identifiers(text: str) -> list[Span]:
+def find_identifiers(text: str, names: Collection[str] = ()) -> list[Span]:
     """The leftmost matches of each kind that pass its test, by start and then in the order of ``KINDS``.
 
-    Those of one kind never overlap; those of different kinds may.
+    Those of one kind never overlap; those of different kinds may. Wherever one of ``names`` stands as whole
+    words, in any case, is a span of the further kind ``name``.
     """
     spans = [
         Span(kind, *match.span())
@@ -57,4 +58,7 @@ def find_identifiers(text: str) -> list[Span]:
         for match in pattern.finditer(text)
         if is_valid(match[0])
     ]
+    if names:
+        found = regex.finditer(r"(?<!\w)\L<names>(?!\w)", text, regex.IGNORECASE, names=names)
+        spans += [Span("name", *match.span()) for match in found if match[0]]
     return sorted(spans, key=lambda span: span.start)

@@ -15,7 +15,7 @@ import math
 import re
 import string
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import pairwise
@@ -45,13 +45,15 @@ _NO_TERM = hash_strings(pa.array([""])).view(np.int64)[0]
 
 
 @dataclass(frozen=True)
-class Thresholds:
+class Policy:
     """A term is generalised from a disclosure of ``generalize_at`` on, and removed from ``remove_at`` on.
 
     A term is a word in lower case without the punctuation around it. It must stand within ``window`` words
     of the entity in at least ``min_texts`` different texts. To be hidden even in texts without the entity, it
     needs ``min_independent`` of them that are not near copies of each other. It is generalised to its entry
     in ``broader`` if it has one, and otherwise to ``[NAME]``, ``[NUMBER]`` or ``[WORD]``.
+
+    ``names`` are further entities to protect, such as people or illnesses.
     """
 
     generalize_at: float = 0.9
@@ -60,40 +62,41 @@ class Thresholds:
     min_texts: int = 2
     min_independent: float = 3
     broader: Mapping[str, str] = field(default_factory=dict)
+    names: Collection[str] = ()
 
 
-def sanitize(docs: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Add ``spans`` and ``sanitized`` to every row, replacing columns of those names.
 
     ``spans`` lists the ``kind``, ``start`` and ``end``, in code points, of every identifier and every disclosing
     term of the whole ``text``, in order. ``sanitized`` is the text with a placeholder for each; spans that
     overlap get one together. A null text has no spans and stays null. Repeated rows all come back.
     """
-    found = _annotate(docs, thresholds)
+    found = _annotate(docs, policy)
     row = F.col("row").withField("spans", F.col("found.spans")).withField("sanitized", F.col("sanitized"))
     return found.select(row.alias("row")).select("row.*")
 
 
-def redact(docs: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+def redact(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The same rows and columns, with ``text`` as :func:`sanitize` rewrites it."""
     row = F.col("row").withField("text", F.col("sanitized"))
-    return _annotate(docs, thresholds).select(row.alias("row")).select("row.*")
+    return _annotate(docs, policy).select(row.alias("row")).select("row.*")
 
 
-def _annotate(docs: DataFrame, thresholds: Thresholds) -> DataFrame:
+def _annotate(docs: DataFrame, policy: Policy) -> DataFrame:
     texts = docs.select("text")
     layout = "array<struct<entity string, family long, terms array<long>>>"
-    found = map_texts(partial(_find_mentions, thresholds.window), layout, "text")
+    found = map_texts(partial(_find_mentions, policy), layout, "text")
     mentions = store(texts.select(text_digest().alias("key"), found.alias("found")).select("key", F.inline("found")))
-    to_hide = _terms_to_hide(texts, mentions, _disclosures(texts, mentions, thresholds), thresholds)
+    to_hide = _terms_to_hide(texts, mentions, _disclosures(texts, mentions, policy), policy)
 
     layout = "spans array<struct<kind string, start int, end int>>, rewritten string"
-    found = map_texts(partial(_sanitize_texts, thresholds), layout, "row.text", "terms")
+    found = map_texts(partial(_sanitize_texts, policy), layout, "row.text", "terms")
     rows = look_up(docs, text_digest(), to_hide).withColumn("found", found)
     return rows.withColumn("sanitized", F.coalesce("found.rewritten", "row.text"))
 
 
-def _disclosures(texts: DataFrame, mentions: DataFrame, thresholds: Thresholds) -> DataFrame:
+def _disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
     """Each ``entity`` and ``term`` whose ``disclosure`` is high enough, and the ``independent`` texts that show it.
 
     Near copies mostly share their ``family``, so the effective number of families counts them about once.
@@ -112,7 +115,7 @@ def _disclosures(texts: DataFrame, mentions: DataFrame, thresholds: Thresholds)
             F.sum("n_texts").alias("n_texts"),
             (F.pow(F.sum("n_texts"), 2) / F.sum(F.pow("n_texts", 2))).alias("independent"),
         )
-        .filter(F.col("n_texts") >= thresholds.min_texts)
+        .filter(F.col("n_texts") >= policy.min_texts)
     )
     counts = summarize_texts(texts, partial(_count_holders, _term_filter(pairs)), "term long, n long")
     with_term = store(counts.groupBy("term").agg(F.sum("n").alias("with_term")))
@@ -122,10 +125,10 @@ def _disclosures(texts: DataFrame, mentions: DataFrame, thresholds: Thresholds)
     disclosure = 1 - F.try_divide(F.log(F.col("with_term") / F.col("together")), information)
     counted = skew_safe_join(skew_safe_join(pairs, with_term, ["term"]), with_entity, ["entity"], probe=pairs)
     rated = counted.filter(information > 1e-12).select("entity", "term", "independent", disclosure.alias("disclosure"))
-    return store(rated.filter(F.col("disclosure") >= thresholds.generalize_at))
+    return store(rated.filter(F.col("disclosure") >= policy.generalize_at))
 
 
-def _terms_to_hide(texts: DataFrame, mentions: DataFrame, disclosures: DataFrame, thresholds: Thresholds) -> DataFrame:
+def _terms_to_hide(texts: DataFrame, mentions: DataFrame, disclosures: DataFrame, policy: Policy) -> DataFrame:
     """By the ``key`` of each text that has any, its disclosing ``terms`` with the highest disclosure of each."""
     suspects = map_texts(partial(_list_suspects, _term_filter(disclosures)), "array<long>", "text")
     held = texts.select(text_digest().alias("key"), suspects.alias("terms"))
@@ -135,7 +138,7 @@ def _terms_to_hide(texts: DataFrame, mentions: DataFrame, disclosures: DataFrame
     return store(
         skew_safe_join(held, disclosures, ["term"])
         .join(named, ["key", "entity"], "left")
-        .filter(F.col("is_named") | (F.col("independent") >= thresholds.min_independent))
+        .filter(F.col("is_named") | (F.col("independent") >= policy.min_independent))
         .groupBy("key", "term")
         .agg(F.max("disclosure").alias("disclosure"))
         .groupBy("key")
@@ -187,12 +190,11 @@ def _term_sequences(texts: pa.Array) -> list[np.ndarray]:
     return [terms[start:end] for start, end in pairwise(words.bounds)]
 
 
-def _find_mentions(window: int, texts: pa.Array) -> list[list[tuple]]:
+def _find_mentions(policy: Policy, texts: pa.Array) -> list[list[tuple]]:
     """For each text its entities, each with the text's family and the terms that stand near it."""
-    plain = texts.to_pylist()
-    identifiers = [find_identifiers(text) for text in plain]
-    sequences = iter(_term_sequences(texts.filter([bool(spans) for spans in identifiers])))
-    return [_mentions(text, spans, next(sequences), window) if spans else [] for text, spans in zip(plain, identifiers)]
+    found = [(text, find_identifiers(text, policy.names)) for text in texts.to_pylist()]
+    sequences = iter(_term_sequences(texts.filter([bool(spans) for _, spans in found])))
+    return [_mentions(text, spans, next(sequences), policy.window) if spans else [] for text, spans in found]
 
 
 def _mentions(text: str, identifiers: Sequence[Span], terms: np.ndarray, window: int) -> list[tuple]:
@@ -211,25 +213,25 @@ def _mentions(text: str, identifiers: Sequence[Span], terms: np.ndarray, window:
     return [(entity, family, sorted(found - {_NO_TERM})) for entity, found in near.items()]
 
 
-def _sanitize_texts(thresholds: Thresholds, texts: pa.Array, to_hide: pa.Array) -> list[tuple]:
+def _sanitize_texts(policy: Policy, texts: pa.Array, to_hide: pa.Array) -> list[tuple]:
     """For each text its spans, and its rewritten form if there are any."""
     sequences, results = iter(_term_sequences(texts.filter(to_hide.is_valid()))), []
     for text, hidden in zip(texts.to_pylist(), to_hide.to_pylist()):
-        edits = [(span, f"[{span.kind.upper()}]") for span in find_identifiers(text)]
+        edits = [(span, f"[{span.kind.upper()}]") for span in find_identifiers(text, policy.names)]
         if hidden:
             disclosures = {each["term"]: each["disclosure"] for each in hidden}
             for word, term in zip(re.finditer(WORD_PATTERN, text), next(sequences).tolist()):
                 if term in disclosures:
-                    edits.append(_hide(word, disclosures[term], thresholds))
+                    edits.append(_hide(word, disclosures[term], policy))
             edits.sort(key=lambda edit: edit[0].start)
         results.append(([span for span, _ in edits], _rewrite(text, edits) if edits else None))
     return results
 
 
-def _hide(word: re.Match, disclosure: float, thresholds: Thresholds) -> tuple[Span, str]:
+def _hide(word: re.Match, disclosure: float, policy: Policy) -> tuple[Span, str]:
     start, core = word.end() - len(word[0].lstrip(_PUNCTUATION)), word[0].strip(_PUNCTUATION)
     shape = "[NUMBER]" if core[0].isdigit() else "[NAME]" if core[0].isupper() else "[WORD]"
-    placeholder = "[REMOVED]" if disclosure >= thresholds.remove_at else thresholds.broader.get(core.lower(), shape)
+    placeholder = "[REMOVED]" if disclosure >= policy.remove_at else policy.broader.get(core.lower(), shape)
     return Span(TERM, start, start + len(core)), placeholder
 
 

@@ -61,19 +61,19 @@ def test_terms_are_hidden_by_how_much_they_disclose(spark, planning):
     # The address is in 8 of 200 rows. Its terms are in 8, 9, 10 and 16 rows, and disclose 1, 0.96, 0.93 and 0.78.
     about = [f"{filler(seed)} surgeon Quillon (oboist), Brindle: Q@example.org" for seed in range(8)]
     copied = [f"{filler('copy')} gazebo 10.0.0.1 {filler('tail')} v{version}" for version in range(8)]
-    others = ["😀 Ask Brindle!", "an oboist", "one oboist", *["a surgeon"] * 8, "a gazebo", "once +1 (555) 010-9999"]
+    others = ["😀 Ask Brindle!", "the oboist", "one oboist", *["a surgeon"] * 8, "a gazebo", "once +1 (555) 010-9999"]
     texts = [*about, *copied, *others, None, ""]
     texts += map(filler, range(len(texts), 200))
-    thresholds = sanitization.Thresholds(broader={"oboist": "musician"})
+    policy = sanitization.Policy(broader={"oboist": "musician"})
     with settings(spark, planning):
-        rows = sanitization.sanitize(with_clashing_columns(documents(spark, texts)), thresholds).collect()
+        rows = sanitization.sanitize(with_clashing_columns(documents(spark, texts)), policy).collect()
 
     changed = {row.text: row.sanitized for row in rows if row.sanitized != row.text}
     assert changed == {
         **{text: text.partition("Quillon")[0] + "[REMOVED] (musician), [NAME]: [EMAIL]" for text in about},
         **{text: text.replace("gazebo 10.0.0.1", "[WORD] [IP]") for text in copied},
         "😀 Ask Brindle!": "😀 Ask [NAME]!",
-        "an oboist": "an musician",
+        "the oboist": "the musician",
         "one oboist": "one musician",
         "once +1 (555) 010-9999": "once [PHONE]",
     }
@@ -82,6 +82,14 @@ def test_terms_are_hidden_by_how_much_they_disclose(spark, planning):
     assert_clashing_columns_survive(rows)
 
 
+def test_a_named_entity_is_protected_like_an_identifier(spark):
+    about = [f"{filler(seed)} zelvarin for Marsh Fever." for seed in range(8)]
+    texts = ["I take zelvarin", "a marsh feverfew", *about, *map(filler, range(10, 200))]
+    rows = sanitization.redact(documents(spark, texts), sanitization.Policy(names=["marsh fever"])).collect()
+    assert [row.text for row in rows[:2]] == ["I take [WORD]", "a marsh feverfew"]
+    assert rows[2].text.endswith(" [NAME].")
+
+
 def test_redaction_keeps_rows_and_columns(spark):
     texts = ["word " * 500_000 + "a@b.co", "+4111 1111 1111 116", "+4111 1111 1111 116", None]
     docs = with_clashing_columns(documents(spark, texts, doc_id=[1, None, None, 1]))
