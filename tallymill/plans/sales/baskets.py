@@ -71,7 +71,8 @@ def _count_pairs_around_homes(sized: DataFrame) -> DataFrame:
     for own, other in ("a", "b"), ("b", "a"):
         key, visit = f"product_key_{own}", [f"home_{own}", f"product_key_{other}"]
         pairs = skew_safe_join(pairs, homes.toDF(key, f"home_{own}"), [key], "left", probe=found)
-        pairs = pairs.join(bulk.select("order_number", "product_key", F.lit(1)).toDF(*visit, f"at_{own}"), visit, "left")
+        visitors = bulk.select("order_number", "product_key", F.lit(1)).toDF(*visit, f"at_{own}")
+        pairs = pairs.join(visitors, visit, "left")
     at_other_home = F.when(~F.col("home_a").eqNullSafe(F.col("home_b")), F.col("at_b"))
     together = F.col("orders_together") + F.zeroifnull("at_a") + F.zeroifnull(at_other_home)
     return pairs.select(*_PAIR, together.alias("orders_together"))
