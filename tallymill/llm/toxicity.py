@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.abuse_grammar import WORD_LISTS, Symbol, build_grammar
-from tallymill.llm.arrays import count_pairs, to_numpy
+from tallymill.llm.arrays import count_pairs, run_starts, to_numpy
 from tallymill.llm.batches import map_texts, struct_of, summarize_texts
 from tallymill.llm.tables import store
 from tallymill.llm.words import Words, split_words
@@ -88,15 +88,16 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_labels: int = 50_000,
         return Lexicon()
 
     terms = sorted({*_LISTED_TERMS, *_leaning_terms(examples.drop("doc_id"), n_toxic / n_examples, max_terms)})
-    matched = store(_match_examples(examples, terms))
-    exposure = matched.groupBy("term").agg(F.sum("amount").alias("amount")).toArrow()
-    in_toxic = matched.filter("toxic").toArrow().sort_by([("doc_id", "ascending"), ("term", "ascending")])
+    matched = _match_examples(examples, terms).toArrow().sort_by("doc_id")
+    text = to_numpy(pc.list_parent_indices(matched["terms"]))
+    term, amount = (to_numpy(pc.list_flatten(matched[name])) for name in ("terms", "amounts"))
+    in_toxic = to_numpy(matched["toxic"])[text]
     weights, background = fit_weights(
-        to_numpy(in_toxic["doc_id"].combine_chunks().dictionary_encode().indices),
-        to_numpy(in_toxic["term"]),
-        to_numpy(in_toxic["amount"]),
-        exposure=np.bincount(to_numpy(exposure["term"]), to_numpy(exposure["amount"]), len(terms)),
-        prior=np.array([_LISTED_TERMS.get(term, 0.0) for term in terms]),
+        np.unique(text[in_toxic], return_inverse=True)[1],
+        term[in_toxic],
+        amount[in_toxic],
+        exposure=np.bincount(term, amount, len(terms)),
+        prior=np.array([_LISTED_TERMS.get(each, 0.0) for each in terms]),
         sizes=(n_toxic, n_examples),
     )
     return Lexicon({term: float(weight) for term, weight in zip(terms, weights) if weight >= 0.01}, background)
@@ -190,16 +191,22 @@ def _count_holders(texts: pa.Array, is_toxic: pa.Array) -> Iterator[dict]:
 
 
 def _match_examples(examples: DataFrame, terms: list[str]) -> DataFrame:
-    """Per document and number of a ``term``, the ``amount`` of it: its occurrences as the grammar weighs them."""
+    """Per document that has any, the numbers of its ``terms`` and their ``amounts`` as the grammar weighs them."""
     matcher, lexicon = _Matcher(), pa.array(terms)
 
     def match(texts: pa.Array, is_toxic: pa.Array, ids: pa.Array) -> Iterator[dict]:
         text, _, term, factor = matcher.find(texts, lexicon)
         pairs, pair = np.unique(text * len(lexicon) + term, return_inverse=True)
         text, term = np.divmod(pairs, len(lexicon))
-        amount = np.bincount(pair, factor)
-        yield {"doc_id": ids.take(text), "toxic": is_toxic.take(text), "term": term, "amount": amount}
+        starts = run_starts(text)
+        bounds = np.append(starts, len(text))
+        yield {
+            "doc_id": ids.take(text[starts]),
+            "toxic": is_toxic.take(text[starts]),
+            "terms": pa.ListArray.from_arrays(bounds, term),
+            "amounts": pa.ListArray.from_arrays(bounds, np.bincount(pair, factor)),
+        }
 
     id_type = examples.schema["doc_id"].dataType.simpleString()
-    found = summarize_texts(examples, match, f"doc_id {id_type}, toxic boolean, term long, amount double")
-    return found.groupBy("doc_id", "toxic", "term").agg(F.max("amount").alias("amount"))
+    layout = f"doc_id {id_type}, toxic boolean, terms array<int>, amounts array<double>"
+    return summarize_texts(examples, match, layout).dropDuplicates(["doc_id"])
