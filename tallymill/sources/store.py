@@ -96,8 +96,8 @@ class TableStore:
         return [name for name in map(_VERSION_NAME.fullmatch, names) if name]
 
     def _published(self, table: str) -> list[re.Match]:
-        groups = {None, *(marker.getName() for marker in self._matching("_groups/*"))}
-        return [name for name in self._written(table) if name["group"] in groups]
+        written = self._written(table)
+        return [name for name in written if not name["group"] or self._matching(f"_groups/{name['group']}")]
 
     def _version_to_write(self, table: str) -> int:
         """The number after the current one, unless this run has written that."""

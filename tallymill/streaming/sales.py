@@ -49,7 +49,7 @@ class SalesByCategory(StreamingJob):
         self.totals.append(batch, totals)
 
     def result(self) -> DataFrame:
-        latest = max(self.totals.batches(), default=-1)
+        latest = max(self.totals.versions(), default=-1)
         return self.totals.read(latest, latest)
 
     def superseded(self) -> list[str]:

@@ -30,13 +30,13 @@ class AppendTable:
         """Store a batch's rows and return them as written."""
         return self.store.write_version(self.name, batch, rows)
 
-    def batches(self, through: float = math.inf) -> list[int]:
-        """The numbers of the stored batches, in order."""
-        return [batch for batch in self.store.versions(self.name) if batch <= through]
+    def versions(self, first: int = 0, through: float = math.inf) -> dict[int, str]:
+        """The folder of each stored batch in a span, in order."""
+        return {batch: folder for batch, folder in self.store.versions(self.name).items() if first <= batch <= through}
 
     def folders(self, first: int = 0, through: float = math.inf) -> list[str]:
         """The folders of a span of batches."""
-        return [folder for batch, folder in self.store.versions(self.name).items() if first <= batch <= through]
+        return list(self.versions(first, through).values())
 
     def read(self, first: int = 0, through: float = math.inf) -> DataFrame:
         """The rows of a span of batches."""
@@ -64,7 +64,8 @@ class BundledTable:
         self.batches.append(batch, rows)
         span = COMPACT_EVERY
         while (batch + 1) % span == 0:
-            self._bundles(span).append(batch, self._bundles(span // COMPACT_EVERY).read(batch + 1 - span, batch))
+            parts = self._bundles(span // COMPACT_EVERY).read(batch + 1 - span, batch)
+            self._bundles(span).append(batch, parts.hint("rebalance"))
             span *= COMPACT_EVERY
 
     def read(self) -> DataFrame:
@@ -73,7 +74,7 @@ class BundledTable:
 
     def superseded(self) -> list[str]:
         """The folders that were bundled before the latest batch, so that not even repeating it would read them."""
-        return self._sort_folders(max(self.batches.batches(), default=0) - 1)[1]
+        return self._sort_folders(max(self.batches.versions(), default=0) - 1)[1]
 
     def _bundles(self, span: int) -> AppendTable:
         single = self.batches
@@ -81,15 +82,14 @@ class BundledTable:
 
     def _sort_folders(self, through: float) -> tuple[list[str], list[str]]:
         """The folders that make up the batches up to ``through``, and those that a larger bundle repeats."""
-        n_batches, spans = max(self.batches.batches(), default=-1) + 1, [1]
+        n_batches, spans = max(self.batches.versions(), default=-1) + 1, [1]
         while spans[-1] * COMPACT_EVERY <= n_batches:
             spans.append(spans[-1] * COMPACT_EVERY)
         needed, repeated, covered = [], [], -1
         for table in map(self._bundles, reversed(spans)):
-            for last, folder in table.store.versions(table.name).items():
-                if last <= through:
-                    (needed if last > covered else repeated).append(folder)
-                    covered = max(covered, last)
+            for last, folder in table.versions(through=through).items():
+                (needed if last > covered else repeated).append(folder)
+                covered = max(covered, last)
         return needed, repeated
 
 
@@ -112,23 +112,21 @@ class KeyedTable:
             self.snapshots.append(batch, self.read(through=batch))
         return written.drop("_batch")
 
-    def last_batch(self) -> int:
-        """The number of the latest stored batch, or -1 before the first."""
-        return max(self.changes.batches(), default=-1)
-
     def read(self, through: float = math.inf) -> DataFrame:
         """The latest row of each key, now or as it was after an earlier batch."""
-        base = max(self.snapshots.batches(through), default=-1)
-        pending = [batch for batch in self.changes.batches(through) if batch > base]
-        changed = self.changes.read(base + 1, max(pending, default=base))
+        snapshots = self.snapshots.versions(through=through)
+        base = max(snapshots, default=-1)
+        pending = self.changes.folders(base + 1, through)
+        changed = self.changes.read_folders(pending)
         if len(pending) > 1:
             changed = latest_per_key(changed, self.key, "_batch")
-        changed = changed.drop("_batch")
-        return changed if base < 0 else replace_by_key(self.snapshots.read(base, base), changed, self.key)
+        if base < 0:
+            return changed.drop("_batch")
+        return replace_by_key(self.snapshots.read_folders([snapshots[base]]), changed.drop("_batch"), self.key)
 
     def superseded(self) -> list[str]:
         """The folders before the last snapshot but one, which not even a repeated batch will read again."""
-        kept = self.snapshots.batches()[-2:]
+        kept = list(self.snapshots.versions())[-2:]
         if len(kept) < 2:
             return []
         return self.snapshots.folders(through=kept[0] - 1) + self.changes.folders(through=kept[0])
