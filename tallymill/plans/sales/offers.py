@@ -24,12 +24,14 @@ def purchases_before(fact: DataFrame, cutoff: date) -> DataFrame:
     return fact.filter(F.col("order_date") < cutoff).select("customer_key", "product_key").dropna().distinct()
 
 
-def recommend_products(purchases: DataFrame, k: int = 5, passes: int = 2) -> DataFrame:
+def recommend_products(
+    purchases: DataFrame, k: int = 5, passes: int = 2, min_group_buyers: int = MIN_GROUP_BUYERS
+) -> DataFrame:
     """For each customer the ``k`` best products that they have not bought, by ``offer_rank`` from 1."""
     purchases = materialize(purchases)
     popularity = purchases.groupBy("product_key").agg(F.count("*").alias("buyers"))
     tastes = _taste_groups(purchases, popularity, passes)
-    charts = _charts(purchases, popularity, tastes)
+    charts = _charts(purchases, popularity, tastes, min_group_buyers)
     suggested = skew_safe_join(_places_to_read(tastes, charts, k), charts.select("place", "product_key"), ["place"])
 
     # Place 0 marks a product as owned, which saves a join of its own.
@@ -79,13 +81,13 @@ def _vote(purchases: DataFrame, voters: DataFrame, voter: str, subject: str) ->
     )
 
 
-def _charts(purchases: DataFrame, popularity: DataFrame, tastes: DataFrame) -> DataFrame:
+def _charts(purchases: DataFrame, popularity: DataFrame, tastes: DataFrame, min_group_buyers: int) -> DataFrame:
     """Every group's products by buyers, then the overall chart under a null taste, numbered by ``place``."""
     by_group = (
         skew_safe_join(purchases, tastes.select("customer_key", "taste"), ["customer_key"])
         .groupBy("taste", "product_key")
         .agg(F.count("*").alias("buyers"))
-        .filter(F.col("buyers") >= MIN_GROUP_BUYERS)
+        .filter(F.col("buyers") >= min_group_buyers)
     )
     charts = by_group.unionByName(popularity, allowMissingColumns=True)
     return with_row_number(charts, [F.asc_nulls_last("taste"), F.desc("buyers"), "product_key"], "place")

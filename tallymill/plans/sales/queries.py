@@ -206,11 +206,15 @@ def customer_clusters(spark: SparkSession, data_dir: str, as_of: date | None = R
 
 
 def product_recommendations(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 1, 1), k: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = date(2024, 1, 1),
+    k: int = 5,
+    min_group_buyers: int = offers.MIN_GROUP_BUYERS,
 ) -> DataFrame:
     """Further products to offer each customer, learned from the purchases before ``cutoff``."""
     purchases = offers.purchases_before(read_table(spark, data_dir, "fact_sales"), cutoff)
-    return offers.recommend_products(purchases, k)
+    return offers.recommend_products(purchases, k, min_group_buyers=min_group_buyers)
 
 
 def bought_together(spark: SparkSession, data_dir: str, min_orders: int = 2) -> DataFrame:
