@@ -40,9 +40,9 @@ PRIOR_STRENGTH = 0.1
 REGION_ODDS = {"article": 4.0, "hinted": 2.0, "page": 0.0, "layout": -7.0, "furniture": -10.0}
 BESIDE_ARTICLE_ODDS = -5.0
 
-# The most that the look of a text adds or takes, and the least that unlinked text in an article has in all.
+# The most that the look of a text adds, and the least that unlinked text has in the page's main region.
 MAX_TEXT_ODDS = 4.0
-MIN_ARTICLE_ODDS = 2.5
+MIN_ODDS = {"article": 2.5, "hinted": 1.0}
 
 # What it costs to part two blocks that follow each other under one parent, and two that only share the parent.
 ADJACENT_COST = 0.8
@@ -94,8 +94,8 @@ def extract(pages: DataFrame, weights: Sequence[float] = tuple(PRIOR_WEIGHTS.val
 def main_text(page: str, weights: Sequence[float] = tuple(PRIOR_WEIGHTS.values())) -> str:
     """The blocks of one page that the minimum cut labels as content."""
     blocks = split_blocks(page)
-    has_article = any(block.place.region == "article" for block in blocks)
-    odds = [round(_PRECISION * _log_odds(block, weights, has_article)) for block in blocks]
+    main_region = "article" if any(block.place.region == "article" for block in blocks) else "hinted"
+    odds = [round(_PRECISION * _log_odds(block, weights, main_region)) for block in blocks]
     edges = [(one, other, round(_PRECISION * cost)) for one, other, cost in _smoothness(blocks)]
     return " ".join(block.text for block, is_content in zip(blocks, source_side(odds, edges)) if is_content)
 
@@ -113,14 +113,14 @@ def _features(block: Block) -> tuple[int, ...]:
     )
 
 
-def _log_odds(block: Block, weights: Sequence[float], has_article: bool) -> float:
+def _log_odds(block: Block, weights: Sequence[float], main_region: str) -> float:
     look = min(sum(weight * value for weight, value in zip(weights, _features(block))), MAX_TEXT_ODDS)
     region = block.place.region
-    odds = look + REGION_ODDS[region] + (BESIDE_ARTICLE_ODDS if has_article and region in ("page", "hinted") else 0)
-    if region != "article":
-        return odds
-    is_link = block.link_share > 0.75 and block.place.tag not in HEADINGS | _PARAGRAPHS
-    return look if is_link else max(odds, MIN_ARTICLE_ODDS)
+    if region == main_region:
+        is_link = block.link_share > 0.75 and block.place.tag not in HEADINGS | _PARAGRAPHS
+        return look if is_link else max(look + REGION_ODDS[region], MIN_ODDS[region])
+    is_beside_article = main_region == "article" and region in ("page", "hinted")
+    return look + REGION_ODDS[region] + is_beside_article * BESIDE_ARTICLE_ODDS
 
 
 def _smoothness(blocks: Sequence[Block]) -> Iterator[tuple[int, int, float]]:

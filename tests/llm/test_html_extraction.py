@@ -32,6 +32,7 @@ PAGES = {
     f'<body class="sidebar"><form><div class="has-comments"><main>{STORY}</main></div></form>': BOTH,
     f"<table><tr><td>{MENU}<td>{FIRST}<br>{SECOND}</table>": BOTH,
     "<article><ul><li>one<li>two</ul><table><tr><td>1<td>2</table><pre>a\n  b</pre></article>": "one two 1 2 a b",
+    f'{MENU}<div class="post"><ul><li>eggs<li>milk<li>salt</ul></div><div>Print</div>': "eggs milk salt",
     "<ARTICLE><p>un<b>bro</b>ken &amp;lt; &#233;&#x41;&nbsp;1 < 2<br>next</ARTICLE>": "unbroken &lt; éA 1 < 2 next",
     '<article><p title="a>b">x<script>"</p><p>no"</script><!-- <p>no --><style>p{}</style>y</p></i>': "xy",
     '<article><p>x <span hidden>no</span><span style="display: none">no</span><svg><text>no</text></svg>y': "x y",

@@ -14,6 +14,8 @@ from tests.llm.support import assert_clashing_columns_survive, documents, prose,
 from tests.support import sample_dir
 
 CLEAN = prose("clean", 60)
+
+# These damaged texts are made up for the test, each to fail one rule.
 BY_RULE = {
     "too_short": " ".join(CLEAN[:19]),
     "repeated_passages": " ".join(CLEAN[:50] + CLEAN[:10]),
