@@ -2,10 +2,15 @@
 
 import re
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+_leased: ContextVar[list] = ContextVar("leased")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
@@ -30,9 +35,26 @@ def scratch_folder(spark: SparkSession) -> str:
     filesystem, path = hadoop_path(spark, folder)
     filesystem.mkdirs(path)
     filesystem.deleteOnExit(path)
+    _leased.get([]).append((filesystem, path))
     return folder
 
 
+@contextmanager
+def scratch_lease() -> Iterator[Callable[[], None]]:
+    """Gives a function that removes the scratch folders made within the block, once nothing will read them again."""
+    made = []
+
+    def release() -> None:
+        for filesystem, path in made:
+            filesystem.delete(path, True)
+
+    outer = _leased.set(made)
+    try:
+        yield release
+    finally:
+        _leased.reset(outer)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in a scratch folder and return that table.
 

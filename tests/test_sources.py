@@ -153,3 +153,13 @@ def test_rows_are_inserted_by_position(spark, tmp_path):
 def test_catalog_names_cannot_carry_sql():
     with pytest.raises(ValueError, match="not a valid"):
         catalog.identifier("a` b")
+
+
+def test_a_lease_removes_only_the_scratch_folders_made_within_it(spark):
+    before = scratch.scratch_folder(spark)
+    with scratch.scratch_lease() as release:
+        within = scratch.scratch_folder(spark)
+    after = scratch.scratch_folder(spark)
+    release()
+    places = (scratch.hadoop_path(spark, folder) for folder in (before, within, after))
+    assert [filesystem.exists(path) for filesystem, path in places] == [True, False, True]
