@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallymill.llm import bpe, mixing, near_duplicates, quality, sanitization
 from tallymill.llm.queries import SOURCE_WEIGHTS
 from tallymill.llm.tables import read_corpus_table, store
+from tallymill.sources.scratch import scratch_lease
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +49,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder. Each result is stored and read again for the next."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    """Apply all stages to the ``documents`` of a data folder.
+
+    Each result is written as Parquet and read again. A stage's tables are removed once the next has stored its own.
+    """
+    docs, release_input = read_corpus_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        with scratch_lease() as release:
+            docs = store(stage(spark, docs, sf_dir))
+        if release_input:
+            release_input()
+        release_input = release
     return docs
