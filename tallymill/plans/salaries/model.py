@@ -8,7 +8,7 @@ Hourly rates and slips of the keyboard are not recognised by any fixed range. Th
 less weight on the salaries that are far from its estimate for that very title and those skills.
 """
 
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ HOLD_OUT_EVERY = 5
 DOUBTFUL_FACTOR = 2.0
 FITS = 2
 
-# Terms are hashed to this many weights, which bounds the size of the model without leaving any term out.
+# Terms are hashed to this many buckets, which bounds the size of the model without leaving any term out.
 HASH_BUCKETS = 2**18
 
 # A term on this many postings is believed by half, so that rare skills do not learn noise.
@@ -35,14 +35,15 @@ def data_split() -> Column:
     return F.when(F.isnull("salary_year"), "unpriced").when(held_out, "test").otherwise("train")
 
 
-def _terms() -> Column:
+def _terms(buckets: int) -> Column:
     title = F.trim(F.lower(F.coalesce("job_title", F.lit(""))))
     words = F.regexp_extract_all(title, F.lit(r"[\p{L}\p{N}]+"), 0)
-    return F.concat(
+    terms = F.concat(
         F.array(F.concat(F.lit("title:"), title)),
         F.transform(words, lambda word: F.concat(F.lit("word:"), word)),
         F.transform("skills", lambda skill: F.concat(F.lit("skill:"), skill)),
     )
+    return F.transform(terms, lambda term: F.pmod(F.xxhash64(term), F.lit(buckets)).cast("string"))
 
 
 def estimate_salaries(postings: DataFrame, buckets: int = HASH_BUCKETS) -> DataFrame:
@@ -51,7 +52,7 @@ def estimate_salaries(postings: DataFrame, buckets: int = HASH_BUCKETS) -> DataF
     All their positive salaries are learned from. If there is none, every estimate is 1.
     """
     examples = materialize(
-        postings.select("job_id", data_split().alias("data_split"), "salary_year", _terms().alias("terms"))
+        postings.select("job_id", data_split().alias("data_split"), "salary_year", _terms(buckets).alias("terms"))
     )
     result = ["job_id", "data_split", "salary_year"]
     priced = examples.filter((F.col("data_split") == "train") & (F.col("salary_year") > 0))
@@ -59,13 +60,14 @@ def estimate_salaries(postings: DataFrame, buckets: int = HASH_BUCKETS) -> DataF
     if not count:
         return examples.select(*result, F.lit(1.0).alias("predicted_salary"))
 
-    hashing = HashingTF(inputCol="terms", outputCol="features", binary=True, numFeatures=buckets)
+    # Only the buckets that are in use get a weight, and there is room for all of them.
+    encoding = CountVectorizer(inputCol="terms", outputCol="features", binary=True, vocabSize=buckets).fit(priced)
     regression = LinearRegression(
         weightCol="trust", regParam=RIDGE_PENALTY / count, standardization=False, solver="l-bfgs", maxIter=50, tol=1e-4
     )
-    training = hashing.transform(priced).withColumn("label", F.log("salary_year"))
+    training = encoding.transform(priced).withColumn("label", F.log("salary_year"))
     model = regression.fit(training.withColumn("trust", F.lit(1.0)))
     for _ in range(1, FITS):
         surprise = (F.col("label") - F.col("prediction")) / F.log(F.lit(DOUBTFUL_FACTOR))
         model = regression.fit(model.transform(training).withColumn("trust", 1 / (1 + surprise**2)).drop("prediction"))
-    return model.transform(hashing.transform(examples)).select(*result, F.exp("prediction").alias("predicted_salary"))
+    return model.transform(encoding.transform(examples)).select(*result, F.exp("prediction").alias("predicted_salary"))
