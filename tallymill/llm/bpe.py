@@ -10,12 +10,12 @@ import re
 from collections.abc import Iterator
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.llm.arrays import to_numpy
 from tallymill.llm.batches import map_texts, struct_of
 
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -32,8 +32,7 @@ _BLANK = r"[^\S\x1c-\x1f]"
 # No match of the pattern spans these places, and none depends on what lies beyond them: before the last blank
 # in front of a word, and between a letter or digit and punctuation.
 _SAFE_BOUNDARY = re.compile(rf"(?={_BLANK}[\S\x1c-\x1f])|(?<=[^\W_])(?=[!-/:-@\[-`{{-~、。，！？])")
-_ALL_BLANK = re.compile(rf"{_BLANK}+")
-_LONG_BLANK_TAIL = re.compile(rf"(?<!{_BLANK}){_BLANK}{{1024,}}+\Z")
+_LONG_BLANK_TAIL = re.compile(rf"(?<!{_BLANK}){_BLANK}{{100000,}}+\Z")
 
 
 def read_ranks(rank_file: str | None = None) -> dict[bytes, int]:
@@ -51,11 +50,11 @@ def encode(
 
     A null text has no tokens. ``round_trip`` also adds ``decoded`` as :func:`decode` would, in the same task.
     """
-    encodings = docs.sparkSession.sparkContext.broadcast((_encoding(ranks), _encoding(ranks, r"[\s\S]+")))
+    shared = docs.sparkSession.sparkContext.broadcast((_encoding(ranks), ranks))
 
     def encode_texts(texts: pa.Array) -> pa.StructArray:
-        ids = [_encode_text(text, *encodings.value, segment_chars) for text in texts.to_pylist()]
-        decoded = [encodings.value[0].decode_bytes(each) if round_trip else None for each in ids]
+        ids = [_encode_text(text, *shared.value, segment_chars) for text in texts.to_pylist()]
+        decoded = [shared.value[0].decode_bytes(each) if round_trip else None for each in ids]
         return struct_of(token_ids=pa.array(ids, pa.list_(pa.int32())), decoded=pa.array(decoded, pa.binary()))
 
     result = map_texts(encode_texts, "token_ids array<int>, decoded binary", "text")
@@ -74,7 +73,7 @@ def decode(rows: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     @F.arrow_udf("binary")
     def decode_lists(lists: pa.Array) -> pa.Array:
         encoding, known = shared.value
-        every = (each.values.to_numpy(zero_copy_only=False).tolist() if each.is_valid else [np.nan] for each in lists)
+        every = (to_numpy(each.values).tolist() if each.is_valid else [None] for each in lists)
         return pa.array([encoding.decode_bytes(ids) if known.issuperset(ids) else None for ids in every], pa.binary())
 
     return rows.withColumn("decoded", decode_lists("token_ids"))
@@ -86,18 +85,18 @@ def segments(text: str, size: int) -> Iterator[str]:
     while start < len(text):
         boundary = _SAFE_BOUNDARY.search(text, start + size)
         end = boundary.start() if boundary else len(text)
-        if end - start > 2 * size and (tail := _LONG_BLANK_TAIL.search(text, start + 1, end)):
+        if text[end - 1].isspace() and (tail := _LONG_BLANK_TAIL.search(text, start + 1, end)):
             yield text[start : tail.start()]
             start = tail.start()
         yield text[start:end]
         start = end
 
 
-def _encode_text(text: str, by_pattern: tiktoken.Encoding, as_one_piece: tiktoken.Encoding, size: int) -> list[int]:
+def _encode_text(text: str, encoding: tiktoken.Encoding, ranks: dict[bytes, int], size: int) -> list[int]:
     """A blank segment is a single match, and a very long one would overflow the stack of tiktoken's matcher."""
     ids = []
     for segment in segments(text, size):
-        ids += (as_one_piece if _ALL_BLANK.fullmatch(segment) else by_pattern).encode_ordinary(segment)
+        ids += (_encoding(ranks, r"[\s\S]+") if _LONG_BLANK_TAIL.match(segment) else encoding).encode_ordinary(segment)
     return ids
 
 
