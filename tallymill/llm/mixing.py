@@ -118,7 +118,8 @@ def _round_in_tree(undecided: DataFrame, largest_source: int, recipe: Recipe) ->
     """The ``source`` and ``lot`` of the documents that get an ``extra`` copy.
 
     A document's ``mass`` is its ``size`` times the probability of that copy. Each node decides all its
-    documents but one, which moves up. The one left at a source's root is rounded to the nearer side.
+    documents but one, which moves up. The one left at a source's root is rounded to the nearer side. Large
+    documents are paired first, so that this is usually a small one.
     """
     nodes = 1
     while nodes * recipe.fan_in < largest_source:
@@ -126,7 +127,7 @@ def _round_in_tree(undecided: DataFrame, largest_source: int, recipe: Recipe) ->
 
     winners = []
     while nodes:
-        entrants = F.sort_array(F.collect_list(F.struct("lot", "size", "mass")))
+        entrants = F.sort_array(F.collect_list(F.struct("size", "lot", "mass")), asc=False)
         outcome = _play_off(entrants, F.lit(f"{recipe.seed} {nodes}")).alias("outcome")
         level = store(undecided.groupBy("source", F.pmod("lot", F.lit(nodes))).agg(outcome).select("source", "outcome"))
         winners.append(level.select("source", F.explode("outcome.winners").alias("lot")))

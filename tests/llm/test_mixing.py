@@ -4,10 +4,11 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallymill.llm import mixing
+from tallymill.llm import mixing, queries
 from tests.llm.support import assert_clashing_columns_survive, documents, with_clashing_columns
-from tests.support import NO_SHORTCUTS, settings
+from tests.support import NO_SHORTCUTS, sample_dir, settings
 
 
 def weights(spark, by_source):
@@ -56,3 +57,10 @@ def test_the_mix_repeats_whole_rows(spark):
     assert mixed.dtypes == with_clashing_columns(docs).dtypes
     assert Counter(row.doc_id for row in mixed.collect()) == {1: 6, None: 3}
     assert_clashing_columns_survive(mixed.collect())
+
+
+def test_small_sources_mostly_come_far_closer_than_half_a_document(spark):
+    sources = queries.source_mix(spark, sample_dir("sf0.01")).groupBy("source", "target")
+    rows = sources.agg(F.abs(F.sum("taken") - F.col("target")).alias("error"), F.max("size").alias("largest")).collect()
+    assert len(rows) == 20 and all(row.error <= row.largest / 2 for row in rows)
+    assert sum(row.error < 0.01 * row.target for row in rows) >= 15
