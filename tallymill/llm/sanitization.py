@@ -15,6 +15,7 @@ import math
 import re
 import string
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.arrays import count_pairs, scramble
-from tallymill.llm.batches import map_texts, summarize_texts
+from tallymill.llm.batches import map_texts, text_slices
 from tallymill.llm.identifiers import Span, digits_of, find_identifiers
 from tallymill.llm.tables import look_up, store, text_digest
 from tallymill.llm.words import WORD_PATTERN, Words, hash_strings, split_words
@@ -117,7 +118,7 @@ def _disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataF
         )
         .filter(F.col("n_texts") >= policy.min_texts)
     )
-    counts = summarize_texts(texts, partial(_count_holders, _term_filter(pairs)), "term long, n long")
+    counts = texts.mapInArrow(partial(_count_holders, _term_filter(pairs)), "term long, n long")
     with_term = store(counts.groupBy("term").agg(F.sum("n").alias("with_term")))
     with_entity = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"))
 
@@ -174,9 +175,15 @@ def _passing_terms(bitmap: Broadcast, texts: pa.Array) -> tuple[np.ndarray, np.n
     return text, terms[number]
 
 
-def _count_holders(bitmap: Broadcast, texts: pa.Array) -> Iterator[dict]:
-    terms, counts = np.unique(_passing_terms(bitmap, texts)[1], return_counts=True)
-    yield {"term": terms, "n": counts}
+def _count_holders(bitmap: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many of a task's rows each passing term occurs."""
+    counts = Counter()
+    for texts in (batch["text"].drop_null() for batch in batches):
+        for rows in text_slices(texts):
+            terms, holders = np.unique(_passing_terms(bitmap, texts[rows])[1], return_counts=True)
+            counts.update(dict(zip(terms.tolist(), holders.tolist())))
+    if counts:
+        yield pa.record_batch({"term": list(counts), "n": list(counts.values())})
 
 
 def _list_suspects(bitmap: Broadcast, texts: pa.Array) -> pa.Array:
