@@ -88,7 +88,7 @@ def _annotate(docs: DataFrame, policy: Policy) -> DataFrame:
     texts = docs.select("text")
     layout = "array<struct<entity string, family long, terms array<long>>>"
     found = map_texts(partial(_find_mentions, policy), layout, "text")
-    mentions = store(texts.select(text_digest().alias("key"), found.alias("found")).select("key", F.inline("found")))
+    mentions = store(texts.select(text_digest().alias("key"), F.inline(found)))
     to_hide = _terms_to_hide(texts, mentions, _disclosures(texts, mentions, policy), policy)
 
     layout = "spans array<struct<kind string, start int, end int>>, rewritten string"
@@ -132,8 +132,7 @@ def _disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataF
 def _terms_to_hide(texts: DataFrame, mentions: DataFrame, disclosures: DataFrame, policy: Policy) -> DataFrame:
     """By the ``key`` of each text that has any, its disclosing ``terms`` with the highest disclosure of each."""
     suspects = map_texts(partial(_list_suspects, _term_filter(disclosures)), "array<long>", "text")
-    held = texts.select(text_digest().alias("key"), suspects.alias("terms"))
-    held = store(held.select("key", F.explode("terms").alias("term")).distinct())
+    held = store(texts.select(text_digest().alias("key"), F.explode(suspects).alias("term")).distinct())
 
     named = mentions.select("key", "entity", F.lit(True).alias("is_named")).distinct()
     return store(
