@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 # Array code needs some tens of bytes for every byte of text, so it gets this much at a time, or one longer text.
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
 
 
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
@@ -33,6 +33,7 @@ def map_texts(function: Callable[..., pa.Array | list], returns: str, text: str,
         for batch in batches:
             for rows in text_slices(batch.field(0)):
                 yield pa.array(function(*batch[rows].flatten()), arrow_type)
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, data_type)(F.struct(F.coalesce(text, F.lit("")), *others))
 
