@@ -5,7 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallymill.sources.scratch import hadoop_path, new_folder
+from tallymill.sources.scratch import hadoop_path, literal_path, new_folder
 
 
 def identifier(name: str) -> str:
@@ -36,7 +36,7 @@ def publish_table(spark: SparkSession, table: str, schema: StructType, location:
 
     The switch is a single catalog update, so queries see either the old content or the new.
     """
-    name, folder = identifier(table), _location_literal(spark, location)
+    name, folder = identifier(table), _location_literal(spark, literal_path(location))
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet LOCATION {folder}")
     if spark.table(name).schema.simpleString() != schema.simpleString():
         raise ValueError(f"{table} already exists with other columns")

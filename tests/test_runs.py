@@ -94,3 +94,8 @@ def test_the_collated_inventory_run_groups_spellings_in_every_answer(spark, tmp_
     assert bag(store.read("inventory_value_counts")) == {("category", "Tins", 3): 1, ("out_of_stock", "TRUE", 3): 1}
     assert bag(store.read("inventory_out_of_stock").select("name")) == {("PUREE",): 1, ("puree ",): 1}
     assert bag(store.read("inventory_clean").select("name", "category")) == dict.fromkeys(spellings, 1)
+
+
+def test_catalog_tables_can_lie_in_a_folder_with_brackets(spark, awkward_dir, tmp_path):
+    loaded = sales.csv_load(spark, awkward_dir, str(tmp_path / "out[2025]"), namespace="bracketed")
+    assert_matches_sql(loaded, awkward_dir, sales_sql.CSV_LOAD)
