@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import ratio
-from tallymill.sources.scratch import materialize
 
 
 def slicer(choices: Iterable[tuple[Column, Collection | None]]) -> Column:
@@ -33,17 +32,12 @@ def assign_panels(rows: DataFrame, selections: Mapping[str, Column], panels: Map
     return sliced.select("*", F.inline(F.array(*labels)))
 
 
-def with_selection_shares(cells: DataFrame, whole_panel: str, shares: Mapping[str, str]) -> DataFrame:
+def with_selection_shares(cells: DataFrame, parts: DataFrame, shares: Mapping[str, str]) -> DataFrame:
     """Add each cell's share of its selection, given as new name and measure.
 
-    The wholes are the sums over the cells of ``whole_panel``: one row per selection, which is broadcast.
+    The wholes are the sums of the measures over ``parts``: one row per selection, which is broadcast.
     """
-    cells = materialize(cells)
-    wholes = (
-        cells.filter(F.col("panel") == whole_panel)
-        .groupBy("selection")
-        .agg(*(F.sum(measure).alias(name) for name, measure in shares.items()))
-    )
+    wholes = parts.groupBy("selection").agg(*(F.sum(measure).alias(name) for name, measure in shares.items()))
     return cells.join(F.broadcast(wholes), "selection").withColumns(
         {name: ratio(measure, name) for name, measure in shares.items()}
     )

@@ -11,6 +11,7 @@ from tallymill.functions.numbers import ratio
 from tallymill.operators.panels import assign_panels, slicer, with_selection_shares
 from tallymill.operators.skew import summarize_by_owner
 from tallymill.plans.cafe.lines import line_measures, till_lines
+from tallymill.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,7 @@ def build_dashboard(feed: DataFrame, selections: Mapping[str, Selection] = STAND
         placed = assign_panels(till_lines(rows), conditions, labels)
         return placed.groupBy("transaction_id", *cell).agg(*line_measures())
 
-    cells = (
+    cells = materialize(
         summarize_by_owner(feed, "transaction_id", per_bill)
         .groupBy(*cell)
         .agg(
@@ -74,4 +75,4 @@ def build_dashboard(feed: DataFrame, selections: Mapping[str, Selection] = STAND
         .withColumns({"avg_bill": ratio("total_sales", "footfall"), "avg_units": ratio("units", "footfall")})
     )
     shares = {"sales_share": "total_sales", "order_share": "orders"}
-    return with_selection_shares(cells, "total", shares)
+    return with_selection_shares(cells, cells.filter(F.col("panel") == "total"), shares)

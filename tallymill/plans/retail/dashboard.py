@@ -32,4 +32,6 @@ def build_dashboard(
         .groupBy(*cell)
         .agg(total_sales("total_sales"), total_profit("total_profit"), F.count("customer").alias("customers"))
     )
-    return with_selection_shares(cells, "category", {"sales_share": "total_sales"})
+    # The wholes take a scan of two columns, which spares storing a cell for every product before it is written.
+    lines = assign_panels(orders.select("category", F.col("sales").alias("total_sales")), conditions, {"": F.lit(None)})
+    return with_selection_shares(cells, lines, {"sales_share": "total_sales"})
