@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from tallymill.llm.arrays import scramble, to_numpy
 from tallymill.llm.components import smallest_reachable, unite
 from tallymill.llm.tables import store
+from tallymill.operators.merging import union_all
 from tallymill.operators.skew import skew_safe_join
+from tallymill.sources.scratch import scratch_lease
 
 # If unrelated vectors are more alike than this, deeper trees cost more than the larger leaves that they avoid.
 _MAX_MEAN_COSINE = 0.75
@@ -70,14 +72,12 @@ def link_vectors(vectors: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """
     named = vectors.select("vec_id", "embedding", _fingerprint(F.col("embedding")).alias("node"))
     rows = store(named.drop("embedding"))
-    different = store(
-        named.filter(F.isnotnull("node"))
-        .groupBy("node")
-        .agg(F.first("embedding").alias("embedding"), F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
-    )
-    cells = _deal_to_cells(different.drop("first_id"), forest).groupBy("leaf", "low", "high")
+    different, trees = _route(named.filter(F.isnotnull("node")), forest)
+    cells = _deal_to_cells(different, 2 * forest.leaf_size)
+    # The leaves are worked off in waves, so that only one tree's worth of copies is ever on disk.
+    waves = (cells.filter(F.pmod("leaf", F.lit(trees)) == wave).groupBy("leaf", "low", "high") for wave in range(trees))
     layout = "node binary, neighbour binary, n long"
-    found = store(cells.applyInArrow(lambda cell: _compare(cell, forest.threshold), layout))
+    found = union_all(store(wave.applyInArrow(lambda cell: _compare(cell, forest.threshold), layout)) for wave in waves)
 
     labels = unite(store(found.filter(F.col("node") != F.col("neighbour")).select("node", "neighbour").distinct()))
     nodes = store(
@@ -117,14 +117,18 @@ def _both_above(level: float, correlation: float) -> float:
 def _mean_cosine(vectors: DataFrame, n_vectors: int) -> float:
     """The mean cosine of all pairs, which is the squared length of the mean direction."""
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
+    # Passing the norm through a generator keeps it from being computed again for every component.
     spread = vectors.select(F.explode(F.array(norm)).alias("norm"), "embedding")
     axes = spread.select("norm", F.posexplode("embedding")).groupBy("pos")
     means = axes.agg((F.sum(F.try_divide("col", "norm")) / max(n_vectors, 1)).alias("mean"))
     return means.agg(F.sum(F.pow("mean", 2))).first()[0] or 0.0
 
 
-def _deal_to_cells(vectors: DataFrame, forest: Forest) -> DataFrame:
-    """Put each vector in its leaves. An overfull leaf is cut into blocks, and each two of them make a cell."""
+def _route(named: DataFrame, forest: Forest) -> tuple[DataFrame, int]:
+    """A stored table of the different vectors with their ``leaves``, and the number of trees."""
+    of_copies = F.first("embedding").alias("embedding"), F.count("*").alias("copies"), F.min("vec_id").alias("first_id")
+    with scratch_lease() as release_unrouted:
+        vectors = store(named.groupBy("node").agg(*of_copies))
     n_vectors = vectors.count()
     trees, depth = forest.shape(n_vectors, _mean_cosine(vectors, n_vectors))
 
@@ -137,10 +141,16 @@ def _deal_to_cells(vectors: DataFrame, forest: Forest) -> DataFrame:
         return pa.array(leaves, pa.list_(pa.int64()))
 
     routed = store(vectors.withColumn("leaves", leaves_of("embedding")))
+    release_unrouted()
+    return routed, trees
+
+
+def _deal_to_cells(routed: DataFrame, block_size: int) -> DataFrame:
+    """Put each vector in its leaves. An overfull leaf is cut into blocks, and each two of them make a cell."""
     entries = routed.select("*", F.posexplode("leaves").alias("place", "leaf")).select(
-        *vectors.columns, "leaf", F.slice("leaves", 1, F.col("place")).alias("earlier")
+        "node", "embedding", "copies", "leaf", F.slice("leaves", 1, F.col("place")).alias("earlier")
     )
-    sizes = entries.groupBy("leaf").agg(F.ceil(F.count("*") / (2 * forest.leaf_size)).alias("blocks"))
+    sizes = entries.groupBy("leaf").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     sized = skew_safe_join(entries, store(sizes.filter(F.col("blocks") > 1)), ["leaf"], "left")
     blocks = F.coalesce("blocks", F.lit(1))
     dealt = sized.select(
