@@ -73,9 +73,7 @@ def link_vectors(vectors: DataFrame, forest: Forest = Forest()) -> DataFrame:
     named = vectors.select("vec_id", "embedding", _fingerprint(F.col("embedding")).alias("node"))
     rows = store(named.drop("embedding"))
     different, trees = _route(named.filter(F.isnotnull("node")), forest)
-    cells = _deal_to_cells(different, 2 * forest.leaf_size)
-    # The leaves are worked off in waves, so that only one tree's worth of copies is ever on disk.
-    waves = (cells.filter(F.pmod("leaf", F.lit(trees)) == wave).groupBy("leaf", "low", "high") for wave in range(trees))
+    waves = (cells.groupBy("leaf", "low", "high") for cells in _deal_to_cells(different, 2 * forest.leaf_size, trees))
     layout = "node binary, neighbour binary, n long"
     found = union_all(store(wave.applyInArrow(lambda cell: _compare(cell, forest.threshold), layout)) for wave in waves)
 
@@ -145,20 +143,26 @@ def _route(named: DataFrame, forest: Forest) -> tuple[DataFrame, int]:
     return routed, trees
 
 
-def _deal_to_cells(routed: DataFrame, block_size: int) -> DataFrame:
-    """Put each vector in its leaves. An overfull leaf is cut into blocks, and each two of them make a cell."""
-    entries = routed.select("*", F.posexplode("leaves").alias("place", "leaf")).select(
-        "node", "embedding", "copies", "leaf", F.slice("leaves", 1, F.col("place")).alias("earlier")
-    )
-    sizes = entries.groupBy("leaf").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    sized = skew_safe_join(entries, store(sizes.filter(F.col("blocks") > 1)), ["leaf"], "left")
+def _deal_to_cells(routed: DataFrame, block_size: int, waves: int) -> Iterator[DataFrame]:
+    """Put each vector in its leaves. An overfull leaf is cut into blocks, and each two of them make a cell.
+
+    The leaves come in ``waves``, so that only that share of the vectors' copies is ever on disk.
+    """
+    leaves = routed.select(F.explode("leaves").alias("leaf"))
+    overfull = store(leaves.groupBy("leaf").agg(F.ceil(F.count("*") / block_size).alias("blocks")).filter("blocks > 1"))
     blocks = F.coalesce("blocks", F.lit(1))
-    dealt = sized.select(
-        *entries.columns,
-        F.pmod(F.xxhash64("leaf", "node"), blocks).alias("block"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
-    )
-    return dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
+    for wave in range(waves):
+        entries = routed.withColumn("leaf", F.explode(F.expr(f"filter(leaves, each -> pmod(each, {waves}) = {wave})")))
+        dealt = skew_safe_join(entries, overfull, ["leaf"], "left").select(
+            "node",
+            "embedding",
+            "copies",
+            "leaf",
+            F.slice("leaves", 1, F.array_position("leaves", F.col("leaf")).cast("int") - 1).alias("earlier"),
+            F.pmod(F.xxhash64("leaf", "node"), blocks).alias("block"),
+            F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
+        )
+        yield dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
 
 
 def descend(directions: np.ndarray, trees: int, depth: int, spill: float) -> list[np.ndarray]:
