@@ -5,7 +5,8 @@ down both sides. A plane is derived from the number of its node, so no tree is s
 each task routes its own vectors. The vectors of a leaf are compared exactly, in blocks of bounded size.
 
 Exact copies are routed once. A pair counts only in the first leaf that it shares, so a task returns
-counts and a star around each group that it finds, and pairs are never written out.
+counts and a star around each group that it finds, and pairs are never written out. A crowd of near copies is
+first gathered into cliques, whose members are known to be linked and are only compared with outsiders.
 """
 
 import math
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from tallymill.llm.arrays import scramble, to_numpy
 from tallymill.llm.components import smallest_reachable, unite
 from tallymill.llm.tables import store
+from tallymill.llm.vectors import find_cliques, rows_of_equal_length, unit_vectors
 from tallymill.operators.merging import union_all
 from tallymill.operators.skew import skew_safe_join
 from tallymill.sources.scratch import scratch_lease
@@ -29,8 +31,8 @@ from tallymill.sources.scratch import scratch_lease
 # If unrelated vectors are more alike than this, deeper trees cost more than the larger leaves that they avoid.
 _MAX_MEAN_COSINE = 0.75
 
-# The most components of hyperplanes that a task holds at a time.
-_PLANE_CELLS = 2**19
+# A leaf is searched for cliques if it holds more than this many blocks.
+_CROWDED_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -51,6 +53,11 @@ class Forest:
         if not (0 < self.threshold < 1 and 0 < self.recall < 1 and 0 <= self.spill < 1 and self.leaf_size > 0):
             raise ValueError("threshold, recall and spill must lie between 0 and 1, and leaf_size be positive")
 
+    @property
+    def block_size(self) -> int:
+        """The most vectors of one leaf that are compared as a whole."""
+        return 2 * self.leaf_size
+
     def shape(self, n_vectors: int, mean_cosine: float) -> tuple[int, int]:
         """The number of trees and their depth."""
         if n_vectors <= self.leaf_size:
@@ -72,19 +79,20 @@ def link_vectors(vectors: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """
     named = vectors.select("vec_id", "embedding", _fingerprint(F.col("embedding")).alias("node"))
     rows = store(named.drop("embedding"))
-    different, trees = _route(named.filter(F.isnotnull("node")), forest)
-    waves = (cells.groupBy("leaf", "low", "high") for cells in _deal_to_cells(different, 2 * forest.leaf_size, trees))
+    different, overfull, trees = _fill_leaves(named.filter(F.isnotnull("node")), forest)
+    waves = (cells.groupBy("leaf", "low", "high") for cells in _deal_to_cells(different, overfull, forest, trees))
     layout = "node binary, neighbour binary, n long"
     found = union_all(store(wave.applyInArrow(lambda cell: _compare(cell, forest.threshold), layout)) for wave in waves)
 
-    labels = unite(store(found.filter(F.col("node") != F.col("neighbour")).select("node", "neighbour").distinct()))
+    links = found.select("node", "neighbour").union(different.select("node", "clique"))
+    labels = unite(store(links.filter(F.col("node") != F.col("neighbour")).distinct()))
     nodes = store(
         different.join(found.groupBy("node").agg(F.sum("n").alias("n")), "node", "left")
         .join(labels, "node", "left")
         .select(
             "node",
             "first_id",
-            (F.zeroifnull("n") + F.col("copies") - 1).alias("n_links"),
+            (F.zeroifnull("n") + F.coalesce("clique_rows", "copies") - 1).alias("n_links"),
             F.coalesce("component", "node").alias("component"),
         )
     )
@@ -133,8 +141,8 @@ def _route(named: DataFrame, forest: Forest) -> tuple[DataFrame, int]:
     @F.arrow_udf("array<long>")
     def leaves_of(embeddings: pa.Array) -> pa.Array:
         leaves = [None] * len(embeddings)
-        for rows in _rows_of_equal_length(embeddings, trees):
-            for row, reached in zip(rows, descend(_directions(embeddings.take(rows)), trees, depth, forest.spill)):
+        for rows in rows_of_equal_length(embeddings, trees):
+            for row, reached in zip(rows, descend(unit_vectors(embeddings.take(rows)), trees, depth, forest.spill)):
                 leaves[row] = reached
         return pa.array(leaves, pa.list_(pa.int64()))
 
@@ -143,24 +151,59 @@ def _route(named: DataFrame, forest: Forest) -> tuple[DataFrame, int]:
     return routed, trees
 
 
-def _deal_to_cells(routed: DataFrame, block_size: int, waves: int) -> Iterator[DataFrame]:
+def _fill_leaves(named: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame, int]:
+    """The routed vectors with their ``clique`` if any, the ``size`` of each overfull leaf, and the number of trees."""
+    with scratch_lease() as release_routed:
+        routed, trees = _route(named, forest)
+    entries = routed.select("node", F.explode("leaves").alias("leaf"))
+    overfull = store(entries.groupBy("leaf").agg(F.count("*").alias("size")).filter(F.col("size") > forest.block_size))
+    crowded = overfull.filter(F.col("size") > _CROWDED_BLOCKS * forest.block_size)
+    if crowded.isEmpty():
+        return routed.selectExpr("*", "binary(NULL) AS clique", "bigint(NULL) AS clique_rows"), overfull, trees
+
+    fullest = F.max(F.struct("size", "leaf"))["leaf"].alias("home")
+    homes = skew_safe_join(entries, crowded, ["leaf"]).groupBy("node").agg(fullest)
+    with scratch_lease() as release_crowd:
+        cliques = find_cliques(routed.select("node", "embedding", "copies").join(homes, "node"), forest.threshold)
+    gathered = store(routed.join(cliques, "node", "left"))
+    release_crowd()
+    release_routed()
+    return gathered, overfull, trees
+
+
+def _deal_to_cells(routed: DataFrame, overfull: DataFrame, forest: Forest, waves: int) -> Iterator[DataFrame]:
     """Put each vector in its leaves. An overfull leaf is cut into blocks, and each two of them make a cell.
 
-    The leaves come in ``waves``, so that only that share of the vectors' copies is ever on disk.
+    The blocks of a leaf's largest clique, its core, come last and only meet the others. The leaves come
+    in ``waves``, so that only that share of the vectors' copies is ever on disk.
     """
-    leaves = routed.select(F.explode("leaves").alias("leaf"))
-    overfull = store(leaves.groupBy("leaf").agg(F.ceil(F.count("*") / block_size).alias("blocks")).filter("blocks > 1"))
-    blocks = F.coalesce("blocks", F.lit(1))
+    members = routed.filter(F.isnotnull("clique")).select(F.explode("leaves").alias("leaf"), "clique")
+    in_leaves = members.groupBy("leaf", "clique").count()
+    cores = in_leaves.groupBy("leaf").agg(F.max(F.struct("count", "clique")).alias("core"))
+    core_size = F.zeroifnull("core.count")
+    plans = store(
+        overfull.join(cores, "leaf", "left").select(
+            "leaf",
+            F.col("core.clique").alias("core"),
+            F.ceil((F.col("size") - core_size) / forest.block_size).alias("outer"),
+            F.ceil(core_size / forest.block_size).alias("inner"),
+        )
+    )
+
+    outer, inner, lot = F.coalesce("outer", F.lit(1)), F.zeroifnull("inner"), F.xxhash64("leaf", "node")
+    in_core = F.col("clique") == F.col("core")
+    blocks_met = F.when(in_core, outer).otherwise(outer + inner)
     for wave in range(waves):
         entries = routed.withColumn("leaf", F.explode(F.expr(f"filter(leaves, each -> pmod(each, {waves}) = {wave})")))
-        dealt = skew_safe_join(entries, overfull, ["leaf"], "left").select(
+        dealt = skew_safe_join(entries, plans, ["leaf"], "left").select(
             "node",
             "embedding",
             "copies",
+            "clique",
             "leaf",
             F.slice("leaves", 1, F.array_position("leaves", F.col("leaf")).cast("int") - 1).alias("earlier"),
-            F.pmod(F.xxhash64("leaf", "node"), blocks).alias("block"),
-            F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
+            F.when(in_core, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer)).alias("block"),
+            F.explode(F.when(blocks_met > 0, F.sequence(F.lit(0), blocks_met - 1))).alias("other"),
         )
         yield dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
 
@@ -186,24 +229,10 @@ def _normals(nodes: np.ndarray, length: int) -> np.ndarray:
     return np.sqrt(-2 * np.log(((bits >> 32) + 1) / 2**32)) * np.cos(2 * np.pi / 2**32 * (bits & 0xFFFFFFFF))
 
 
-def _rows_of_equal_length(embeddings: pa.Array, trees: int) -> Iterator[np.ndarray]:
-    lengths = to_numpy(pc.list_value_length(embeddings))
-    for length in np.unique(lengths).tolist():
-        rows, step = np.flatnonzero(lengths == length), max(1, _PLANE_CELLS // (length * trees))
-        yield from np.split(rows, range(step, len(rows), step))
-
-
-def _directions(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Unit vectors in double precision. They are scaled first, so that no square overflows or vanishes."""
-    values = to_numpy(pc.list_flatten(embeddings)).astype(np.float64).reshape(len(embeddings), -1)
-    values /= np.abs(values).max(axis=1, keepdims=True)
-    return values / np.linalg.norm(values, axis=1, keepdims=True)
-
-
 def _compare(cell: pa.Table, threshold: float) -> pa.Table:
-    """For each vector with a link that no earlier leaf has found, the rows ``n`` at their other ends and its group."""
+    """Per vector, the rows ``n`` at the other ends of links that no clique or earlier leaf has, and its group."""
     cell = cell.sort_by("node").combine_chunks()
-    directions, copies = _directions(cell["embedding"]), to_numpy(cell["copies"])
+    directions, copies = unit_vectors(cell["embedding"]), to_numpy(cell["copies"])
     low, high = (np.flatnonzero(to_numpy(pc.equal(cell["block"], cell[side]))) for side in ("low", "high"))
     close = directions[low] @ directions[high].T >= threshold
     if cell["low"][0] == cell["high"][0]:
@@ -212,7 +241,8 @@ def _compare(cell: pa.Table, threshold: float) -> pa.Table:
     rows, columns = close.any(axis=1), close.any(axis=0)
     low, high, close = low[rows], high[columns], close[rows][:, columns]
     close &= ~_have_met(cell["earlier"].chunk(0).take(low), cell["earlier"].chunk(0).take(high))
-    at_low, at_high = np.nonzero(close)
+    cliques = to_numpy(pc.coalesce(cell["clique"], cell["node"]).combine_chunks().dictionary_encode().indices)
+    at_low, at_high = np.nonzero(close & (cliques[low, None] != cliques[high]))
     one, other = low[at_low], high[at_high]
 
     counts = np.bincount(one, copies[other], len(cell)) + np.bincount(other, copies[one], len(cell))

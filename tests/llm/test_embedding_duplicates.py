@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tallymill.llm import embedding_duplicates
 from tallymill.llm.embedding_duplicates import Forest, descend, link_vectors
 from tests.llm.support import smallest_connected, table, with_clashing_columns
 
@@ -18,17 +19,43 @@ def unit(vectors):
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def all_pairs(vectors):
+    linked = unit(vectors.astype(float)) @ unit(vectors.astype(float)).T >= 0.95
+    firsts = smallest_connected(len(vectors), zip(*np.nonzero(linked)))
+    return [(each, linked[each].sum() - 1, first, first == each) for each, first in enumerate(firsts)]
+
+
 def test_links_and_components_equal_those_of_all_pairs(spark):
     draw = np.random.default_rng(0)
     centres = draw.normal(size=(200, 16))
     near = np.repeat(centres[:30], 3, axis=0) + draw.normal(scale=0.22, size=(90, 16))
     crowd = centres[30] + draw.normal(scale=0.2, size=(160, 16))
     vectors = np.vstack([centres, near, crowd, np.repeat(near[:2], 40, axis=0), 3 * centres[40:45]]).astype(np.float32)
-    linked = unit(vectors.astype(float)) @ unit(vectors.astype(float)).T >= 0.95
-    firsts = smallest_connected(len(vectors), zip(*np.nonzero(linked)))
-
     rows = link_vectors(embeddings(spark, enumerate(vectors)), Forest(recall=0.999999, leaf_size=24)).collect()
-    assert sorted(rows) == [(each, linked[each].sum() - 1, first, first == each) for each, first in enumerate(firsts)]
+    assert sorted(rows) == all_pairs(vectors)
+
+
+def test_crowds_of_near_copies_are_counted_exactly_without_being_paired(spark, monkeypatch):
+    draw = np.random.default_rng(2)
+    centres = unit(draw.normal(size=(12, 16)))
+    crowds = [centres[0] + draw.normal(scale=scale, size=(size, 16)) for scale, size in ((0.02, 700), (0.06, 20))]
+    # The second crowd lies opposite the first, so that even the shallow trees of this test part the two.
+    crowds.append(-centres[0] + draw.normal(scale=0.01, size=(300, 16)))
+    vectors = np.vstack([*crowds, crowds[0][:5], centres]).astype(np.float32)
+
+    deal, dealt = embedding_duplicates._deal_to_cells, Counter()
+
+    def count_and_deal(*arguments):
+        for cells in deal(*arguments):
+            dealt.update((bytes(node), leaf) for node, leaf in cells.select("node", "leaf").collect())
+            yield cells
+
+    monkeypatch.setattr(embedding_duplicates, "_deal_to_cells", count_and_deal)
+    monkeypatch.setattr(Forest, "shape", lambda *_: (6, 2))
+    rows = link_vectors(embeddings(spark, enumerate(vectors)), Forest(spill=0.4, leaf_size=12)).collect()
+    assert sorted(rows) == all_pairs(vectors)
+    # Pairing all blocks would put a vector of the larger crowd into 30 cells or more of each of its leaves.
+    assert dealt.total() < 15 * len(dealt)
 
 
 @pytest.mark.parametrize("n_vectors", [10**4, 10**9])
