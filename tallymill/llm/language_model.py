@@ -6,15 +6,13 @@ power of two of its count. They are learned by expectation-maximisation on held-
 each training document in turn is deleted from the counts and predicted from all the others.
 
 Every n-gram of the corpus is counted, and the counts are never gathered in one place. The texts are cut into
-*chunks*, and the range of n-gram hashes into *shards*. A chunk sends each shard its different n-grams
-with their counts, and gets the totals back in the same order. So a word that is a third of the corpus
-costs one entry per chunk, and a task's memory does not depend on the size of the corpus.
+*chunks*, each of which trades the counts of its different n-grams for their totals through ``count_exchange``.
+So a word that is a third of the corpus costs one entry per chunk, and those entries are added up in a tree.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm import interpolation
+from tallymill.llm import count_exchange, interpolation
 from tallymill.llm.arrays import pack, run_starts, scramble, to_numpy, unpack
 from tallymill.llm.batches import summarize_texts
 from tallymill.llm.tables import store
@@ -33,6 +31,9 @@ from tallymill.session import shuffle_tasks
 CHUNK_BYTES = 4 * 2**20
 TOKENS_PER_SHARD = 2**20
 
+# The chunks that meet in one task. The counts take one level up to 32 GB of text, and two up to 256 TB.
+CHUNKS_PER_TASK = 2**13
+
 # What is added to every count in the unigram baseline.
 BASELINE_SMOOTHING = 0.5
 
@@ -66,18 +67,17 @@ def score_documents(docs: DataFrame, train_on: Column, order: int = 3, chunk_byt
     flagged = docs.select("text", "doc_id", F.coalesce(train_on, F.lit(False)))
     layout = f"ids array<{id_type}>, trained array<boolean>, lengths array<long>, hashes binary, codes binary"
     chunks = summarize_texts(flagged, _encode_chunk, layout, chunk_bytes)
-    chunks = store(chunks.withColumn("chunk", F.monotonically_increasing_id()))
+    chunks = store(chunks.withColumn("sender", F.monotonically_increasing_id()))
 
     all_tokens, documents, tokens = (
         chunks.select(F.inline(F.arrays_zip("trained", "lengths")))
         .agg(F.sum("lengths"), F.count_if("trained"), F.sum(F.when(F.col("trained"), F.col("lengths"))))
         .first()
     )
-    shards = max(shuffle_tasks(docs.sparkSession), (all_tokens or 0) // TOKENS_PER_SHARD)
-    replies = [_count_across_chunks(chunks, length, shards) for length in range(1, order + 1)]
+    replies = list(_count_across_chunks(chunks, order, all_tokens or 0))
     training = _Training(documents, tokens or 0, replies[0].agg(F.sum("n_different")).first()[0] or 0)
 
-    answered = chunks.groupBy("chunk").cogroup(union_all(replies).groupBy("chunk"))
+    answered = chunks.groupBy("sender").cogroup(union_all(replies).groupBy("sender"))
     events = answered.applyInArrow(partial(_held_out_events, training), interpolation.EVENT_COLUMNS)
     weights = interpolation.learn_weights(store(events), order)
     scores = answered.applyInArrow(partial(_score_chunk, training, weights), f"doc_id {id_type}, {_SCORES}")
@@ -124,9 +124,8 @@ class _Chunk:
     def totals(self, replies: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each order, the training count of the n-gram that ends in each token, and its number in the chunk."""
         for length in range(1, pc.max(replies["length"]).as_py() + 1):
-            packets = replies.filter(pc.equal(replies["length"], length)).sort_by("shard")["totals"]
             numbers = np.unique(self.ngrams(length), return_inverse=True)[1]
-            yield np.concatenate([unpack(each) for each in packets.to_pylist()]).view(np.int64)[numbers], numbers
+            yield count_exchange.read_totals(replies.filter(pc.equal(replies["length"], length)))[numbers], numbers
 
     def own_counts(self, numbers: np.ndarray) -> np.ndarray:
         """How often the n-gram that ends in each token occurs in that token's document."""
@@ -142,49 +141,24 @@ class _Chunk:
         return [self.per_token(tokens), *(self.previous(shorter, documents) for shorter in counts[:-1])]
 
 
-def _count_across_chunks(chunks: DataFrame, length: int, shards: int) -> DataFrame:
-    """For each chunk and shard, the training ``totals`` of the chunk's different n-grams, in order of their hashes."""
-    requests = chunks.mapInArrow(partial(_ask, length, shards), "chunk long, shard long, gaps binary, counts binary")
-    replies = requests.groupBy("shard").applyInArrow(_reply, "chunk long, shard long, totals binary, n_different long")
-    return store(replies.withColumn("length", F.lit(length)))
+def _count_across_chunks(chunks: DataFrame, order: int, n_tokens: int) -> Iterator[DataFrame]:
+    """For each ``length`` of n-gram, the replies that hold the training totals of every chunk's different ones."""
+    shards = max(shuffle_tasks(chunks.sparkSession), n_tokens // TOKENS_PER_SHARD)
+    shard_bits, n_chunks = count_exchange.bits_for(min(shards, CHUNKS_PER_TASK)), chunks.count()
+    for length in range(1, order + 1):
+        packets = chunks.mapInArrow(partial(_count_ngrams, length, shard_bits), count_exchange.PACKETS)
+        replies = count_exchange.exchange(packets, n_chunks, shard_bits, CHUNKS_PER_TASK)
+        yield replies.withColumn("length", F.lit(length))
 
 
-def _ask(length: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_ngrams(length: int, shard_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row in (batch[place : place + 1] for batch in batches for place in range(len(batch))):
         chunk = _Chunk(row)
         # The lowest bit says whether the occurrence is in a training document.
         flagged = np.sort(chunk.ngrams(length) | chunk.per_token(chunk.trained))
         firsts = run_starts(flagged >> 1)
         hashes, counts = flagged[firsts] >> 1, np.add.reduceat(flagged & 1, firsts)
-        shard = (hashes // (2**63 // shards + 1)).view(np.int64)
-        cuts = run_starts(shard)
-        parts = [slice(*ends) for ends in pairwise([*cuts, len(hashes)])]
-        gaps = np.diff(hashes, prepend=np.uint64(0))
-        gaps[cuts] = hashes[cuts] % (2**63 // shards + 1)
-        yield pa.record_batch(
-            {
-                "chunk": pa.repeat(row["chunk"][0], len(parts)),
-                "shard": shard[cuts],
-                "gaps": [pack(gaps[part]) for part in parts],
-                "counts": [pack(counts[part]) for part in parts],
-            }
-        )
-
-
-def _reply(requests: pa.Table) -> pa.Table:
-    """Answer all requests to one shard. The first answer also tells how many different n-grams were trained on."""
-    hashes = [np.cumsum(unpack(each)) for each in requests["gaps"].to_pylist()]
-    numbers = np.unique(np.concatenate(hashes), return_inverse=True)[1]
-    totals = np.bincount(numbers, np.concatenate([unpack(each) for each in requests["counts"].to_pylist()]))
-    answers = np.split(totals[numbers], np.cumsum([len(each) for each in hashes[:-1]], dtype=int))
-    return pa.table(
-        {
-            "chunk": requests["chunk"],
-            "shard": requests["shard"],
-            "totals": [pack(each) for each in answers],
-            "n_different": [np.count_nonzero(totals), *[0] * (len(answers) - 1)],
-        }
-    )
+        yield from count_exchange.to_packets(row["sender"][0].as_py(), hashes, counts, shard_bits).to_batches()
 
 
 def _held_out_events(training: _Training, row: pa.Table, replies: pa.Table) -> pa.Table:

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallymill.llm import interpolation
+from tallymill.llm import interpolation, language_model
 from tallymill.llm.arrays import pack, unpack
 from tallymill.llm.language_model import score_documents
 from tests.llm.support import documents, with_clashing_columns, words_of
@@ -90,6 +90,14 @@ def test_scores_equal_a_model_that_learns_from_every_single_event(scored):
     assert [row.score for row in rows] == pytest.approx(plain_scores(training, texts), rel=0.02)
 
 
+def test_counting_through_relays_changes_no_score(spark, scored, monkeypatch):
+    training, texts, rows = scored
+    monkeypatch.setattr(language_model, "CHUNKS_PER_TASK", 4)
+    relayed = score_documents(documents(spark, texts), F.col("doc_id") < len(training), chunk_bytes=3000)
+    for row, expected in zip(sorted(relayed.collect()), rows, strict=True):
+        assert row[:5] == expected[:5] and row[5:] == pytest.approx(expected[5:], rel=1e-9)
+
+
 def test_word_order_matters_in_held_out_text(scored):
     fresh, shuffled = scored[2][-5:-3]
     assert fresh.base_score == pytest.approx(shuffled.base_score)
