@@ -7,33 +7,41 @@ from tallymill.operators.merging import union_all
 
 
 def star_audit(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """The ``violations`` of each ``check_name``: null, unknown and repeated keys, undated and copied lines."""
-    copies = fact.groupBy(*fact.columns).agg(F.count("*").alias("copies"))
-    line_checks = _totals(
-        copies,
-        null_order_date=F.when(F.isnull("order_date"), F.col("copies")),
-        repeated_line=F.col("copies") - 1,
+    """The ``violations`` of each ``check_name``: null, unknown and repeated keys, undated and copied lines.
+
+    The facts are scanned once. Their uses of a key are counted together with its listings, which takes no join.
+    """
+    dimensions = {"customer_key": customers, "product_key": products}
+    lines = fact.groupBy(*fact.columns).agg(F.count("*").alias("lines"))
+    uses = lines.select(
+        F.explode(F.array(*map(_named_key, dimensions))).alias("key"),
+        "lines",
+        F.when(F.isnull("order_date"), F.col("lines")).alias("null_order_date"),
+        (F.col("lines") - 1).alias("repeated_line"),
     )
-    return union_all(
-        [_key_checks(fact, customers, "customer_key"), _key_checks(fact, products, "product_key"), line_checks]
+    listed = [rows.select(_named_key(name), F.lit(1).alias("listings")) for name, rows in dimensions.items()]
+    line_checks = ["null_order_date", "repeated_line"]
+    keys = (
+        union_all([uses, *listed], pad=True)
+        .groupBy("key.name", "key.value")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("lines", "listings", *line_checks)))
     )
 
+    # Every line is there once for each dimension, so its own faults are counted on one side only.
+    checks = _key_checks("customer_key") | _key_checks("product_key")
+    checks |= {name: F.when(F.col("name") == "customer_key", F.col(name)) for name in line_checks}
+    sums = keys.agg(*(F.zeroifnull(F.sum(count)).alias(name) for name, count in checks.items()))
+    return sums.unpivot([], list(checks), "check_name", "violations")
 
-def _key_checks(fact: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """Counting both tables' uses of each key together takes one pre-aggregated shuffle and no join."""
-    uses = fact.select(key, F.lit(True).alias("is_line")).union(dimension.select(key, F.lit(False)))
-    keys = uses.groupBy(key).agg(
-        F.count_if("is_line").alias("lines"), F.count_if(~F.col("is_line")).alias("listings")
-    )
-    lines, listings = F.col("lines"), F.col("listings")
-    checks = {
-        f"null_{key}": F.when(F.isnull(key), lines),
-        f"unknown_{key}": F.when(F.isnotnull(key) & (listings == 0), lines),
-        f"repeated_{key}": F.when(listings > 1, listings - 1),
-    }
-    return _totals(keys, **checks)
 
+def _named_key(name: str) -> Column:
+    return F.struct(F.lit(name).alias("name"), F.col(name).alias("value")).alias("key")
 
-def _totals(rows: DataFrame, **checks: Column) -> DataFrame:
-    sums = rows.agg(*(F.zeroifnull(F.sum(count)).alias(name) for name, count in checks.items()))
-    return sums.unpivot([], list(checks), "check_name", "violations")
+
+def _key_checks(name: str) -> dict[str, Column]:
+    is_own, lines, listings = F.col("name") == name, F.col("lines"), F.col("listings")
+    return {
+        f"null_{name}": F.when(is_own & F.isnull("value"), lines),
+        f"unknown_{name}": F.when(is_own & F.isnotnull("value") & (listings == 0), lines),
+        f"repeated_{name}": F.when(is_own & (listings > 1), listings - 1),
+    }

@@ -62,6 +62,10 @@ def test_a_csv_line_is_cut_up_once(spark):
     assert plan.count("regexp_extract_all") == 3 and "Exchange" not in plan
 
 
+def test_the_audit_scans_each_table_once(spark):
+    assert final_plan(sales.star_audit(spark, sample_dir("sf0.001"))).count("ReadSchema") == 3
+
+
 def test_top_k_per_group_discards_rows_before_its_shuffle(spark):
     assert re.search("WindowGroupLimit.*Partial", final_plan(layoffs.top_per_year(spark, sample_dir("sf0.001"))))
 
