@@ -66,7 +66,9 @@ def related_titles(titles: DataFrame, k: int = 5) -> DataFrame:
     )
     both_ways = scored.selectExpr("stack(2, a, b, b, a) AS (show_id, related_show_id)", "score", "reason")
     best = top_k_per_group(both_ways, ["show_id"], [F.desc("score"), "related_show_id"], k, "related_rank")
-    return best.select("show_id", "related_rank", "related_show_id", "score", F.col("reason").alias("shared_trait"))
+    names = traits.select(F.xxhash64("trait").alias("reason"), F.col("trait").alias("shared_trait"))
+    named = skew_safe_join(best, names.distinct(), ["reason"], "left", probe=names)
+    return named.select("show_id", "related_rank", "related_show_id", "score", "shared_trait")
 
 
 def _weigh(traits: DataFrame) -> DataFrame:
@@ -78,15 +80,19 @@ def _weigh(traits: DataFrame) -> DataFrame:
 
 
 def _vectors(traits: DataFrame) -> DataFrame:
-    """Per title its ``norm``, its ``signatures``, and the ``evidence`` of its shareable traits, strongest first."""
+    """Per title its ``norm``, its ``signatures``, and the ``evidence`` of its shareable traits, strongest first.
+
+    The evidence travels with every candidate pair, so it is keyed by 64-bit hashes of the traits.
+    """
     listed = F.sort_array(F.collect_list(F.struct("evidence", "trait", "holders")), asc=False)
     lists = traits.groupBy("show_id").agg(listed.alias("traits"))
     lists = lists.withColumn("shareable", F.filter("traits", lambda each: each["holders"] > 1))
+    hashes = F.transform("shareable.trait", lambda trait: F.xxhash64(trait))
     return materialize(
         lists.select(
             "show_id",
             F.sqrt(F.aggregate("traits.evidence", F.lit(0.0), lambda total, each: total + each)).alias("norm"),
-            F.map_from_arrays("shareable.trait", "shareable.evidence").alias("evidence"),
+            F.map_from_arrays(hashes, "shareable.evidence").alias("evidence"),
             F.array(*map(_signature, range(SIGNATURES))).alias("signatures"),
         )
     )
