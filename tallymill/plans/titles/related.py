@@ -4,9 +4,11 @@ A title's *traits* are its directors, actors, genres and the words of its descri
 how telling each is: a trait on ``n`` of ``N`` titles weighs ``ln(1 + N / n)``, times the weight of its kind.
 Two titles are as related as the cosine of their weighted traits, so all shared evidence adds up.
 
-The titles that share a popular genre or star are never all paired, and none of them is left out. The holders
-of every trait are lined up by a weighted MinHash signature of their other traits, which puts alike titles
-side by side, and each is scored against its neighbours in every line that it stands in.
+The search is exact, and takes two passes. In the first, the holders of every trait are lined up by a weighted
+MinHash signature, which puts alike titles side by side. A title's scores against its neighbours set a *bar* that
+its best matches must reach. The second pass scores every pair that could reach it: two titles score at most the
+product of what is left of their unit vectors from their rarest common trait on. So the holders of a popular genre
+or star are only paired where that can matter, and a poor first pass costs time but never changes a result.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +28,12 @@ SIGNATURE_LENGTH = 4
 # The holders of a trait form several lines if one would be longer than this.
 LONGEST_LINE = 100_000
 
+# The holders of a trait are filed on this many levels by what is left of them, so that a search skips the low ones.
+LEVELS = 16
+
+# Bars are lowered by this much, so that rounding cannot lose a tie.
+_TOLERANCE = 1e-9
+
 
 def title_traits(titles: DataFrame) -> DataFrame:
     """Each ``show_id`` with every different ``trait`` and its ``kind``. Of several listings, the fullest counts."""
@@ -49,23 +57,17 @@ def title_traits(titles: DataFrame) -> DataFrame:
 def related_titles(titles: DataFrame, k: int = 5) -> DataFrame:
     """For each title up to ``k`` others by ``related_rank``, with the ``score`` and the strongest ``shared_trait``.
 
-    Scores are exact. The search is complete for people and genres on up to ``k + 1`` titles, and otherwise
-    the likelier to find a pair the more it has in common.
+    They are the best of all titles that share a trait with it. Of equal scores, the smaller id comes first.
     """
     traits = _weigh(materialize(title_traits(titles)))
     vectors = _vectors(traits)
-    pairs = loaded = materialize(_neighbours(traits, vectors, k))
-    for side in "ab":
-        vector = vectors.select("show_id", "norm", "evidence").toDF(side, f"norm_{side}", f"evidence_{side}")
-        loaded = skew_safe_join(loaded, vector, [side], probe=pairs)
+    nearby = _score(_neighbours(traits, vectors, k), vectors).selectExpr("stack(2, a, b) AS show_id", "score")
+    ranked = top_k_per_group(nearby, ["show_id"], [F.desc("score")], k, "place")
+    bars = ranked.filter(F.col("place") == k).select("show_id", (F.col("score") - _TOLERANCE).alias("bar"))
 
-    common = F.array_intersect(F.map_keys("evidence_a"), F.map_keys("evidence_b"))
-    product = F.aggregate("common", F.lit(0.0), lambda total, trait: total + F.col("evidence_a")[trait])
-    scored = loaded.withColumn("common", common).select(
-        "a", "b", (product / (F.col("norm_a") * F.col("norm_b"))).alias("score"), F.get("common", 0).alias("reason")
-    )
-    both_ways = scored.selectExpr("stack(2, a, b, b, a) AS (show_id, related_show_id)", "score", "reason")
-    best = top_k_per_group(both_ways, ["show_id"], [F.desc("score"), "related_show_id"], k, "related_rank")
+    scored = _score(_contenders(traits, vectors, bars, k), vectors)
+    scored = scored.withColumnsRenamed({"a": "show_id", "b": "related_show_id"})
+    best = top_k_per_group(scored, ["show_id"], [F.desc("score"), "related_show_id"], k, "related_rank")
     names = traits.select(F.xxhash64("trait").alias("reason"), F.col("trait").alias("shared_trait"))
     named = skew_safe_join(best, names.distinct(), ["reason"], "left", probe=names)
     return named.select("show_id", "related_rank", "related_show_id", "score", "shared_trait")
@@ -98,6 +100,21 @@ def _vectors(traits: DataFrame) -> DataFrame:
     )
 
 
+def _score(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Each pair ``a`` and ``b`` with its ``score``, and as its ``reason`` the hash of its strongest common trait."""
+    pairs = materialize(pairs)
+    loaded = fill_cores(pairs)
+    for side in "ab":
+        vector = vectors.select("show_id", "norm", "evidence").toDF(side, f"norm_{side}", f"evidence_{side}")
+        loaded = skew_safe_join(loaded, vector, [side], probe=pairs)
+
+    common = F.array_intersect(F.map_keys("evidence_a"), F.map_keys("evidence_b"))
+    product = F.aggregate("common", F.lit(0.0), lambda total, trait: total + F.col("evidence_a")[trait])
+    return loaded.withColumn("common", common).select(
+        "a", "b", (product / (F.col("norm_a") * F.col("norm_b"))).alias("score"), F.get("common", 0).alias("reason")
+    )
+
+
 def _signature(seed: int) -> Column:
     """The best times of a race in which strong traits are fast, and each has the same time in every title."""
 
@@ -122,3 +139,33 @@ def _neighbours(traits: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
         .select(F.least("show_id", "other").alias("a"), F.greatest("show_id", "other").alias("b"))
         .distinct()
     )
+
+
+def _contenders(traits: DataFrame, vectors: DataFrame, bars: DataFrame, k: int) -> DataFrame:
+    """Each title ``a`` with every ``b`` that could be among its best ``k``. Without a bar, any score could.
+
+    Titles with the same shareable traits rank in one order for everyone, by norm and id. Past the first
+    ``k + 1`` of them, one always has ``k`` others ahead of it, so it gets suggestions but cannot be one.
+    """
+    alike = vectors.select("show_id", "norm", F.map_keys("evidence").alias("shareable"))
+    leading = top_k_per_group(alike, ["shareable"], ["norm", "show_id"], k + 1, "place").select("show_id", "place")
+    standing = vectors.select("show_id", "norm").join(bars, "show_id", "left").join(leading, "show_id", "left")
+    commonest_first = Window.partitionBy("show_id").orderBy(F.desc("holders"), "trait")
+    entries = materialize(
+        traits.filter(F.col("holders") > 1)
+        .join(standing, "show_id")
+        .withColumn("rest", F.sqrt(F.sum("evidence").over(commonest_first)) / F.col("norm"))
+        .select("show_id", F.xxhash64("trait").alias("trait"), "rest", F.zeroifnull("bar").alias("bar"), "place")
+    )
+
+    def level(rest: str) -> Column:
+        return F.floor(F.col(rest) * LEVELS)
+
+    offers = entries.dropna(subset="place").select(F.col("show_id").alias("b"), "trait", "rest")
+    searches = (
+        fill_cores(entries.filter(F.col("rest") >= F.col("bar")))
+        .select(F.col("show_id").alias("a"), "trait", (F.col("bar") / F.col("rest")).alias("needed"))
+        .withColumn("level", F.explode(F.sequence(level("needed"), F.lit(LEVELS))))
+    )
+    met = skew_safe_join(searches, offers.withColumn("level", level("rest")), ["trait", "level"])
+    return met.filter((F.col("rest") >= F.col("needed")) & (F.col("a") != F.col("b"))).select("a", "b").distinct()

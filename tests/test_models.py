@@ -216,6 +216,35 @@ def test_related_titles_are_scored_by_the_cosine_of_all_their_traits(spark, awkw
     assert sum(map(sum, found.values())) > 0.97 * sum(map(sum, best))
 
 
+def test_related_titles_are_the_best_of_all_pairs_when_every_trait_is_popular(spark):
+    draw = random.Random(0)
+
+    def some(kind, count, among):
+        return ", ".join(f"{kind}{number}" for number in draw.sample(range(among), count))
+
+    rows = [
+        {"director": some("d", 1, 5), "casts": some("a", number % 4, 9), "description": some("w", 4, 20)}
+        for number in range(250)
+    ]
+    rows += [rows[0]] * 20 + [{"description": "w1"}] * 10 + [{"description": "pair"}] * 2 + [{"description": "alone"}]
+    titles = frame(spark, "titles", [{"show_id": f"{number:03}", **row} for number, row in enumerate(rows)])
+    traits = related.title_traits(titles).collect()
+    holders = Counter(row.trait for row in traits)
+    vectors = np.zeros((len(rows), len(holders)))
+    for show, trait, kind in traits:
+        weight = related.KIND_WEIGHTS[kind] * math.log1p(len(rows) / holders[trait])
+        vectors[int(show), list(holders).index(trait)] = weight
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = (vectors @ vectors.T - np.eye(len(rows))).round(12)
+    expected = {
+        (f"{one:03}", rank, f"{other:03}")
+        for one, scores in enumerate(cosines)
+        for rank, other in enumerate(np.argsort(-scores, stable=True)[:5], 1)
+        if scores[other] > 0
+    }
+    assert {row[:3] for row in related.related_titles(titles).collect()} == expected
+
+
 def test_a_twin_outranks_many_partial_matches(spark):
     # All people here are made up for the test.
     twin = {"director": "Ida Marsh", "casts": "Bo Lind", "listed_in": "Westerns"}
