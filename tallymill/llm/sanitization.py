@@ -6,7 +6,7 @@ identifier is a protected *entity*, and the corpus itself tells how much each *t
     disclosure = PMI(entity, term) / IC(entity) = 1 - log P(entity | term) / log P(entity)
 
 ``P(entity)`` is the share of rows that hold the entity, and ``P(entity | term)`` the share of the rows with the
-term in which it stands near the entity. At a disclosure of 1, the term says as much as the entity itself.
+term that also hold the entity, however far apart. At a disclosure of 1, the term says as much as the entity itself.
 
 All counts cover every row and stay in tables. Only rows that hold a disclosing term are ever shuffled.
 """
@@ -49,8 +49,8 @@ _NO_TERM = hash_strings(pa.array([""])).view(np.int64)[0]
 class Policy:
     """A term is generalised from a disclosure of ``generalize_at`` on, and removed from ``remove_at`` on.
 
-    A term is a word in lower case without the punctuation around it. It must stand within ``window`` words
-    of the entity in at least ``min_texts`` different texts. To be hidden even in texts without the entity, it
+    A term is a word in lower case without the punctuation around it. It must occur together with
+    the entity in at least ``min_texts`` different texts. To be hidden even in texts without the entity, it
     needs ``min_independent`` of them that are not near copies of each other. It is generalised to its entry
     in ``broader`` if it has one, and otherwise to ``[NAME]``, ``[NUMBER]`` or ``[WORD]``.
 
@@ -59,7 +59,6 @@ class Policy:
 
     generalize_at: float = 0.9
     remove_at: float = 0.99
-    window: int = 6
     min_texts: int = 2
     min_independent: float = 3
     broader: Mapping[str, str] = field(default_factory=dict)
@@ -86,10 +85,12 @@ def redact(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 def _annotate(docs: DataFrame, policy: Policy) -> DataFrame:
     texts = docs.select("text")
-    layout = "array<struct<entity string, family long, terms array<long>>>"
+    layout = "array<struct<entities array<string>, family long, terms array<long>>>"
     found = map_texts(partial(_find_mentions, policy), layout, "text")
-    mentions = store(texts.select(text_digest().alias("key"), F.inline(found)))
-    to_hide = _terms_to_hide(texts, mentions, _disclosures(texts, mentions, policy), policy)
+    carriers = store(texts.select(text_digest().alias("key"), F.inline(found)))
+    mentions = carriers.select("key", "family", F.explode("entities").alias("entity"))
+    mentions = store(mentions.groupBy(*mentions.columns).agg(F.count("*").alias("n_rows")))
+    to_hide = _terms_to_hide(texts, mentions, _disclosures(texts, carriers, mentions, policy), policy)
 
     layout = "spans array<struct<kind string, start int, end int>>, rewritten string"
     found = map_texts(partial(_sanitize_texts, policy), layout, "row.text", "terms")
@@ -97,20 +98,16 @@ def _annotate(docs: DataFrame, policy: Policy) -> DataFrame:
     return rows.withColumn("sanitized", F.coalesce("found.rewritten", "row.text"))
 
 
-def _disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
+def _disclosures(texts: DataFrame, carriers: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
     """Each ``entity`` and ``term`` whose ``disclosure`` is high enough, and the ``independent`` texts that show it.
 
     Near copies mostly share their ``family``, so the effective number of families counts them about once.
     """
-    per_text = mentions.select("entity", "family", "key", F.explode("terms").alias("term"))
-    per_family = (
-        per_text.groupBy(*per_text.columns)
-        .count()
-        .groupBy("entity", "term", "family")
-        .agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_texts"))
-    )
-    pairs = store(
-        per_family.groupBy("entity", "term")
+    pairs = (
+        _pair_up(texts, carriers, _recurring(mentions, texts.count(), policy))
+        .groupBy("entity", "information", "term", "with_term", "family")
+        .agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_texts"))
+        .groupBy("entity", "information", "term", "with_term")
         .agg(
             F.sum("n_rows").alias("together"),
             F.sum("n_texts").alias("n_texts"),
@@ -118,15 +115,38 @@ def _disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataF
         )
         .filter(F.col("n_texts") >= policy.min_texts)
     )
-    counts = texts.mapInArrow(partial(_count_holders, _term_filter(pairs)), "term long, n long")
+    disclosure = 1 - F.log(F.col("with_term") / F.col("together")) / F.col("information")
+    rated = pairs.select("entity", "term", "independent", disclosure.alias("disclosure"))
+    return store(rated.filter(F.col("disclosure") >= policy.generalize_at))
+
+
+def _recurring(mentions: DataFrame, n_rows: int, policy: Policy) -> DataFrame:
+    """The mentions of entities that are in enough different texts, with each one's ``information`` and ``reach``.
+
+    A term in more than ``reach`` rows discloses too little, even if it is in every row that has the entity.
+    """
+    information = math.log(max(n_rows, 1)) - F.log("with_entity")
+    reach = F.ceil(F.col("with_entity") * F.exp((1 - policy.generalize_at) * information))
+    entities = (
+        mentions.groupBy("entity")
+        .agg(F.sum("n_rows").alias("with_entity"), F.count("*").alias("n_texts"))
+        .filter((F.col("n_texts") >= policy.min_texts) & (information > 1e-12))
+        .select("entity", information.alias("information"), reach.alias("reach"))
+    )
+    return store(skew_safe_join(mentions, entities, ["entity"]))
+
+
+def _pair_up(texts: DataFrame, carriers: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Each mention beside every ``term`` of its text whose number of rows, ``with_term``, is within its reach."""
+    widest = mentions.groupBy("key").agg(F.max("reach").alias("reach"))
+    listed = carriers.select("key", "terms").dropDuplicates(["key"]).join(widest, "key")
+    held = store(listed.select("key", "reach", F.explode("terms").alias("term")))
+    counts = texts.mapInArrow(partial(_count_holders, _term_filter(held)), "term long, n long")
     with_term = store(counts.groupBy("term").agg(F.sum("n").alias("with_term")))
-    with_entity = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"))
 
-    information = math.log(max(texts.count(), 1)) - F.log("with_entity")
-    disclosure = 1 - F.try_divide(F.log(F.col("with_term") / F.col("together")), information)
-    counted = skew_safe_join(skew_safe_join(pairs, with_term, ["term"]), with_entity, ["entity"], probe=pairs)
-    rated = counted.filter(information > 1e-12).select("entity", "term", "independent", disclosure.alias("disclosure"))
-    return store(rated.filter(F.col("disclosure") >= policy.generalize_at))
+    in_reach = F.col("with_term") <= F.col("reach")
+    rare = skew_safe_join(held, with_term, ["term"]).filter(in_reach).drop("reach")
+    return rare.join(mentions, "key").filter(in_reach)
 
 
 def _terms_to_hide(texts: DataFrame, mentions: DataFrame, disclosures: DataFrame, policy: Policy) -> DataFrame:
@@ -134,7 +154,7 @@ def _terms_to_hide(texts: DataFrame, mentions: DataFrame, disclosures: DataFrame
     suspects = map_texts(partial(_list_suspects, _term_filter(disclosures)), "array<long>", "text")
     held = store(texts.select(text_digest().alias("key"), F.explode(suspects).alias("term")).distinct())
 
-    named = mentions.select("key", "entity", F.lit(True).alias("is_named")).distinct()
+    named = mentions.select("key", "entity", F.lit(True).alias("is_named"))
     return store(
         skew_safe_join(held, disclosures, ["term"])
         .join(named, ["key", "entity"], "left")
@@ -197,26 +217,22 @@ def _term_sequences(texts: pa.Array) -> list[np.ndarray]:
 
 
 def _find_mentions(policy: Policy, texts: pa.Array) -> list[list[tuple]]:
-    """For each text its entities, each with the text's family and the terms that stand near it."""
+    """For each text one entry of its entities, its family and all its different terms; none if it has no entity."""
     found = [(text, find_identifiers(text, policy.names)) for text in texts.to_pylist()]
     sequences = iter(_term_sequences(texts.filter([bool(spans) for _, spans in found])))
-    return [_mentions(text, spans, next(sequences), policy.window) if spans else [] for text, spans in found]
+    return [[_mentions(text, spans, next(sequences))] if spans else [] for text, spans in found]
 
 
-def _mentions(text: str, identifiers: Sequence[Span], terms: np.ndarray, window: int) -> list[tuple]:
+def _mentions(text: str, identifiers: Sequence[Span], terms: np.ndarray) -> tuple:
     """The family is a MinHash of the text's pairs of terms. Words that are part of an identifier are not terms."""
     family = int(scramble(scramble(np.roll(terms, 1)) + terms.view(np.uint64)).view(np.int64).min())
     starts = [word.start() for word in re.finditer(WORD_PATTERN, text)]
-    covered = [slice(bisect_right(starts, span.start) - 1, bisect_left(starts, span.end)) for span in identifiers]
-    for words in covered:
-        terms[words] = _NO_TERM
-
-    near: dict[str, set[int]] = {}
-    for span, words in zip(identifiers, covered):
+    entities = set()
+    for span in identifiers:
+        terms[bisect_right(starts, span.start) - 1 : bisect_left(starts, span.end)] = _NO_TERM
         value = text[span.start : span.end]
-        entity = f"{span.kind} {digits_of(value) if span.kind in ('card', 'phone') else value.lower()}"
-        near.setdefault(entity, set()).update(terms[max(0, words.start - window) : words.stop + window].tolist())
-    return [(entity, family, sorted(found - {_NO_TERM})) for entity, found in near.items()]
+        entities.add(f"{span.kind} {digits_of(value) if span.kind in ('card', 'phone') else value.lower()}")
+    return sorted(entities), family, np.unique(terms[terms != _NO_TERM]).tolist()
 
 
 def _sanitize_texts(policy: Policy, texts: pa.Array, to_hide: pa.Array) -> list[tuple]:

@@ -103,3 +103,12 @@ def test_the_job_lists_spans_in_code_points(spark, tmp_path):
     listed = "email:2:14,ip:2:9"
     digest = hashlib.sha256(listed.encode()).hexdigest()
     assert queries.personal_data(spark, str(tmp_path)).collect() == [(0, 1, 1, 0, 0, digest, listed)]
+
+
+@pytest.mark.parametrize("n_beside", [0, 3])
+def test_a_surname_discloses_an_address_from_anywhere_in_the_text(spark, n_beside):
+    letters = [f"Dear {filler(seed)} Quillon q@example.org" for seed in range(n_beside)]
+    letters += [f"Dear Quillon {filler(seed)} q@example.org" for seed in range(n_beside, 8)]
+    texts = ["Ask Quillon", *letters, letters[0], *(f"Dear {filler(seed)}" for seed in range(10, 200))]
+    redacted = [row.text for row in sorted(sanitization.redact(documents(spark, texts)).collect())]
+    assert redacted == [text.replace("Quillon", "[NAME]").replace("q@example.org", "[EMAIL]") for text in texts]
