@@ -69,11 +69,11 @@ def score(docs: DataFrame, lexicon: Lexicon = Lexicon(), threshold: float = DEFA
     return docs.withColumns({"score": result["score"], "predicted": predicted, "n_clauses": result["n_clauses"]})
 
 
-def learn_lexicon(docs: DataFrame, labels: DataFrame, max_labels: int = 50_000, max_terms: int = 20_000) -> Lexicon:
+def learn_lexicon(docs: DataFrame, labels: DataFrame, max_labels: int = 50_000) -> Lexicon:
     """Find further insults, and weigh them and the listed ones, by ``labels`` of ``doc_id`` and ``toxic``.
 
     The fit uses the whole texts of at most ``max_labels`` documents, chosen by a hash of their ids, and
-    tries the ``max_terms`` terms that lean most clearly to toxic ones. A term that only accompanies real
+    tries every term that leans clearly to the toxic ones among them. A term that only accompanies real
     insults, as the words of a much copied text do, is explained away by them and ends without weight.
 
     Null labels are ignored, and a document is toxic if any of its labels says so. Unless there are
@@ -87,7 +87,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_labels: int = 50_000,
     if n_toxic in (0, n_examples):
         return Lexicon()
 
-    terms = sorted({*_LISTED_TERMS, *_leaning_terms(examples.drop("doc_id"), n_toxic / n_examples, max_terms)})
+    terms = sorted({*_LISTED_TERMS, *_leaning_terms(examples.drop("doc_id"), n_toxic / n_examples)})
     matched = _match_examples(examples, terms).toArrow().sort_by("doc_id")
     text = to_numpy(pc.list_parent_indices(matched["terms"]))
     term, amount = (to_numpy(pc.list_flatten(matched[name])) for name in ("terms", "amounts"))
@@ -166,7 +166,7 @@ class _Matcher:
         return words.owners[read[hit]], clauses[read[hit]], candidates[form, hit], factors[hit]
 
 
-def _leaning_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> list[str]:
+def _leaning_terms(examples: DataFrame, toxic_share: float) -> list[str]:
     counts = summarize_texts(examples, _count_holders, "term string, toxic long, clean long", 4 * 2**20)
     toxic, clean = F.col("toxic"), F.col("clean")
     share = toxic / (toxic + clean)
@@ -176,7 +176,7 @@ def _leaning_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> l
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .filter((toxic > 1) & (share > math.sqrt(toxic_share)) & (evidence >= MIN_EVIDENCE))
     )
-    return [row["term"] for row in leaning.orderBy(evidence.desc(), "term").limit(max_terms).collect()]
+    return [row["term"] for row in leaning.select("term").collect()]
 
 
 def _count_holders(texts: pa.Array, is_toxic: pa.Array) -> Iterator[dict]:

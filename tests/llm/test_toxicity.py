@@ -1,6 +1,7 @@
 """The abuse grammar on hand-weighed clauses, and the learned lexicon on held-out labels."""
 
 import math
+from itertools import product
 
 import numpy as np
 import pytest
@@ -73,6 +74,16 @@ def test_insults_are_learned_by_stem_and_bystanders_are_not(spark):
     assert [row.predicted for row in toxicity.score(probes, lexicon).collect()] == [1, 0, 0, 1]
 
 
+def test_a_long_copied_text_does_not_crowd_out_a_rarer_insult(spark):
+    # "zorb" is a made-up insult. The copied text's 4,096 made-up words and their stems are 24,576 terms.
+    copied = " ".join("".join(letters) + "ling" for letters in product("bcdfghjk", repeat=4)) + ". You idiot"
+    texts = [copied] * 8 + [f"case {number} zorb" for number in range(6)] + [f"case {number}" for number in range(100)]
+    labels = table(spark, "labels", [{"doc_id": number, "toxic": int(number < 14)} for number in range(len(texts))])
+    lexicon = toxicity.learn_lexicon(documents(spark, texts), labels)
+    probes = documents(spark, ["a zorb", "a bcdfling"])
+    assert [row.predicted for row in toxicity.score(probes, lexicon).collect()] == [1, 0]
+
+
 def test_labels_of_one_kind_teach_nothing(spark):
     labels = table(spark, "labels", [{"doc_id": 0, "toxic": 1}])
     assert toxicity.learn_lexicon(documents(spark, [None]), labels) == toxicity.Lexicon()
