@@ -40,7 +40,7 @@ PRIOR_STRENGTH = 0.1
 REGION_ODDS = {"article": 4.0, "hinted": 2.0, "page": 0.0, "layout": -7.0, "furniture": -10.0}
 BESIDE_ARTICLE_ODDS = -5.0
 
-# The most that the look of a text adds, and the least that unlinked text has in the page's main region.
+# The most that the look of a text adds, and the least that text has in the main region, unless it is a link or insert.
 MAX_TEXT_ODDS = 4.0
 MIN_ODDS = {"article": 2.5, "hinted": 1.0}
 
@@ -54,6 +54,9 @@ _PRECISION = 100
 _PARAGRAPHS = {"p", "blockquote", "pre"}
 _NOTICE = re.compile(r"©|all rights reserved|we use cookies|uses cookies|privacy policy|^advertisement$|^sponsored")
 
+# The notices that a site inserts into an article. Others, such as a copyright line, may be the article's own.
+_INSERT = re.compile(r"we use cookies|uses cookies|^advertisement$|^sponsored")
+
 
 def train_classifier(pages: DataFrame, sample_pages: int = 10_000) -> np.ndarray:
     """The weights of a logistic regression on the blocks that markup marks as article or as boilerplate.
@@ -118,7 +121,8 @@ def _log_odds(block: Block, weights: Sequence[float], main_region: str) -> float
     region = block.place.region
     if region == main_region:
         is_link = block.link_share > 0.75 and block.place.tag not in HEADINGS | _PARAGRAPHS
-        return look if is_link else max(look + REGION_ODDS[region], MIN_ODDS[region])
+        is_insert = len(block.text) < 300 and block.place.tag not in HEADINGS and _INSERT.search(block.text.lower())
+        return look if is_link or is_insert else max(look + REGION_ODDS[region], MIN_ODDS[region])
     is_beside_article = main_region == "article" and region in ("page", "hinted")
     return look + REGION_ODDS[region] + is_beside_article * BESIDE_ARTICLE_ODDS
 

@@ -57,6 +57,15 @@ def test_hand_made_pages_with_prior_and_learned_weights(page, learned):
     assert html_extraction.main_text(page, learned) == PAGES[page]
 
 
+def test_the_cut_decides_notices_inside_the_main_region():
+    def around(block):
+        return html_extraction.main_text(f"<main><p>{FIRST}</p>{block}<p>{SECOND}</p></main>")
+
+    assert around("<p>Advertisement</p>") == around("<div>We use cookies to improve this site.</div>") == BOTH
+    news = "The ferry firm uses cookies to count its passengers."
+    assert around(f"<p>{news}</p>") == f"{FIRST} {news} {SECOND}"
+
+
 def test_neighbours_decide_a_doubtful_block():
     assert html_extraction.main_text("<p>Oh</p>") == ""
     stray = "<li>Free delivery on all orders this week."
