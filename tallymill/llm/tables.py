@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.merging import split_by_bloom_filter
 from tallymill.operators.skew import fits_broadcast, skew_safe_join
-from tallymill.sources.scratch import materialize
+from tallymill.sources.scratch import store as store
 from tallymill.sources.tables import table_path
 
 SCHEMAS = {
@@ -15,28 +15,12 @@ SCHEMAS = {
     "pages": "page_id long, url string, html string",
 }
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table with the columns of ``SCHEMAS`` and whatever others it has."""
     return spark.read.parquet(table_path(data_dir, table))
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared scratch folder, and let Spark release the shuffle files that led to them.
-
-    The stored table outlives any executor, so those files are never needed again.
-    """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
-        return materialize(rows)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
-
-
 def text_digest(text: str = "text") -> Column:
     """Sixteen bytes that stand for a text in joins. Null counts as the empty text."""
     return F.unhex(F.substring(F.sha2(F.coalesce(text, F.lit("")), 256), 1, 32))

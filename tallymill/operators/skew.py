@@ -1,5 +1,6 @@
 """Joins and aggregations that stay parallel when a single key holds much of a table."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,9 @@ RANGE_CHUNK = 10_000
 # Less input than this is not worth a task of its own.
 MIN_BYTES_PER_TASK = 64 * 1024
 
+# A step that holds its rows in memory gets a task for about this many bytes of them.
+HELD_BYTES_PER_TASK = 128 * 1024 * 1024
+
 
 def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """A condition that holds for the keys that would fill over half a task alone; None without any.
@@ -51,6 +55,22 @@ def fill_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 and size < cores * spark._jconf.filesMaxPartitionBytes() else rows
 
 
+def tasks_for(rows: DataFrame, growth: int) -> int:
+    """The number of tasks for a step that holds ``growth`` times the size of the tables behind ``rows`` in memory.
+
+    Spark sizes a shuffle by a fixed setting, and merges its tasks by the compressed bytes that they read, however
+    much those expand. The tables' own sizes are used because the estimate for a join is the product of its sides.
+    """
+    spark = rows.sparkSession
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size())]
+    known = [size for size in sizes if size < spark._jconf.defaultSizeInBytes()]
+    least = shuffle_tasks(spark)
+    if len(known) == len(sizes):
+        least = min(least, spark.sparkContext.defaultParallelism)
+    return max(least, math.ceil(sum(known) * growth / HELD_BYTES_PER_TASK))
+
+
 def skew_safe_join(
     rows: DataFrame,
     lookup: DataFrame,

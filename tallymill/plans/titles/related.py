@@ -4,34 +4,46 @@ A title's *traits* are its directors, actors, genres and the words of its descri
 how telling each is: a trait on ``n`` of ``N`` titles weighs ``ln(1 + N / n)``, times the weight of its kind.
 Two titles are as related as the cosine of their weighted traits, so all shared evidence adds up.
 
-The search is exact, and takes two passes. In the first, the holders of every trait are lined up by a weighted
-MinHash signature, which puts alike titles side by side. A title's scores against its neighbours set a *bar* that
-its best matches must reach. The second pass scores every pair that could reach it: two titles score at most the
-product of what is left of their unit vectors from their rarest common trait on. So the holders of a popular genre
-or star are only paired where that can matter, and a poor first pass costs time but never changes a result.
+The search is exact. Two titles meet under their strongest common trait and are scored on the spot, so that only
+each title's best matches are ever stored. The holders of a rare trait all meet. Under a popular trait, a title's
+matches so far set a *bar*, and it only meets the holders that could reach it: two titles share no more than the
+*rest* of either, which is its evidence from that trait on. Those holders come in growing waves, drawn at random.
+Each wave raises the bar, and only a few holders of the next can be expected to beat the best of such a sample.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.lists import distinct_entries
-from tallymill.operators.ranking import top_k_per_group
-from tallymill.operators.skew import fill_cores, skew_safe_join
-from tallymill.sources.scratch import materialize
+from tallymill.operators.ranking import top_k_per_group, with_row_number
+from tallymill.operators.skew import fill_cores, skew_safe_join, tasks_for
+from tallymill.sources.scratch import scratch_lease, store
 
 KIND_WEIGHTS = {"director": 1.2, "actor": 1.0, "genre": 1.0, "word": 0.4}
 
-# Each trait lines its holders up by one of this many signatures, each of which draws this many traits.
-SIGNATURES = 4
-SIGNATURE_LENGTH = 4
+# A trait with more holders than this is popular.
+RARE_HOLDERS = 48
+
+# The holders of one trait in the first wave and at most in any, and the factor by which a wave adds to those seen.
+FIRST_WAVE = 512
+LARGEST_WAVE = 200_000
+WAVE_GROWTH = 8
 
-# The holders of a trait form several lines if one would be longer than this.
-LONGEST_LINE = 100_000
+# Alike holders form blocks of this size, which a search can skip whole.
+BLOCK = 64
 
-# The holders of a trait are filed on this many levels by what is left of them, so that a search skips the low ones.
-LEVELS = 16
+# A pair is dropped unscored if too much is missing from these runs of the next traits, each an offset and a length.
+# A block is tested on the first few runs. Both tests use masks of so many 64-bit words.
+LOOKAHEADS = ((1, 1), (2, 1), (3, 5), (8, 2))
+BLOCK_LOOKAHEADS = 2
+MASK_WORDS = 4
 
-# Bars are lowered by this much, so that rounding cannot lose a tie.
+# Stored vectors take about this many times their size in memory, once they are repeated for their traits.
+_ENTRY_GROWTH = 60
+
+# Bars are lowered by this share, so that rounding cannot lose a tie.
 _TOLERANCE = 1e-9
 
 
@@ -39,7 +51,7 @@ def title_traits(titles: DataFrame) -> DataFrame:
     """Each ``show_id`` with every different ``trait`` and its ``kind``. Of several listings, the fullest counts."""
     fields = ["director", "casts", "listed_in", "description"]
     fullest = F.max(F.struct(F.length(F.concat_ws("", *fields)), *fields)).alias("listing")
-    listings = fill_cores(materialize(titles.groupBy("show_id").agg(fullest).select("show_id", "listing.*")))
+    listings = fill_cores(store(titles.groupBy("show_id").agg(fullest).select("show_id", "listing.*")))
     entries = {
         "director": distinct_entries("director"),
         "actor": distinct_entries("casts"),
@@ -59,113 +71,209 @@ def related_titles(titles: DataFrame, k: int = 5) -> DataFrame:
 
     They are the best of all titles that share a trait with it. Of equal scores, the smaller id comes first.
     """
-    traits = _weigh(materialize(title_traits(titles)))
-    vectors = _vectors(traits)
-    nearby = _score(_neighbours(traits, vectors, k), vectors).selectExpr("stack(2, a, b) AS show_id", "score")
-    ranked = top_k_per_group(nearby, ["show_id"], [F.desc("score")], k, "place")
-    bars = ranked.filter(F.col("place") == k).select("show_id", (F.col("score") - _TOLERANCE).alias("bar"))
-
-    scored = _score(_contenders(traits, vectors, bars, k), vectors)
-    scored = scored.withColumnsRenamed({"a": "show_id", "b": "related_show_id"})
-    best = top_k_per_group(scored, ["show_id"], [F.desc("score"), "related_show_id"], k, "related_rank")
-    names = traits.select(F.xxhash64("trait").alias("reason"), F.col("trait").alias("shared_trait"))
-    named = skew_safe_join(best, names.distinct(), ["reason"], "left", probe=names)
+    with scratch_lease() as release_traits:
+        traits = store(title_traits(titles))
+    vocabulary = _weigh(traits)
+    vectors = _vectors(traits, vocabulary, max(RARE_HOLDERS, k))
+    release_traits()
+
+    close = _best(_rare_matches(vectors), k)
+    seekers = store(_searches(vectors, close, k, F.slice("popular", 1, 1)).select(*vectors.columns))
+    matches = _popular_matches(seekers, vectors, close.join(seekers, "show_id", "left_semi"), k)
+    best = close.join(seekers, "show_id", "left_anti").unionByName(matches)
+
+    names = vocabulary.select(F.col("number").alias("trait"), F.col("trait").alias("shared_trait"))
+    named = skew_safe_join(best, names, ["trait"], "left", probe=matches)
     return named.select("show_id", "related_rank", "related_show_id", "score", "shared_trait")
 
 
 def _weigh(traits: DataFrame) -> DataFrame:
-    """Add the number of each trait's ``holders``, and as its ``evidence`` the square of its weight."""
-    counted = skew_safe_join(traits, traits.groupBy("trait").agg(F.count("*").alias("holders")), ["trait"])
+    """Each ``trait`` with its ``holders``, as ``evidence`` its weight squared, and a ``number`` that rises with it."""
+    counted = traits.groupBy("trait", "kind").agg(F.count("*").alias("holders"))
     catalogue_size = traits.agg(F.count_distinct("show_id")).scalar()
     of_kind = F.coalesce(*(F.when(F.col("kind") == kind, weight) for kind, weight in KIND_WEIGHTS.items()))
-    return materialize(counted.withColumn("evidence", (of_kind * F.log1p(catalogue_size / F.col("holders"))) ** 2))
+    weighed = counted.withColumn("evidence", (of_kind * F.log1p(catalogue_size / F.col("holders"))) ** 2)
+    numbered = with_row_number(weighed.drop("kind"), ["evidence", "trait"], "number")
+    return store(numbered.withColumn("number", F.col("number").cast("int")))
 
 
-def _vectors(traits: DataFrame) -> DataFrame:
-    """Per title its ``norm``, its ``signatures``, and the ``evidence`` of its shareable traits, strongest first.
+def _vectors(traits: DataFrame, vocabulary: DataFrame, rare_holders: int) -> DataFrame:
+    """Per title its ``norm``, and the numbers and ``evidence`` of its shareable ``traits``, strongest first.
 
-    The evidence travels with every candidate pair, so it is keyed by 64-bit hashes of the traits.
+    ``rare`` and ``popular`` hold the places of the two sorts of traits in those lists.
     """
-    listed = F.sort_array(F.collect_list(F.struct("evidence", "trait", "holders")), asc=False)
-    lists = traits.groupBy("show_id").agg(listed.alias("traits"))
-    lists = lists.withColumn("shareable", F.filter("traits", lambda each: each["holders"] > 1))
-    hashes = F.transform("shareable.trait", lambda trait: F.xxhash64(trait))
-    return materialize(
+    weighed = skew_safe_join(traits.drop("kind"), vocabulary, ["trait"])
+    listed = F.sort_array(F.collect_list(F.struct("number", "evidence", "holders")), asc=False)
+    lists = weighed.repartition(tasks_for(traits, _ENTRY_GROWTH), "show_id").groupBy("show_id").agg(listed.alias("all"))
+    lists = lists.withColumn("shareable", F.filter("all", lambda each: each["holders"] > 1))
+
+    def places(is_rare: bool) -> Column:
+        chosen = F.transform("shareable", lambda each, at: F.when((each["holders"] <= rare_holders) == is_rare, at))
+        return F.array_compact(chosen)
+
+    return store(
         lists.select(
             "show_id",
-            F.sqrt(F.aggregate("traits.evidence", F.lit(0.0), lambda total, each: total + each)).alias("norm"),
-            F.map_from_arrays(hashes, "shareable.evidence").alias("evidence"),
-            F.array(*map(_signature, range(SIGNATURES))).alias("signatures"),
+            F.sqrt(_total("all.evidence")).alias("norm"),
+            F.col("shareable.number").alias("traits"),
+            F.col("shareable.evidence").alias("evidence"),
+            places(True).alias("rare"),
+            places(False).alias("popular"),
         )
     )
 
 
-def _score(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Each pair ``a`` and ``b`` with its ``score``, and as its ``reason`` the hash of its strongest common trait."""
-    pairs = materialize(pairs)
-    loaded = fill_cores(pairs)
-    for side in "ab":
-        vector = vectors.select("show_id", "norm", "evidence").toDF(side, f"norm_{side}", f"evidence_{side}")
-        loaded = skew_safe_join(loaded, vector, [side], probe=pairs)
-
-    common = F.array_intersect(F.map_keys("evidence_a"), F.map_keys("evidence_b"))
-    product = F.aggregate("common", F.lit(0.0), lambda total, trait: total + F.col("evidence_a")[trait])
-    return loaded.withColumn("common", common).select(
-        "a", "b", (product / (F.col("norm_a") * F.col("norm_b"))).alias("score"), F.get("common", 0).alias("reason")
+def _rare_matches(vectors: DataFrame) -> DataFrame:
+    """All pairs whose strongest common trait is rare, in both directions."""
+    holders = (
+        _entries(vectors, "rare")
+        .repartition(tasks_for(vectors, _ENTRY_GROWTH), "trait")
+        .groupBy("trait")
+        .agg(F.collect_list(F.struct("show_id", "norm", "traits", "evidence")).alias("holders"))
     )
+    pairs = holders.withColumn("other", F.explode("holders")).select("trait", "other", F.inline("holders"))
+    scored = _score(pairs.filter(F.col("show_id") < F.col("other.show_id")))
+    both_ways = "stack(2, show_id, related_show_id, related_show_id, show_id) AS (show_id, related_show_id)"
+    return scored.selectExpr(both_ways, "score", "trait")
 
 
-def _signature(seed: int) -> Column:
-    """The best times of a race in which strong traits are fast, and each has the same time in every title."""
+def _popular_matches(seekers: DataFrame, vectors: DataFrame, matches: DataFrame, k: int) -> DataFrame:
+    """The best ``k`` of the ``matches`` so far and of all pairs whose strongest common trait is popular."""
 
-    def time(each: Column) -> Column:
-        chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), each["trait"]), 11) + 1) / 2.0**53
-        return -F.log(chance) / each["evidence"]
+    def improved(pairs: DataFrame) -> DataFrame:
+        is_better = F.struct(-F.col("score"), "related_show_id") < F.struct(-F.col("bar"), "last")
+        found = _score(pairs, "bar", "last").filter(F.isnull("bar") | is_better).drop("bar", "last")
+        return _best(matches.drop("related_rank").unionByName(found), k, has_repeats=True)
 
-    return F.slice(F.sort_array(F.transform("shareable", time)), 1, SIGNATURE_LENGTH)
+    # Each seeker gets a bar from the holders of its strongest popular trait that have the least besides.
+    holders = _entries(fill_cores(vectors), "popular").select("show_id", "trait", "place", "norm")
+    plainest = top_k_per_group(holders, ["trait"], ["norm", "show_id"], k + 1, "plainness")
+    openers = plainest.join(vectors.select("show_id", "traits"), "show_id").select("trait", _offer().alias("other"))
+    first = _searches(seekers, matches, k, F.slice("popular", 1, 1))
+    matches = improved(skew_safe_join(first, store(openers), ["trait"]))
 
+    offers = _offers(vectors, holders, _searches(seekers, matches, k, "popular"), k)
+    for in_wave in _waves(offers):
+        matches = improved(_contenders(_searches(seekers, matches, k, "popular"), offers.filter(in_wave)))
+    return matches
 
-def _neighbours(traits: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
-    """The pairs ``a`` below ``b`` that stand within ``k`` places in a line, or side by side in that of a word."""
-    signature = F.get("signatures", F.pmod(F.hash("trait"), F.lit(SIGNATURES))).alias("signature")
-    part = F.pmod(F.xxhash64("show_id"), F.ceil(F.col("holders") / LONGEST_LINE)).alias("part")
-    holders = traits.filter(F.col("holders") > 1).join(vectors.select("show_id", "signatures"), "show_id")
-    line = Window.partitionBy("trait", "part").orderBy("signature", F.xxhash64("trait", "show_id"))
-    ahead = F.collect_list("show_id").over(line.rowsBetween(1, k))
-    return (
-        holders.select("show_id", "trait", "kind", signature, part)
-        .withColumn("ahead", F.slice(ahead, 1, F.when(F.col("kind") == "word", 1).otherwise(k)))
-        .withColumn("other", F.explode("ahead"))
-        .select(F.least("show_id", "other").alias("a"), F.greatest("show_id", "other").alias("b"))
-        .distinct()
-    )
 
+def _entries(vectors: DataFrame, places: Column | str) -> DataFrame:
+    """Repeat each title for the ``trait`` at each ``place``, with the ``rest`` of its evidence from there on."""
+    rest = _total(F.slice("evidence", F.col("place") + 1, F.size("evidence")))
+    placed = vectors.withColumn("place", F.explode(places))
+    return placed.withColumns({"trait": F.get("traits", "place"), "rest": rest})
 
-def _contenders(traits: DataFrame, vectors: DataFrame, bars: DataFrame, k: int) -> DataFrame:
-    """Each title ``a`` with every ``b`` that could be among its best ``k``. Without a bar, any score could.
+
+def _searches(vectors: DataFrame, matches: DataFrame, k: int, places: Column | str) -> DataFrame:
+    """The entries under which a title could still beat its ``last`` match, whose score is the ``bar``.
+
+    That takes a shared evidence of ``needed`` times the other's norm. With under ``k`` matches, any will do.
+    """
+    bars = matches.filter(F.col("related_rank") == k).selectExpr("show_id", "score AS bar", "related_show_id AS last")
+    standing = vectors.repartition(tasks_for(vectors, _ENTRY_GROWTH), "show_id").join(bars, "show_id", "left")
+    standing = standing.withColumn("needed", F.zeroifnull("bar") * (1 - _TOLERANCE) * F.col("norm"))
+    return _entries(standing, places).filter(F.sqrt("rest") >= F.col("needed"))
+
+
+def _offers(vectors: DataFrame, holders: DataFrame, searches: DataFrame, k: int) -> DataFrame:
+    """The entries of the ``holders`` that at least one of the ``searches`` could want.
 
     Titles with the same shareable traits rank in one order for everyone, by norm and id. Past the first
     ``k + 1`` of them, one always has ``k`` others ahead of it, so it gets suggestions but cannot be one.
     """
-    alike = vectors.select("show_id", "norm", F.map_keys("evidence").alias("shareable"))
-    leading = top_k_per_group(alike, ["shareable"], ["norm", "show_id"], k + 1, "place").select("show_id", "place")
-    standing = vectors.select("show_id", "norm").join(bars, "show_id", "left").join(leading, "show_id", "left")
-    commonest_first = Window.partitionBy("show_id").orderBy(F.desc("holders"), "trait")
-    entries = materialize(
-        traits.filter(F.col("holders") > 1)
-        .join(standing, "show_id")
-        .withColumn("rest", F.sqrt(F.sum("evidence").over(commonest_first)) / F.col("norm"))
-        .select("show_id", F.xxhash64("trait").alias("trait"), "rest", F.zeroifnull("bar").alias("bar"), "place")
+    demand = searches.groupBy("trait").agg(F.min(F.col("needed") / F.col("rest")).alias("strictness"))
+    wanted = (
+        skew_safe_join(holders, store(demand), ["trait"])
+        .filter(F.col("norm") * F.col("strictness") <= 1)
+        .groupBy("show_id")
+        .agg(F.collect_list("place").alias("wanted"))
+    )
+    leading = top_k_per_group(vectors.join(wanted, "show_id"), ["traits"], ["norm", "show_id"], k + 1, "copy")
+    masks = _mask("traits")
+    entries = _entries(leading.withColumns(masks), "wanted")
+    next_trait = F.get("traits", F.col("place") + 1).alias("next_trait")
+    return store(entries.select("trait", next_trait, "show_id", "norm", "traits", "rest", *masks))
+
+
+def _waves(offers: DataFrame) -> Iterator[Column]:
+    """Conditions that part the offers into random shares of growing size."""
+    [(longest,)] = offers.groupBy("trait").count().agg(F.zeroifnull(F.max("count"))).collect()
+    turn = F.pmod(F.xxhash64("show_id"), F.lit(longest))
+    start, end = 0, FIRST_WAVE
+    while start < longest:
+        yield turn.between(start, end - 1)
+        start, end = end, min(end * WAVE_GROWTH, end + LARGEST_WAVE)
+
+
+def _contenders(searches: DataFrame, offers: DataFrame) -> DataFrame:
+    """Each search with every ``other`` title on offer under its trait that could reach its bar."""
+    masks = list(_mask("traits"))
+    alike = Window.partitionBy("trait").orderBy(F.floor(2 * F.log2("norm")), "next_trait", "norm", "show_id")
+    blocks = offers.withColumn("block", F.ceil(F.row_number().over(alike) / BLOCK)).groupBy("trait", "block")
+    blocks = blocks.agg(
+        F.struct(F.min("norm").alias("norm"), *(F.bit_or(name).alias(name) for name in masks)).alias("best_case"),
+        F.max(F.col("rest") / F.col("norm")).alias("reach"),
+        F.collect_list(_offer(*masks)).alias("others"),
+    )
+    ahead = {}
+    for run, (offset, length) in enumerate(LOOKAHEADS):
+        start = F.col("place") + 1 + offset
+        ahead |= _mask(F.slice("traits", start, length), f"run{run}_")
+        ahead[f"run{run}_least"] = F.zeroifnull(F.array_min(F.slice("evidence", start, length)))
+
+    def could_reach(other: str, runs: int) -> Column:
+        """Each bit that the other's mask lacks is a trait that it lacks, worth the least of its run or more."""
+
+        def lacking(run: int) -> Column:
+            return sum(F.bit_count(F.bitwise_not(f"{other}.{n}").bitwiseAND(F.col(f"run{run}_{n}"))) for n in masks)
+
+        missing = sum(lacking(run) * F.col(f"run{run}_least") for run in range(runs))
+        return F.col("rest") - missing >= F.col("needed") * F.col(f"{other}.norm")
+
+    return (
+        skew_safe_join(searches.drop("rare", "popular").withColumns(ahead), blocks, ["trait"])
+        .filter((F.col("reach") >= F.col("needed")) & could_reach("best_case", BLOCK_LOOKAHEADS))
+        .withColumn("other", F.explode("others"))
+        .filter(could_reach("other", len(LOOKAHEADS)))
     )
 
-    def level(rest: str) -> Column:
-        return F.floor(F.col(rest) * LEVELS)
 
-    offers = entries.dropna(subset="place").select(F.col("show_id").alias("b"), "trait", "rest")
-    searches = (
-        fill_cores(entries.filter(F.col("rest") >= F.col("bar")))
-        .select(F.col("show_id").alias("a"), "trait", (F.col("bar") / F.col("rest")).alias("needed"))
-        .withColumn("level", F.explode(F.sequence(level("needed"), F.lit(LEVELS))))
+def _mask(traits: Column | str, prefix: str = "") -> dict[str, Column]:
+    """Columns of bits, with one set for each trait. Different traits may share a bit."""
+
+    def word(index: int) -> Column:
+        own = F.filter(traits, lambda trait: F.shiftright(trait, 6) % MASK_WORDS == index)
+        zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+        bits = F.aggregate(own, zero, lambda bits, trait: bits.bitwiseOR(F.call_function("shiftleft", one, trait)))
+        return F.coalesce(bits, zero)
+
+    return {f"{prefix}mask{index}": word(index) for index in range(MASK_WORDS)}
+
+
+def _score(pairs: DataFrame, *kept: str) -> DataFrame:
+    """The ``score`` of each title with its ``other``, unless they meet again under a stronger ``trait``."""
+    # Exploding one value keeps the optimizer from repeating it in each filter, or from moving it ahead of cheap ones.
+    common = F.explode(F.array(F.array_intersect("traits", "other.traits")))
+    met = pairs.filter(F.col("show_id") != F.col("other.show_id")).withColumn("common", common)
+    shared = F.transform("common", lambda trait: F.col("evidence")[F.array_position("traits", trait) - 1])
+    score = F.explode(F.array(_total(shared) / (F.col("norm") * F.col("other.norm"))))
+    return met.filter(F.get("common", 0) == F.col("trait")).select(
+        "show_id", F.col("other.show_id").alias("related_show_id"), score.alias("score"), "trait", *kept
     )
-    met = skew_safe_join(searches, offers.withColumn("level", level("rest")), ["trait", "level"])
-    return met.filter((F.col("rest") >= F.col("needed")) & (F.col("a") != F.col("b"))).select("a", "b").distinct()
+
+
+def _best(scored: DataFrame, k: int, has_repeats: bool = False) -> DataFrame:
+    """Store the first ``k`` matches of each title, by ``related_rank``. A repeated match comes at most twice."""
+    order = [F.desc("score"), "related_show_id"]
+    if has_repeats:
+        scored = top_k_per_group(scored, ["show_id"], order, 2 * k, "related_rank").drop("related_rank").distinct()
+    return store(top_k_per_group(scored, ["show_id"], order, k, "related_rank"))
+
+
+def _offer(*more: str) -> Column:
+    return F.struct("show_id", "norm", "traits", *more)
+
+
+def _total(values: Column | str) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, each: total + each)

@@ -8,6 +8,7 @@ from itertools import islice
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallymill.plans.cafe import queries as cafe
@@ -245,6 +246,40 @@ def test_related_titles_are_the_best_of_all_pairs_when_every_trait_is_popular(sp
     assert {row[:3] for row in related.related_titles(titles).collect()} == expected
 
 
+def test_related_titles_are_exact_across_waves_without_storing_their_candidates(spark, monkeypatch):
+    draw, stored, write = random.Random(1), [], DataFrameWriter.parquet
+
+    def write_and_count(writer, path):
+        write(writer, path)
+        stored.append(spark.read.schema(writer._df.schema).parquet(path).count())
+
+    def some(kind, count, among):
+        return ", ".join(f"{kind}{number}" for number in draw.sample(range(among), count))
+
+    rows = [
+        {"casts": some("a", number % 3, 2000), "listed_in": some("g", 1, 2), "description": some("w", 6, 16)}
+        for number in range(1200)
+    ]
+    rows += [{"listed_in": "g0", "description": some("w", 6, 16)} for _ in range(600)]
+    titles = frame(spark, "titles", [{"show_id": f"{number:04}", **row} for number, row in enumerate(rows)])
+    traits = related.title_traits(titles).collect()
+    holders = Counter(row.trait for row in traits)
+    columns = {trait: column for column, trait in enumerate(holders)}
+    vectors = np.zeros((len(rows), len(holders)))
+    for show, trait, kind in traits:
+        vectors[int(show), columns[trait]] = related.KIND_WEIGHTS[kind] * math.log1p(len(rows) / holders[trait])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = (vectors @ vectors.T - np.eye(len(rows))).round(12)
+    expected = [
+        (f"{one:04}", rank, f"{other:04}")
+        for one, scores in enumerate(cosines)
+        for rank, other in enumerate(np.argsort(-scores, stable=True)[:5], 1)
+    ]
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    assert sorted(row[:3] for row in related.related_titles(titles).collect()) == expected
+    assert max(stored) <= len(traits)
+
+
 def test_a_twin_outranks_many_partial_matches(spark):
     # All people here are made up for the test.
     twin = {"director": "Ida Marsh", "casts": "Bo Lind", "listed_in": "Westerns"}
