@@ -21,15 +21,18 @@ MIN_BYTES_PER_TASK = 64 * 1024
 # A step that holds its rows in memory gets a task for about this many bytes of them.
 HELD_BYTES_PER_TASK = 128 * 1024 * 1024
 
+# Totals per owner and dashboard cell take about this many times the stored size of their rows in memory.
+SUMMARY_GROWTH = 200
 
-def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
+
+def hot_key_test(rows: DataFrame, key: Sequence[str], tasks: int = 0) -> Column | None:
     """A condition that holds for the keys that would fill over half a task alone; None without any.
 
     The shares are estimated from a fraction of the rows. They only decide which task a row goes to,
     so a wrong estimate can cost time but never changes a result. At most two hashes per task are
-    collected, since no more keys can be that large.
+    collected, since no more keys can be that large. ``tasks`` is for a shuffle with more than the usual number.
     """
-    slots = 2 * shuffle_tasks(rows.sparkSession)
+    slots = 2 * max(tasks, shuffle_tasks(rows.sparkSession))
     key_hash = F.xxhash64(*key)
     counts = rows.select(key_hash.alias("key_hash")).sample(PROBE_FRACTION, seed=0).rollup("key_hash").count()
     largest = dict(counts.orderBy(F.desc("count")).limit(slots + 1).collect())
@@ -127,11 +130,13 @@ def summarize_by_owner(rows: DataFrame, owner: str, summarize: Callable[[DataFra
 
     Once the rows are partitioned by their owner, Spark runs every such aggregation in place. Hot
     owners are left unpartitioned, so that theirs are pre-aggregated and shuffled on the full keys.
+    A task holds the groups of all its owners at once, so the number of tasks grows with the rows.
     """
-    is_hot = hot_key_test(rows, [owner])
+    tasks = tasks_for(rows, SUMMARY_GROWTH)
+    is_hot = hot_key_test(rows, [owner], tasks)
     if is_hot is None:
-        return summarize(rows.repartition(owner))
-    return summarize(rows.filter(~is_hot).repartition(owner)).unionByName(summarize(rows.filter(is_hot)))
+        return summarize(rows.repartition(tasks, owner))
+    return summarize(rows.filter(~is_hot).repartition(tasks, owner)).unionByName(summarize(rows.filter(is_hot)))
 
 
 def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:

@@ -80,6 +80,14 @@ def test_summaries_by_owner_equal_plain_ones(spark, hot_key):
     assert bag(summarize_by_owner(rows, "key", summarize)) == bag(summarize(rows))
 
 
+def test_a_task_summarizes_no_more_owners_as_the_table_grows(spark):
+    def most_owners(size):
+        tasks = summarize_by_owner(spark.range(size), "id", lambda rows: rows.select(F.spark_partition_id()))
+        return max(owners for _, owners in tasks.toDF("task").groupBy("task").count().collect())
+
+    assert most_owners(3_000_000) < 1.2 * most_owners(1_000_000)
+
+
 @pytest.mark.parametrize(("size", "is_dealt_out"), [(10, False), (10**6, True), (10**13, False)])
 def test_only_a_middling_table_is_dealt_out_to_the_cores(spark, size, is_dealt_out):
     rows = spark.range(size, numPartitions=1)
