@@ -6,12 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import month_key
+from tallymill.operators.skew import tasks_for
 from tallymill.operators.star import describe_lines
 from tallymill.plans.sales.trends import dated
 
 # Each dimension of the cube, with the flag that marks the rows totalled over it.
 CUBE_DIMENSIONS = {"order_year": "all_years", "category": "all_categories", "country": "all_countries"}
 
+# The totals per customer and cell take about this many times the stored size of the lines in memory.
+CUBE_GROWTH = 60
+
 # 2**14 registers take 16 KB and give a standard error of about 0.8 percent.
 SKETCH_BITS = 14
 
@@ -21,7 +25,8 @@ def sales_cube(fact: DataFrame, customers: DataFrame, products: DataFrame) -> Da
 
     The lines are first reduced to one row per customer, year and category, after which no customer is
     large. Partitioned by customer, those rows give the distinct counts of all eight groupings without
-    the eightfold shuffle that ``cube`` would need.
+    the eightfold shuffle that ``cube`` would need. A task holds the cells of all its customers at once,
+    so the number of tasks grows with the lines.
     """
     measures = ["line_count", "total_sales", "total_quantity"]
     sums = [F.sum(name).alias(name) for name in measures]
@@ -37,7 +42,7 @@ def sales_cube(fact: DataFrame, customers: DataFrame, products: DataFrame) -> Da
         describe_lines(lines, products, "product_key", ["category"], measures)
         .groupBy("customer_key", "order_year", "category")
         .agg(*sums)
-        .repartition("customer_key")
+        .repartition(tasks_for(fact, CUBE_GROWTH), "customer_key")
     )
     countries = customers.groupBy("customer_key", "country").agg(F.count("*").alias("listings"))
 

@@ -9,6 +9,7 @@ from tallymill.plans.layoffs import queries as layoffs
 from tallymill.plans.retail import queries as retail
 from tallymill.plans.salaries import queries as salaries
 from tallymill.plans.sales import queries as sales
+from tallymill.plans.sales.extract import sales_cube
 from tallymill.plans.sales.reports import customer_report
 from tallymill.plans.titles import queries as titles
 from tallymill.sources.tables import read_table
@@ -70,6 +71,20 @@ def test_top_k_per_group_discards_rows_before_its_shuffle(spark):
     assert re.search("WindowGroupLimit.*Partial", final_plan(layoffs.top_per_year(spark, sample_dir("sf0.001"))))
 
 
+def test_the_cube_spreads_its_customers_over_more_tasks_as_the_lines_grow(spark):
+    customers = spark.range(100).selectExpr("id AS customer_key", "'Chile' AS country")
+    products = spark.range(10).selectExpr("id AS product_key", "'Sails' AS category")
+
+    def tasks(lines):
+        keys = ["id % 10 AS product_key", "id % 100 AS customer_key", "DATE '2020-01-01' AS order_date"]
+        fact = spark.range(lines).selectExpr(*keys, "1 AS sales_amount", "1 AS quantity")
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+            plan = sales_cube(fact, customers, products)._jdf.queryExecution().executedPlan().toString()
+        return int(re.search(r"hashpartitioning\(customer_key#\w+, (\d+)\), REPARTITION", plan)[1])
+
+    assert tasks(6 * 10**8) > 5 * tasks(10**8)
+
+
 def test_the_report_join_splits_a_key_with_very_many_listings(spark):
     fact = read_table(spark, sample_dir("sf0.001"), "fact_sales")
     customers = spark.range(30_000, numPartitions=16).select(
