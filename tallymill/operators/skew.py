@@ -12,6 +12,9 @@ from tallymill.session import shuffle_tasks
 PROBE_FRACTION = 0.01
 MIN_PROBED_ROWS = 10
 
+# Facts of this many times their dimension's size have about a hundred rows per key.
+BUSY_SIZE_RATIO = 50
+
 # The most rows that one chunk of a range expands to.
 RANGE_CHUNK = 10_000
 
@@ -41,6 +44,18 @@ def hot_key_test(rows: DataFrame, key: Sequence[str], tasks: int = 0) -> Column
     return key_hash.isin(hot) if hot else None
 
 
+def busy_key_test(facts: DataFrame, dimension: DataFrame, key: str, tasks: int) -> Column:
+    """A condition that holds for the keys whose facts should be totalled before they go to one of ``tasks`` by key.
+
+    Totalling first takes a shuffle of its own, which only pays for a key with many rows: for the hot keys,
+    and for all keys if the facts dwarf their dimension. The condition is never null.
+    """
+    if _estimated_bytes(facts) > BUSY_SIZE_RATIO * _estimated_bytes(dimension):
+        return F.lit(True)
+    is_hot = hot_key_test(facts, [key], tasks)
+    return F.lit(False) if is_hot is None else is_hot
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 

@@ -1,12 +1,10 @@
 """Small tables from which a BI tool can answer without reading the sales lines."""
 
-from itertools import product
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import month_key
-from tallymill.operators.skew import tasks_for
+from tallymill.operators.skew import busy_key_test, fits_broadcast, tasks_for
 from tallymill.operators.star import describe_lines
 from tallymill.plans.sales.trends import dated
 
@@ -23,10 +21,10 @@ SKETCH_BITS = 14
 def sales_cube(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Lines, sales, units and exact distinct customers by year, category and country, with all subtotals.
 
-    The lines are first reduced to one row per customer, year and category, after which no customer is
-    large. Partitioned by customer, those rows give the distinct counts of all eight groupings without
-    the eightfold shuffle that ``cube`` would need. A task holds the cells of all its customers at once,
-    so the number of tasks grows with the lines.
+    Once the lines have their category, one shuffle by customer gives the distinct counts of all eight
+    groupings, where ``cube`` would shuffle them eightfold. Only the lines of busy customers are totalled
+    before it, after which no customer is large. A task holds the cells of all its customers at once, so
+    the number of tasks grows with the lines, and the countries are only added to the finished cells.
     """
     measures = ["line_count", "total_sales", "total_quantity"]
     sums = [F.sum(name).alias(name) for name in measures]
@@ -38,30 +36,48 @@ def sales_cube(fact: DataFrame, customers: DataFrame, products: DataFrame) -> Da
         F.col("sales_amount").alias("total_sales"),
         F.col("quantity").alias("total_quantity"),
     )
+    described = describe_lines(lines, products, "product_key", ["category"], measures).drop("product_key")
+
+    tasks = tasks_for(fact, CUBE_GROWTH)
+    is_busy = busy_key_test(fact, customers, "customer_key", tasks)
+    busy = described.filter(is_busy).groupBy("customer_key", "order_year", "category").agg(*sums)
     per_customer = (
-        describe_lines(lines, products, "product_key", ["category"], measures)
-        .groupBy("customer_key", "order_year", "category")
+        described.filter(~is_busy)
+        .unionByName(busy)
+        .repartition(tasks, "customer_key")
+        .transform(_with_total_over, "order_year")
+        .transform(_with_total_over, "category")
+        .groupBy("customer_key", "all_years", "all_categories", "order_year", "category")
         .agg(*sums)
-        .repartition(tasks_for(fact, CUBE_GROWTH), "customer_key")
     )
-    countries = customers.groupBy("customer_key", "country").agg(F.count("*").alias("listings"))
-
-    flags = list(CUBE_DIMENSIONS.values())
-    groupings = [
-        F.struct(*(F.lit(totalled).alias(flag) for flag, totalled in zip(flags, choice)))
-        for choice in product([False, True], repeat=len(flags))
-    ]
-    values = [F.when(~F.col(flag), F.col(name)).alias(name) for name, flag in CUBE_DIMENSIONS.items()]
+    # A customer who is listed in several countries counts in each of them, but only once in their total.
+    is_counted = ~F.col("all_countries") | (F.col("country_no") == 1)
     return (
-        per_customer.join(countries, "customer_key")
-        .select("*", F.inline(F.array(*groupings)))
-        .groupBy("customer_key", *flags, *values)
-        .agg(*(F.sum(F.col(name) * F.col("listings")).alias(name) for name in measures))
-        .groupBy(*flags, *CUBE_DIMENSIONS)
-        .agg(*sums, F.count("*").alias("total_customers"))
+        per_customer.join(_countries(customers, tasks), "customer_key")
+        .transform(_with_total_over, "country")
+        .groupBy(*CUBE_DIMENSIONS.values(), *CUBE_DIMENSIONS)
+        .agg(
+            *(F.sum(F.col(name) * F.col("listings")).alias(name) for name in measures),
+            F.count_if(is_counted).alias("total_customers"),
+        )
     )
 
 
+def _countries(customers: DataFrame, tasks: int) -> DataFrame:
+    """Each customer's countries, numbered from 1, and how often each is listed."""
+    listed = customers.groupBy("customer_key", "country").agg(F.count("*").alias("listings"))
+    # The numbering adds no shuffle: a table small enough to broadcast needs none, a larger one shares its join's.
+    listed = listed.coalesce(1) if fits_broadcast(listed) else listed.repartition(tasks, "customer_key")
+    return listed.withColumn("country_no", F.row_number().over(Window.partitionBy("customer_key").orderBy("country")))
+
+
+def _with_total_over(rows: DataFrame, dimension: str) -> DataFrame:
+    """Each row twice: as it is, and flagged as part of the total over ``dimension``, which is then null."""
+    flag = CUBE_DIMENSIONS[dimension]
+    flagged = rows.withColumn(flag, F.explode(F.lit([False, True])))
+    return flagged.withColumn(dimension, F.when(~F.col(flag), F.col(dimension)))
+
+
 def monthly_sketches(fact: DataFrame) -> DataFrame:
     """Per month, the number of lines and HyperLogLog sketches of its customers and orders."""
     months = (

@@ -12,7 +12,7 @@ from tallymill.plans.sales import queries as sales
 from tallymill.plans.sales.extract import sales_cube
 from tallymill.plans.sales.reports import customer_report
 from tallymill.plans.titles import queries as titles
-from tallymill.sources.tables import read_table
+from tallymill.sources.tables import read_table, read_tables
 from tests.support import NO_SHORTCUTS, sample_dir, settings
 
 
@@ -29,6 +29,12 @@ def final_plan(rows):
     return re.sub(r"(?m)^(.*)\+- == Initial Plan ==\n(\1   .*\n)*", "", plan)
 
 
+def shuffle_keys(rows):
+    """The columns by which each shuffle that ran dealt out its rows."""
+    shuffles = re.findall(r"- Exchange hashpartitioning\((.*), \d+\)", final_plan(rows))
+    return [re.findall(r"(\w+)#", keys) for keys in shuffles]
+
+
 @pytest.mark.parametrize(
     ("job", "columns"),
     [
@@ -85,6 +91,31 @@ def test_the_cube_spreads_its_customers_over_more_tasks_as_the_lines_grow(spark)
     assert tasks(6 * 10**8) > 5 * tasks(10**8)
 
 
+def even_sales(spark):
+    """Lines of so many customers and products that none is busy."""
+    return spark.range(20_000).selectExpr(
+        "concat('SO', id DIV 2) AS order_number",
+        "id % 499 AS product_key",
+        "id DIV 2 % 500 AS customer_key",
+        "date_add(DATE '2020-01-01', int(id % 700)) AS order_date",
+        "int(id) AS sales_amount",
+        "int(id % 3) AS quantity",
+    )
+
+
+def test_the_cube_totals_a_hot_customer_before_gathering_it(spark):
+    fact = even_sales(spark).withColumn("customer_key", F.expr("if(quantity = 0, 1, customer_key)"))
+    dimensions = read_tables(spark, sample_dir("sf0.01"), "dim_customers", "dim_products")
+    assert ["customer_key", "order_year", "category"] in shuffle_keys(sales_cube(fact, *dimensions))
+
+
+def test_the_cube_shuffles_the_lines_of_ordinary_customers_by_customer_once(spark):
+    dimensions = read_tables(spark, sample_dir("sf0.01"), "dim_customers", "dim_products")
+    shuffles = shuffle_keys(sales_cube(even_sales(spark), *dimensions))
+    of_lines, of_dimension = [["customer_key"]], [["customer_key"], ["customer_key", "country"]]
+    assert sorted(keys for keys in shuffles if "customer_key" in keys) == of_lines + of_dimension
+
+
 def test_the_report_join_splits_a_key_with_very_many_listings(spark):
     fact = read_table(spark, sample_dir("sf0.001"), "fact_sales")
     customers = spark.range(30_000, numPartitions=16).select(

@@ -8,10 +8,12 @@ from itertools import combinations
 
 import pytest
 
+from tallymill.operators.skew import busy_key_test
 from tallymill.plans.sales import (
     backlog,
     baskets,
     customers,
+    expected,
     explore,
     loading,
     products,
@@ -21,8 +23,18 @@ from tallymill.plans.sales import (
     trends,
 )
 from tallymill.sources.store import TableStore
-from tallymill.sources.tables import read_table, table_path
-from tests.support import SPARK_FAILURE, bag, frame, sample_dir, settings, tuples
+from tallymill.sources.tables import read_table, read_tables, table_path
+from tests.support import (
+    NO_SHORTCUTS,
+    SPARK_FAILURE,
+    assert_matches_sql,
+    bag,
+    frame,
+    sample_dir,
+    settings,
+    tuples,
+    write_tables,
+)
 
 TODAY = date(2025, 1, 15)
 START, YEAR_LATER = date(2020, 1, 31), date(2021, 1, 31)
@@ -45,6 +57,39 @@ def export(spark, table, *texts):
     return frame(spark, "export_lines", [{**address, "line_id": n, "line_no": n, "line_text": t} for n, t in lines])
 
 
+@pytest.fixture(
+    scope="module",
+    params=[(300, [], 0), (9000, [1, None], 2), (90_000, [], 31)],
+    ids=["no customer busy", "some customers busy", "all customers busy"],
+)
+def odd_star_dir(spark, request, tmp_path_factory):
+    """A star, made up for the test, with nulls in every column, copied lines, and unknown and repeated keys."""
+    size, hot_keys, busy_customers = request.param
+    draw = random.Random(size)
+    keys = [None, *range(30), *hot_keys * 30]
+    choices = {
+        "order_number": ["", *(f"SO{number}" for number in range(200))],
+        "product_key": keys,
+        "customer_key": keys,
+        "order_date": [START, YEAR_LATER, TODAY],
+        "sales_amount": range(-100, 900),
+        "quantity": range(4),
+    }
+    lines = [{name: draw.choice(each) for name, each in choices.items() if draw.random() > 0.1} for _ in range(size)]
+    listings = [(key, ["a", "b", "", None][key % 4]) for key in [*range(1, 28), 99]]
+    listings += [(1, "b"), (1, "a"), (1, None), (2, ""), (3, "a"), (3, "a")]
+    tables = {
+        "fact_sales": lines + lines[:50],
+        "dim_customers": [{"customer_key": key, "country": text, "last_name": text} for key, text in listings],
+        "dim_products": [{"product_key": key, "category": text} for key, text in listings],
+    }
+    data_dir = write_tables(tmp_path_factory.mktemp("star"), tables)
+    fact, dimension = read_tables(spark, data_dir, "fact_sales", "dim_customers")
+    busy = fact.filter(busy_key_test(fact, dimension, "customer_key", 8))
+    assert busy.select("customer_key").distinct().count() == busy_customers
+    return data_dir
+
+
 def test_running_totals_by_amount_and_by_time(spark):
     january = [(date(2020, 1, 1), 10, {"price": 10})] * 3
     later = [(date(2020, 2, 1), 10, {"price": 20}), (date(2020, 3, 1), 10), (date(2020, 4, 1), None)]
@@ -102,6 +147,12 @@ def test_the_summary_has_no_monthly_spend_without_a_lifespan(spark):
     assert tuples(summary.select("lifespan", "avg_monthly_spend")) == [(0, None)]
 
 
+@pytest.mark.parametrize("planning", [{}, NO_SHORTCUTS], ids=["small", "large"])
+def test_the_cube_is_exact_whichever_customers_are_busy(spark, odd_star_dir, planning):
+    with settings(spark, planning):
+        assert_matches_sql(queries.bi_extract(spark, odd_star_dir), odd_star_dir, expected.BI_EXTRACT)
+
+
 def test_vip_status_is_judged_at_the_end_of_a_day_and_kept_after_returns(spark):
     later = date(2021, 6, 1)
     fact = sales(spark, (START, 6000), (YEAR_LATER, 9000), (YEAR_LATER, -10000), (later, 1), (TODAY, -5000))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.operators.cleaning import fill_from_peers, number_copies
 from tallymill.operators.ranking import sort_evenly, top_ranks_per_group
 from tallymill.operators.skew import (
+    busy_key_test,
     explode_range,
     fill_cores,
     hot_key_test,
@@ -46,6 +47,20 @@ def test_even_keys_are_left_alone(spark):
     assert hot_key_test(spark.range(ROWS), ["id"]) is None
 
 
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_only_the_hot_key_is_busy_and_no_row_is_left_out(spark, hot_key):
+    rows = skewed(spark, hot_key)
+    is_busy = busy_key_test(rows, spark.range(5000).toDF("key"), "key", 8)
+    assert bag(rows.filter(is_busy).select("key").distinct()) == {(hot_key,): 1}
+    assert rows.filter(is_busy).count() + rows.filter(~is_busy).count() == ROWS
+
+
+@pytest.mark.parametrize(("keys", "busy_rows"), [(5000, 0), (100, ROWS)])
+def test_even_keys_are_busy_only_if_the_facts_dwarf_their_dimension(spark, keys, busy_rows):
+    rows = spark.range(ROWS).select((F.col("id") % keys).alias("key"))
+    assert rows.filter(busy_key_test(rows, spark.range(keys).toDF("key"), "key", 8)).count() == busy_rows
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize(("hot_key", "match_nulls"), [(7, False), (-1, False), (None, False), (None, True)])
 def test_a_salted_join_equals_a_plain_one(spark, how, hot_key, match_nulls):
