sales_customer_summary: count orders and products after one shuffle

Symptom: The summary shuffled 97 MB for 29 MB of tables.
Evidence: For its two distinct counts, Spark made three rows of every line and shuffled twice: 3.4 million rows (58 MB) by customer, order and product, then 1.3 million (26 MB) by customer.
Fix: The lines of ordinary customers go once to their customer's task, which counts, totals and joins them, and the number of tasks follows the tables' size. Busy customers keep the two-step count. sales_product_summary shares this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 297 -> 302 s, shuffle 0.97 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.45 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 638 -> 84 MB; at 6 GB of input CPU 1353 -> 730 s, shuffle 6.34 -> 3.64 GB, spill 2.54 -> 0.00 GB, read 1.31 -> 2.71 GB, longest task 31 -> 6 s, peak JVM execution memory of a task 1074 -> 503 MB; with hot keys, at 1 GB of input CPU 284 -> 300 s, shuffle 0.93 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.45 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 638 -> 134 MB.

@@ -1,5 +1,6 @@
 """Plain customer and product metrics: no labels, true distinct counts, and null for a zero divisor."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -8,9 +9,13 @@ from pyspark.sql import functions as F
 from tallymill.functions.dates import age, completed_months
 from tallymill.functions.numbers import rounded_ratio, whole_ratio
 from tallymill.functions.text import concat_text
+from tallymill.operators.skew import busy_key_test, tasks_for
 from tallymill.operators.star import describe_totals
 from tallymill.plans.sales.trends import dated
 
+# A task's sorted lines and one key's sets of values take up to about this many times the lines' stored size in memory.
+ACTIVITY_GROWTH = 60
+
 _ADDITIVE = ["total_orders", "total_sales", "units", "partner_lines"]
 
 
@@ -21,7 +26,7 @@ def customer_summary(fact: DataFrame, customers: DataFrame, as_of: date | None =
         concat_text("first_name", F.lit(" "), "last_name").alias("customer_name"),
         age("birthdate", as_of).alias("age"),
     ]
-    activity = _activity(fact, "customer_key", partner="product_key")
+    activity = _activity(fact, customers, "customer_key", partner="product_key")
     return describe_totals(activity, customers, "customer_key", attributes, _ADDITIVE).select(
         "customer_key",
         "customer_number",
@@ -44,7 +49,7 @@ def customer_summary(fact: DataFrame, customers: DataFrame, as_of: date | None =
 def product_summary(fact: DataFrame, products: DataFrame) -> DataFrame:
     """One row per listed product with a dated sale."""
     attributes = ["product_name", "category", "subcategory", "cost"]
-    activity = _activity(fact, "product_key", partner="customer_key")
+    activity = _activity(fact, products, "product_key", partner="customer_key")
     return describe_totals(activity, products, "product_key", attributes, _ADDITIVE).select(
         "product_key",
         *attributes,
@@ -61,23 +66,38 @@ def product_summary(fact: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _activity(fact: DataFrame, key: str, partner: str) -> DataFrame:
-    """The dated lines totalled by one of the fact's two keys; ``partner`` is the other one."""
-    return (
-        dated(fact)
-        .groupBy(key)
-        .agg(
+def _activity(fact: DataFrame, dimension: DataFrame, key: str, partner: str) -> DataFrame:
+    """The dated lines totalled by the ``key`` of a dimension; ``partner`` is the fact's other key.
+
+    For two distinct counts, Spark makes three rows of every line and shuffles twice. Only busy keys need
+    that to spread them over many tasks. The other keys' lines are shuffled once, and are few enough to be
+    counted in sets: a key that would fill over half a task is busy, and the tasks grow in number with the lines.
+    """
+
+    def totals(lines: DataFrame, count_distinct: Callable[[str], Column]) -> DataFrame:
+        return lines.groupBy(key).agg(
             F.count("order_number").alias("total_orders"),
-            F.count_distinct("order_number").alias("distinct_orders"),
+            count_distinct("order_number").alias("distinct_orders"),
             F.count(partner).alias("partner_lines"),
-            F.count_distinct(partner).alias("partners"),
+            count_distinct(partner).alias("partners"),
             F.sum("sales_amount").alias("total_sales"),
             F.sum("quantity").alias("units"),
             F.min("order_date").alias("first_order_date"),
             F.max("order_date").alias("last_order_date"),
         )
-        .withColumn("lifespan", completed_months("first_order_date", "last_order_date"))
-    )
+
+    lines = dated(fact)
+    # The same tasks go on to join the dimension, so the larger table decides their number.
+    tasks = max(tasks_for(table, ACTIVITY_GROWTH) for table in (fact, dimension))
+    is_busy = busy_key_test(lines, dimension, key, tasks)
+    ordinary = totals(lines.filter(~is_busy).repartition(tasks, key), _set_size)
+    # With both parts partitioned alike, their union meets the dimension without another shuffle.
+    busy = totals(lines.filter(is_busy), F.count_distinct).repartition(tasks, key)
+    return ordinary.unionByName(busy).withColumn("lifespan", completed_months("first_order_date", "last_order_date"))
+
+
+def _set_size(column: str) -> Column:
+    return F.size(F.collect_set(column)).cast("long")
 
 
 def _whole_sales_per_line() -> Column:

@@ -11,7 +11,9 @@ from tallymill.plans.salaries import queries as salaries
 from tallymill.plans.sales import queries as sales
 from tallymill.plans.sales.extract import sales_cube
 from tallymill.plans.sales.reports import customer_report
+from tallymill.plans.sales.summaries import customer_summary, product_summary
 from tallymill.plans.titles import queries as titles
+from tallymill.sources.schemas import SCHEMAS
 from tallymill.sources.tables import read_table, read_tables
 from tests.support import NO_SHORTCUTS, sample_dir, settings
 
@@ -116,6 +118,36 @@ def test_the_cube_shuffles_the_lines_of_ordinary_customers_by_customer_once(spar
     assert sorted(keys for keys in shuffles if "customer_key" in keys) == of_lines + of_dimension
 
 
+@pytest.mark.parametrize(
+    ("summary", "table", "key"),
+    [(customer_summary, "dim_customers", "customer_key"), (product_summary, "dim_products", "product_key")],
+)
+def test_a_summary_shuffles_the_lines_of_ordinary_keys_once(spark, summary, table, key):
+    shuffles = shuffle_keys(summary(even_sales(spark), read_table(spark, sample_dir("sf0.01"), table)))
+    # The dimension takes two: one to count its repeated listings and one for the join.
+    assert len(shuffles) == 3 and shuffles.count([key]) == 2
+
+
+def test_the_summary_spreads_a_hot_customer_over_tasks_by_order_and_product(spark):
+    fact = even_sales(spark).withColumn("customer_key", F.expr("if(quantity = 0, 1, customer_key)"))
+    shuffles = shuffle_keys(customer_summary(fact, read_table(spark, sample_dir("sf0.01"), "dim_customers")))
+    assert any({"customer_key", "order_number", "product_key"} <= set(keys) for keys in shuffles)
+
+
+@pytest.mark.parametrize(("lines", "listed"), [(3 * 10**7, 10**6), (10**6, 3 * 10**7)])
+def test_the_summary_gets_more_tasks_as_either_table_grows(spark, lines, listed):
+    def numbered(table, size):
+        blanks = {field.name: F.lit(None).cast(field.dataType) for field in SCHEMAS[table]}
+        return spark.range(size).withColumns({**blanks, "customer_key": F.col("id"), "order_date": F.current_date()})
+
+    def tasks(lines, listed):
+        summary = customer_summary(numbered("fact_sales", lines), numbered("dim_customers", listed))
+        plan = summary._jdf.queryExecution().executedPlan().toString()
+        return int(re.search(r"hashpartitioning\(customer_key#\w+, (\d+)\), REPARTITION", plan)[1])
+
+    assert tasks(lines, listed) > 10 * tasks(10**6, 10**6)
+
+
 def test_the_report_join_splits_a_key_with_very_many_listings(spark):
     fact = read_table(spark, sample_dir("sf0.001"), "fact_sales")
     customers = spark.range(30_000, numPartitions=16).select(

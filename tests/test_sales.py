@@ -153,6 +153,13 @@ def test_the_cube_is_exact_whichever_customers_are_busy(spark, odd_star_dir, pla
         assert_matches_sql(queries.bi_extract(spark, odd_star_dir), odd_star_dir, expected.BI_EXTRACT)
 
 
+@pytest.mark.parametrize("planning", [{}, NO_SHORTCUTS], ids=["small", "large"])
+def test_the_summaries_are_exact_whichever_keys_are_busy(spark, odd_star_dir, planning):
+    with settings(spark, planning):
+        assert_matches_sql(queries.customer_summary(spark, odd_star_dir), odd_star_dir, expected.CUSTOMER_SUMMARY)
+        assert_matches_sql(queries.product_summary(spark, odd_star_dir), odd_star_dir, expected.PRODUCT_SUMMARY)
+
+
 def test_vip_status_is_judged_at_the_end_of_a_day_and_kept_after_returns(spark):
     later = date(2021, 6, 1)
     fact = sales(spark, (START, 6000), (YEAR_LATER, 9000), (YEAR_LATER, -10000), (later, 1), (TODAY, -5000))
